@@ -1,0 +1,231 @@
+"""The four model families: their settings, the ranges in which those are searched, and their training.
+
+Trees and networks are trained by MLlib. The fitted parameters are then taken out as plain data, so that
+any number of models can be scored in one pass, explained, and saved as JSON.
+"""
+
+import math
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import ClassVar, Self
+
+import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
+from pyspark.sql import DataFrame
+
+from cohortwise.models.linear import LinearClassifier
+from cohortwise.models.logistic import probability
+from cohortwise.models.trees import Node, TreeEnsemble
+
+# With fewer trees each must learn faster, but past this rate boosting overshoots.
+FASTEST_LEARNING_RATE = 0.5
+
+
+@dataclass(frozen=True)
+class Network:
+    """A feed-forward network with sigmoid hidden units and one output per outcome."""
+
+    weights: list[list[list[float]]]
+    biases: list[list[float]]
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        signal = features
+        for weights, biases in zip(self.weights[:-1], self.biases[:-1]):
+            signal = probability(signal @ weights + biases)
+        outputs = signal @ self.weights[-1] + self.biases[-1]
+        return outputs[:, 1] - outputs[:, 0]
+
+
+Classifier = LinearClassifier | TreeEnsemble | Network
+CLASSIFIERS = {kind.__name__: kind for kind in (LinearClassifier, TreeEnsemble, Network)}
+
+
+@dataclass(frozen=True)
+class SizeLimit:
+    """The largest model that a budget pays for. The defaults cut nothing off the search ranges."""
+
+    trees: int = 1000
+    depth: int = 12
+    units: int = 256
+    iterations: int = 500
+
+
+def _log_uniform(random: np.random.Generator, low: float, high: float) -> float:
+    return math.exp(random.uniform(math.log(low), math.log(high)))
+
+
+def _whole(random: np.random.Generator, low: int, high: int) -> int:
+    return int(random.integers(low, high, endpoint=True))
+
+
+def _power_of_two(value: float) -> float:
+    return 2.0 ** round(math.log2(value))
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """``c`` weighs the summed log-loss against half the squared coefficients."""
+
+    family: ClassVar[str] = "logistic"
+    c: float = 2.466
+
+    @classmethod
+    def draw(cls, random: np.random.Generator) -> Self:
+        return cls(c=_log_uniform(random, 1e-4, 100))
+
+    def within(self, limit: SizeLimit) -> Self:
+        return self
+
+    def sketched(self, limit: SizeLimit) -> Self:
+        return self
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Gradient-boosted trees that are limited by depth."""
+
+    family: ClassVar[str] = "boosted"
+    trees: int = 100
+    depth: int = 3
+    learning_rate: float = 0.15
+    row_share: float = 0.84
+    column_share: float = 0.5
+    min_leaf_rows: int = 9
+
+    @classmethod
+    def draw(cls, random: np.random.Generator) -> Self:
+        return cls(
+            trees=_whole(random, 100, 1000),
+            depth=_whole(random, 3, 10),
+            learning_rate=_log_uniform(random, 0.01, 0.3),
+            row_share=random.uniform(0.6, 1),
+            column_share=random.uniform(0.5, 1),
+            min_leaf_rows=_whole(random, 1, 10),
+        )
+
+    def within(self, limit: SizeLimit) -> Self:
+        """Cut the ensemble to size, raising the learning rate to make up for the trees that are lost."""
+        trees = min(self.trees, limit.trees)
+        rate = min(self.learning_rate * (self.trees / trees), max(self.learning_rate, FASTEST_LEARNING_RATE))
+        return replace(self, trees=trees, depth=min(self.depth, limit.depth), learning_rate=rate)
+
+    def sketched(self, limit: SizeLimit) -> "BoostedTrees":
+        """A small stand-in for screening. Its settings are rounded, so that similar trials share one fit."""
+        small = self.within(limit)
+        return BoostedTrees(
+            trees=small.trees,
+            depth=small.deepest,
+            learning_rate=_power_of_two(small.learning_rate),
+            row_share=_power_of_two(small.row_share),
+            column_share=_power_of_two(small.column_share),
+            min_leaf_rows=round(_power_of_two(small.min_leaf_rows**0.25) ** 4),
+        )
+
+    @property
+    def deepest(self) -> int:
+        return self.depth
+
+    def estimator(self, width: int, seed: int) -> GBTClassifier:
+        return GBTClassifier(
+            maxIter=self.trees,
+            maxDepth=self.deepest,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(math.ceil(self.column_share * width)),
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=seed,
+        )
+
+
+@dataclass(frozen=True)
+class LeafLimitedTrees(BoostedTrees):
+    """Gradient-boosted trees that are also limited by leaf count.
+
+    MLlib grows trees level by level, so the limit is met by stopping at the last level that cannot exceed it.
+    """
+
+    family: ClassVar[str] = "leafwise"
+    learning_rate: float = 0.1
+    row_share: float = 0.78
+    column_share: float = 0.56
+    min_leaf_rows: int = 27
+    leaves: int = 15
+
+    @classmethod
+    def draw(cls, random: np.random.Generator) -> Self:
+        return replace(
+            super().draw(random),
+            trees=_whole(random, 100, 800),
+            depth=_whole(random, 3, 12),
+            min_leaf_rows=_whole(random, 5, 50),
+            leaves=_whole(random, 15, 127),
+        )
+
+    @property
+    def deepest(self) -> int:
+        return min(self.depth, self.leaves.bit_length() - 1)
+
+
+@dataclass(frozen=True)
+class NeuralNetwork:
+    """A network with two hidden layers. Stopping after ``iterations`` is its only regularization."""
+
+    family: ClassVar[str] = "neural"
+    first_units: int = 32
+    second_units: int = 16
+    iterations: int = 40
+
+    @classmethod
+    def draw(cls, random: np.random.Generator) -> Self:
+        return cls(_whole(random, 32, 256), _whole(random, 16, 128), round(_log_uniform(random, 15, 500)))
+
+    def within(self, limit: SizeLimit) -> Self:
+        first, second = min(self.first_units, limit.units), min(self.second_units, limit.units // 2)
+        return type(self)(first, second, min(self.iterations, limit.iterations))
+
+    def sketched(self, limit: SizeLimit) -> Self:
+        """A small stand-in for screening. Its layers are rounded, so that similar trials share one fit."""
+        units = (round(_power_of_two(self.first_units)), round(_power_of_two(self.second_units)))
+        return type(self)(*units, self.iterations).within(limit)
+
+    def estimator(self, width: int, seed: int) -> MultilayerPerceptronClassifier:
+        layers = [width, self.first_units, self.second_units, 2]
+        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=seed)
+
+
+Settings = Logistic | BoostedTrees | NeuralNetwork
+FAMILIES = {kind.family: kind for kind in (BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork)}
+
+
+def train_with_mllib(settings: BoostedTrees | NeuralNetwork, examples: DataFrame, width: int, seed: int) -> Classifier:
+    """Train on rows with an MLlib vector ``features`` and a ``label``."""
+    return from_mllib(settings.estimator(width, seed).fit(examples))
+
+
+def from_mllib(model: GBTClassificationModel | MultilayerPerceptronClassificationModel) -> Classifier:
+    """The same predictor as plain data. Tree covers are left for the caller to count."""
+    if isinstance(model, GBTClassificationModel):
+        nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString)
+        # MLlib's margin is half the log-odds.
+        return TreeEnsemble([_next_tree(nodes, 2 * weight) for weight in model.treeWeights])
+    flat, weights, biases = model.weights.toArray(), [], []
+    for inputs, outputs in pairwise(model.getLayers()):
+        matrix, bias, flat = np.split(flat, [inputs * outputs, (inputs + 1) * outputs])
+        weights.append(matrix.reshape(inputs, outputs).tolist())
+        biases.append(bias.tolist())
+    return Network(weights, biases)
+
+
+def _next_tree(nodes: Iterator[re.Match], scale: float) -> Node:
+    feature, threshold, prediction = next(nodes).groups()
+    if prediction is not None:
+        return {"value": scale * float(prediction)}
+    children = {"left": _next_tree(nodes, scale), "right": _next_tree(nodes, scale)}
+    return {"feature": int(feature), "threshold": float(threshold), **children}
