@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.expressions import literal
+from cohortwise.functions.expressions import literal, struct
 from cohortwise.operators.frames import derive, project
 
 DETAIL_TYPE = (
@@ -17,15 +17,17 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 def parse_details(tests: DataFrame) -> DataFrame:
     """Replace the text ``detail`` with the struct ``result``, null unless the text is one valid JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the only element of an
-    array inside an envelope, whose last member is reached only if nothing stray came before it.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed in an array between two
+    seals made from its hash, which both stay in place only if it is exactly one value.
     """
     seal = "string(xxhash64(detail))"
-    envelope = f"""'{{"values":[' || detail || '],"seal":"' || {seal} || '"}}'"""
-    schema = literal(f"values array<{DETAIL_TYPE}>, seal string, broken string")
+    sealed = f"to_json({struct(test=seal)})"
+    envelope = f"""'{{"values":[' || {sealed} || ',' || detail || ',' || {sealed} || ']}}'"""
+    schema = literal(f"values array<{DETAIL_TYPE}>, broken string")
     opened = derive(tests, parsed=f"from_json({envelope}, {schema}, {_STRICT})")
-    intact = f"parsed.broken IS NULL AND parsed.seal = {seal} AND size(parsed.values) = 1"
-    return derive(opened, result=f"IF({intact}, parsed.values[0], NULL)").drop("detail", "parsed")
+    seals = " AND ".join(f"get(parsed.values, {place}).test = {seal}" for place in (0, 2))
+    intact = f"parsed.broken IS NULL AND size(parsed.values) = 3 AND {seals}"
+    return derive(opened, result=f"IF({intact}, parsed.values[1], NULL)").drop("detail", "parsed")
 
 
 def flatten_pairs(results: DataFrame) -> DataFrame:
