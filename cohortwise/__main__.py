@@ -46,6 +46,12 @@ JOBS = {
     if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
 }
 
+_FOLDER_OPTIONS = {
+    "upload_dir": ("--uploads", "folder of uploaded CSV files"),
+    "landing_dir": ("--landing", "folder in which deliveries land"),
+    "model_dir": ("--models", "folder of models that a training job saved"),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortwise", description="Run a job or report of the cohort study.")
@@ -56,10 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of input tables")
         command.add_argument("--out", dest="out_dir", help="folder for the result and every table the job writes")
         takes = inspect.signature(job).parameters
-        if "upload_dir" in takes:
-            command.add_argument("--uploads", dest="upload_dir", help="folder of uploaded CSV files")
-        if "landing_dir" in takes:
-            command.add_argument("--landing", dest="landing_dir", help="folder in which deliveries land")
+        for parameter, (flag, meaning) in _FOLDER_OPTIONS.items():
+            if parameter in takes:
+                command.add_argument(flag, dest=parameter, help=meaning)
         if "budget" in takes:
             full = {"action": "store_const", "const": training.FULL_BUDGET}
             command.add_argument("--full-budget", dest="budget", help="run every trial at full size", **full)

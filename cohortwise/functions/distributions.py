@@ -67,12 +67,6 @@ def kolmogorov_tail(statistic: str) -> str:
     return _reported(_let("_x", statistic, tail))
 
 
-def digamma(value: str) -> str:
-    """The digamma function by its asymptotic series, good to about 1e-8 from 5 upwards."""
-    x = f"double({value})"
-    return f"(ln({x}) - 0.5D / {x} - pow({x}, -2) / 12 + pow({x}, -4) / 120 - pow({x}, -6) / 252)"
-
-
 def chi_square_power(noncentrality: str, alpha: float) -> str:
     """The power of a chi-square test at one degree of freedom."""
     critical = number(NormalDist().inv_cdf(1 - alpha / 2))

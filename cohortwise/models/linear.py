@@ -37,26 +37,27 @@ class Term:
     spread: float
     coefficient: float
 
-    @property
-    def value(self) -> str:
-        """The expression for the prepared value, which is never null."""
-        filled = f"coalesce({self._input}, {number(self.fill_value)})"
+    def value(self, weight: float = 1.0) -> str:
+        """The expression for the prepared value times a weight. It is never null.
+
+        Constant branches are worked out here. That keeps the generated code small enough for the JVM to compile.
+        """
+        if self.kind == "intercept":
+            return number(weight * self.value_of(1.0))
+        given = exact_bmi() if self.input_name == "bmi" else quote(self.input_name)
+        if self.kind == "indicator":
+            missing, matched, other = (number(weight * self.value_of(x)) for x in (self.fill_value, 1.0, 0.0))
+            return f"IF({given} IS NULL, {missing}, IF({given} = {literal(self.category)}, {matched}, {other}))"
+        filled = f"coalesce({given}, {number(self.fill_value)})"
         clamped = f"least(greatest({filled}, {number(self.low_limit)}), {number(self.high_limit)})"
-        return f"(({clamped} - {number(self.center)}) / {number(self.spread)})"
+        scaling = f"/ {number(self.spread)}" if weight == 1 else f"* {number(weight / self.spread)}"
+        return f"({clamped} - {number(self.center)}) {scaling}"
 
     def value_of(self, given: str | float) -> float:
-        """The prepared value for one known input."""
-        value = float(given == self.category) if self.kind == "indicator" else given
+        """The prepared value for one known number or category."""
+        value = float(given == self.category) if isinstance(given, str) else given
         return (min(max(value, self.low_limit), self.high_limit) - self.center) / self.spread
 
-    @property
-    def _input(self) -> str:
-        if self.kind == "intercept":
-            return "1D"
-        if self.kind == "indicator":
-            return f"double({quote(self.input_name)} = {literal(self.category)})"
-        return exact_bmi() if self.input_name == "bmi" else quote(self.input_name)
-
 
 @dataclass(frozen=True)
 class TermModel:
@@ -97,12 +98,12 @@ class TermModel:
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the vector of term values."""
-        return derive(rows, features=array(term.value for term in self.terms))
+        return derive(rows, features=array(term.value() for term in self.terms))
 
     def log_odds(self, terms: Sequence[Term] | None = None) -> str:
         """The expression for the log-odds, or for the part of them that some terms contribute."""
         terms = (self.intercept, *self.terms) if terms is None else terms
-        return "(" + (" + ".join(f"{number(term.coefficient)} * {term.value}" for term in terms) or "0D") + ")"
+        return "(" + (" + ".join(term.value(term.coefficient) for term in terms) or "0D") + ")"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p``, the probability of a good outcome."""

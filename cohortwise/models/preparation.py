@@ -18,6 +18,8 @@ from cohortwise.session import run_together
 from cohortwise.sources.storage import checkpoint, read_document, write_document
 
 PRESETS = ("model", "basic")
+# The single vector that classifiers take, made from a prepared row.
+FEATURES = "concat(numbers, CAST(indicators AS ARRAY<DOUBLE>))"
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,13 @@ class Preparation(Stage):
 
     @classmethod
     def fit_and_apply(
-        cls, rows: DataFrame, n_fits: int, learns: str, preset: str = "model", without: Sequence[str | None] = ()
+        cls,
+        rows: DataFrame,
+        n_fits: int,
+        learns: str,
+        preset: str = "model",
+        without: Sequence[str | None] = (),
+        commonest_levels: int | None = None,
     ) -> tuple[list[Self], DataFrame]:
         """Learn from the rows that meet the condition ``learns``, and prepare all rows along the way."""
         if preset not in PRESETS:
@@ -68,7 +76,7 @@ class Preparation(Stage):
             return [engineers, imputers, winsorizers, scalers], current
 
         def learn_categories() -> list[CategoryEncoder]:
-            return CategoryEncoder.fit_each(rows.where(learns), n_fits, CATEGORICALS, fill_nulls=full)
+            return CategoryEncoder.fit_each(rows.where(learns), n_fits, CATEGORICALS, full, commonest_levels)
 
         (steps, cleaned), encoders = run_together(rows.sparkSession, [learn_numbers, learn_categories])
         stages = [cls(*fitted) for fitted in zip(*steps, encoders, without, strict=True)]
@@ -131,10 +139,6 @@ class Preparation(Stage):
         )
 
 
-# The single vector that classifiers take, made from a prepared row.
-FEATURES = "concat(numbers, CAST(indicators AS ARRAY<DOUBLE>))"
-
-
 def _blank(rows: DataFrame, without: Sequence[str | None]) -> DataFrame:
     dropped = per_fit(map(literal, without))
     blanked = {name: f"IF({dropped} = {literal(name)}, NULL, {name})" for name in filter(None, without)}

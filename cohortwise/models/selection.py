@@ -170,7 +170,8 @@ def learning_curve(sets: TrainingSets, settings: Settings, shares: Sequence[floa
 def ablation(sets: TrainingSets, settings: Settings, features: Sequence[str] = ENGINEERED) -> DataFrame:
     """The test F1 of each of ``ablation_fits``, and how far it lies below that of the model with every input."""
     fits = ablation_fits(features)
-    names = [(no, fit.without or "NONE (baseline)", len(MODEL_INPUTS) - bool(fit.without)) for no, fit in enumerate(fits)]
+    names = [(0, "NONE (baseline)", len(MODEL_INPUTS))]
+    names += [(no, name, len(MODEL_INPUTS) - 1) for no, name in enumerate(features, 1)]
     named = small_table(sets.spark, names, "task_no int, feature_removed string, n_inputs int")
     results = confusion(sets.score([Task(fit, settings) for fit in fits], TEST).where(LABELLED), ["task_no"])
     return project(

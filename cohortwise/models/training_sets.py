@@ -35,6 +35,8 @@ from cohortwise.sources.storage import checkpoint, new_folder
 RAW_INPUTS = (*MEASURES, "treatment_cost", *CATEGORICALS)
 FITTED, SYNTHETIC, VALIDATION, TEST = "fitted", "synthetic", "validation", "test"
 ROWS_PER_SHARD = 25_000
+# Rarer values, such as pasted remarks, are encoded like unseen ones. That bounds the width of every model.
+LEVELS_PER_CATEGORY = 50
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,23 @@ class TrainingSets:
         self._fit_ids = {fit: fit_id for fit_id, fit in enumerate(dict.fromkeys(fits))}
         self._trained: dict[Task, Classifier] = {}
 
-        roles = f"posexplode({array(fit.role for fit in self._fit_ids)}) AS ({FIT}, role)"
-        assigned = spread(checkpoint(patients)).selectExpr(KEY, LABEL, *RAW_INPUTS, roles).where("role IS NOT NULL")
+        roles = project(patients, KEY, LABEL, *RAW_INPUTS, roles=array(fit.role for fit in self._fit_ids))
+        assigned = spread(checkpoint(roles)).selectExpr("*", f"posexplode(roles) AS ({FIT}, role)")
+        assigned = assigned.where("role IS NOT NULL").drop("roles")
         self._preparations, prepared = Preparation.fit_and_apply(
-            assigned, len(self._fit_ids), f"role = '{FITTED}'", without=[fit.without for fit in self._fit_ids]
+            assigned,
+            len(self._fit_ids),
+            learns=f"role = '{FITTED}'",
+            without=[fit.without for fit in self._fit_ids],
+            commonest_levels=LEVELS_PER_CATEGORY,
         )
         rows = checkpoint(project(prepared, FIT, "role", KEY, LABEL, features=FEATURES))
         fitted = rows.where(f"role = '{FITTED}'")
         sizes = collect_bounded(summarize(fitted, [FIT, LABEL], n="count(*)"), "fits")
         self._sizes = {(fit_id, outcome): n for fit_id, outcome, n in sizes}
         if oversample:
-            synthetic = project(smote_each(fitted, seed=seed), FIT, LABEL, "features", role=f"'{SYNTHETIC}'", **{KEY: "base_id"})
-            rows = rows.unionByName(synthetic)
+            synthetic = smote_each(fitted, seed=seed).withColumnRenamed("base_id", KEY)
+            rows = rows.unionByName(project(synthetic, FIT, KEY, LABEL, "features", role=f"'{SYNTHETIC}'"))
         self.rows = self._store(rows)
 
     def _store(self, rows: DataFrame) -> DataFrame:
@@ -165,7 +172,8 @@ def _score_batches(
             rows = batch.take(positions)
             features = to_matrix(rows["features"])
             for task_no, classifier in by_fit[fit_id]:
-                scores = {"task_no": np.full(len(rows), task_no, np.int32), "p": probability(classifier.log_odds(features))}
+                p = probability(classifier.log_odds(features))
+                scores = {"task_no": np.full(len(rows), task_no, np.int32), "p": p}
                 yield pa.record_batch({name: rows[name] for name in ("role", KEY, LABEL)} | scores)
 
 

@@ -257,7 +257,8 @@ def price_changes(
     assumptions: Assumptions = DEFAULTS,
 ) -> DataFrame:
     """Each row's outlook when the list price of its arm moves by each percentage."""
-    listed = derive(rows, list_price=assumptions.list_price(), modifier_pct=f"explode(array({literal_list(modifiers_pct)}))")
+    modifiers = f"explode(array({literal_list(modifiers_pct)}))"
+    listed = derive(rows, list_price=assumptions.list_price(), modifier_pct=modifiers)
     return project(
         derive(listed, price="list_price * (1 + modifier_pct / 100)"),
         *keep,

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import array, count_true, literal, quote
 from cohortwise.operators.frames import collect_bounded, derive, melt, summarize
+from cohortwise.operators.ordering import top_k
 from cohortwise.operators.stage import FIT, Stage, per_fit
 
+MAX_LEVELS = 100_000
+
 
 @dataclass(frozen=True)
 class CategoryEncoder(Stage):
@@ -20,19 +23,28 @@ class CategoryEncoder(Stage):
     first. ``active_names`` names the indicators that are 1. ``n_unseen`` counts the values that are no
     level; they give zeros. A null gives zeros too, unless ``fill_nulls`` made it the most frequent level.
 
-    Every row is as wide as the list of levels, so a column of free text with too many is refused.
+    Every row is as wide as the list of levels. For a column with free text in it, make only the ``commonest``
+    values levels; more than ``MAX_LEVELS`` are refused.
     """
 
     levels: dict[str, list[str]]
     fills: dict[str, str | None]
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int, columns: Sequence[str], fill_nulls: bool = False) -> list[Self]:
+    def fit_each(
+        cls,
+        rows: DataFrame,
+        n_fits: int,
+        columns: Sequence[str],
+        fill_nulls: bool = False,
+        commonest: int | None = None,
+    ) -> list[Self]:
         values = melt(rows, columns, keep=[FIT], kind="string").where("value IS NOT NULL")
         counts: dict[tuple[int, str], dict[str, int]] = defaultdict(dict)
-        for fit, name, level, n in collect_bounded(
-            summarize(values, [FIT, "feature", "value"], n="count(*)"), "category levels"
-        ):
+        found = summarize(values, [FIT, "feature", "value"], n="count(*)")
+        if commonest is not None:
+            found = top_k(found, [FIT, "feature"], "n DESC, value", commonest, "place").drop("place")
+        for fit, name, level, n in collect_bounded(found, "category levels", MAX_LEVELS):
             counts[fit, name][level] = n
 
         def learn(fit: int) -> Self:
@@ -48,32 +60,17 @@ class CategoryEncoder(Stage):
 
     @classmethod
     def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        places, widths, values = {}, {}, {}
+        flags, active, unseen = [], [], []
         for name in stages[0].levels:
             levels = per_fit(f"CAST({array(map(literal, stage.levels[name]))} AS ARRAY<STRING>)" for stage in stages)
-            values[name] = f"coalesce({quote(name)}, {per_fit(literal(stage.fills[name]) for stage in stages)})"
-            places[f"_place_{name}"] = f"int(coalesce(array_position({levels}, {values[name]}), 0))"
-            widths[name] = per_fit(str(len(stage.levels[name])) for stage in stages)
-
-        def place(name: str) -> str:
-            return quote(f"_place_{name}")
-
-        def indicators(skipped: int) -> str:
-            parts = (_one_hot(f"{place(name)} - {skipped}", f"{widths[name]} - {skipped}") for name in widths)
-            return f"concat({', '.join(parts)})"
-
-        active = (f"IF({place(name)} > 0, {literal(name + '_')} || {values[name]}, NULL)" for name in values)
-        encoded = derive(
-            derive(rows, **places),
-            all_levels=indicators(skipped=0),
-            drop_first=indicators(skipped=1),
+            value = f"coalesce({quote(name)}, {per_fit(literal(stage.fills[name]) for stage in stages)})"
+            flags.append(f"transform({levels}, _level -> int(_level <=> {value}))")
+            active.append(f"IF(array_contains({levels}, {value}), {literal(name + '_')} || {value}, NULL)")
+            unseen.append(f"NOT array_contains({levels}, {quote(name)})")
+        return derive(
+            rows,
+            all_levels=" || ".join(flags),
+            drop_first=" || ".join(f"slice({column}, 2, {MAX_LEVELS})" for column in flags),
             active_names=f"array_compact({array(active)})",
-            n_unseen=count_true(f"{quote(name)} IS NOT NULL AND {place(name)} = 0" for name in values),
+            n_unseen=count_true(unseen),
         )
-        return encoded.drop(*places)
-
-
-def _one_hot(place: str, width: str) -> str:
-    """``width`` zeros with a 1 at ``place``, counted from 1, if it is positive."""
-    marked = f"concat(array_repeat(0, {place} - 1), array(1), array_repeat(0, {width} - ({place})))"
-    return f"IF({place} > 0, {marked}, array_repeat(0, {width}))"

@@ -17,15 +17,17 @@ from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.protocol import SEED
 from cohortwise.sources.storage import checkpoint
 
-SLICE_ROWS_SETTING = "spark.cohortwise.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.cohortwise.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 MAX_SLICES = 32_768
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
 
 def slices_needed(rows: DataFrame, n_rows: int) -> int:
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    return min(MAX_SLICES, max(1, math.ceil(n_rows / slice_rows)))
+    """One if a single task may take all the rows; otherwise several per task, so that hashing evens them out."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return 1 if n_rows <= task_rows else min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / task_rows))
 
 
 def value_cuts(rows: DataFrame, value: str) -> list[float]:

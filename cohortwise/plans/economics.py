@@ -20,8 +20,7 @@ _HAS_COST = "treatment_cost IS NOT NULL"
 
 
 def _scored_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = read_scores(spark, data_dir).where(f"model_name = {literal(VALUED_MODEL)}")
-    return read_patients(spark, data_dir).join(scores, KEY)
+    return read_patients(spark, data_dir).join(read_scores(spark, data_dir, models=[VALUED_MODEL]), KEY)
 
 
 def _costed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def cost_effectiveness_report(
 def patient_economics(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each patient's expected cost, QALY, potential saving, net benefit and risk quartile."""
     patients = checkpoint(project(_costed_patients(spark, data_dir), KEY, "p", "treatment_cost"))
-    valued = derive(economics.with_expected_values(patients, assumptions), risk_quartile=economics.risk_quartile(patients))
-    return valued.drop("p", "treatment_cost")
+    valued = economics.with_expected_values(patients, assumptions)
+    return derive(valued, risk_quartile=economics.risk_quartile(patients)).drop("p", "treatment_cost")
 
 
 def cost_summary(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -94,7 +93,8 @@ def icer_by_subgroup(spark: SparkSession, data_dir: str, assumptions: Assumption
 
 def cost_per_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each treatment arm spends per good outcome."""
-    return economics.spend_per_success(read_patients(spark, data_dir).where("treatment_arm IS NOT NULL"), ["treatment_arm"])
+    patients = read_patients(spark, data_dir).where("treatment_arm IS NOT NULL")
+    return economics.spend_per_success(patients, ["treatment_arm"])
 
 
 def guided_savings(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -127,7 +127,9 @@ def treatment_what_if(spark: SparkSession, data_dir: str, assumptions: Assumptio
     offers = sorted(assumptions.list_prices.items(), key=lambda offer: offer[1])
     scenarios = [{"treatment_arm": arm, "treatment_cost": price} for arm, price in offers]
     rescored = load_linear_model(spark, data_dir).score_scenarios(read_patients(spark, data_dir), scenarios)
-    benefits = array(assumptions.net_benefit(f"scenario_p[{no}]", number(price)) for no, (_, price) in enumerate(offers))
+    benefits = array(
+        assumptions.net_benefit(f"scenario_p[{no}]", number(price)) for no, (_, price) in enumerate(offers)
+    )
     arms = array(literal(arm) for arm, _ in offers)
     return project(
         derive(rescored, benefits=benefits).selectExpr("*", f"posexplode({arms}) AS (offer_no, offered_arm)"),

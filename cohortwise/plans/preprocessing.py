@@ -14,8 +14,9 @@ from cohortwise.operators.features import FeatureEngineer, with_engineered_featu
 from cohortwise.operators.frames import derive, project
 from cohortwise.operators.imputation import ChainedImputer
 from cohortwise.operators.ordering import percentile_rank
+from cohortwise.operators.profiling import describe
 from cohortwise.operators.stage import Stage, as_one_fit
-from cohortwise.protocol import CATEGORICALS, ENGINEERED, KEY, LABEL, LABELLED, MEASURES, PLAUSIBLE_RANGES
+from cohortwise.protocol import CATEGORICALS, ENGINEERED, KEY, LABEL, LABELLED, MEASURES, MODEL_INPUTS, PLAUSIBLE_RANGES
 from cohortwise.session import run_together
 from cohortwise.sources.outputs import OutputFolder
 from cohortwise.sources.saved_models import load_linear_model
@@ -82,6 +83,21 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(with_engineered_features(read_patients(spark, data_dir)), ENGINEERED)
 
 
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engineered features' gaps, moments, extremes and quartiles, to catch a formula fed implausible inputs."""
+    engineered = with_engineered_features(read_patients(spark, data_dir))
+    return describe(checkpoint(project(engineered, *ENGINEERED)), ENGINEERED)
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22 model inputs and the outcome for both sides of the stored split, without the costs that give it away.
+
+    The features' statistics come from the training side only.
+    """
+    engineer = FeatureEngineer.fit(read_members(spark, data_dir, "train"))
+    return project(engineer.transform(read_members(spark, data_dir)), KEY, "split_name", *MODEL_INPUTS, LABEL)
+
+
 def engineer_intake_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the eight features for incoming records, from statistics frozen on the baseline and saved."""
     engineer = _saved(FeatureEngineer.fit(read_patients(spark, data_dir)), spark, out_dir)

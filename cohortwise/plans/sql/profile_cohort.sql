@@ -1,9 +1,6 @@
-SELECT feature, count(value) AS n, count(*) - count(value) AS n_missing, 100 * n_missing / count(*) AS missing_pct,
-    avg(value) AS mean, stddev_samp(value) AS std, min(value) AS minimum, quantile_cont(value, 0.25) AS p25,
-    quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS maximum
-FROM (
+WITH cells AS (
     SELECT feature, value FROM $patient_values
     UNION ALL SELECT 'total_cost', total_cost FROM patients
     UNION ALL SELECT 'outcome_binary', outcome_binary FROM patients
 )
-GROUP BY feature
+SELECT * FROM $description

@@ -11,10 +11,11 @@ from cohortwise.functions.clinical import audited_subgroups
 from cohortwise.functions.expressions import array, literal
 from cohortwise.models import selection
 from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings, SizeLimit
+from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.logistic import fit_logistic_models
 from cohortwise.models.outcome_model import BEST, ModelStore
 from cohortwise.models.selection import FULL_TRIALS, REPEATS, WHOLE, Budget, Screen, Trial
-from cohortwise.models.training_sets import FITTED, TEST, Task, TrainingSets
+from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, Task, TrainingSets
 from cohortwise.operators import metrics
 from cohortwise.operators.calibration import needs_calibration
 from cohortwise.operators.frames import derive, project, small_table, summarize
@@ -25,7 +26,7 @@ from cohortwise.session import run_together
 from cohortwise.sources.outputs import OutputFolder
 from cohortwise.sources.saved_models import load_linear_model
 from cohortwise.sources.storage import checkpoint
-from cohortwise.sources.tables import read_members, read_patients
+from cohortwise.sources.tables import read_intake, read_members, read_patients
 
 SETTINGS_FILE = "best_settings.json"
 
@@ -95,6 +96,21 @@ def fit_neural_network(
     return _fit_and_score(spark, data_dir, out_dir, settings)
 
 
+def score_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score incoming records with the best model that training saved in ``model_dir``, and write the scores.
+
+    Without that folder, a logistic model is first trained on the stored split and saved as the best.
+    """
+    output = OutputFolder(spark, out_dir, "score-intake")
+    store = ModelStore(spark, model_dir) if model_dir else model_store(output)
+    if model_dir is None:
+        store.save(BEST, OutcomeClassifier().fit(read_members(spark, data_dir, "train")).model)
+    scored = store.load(BEST).score(read_intake(spark, data_dir, (KEY, *RAW_INPUTS)))
+    return output.parquet("scores", project(scored, "record_id", KEY, "p", decision=metrics.decision()))
+
+
 def _training_folds(spark: SparkSession, data_dir: str, repeats: int = 1) -> DataFrame:
     return selection.with_folds(read_members(spark, data_dir, "train"), repeats)
 
@@ -118,10 +134,10 @@ def _tune(spark: SparkSession, data_dir: str, out_dir: str | None, budget: Budge
 
 
 def _trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    rows = [
-        (trial.settings.family, trial.trial_no, json.dumps(asdict(trial.settings)), trial.screen_f1, trial.mean_f1, trial.is_best)
-        for trial in trials
-    ]
+    rows = []
+    for trial in trials:
+        settings = json.dumps(asdict(trial.settings))
+        rows.append((trial.settings.family, trial.trial_no, settings, trial.screen_f1, trial.mean_f1, trial.is_best))
     schema = "model_name string, trial_no int, settings string, screen_f1 double, mean_f1 double, is_best boolean"
     return small_table(spark, rows, schema)
 

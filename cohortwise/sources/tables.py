@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import literal
+from cohortwise.functions.expressions import array, literal, literal_list, struct
+from cohortwise.operators.frames import project, summarize
 from cohortwise.protocol import COHORT_TYPES, KEY
 
 PATIENT_TYPES = {"patient_id": "bigint", "site_id": "bigint", **COHORT_TYPES}
+GATHERED_MODELS = 12
 
 
 def _schema(types: dict[str, str]) -> str:
@@ -72,7 +74,26 @@ def read_members(spark: SparkSession, data_dir: str, side: str | None = None) ->
     return read_patients(spark, data_dir).join(read_split(spark, data_dir, side), KEY)
 
 
-def read_scores(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    """Each successfully logged score once: ``patient_id``, ``model_name`` and ``p``."""
-    scores = read_distinct(spark, data_dir, "predictions", [KEY, "model_name", "p", *more_columns])
-    return scores.where("p IS NOT NULL")
+def read_scores(
+    spark: SparkSession, data_dir: str, *more_columns: str, models: Sequence[str] | None = None
+) -> DataFrame:
+    """Each successfully logged score of some models, by default all, once: ``patient_id``, ``model_name``, ``p``.
+
+    While the models are few, a patient's scores are gathered into one row. That drops redeliveries before
+    the shuffle and leaves the scores partitioned by patient, so joining patients needs no second one.
+    """
+    scores, columns = read_table(spark, data_dir, "predictions").where("p IS NOT NULL"), ["p", *more_columns]
+    if models is None:
+        names = read_distinct(spark, data_dir, "predictions", ["model_name"]).take(GATHERED_MODELS + 1)
+        models = sorted(name for (name,) in names)
+    else:
+        scores = scores.where(f"model_name IN ({literal_list(models)})")
+    if not 0 < len(models) <= GATHERED_MODELS:
+        return project(scores, KEY, "model_name", *columns).distinct()
+
+    def score_of(model: str) -> str:
+        own = f"FILTER (WHERE model_name = {literal(model)})"
+        return struct(model_name=literal(model), **{name: f"max({name}) {own}" for name in columns})
+
+    gathered = summarize(scores, [KEY], scores=array(map(score_of, models)))
+    return gathered.selectExpr(KEY, "inline_outer(scores)").where("p IS NOT NULL")

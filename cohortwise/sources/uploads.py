@@ -6,7 +6,7 @@ that needs repair should be set aside instead, so cells are cut and checked with
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import literal, literal_list
+from cohortwise.functions.expressions import literal, literal_list, struct
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.ordering import numbered
 from cohortwise.protocol import KEY
@@ -16,9 +16,19 @@ from cohortwise.sources.tables import PATIENT_TYPES
 NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "null")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_CELL = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-_WHOLE = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_TEXT = r'"(?:[^"]++|"")*+"|[^",]*+'
+_WHOLE = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def _cell_pattern(kind: str) -> str:
+    if kind == "string":
+        return f"(?:{_TEXT})"
+    content = "|".join([_DECIMAL if kind == "double" else _WHOLE, *NULL_SPELLINGS])
+    return f'(?:"(?:{content})"|{content})'
+
+
+_SOUND_LINE = r"\A" + ",".join(map(_cell_pattern, PATIENT_TYPES.values())) + r"\z"
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,28 +48,23 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed cohort columns to each data line. All of them are null if the line is malformed."""
-    quoted_cells = f"regexp_extract_all(line_text || ',', {literal(_CELL)}, 1)"
+    quoted_cells = f"regexp_extract_all(line_text || ',', {literal(f'({_TEXT}),')}, 1)"
     unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    texts = f"""IF(contains(line_text, '"'), transform({quoted_cells}, cell -> {unquoted}), split(line_text, ','))"""
+    cells = f"transform({texts}, cell -> IF(cell IN ({literal_list(NULL_SPELLINGS)}), NULL, cell))"
     cut = derive(
         lines.where("line_no != 1 AND line_text != ''"),
-        raw=f"""IF(contains(line_text, '"'), {quoted_cells}, split(line_text, ','))""",
-        whole=f"size(raw) = {len(PATIENT_TYPES)} AND array_join(raw, ',') = line_text",
-        cells=f"transform(transform(raw, cell -> {unquoted}), c -> IF(c IN ({literal_list(NULL_SPELLINGS)}), NULL, c))",
+        cells=f"IF(line_text RLIKE {literal(_SOUND_LINE)}, {cells}, NULL)",
     )
-    cells = {name: f"get(cells, {place})" for place, name in enumerate(PATIENT_TYPES)}
-    typed = derive(cut, **{name: _typed(cells[name], kind) for name, kind in PATIENT_TYPES.items()})
-    all_read = " AND ".join(f"({name} IS NOT NULL OR {cell} IS NULL)" for name, cell in cells.items())
-    checked = derive(typed, sound=f"whole AND {KEY} IS NOT NULL AND {all_read}")
-    return project(checked, *lines.columns, **{name: f"IF(sound, {name}, NULL)" for name in PATIENT_TYPES})
-
-
-def _typed(cell: str, kind: str) -> str:
-    if kind == "string":
-        return cell
-    value = f"try_cast({cell} AS {kind})"
-    if kind == "double":
-        return f"IF({cell} RLIKE {literal(_DECIMAL)} AND abs({value}) < double('inf'), {value}, NULL)"
-    return f"IF({cell} RLIKE {literal(_WHOLE)}, {value}, NULL)"
+    values, fits = {}, []
+    for place, (name, kind) in enumerate(PATIENT_TYPES.items()):
+        values[name] = f"try_cast(get(cells, {place}) AS {kind})"
+        if kind == "double":
+            fits.append(f"NOT abs(typed.{name}) <=> double('inf')")
+        elif kind != "string":
+            fits.append(f"(typed.{name} IS NOT NULL OR get(cells, {place}) IS NULL)")
+    patient = f"IF(typed.{KEY} IS NOT NULL AND {' AND '.join(fits)}, typed, NULL)"
+    return derive(cut, typed=struct(**values), patient=patient).selectExpr(*lines.columns, "patient.*")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

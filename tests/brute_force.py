@@ -204,7 +204,8 @@ def term_values(rows, terms):
     for term in terms.query("kind != 'intercept'").sort_values("term").itertuples():
         given = rows[term.input_name]
         given = given if term.kind == "number" else (given == term.category).astype(float).where(given.notna())
-        columns[term.term] = (given.fillna(term.fill_value).clip(term.low_limit, term.high_limit) - term.center) / term.spread
+        clamped = given.fillna(term.fill_value).clip(term.low_limit, term.high_limit)
+        columns[term.term] = (clamped - term.center) / term.spread
     return pd.DataFrame(columns)
 
 

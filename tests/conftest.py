@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 
 from cohortwise.operators.frames import BROADCAST_ROWS_SETTING
-from cohortwise.operators.ordering import SLICE_ROWS_SETTING
+from cohortwise.operators.ordering import TASK_ROWS_SETTING
 from cohortwise.session import build_session
 from tests.support import Study, session_settings, write_awkward_tables
 
 # Makes small tables take the paths meant for large ones, in a time zone far from UTC.
 AS_IF_LARGE = {
-    SLICE_ROWS_SETTING: "40",
+    TASK_ROWS_SETTING: "100",
     BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Auckland",

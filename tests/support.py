@@ -16,7 +16,8 @@ _AWKWARD = {
             CASE hash(patient_id, 2) % 60 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE outcome_binary END AS outcome_binary,
             CASE hash(patient_id, 3) % 90 WHEN 0 THEN '' WHEN 1 THEN 'O''Neil \\ ${x} "q"' WHEN 2 THEN '\U0001f600'
                 WHEN 3 THEN 'Ａ' ELSE sex END AS sex,
-            CASE hash(patient_id, 4) % 90 WHEN 0 THEN 0 WHEN 1 THEN -170 WHEN 2 THEN NULL ELSE height_cm END AS height_cm,
+            CASE hash(patient_id, 4) % 90 WHEN 0 THEN 0 WHEN 1 THEN -170 WHEN 2 THEN NULL
+                ELSE height_cm END AS height_cm,
             if(hash(patient_id, 5) % 3 = 0, 0.9, creatinine) AS creatinine,
             if(hash(patient_id, 6) % 50 = 0, NULL, treatment_cost) AS treatment_cost
         ) FROM source
@@ -35,7 +36,8 @@ _AWKWARD = {
     "predictions": """
         FROM source
         UNION ALL SELECT resent.* FROM (FROM source ORDER BY ALL LIMIT 1) resent, range(2000)
-        UNION ALL SELECT * REPLACE ('constant' AS model_name, 0.3 AS p, NULL AS site_id) FROM source WHERE model_name = 'neural'
+        UNION ALL SELECT * REPLACE ('constant' AS model_name, 0.3 AS p, NULL AS site_id)
+            FROM source WHERE model_name = 'neural'
         UNION ALL (SELECT * REPLACE ('rare' AS model_name) FROM source WHERE model_name = 'neural' ORDER BY ALL LIMIT 3)
     """,
 }

@@ -16,7 +16,7 @@ from tests.support import assert_same, read_written_csv, to_pandas
 
 
 def scored_rows(spark, **models):
-    rows = [(name, int(label), float(p)) for name, (labels, scores) in models.items() for label, p in zip(labels, scores)]
+    rows = [(name, int(label), float(p)) for name, columns in models.items() for label, p in zip(*columns)]
     return small_table(spark, rows, "model_name string, outcome_binary int, p double")
 
 
@@ -99,7 +99,7 @@ def test_a_missing_model_is_a_clear_error(spark, tmp_path):
 
 
 def test_equal_samples_do_not_drift_and_an_empty_one_is_not_tested(spark):
-    baseline = small_table(spark, [(float(x), float(x), 1.0) for x in range(50)], "same double, moved double, void double")
+    baseline = spark.range(50).selectExpr("id AS same", "id AS moved", "1D AS void")
     batch = baseline.selectExpr("same", "moved + 25 AS moved", "double(NULL) AS void")
     expected = {
         "feature": ["same", "moved", "void"],

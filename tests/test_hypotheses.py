@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,6 @@ def test_tail_probabilities_match_published_values(spark):
         (distributions.chi_square_power("7.848860509D", 0.05), 0.8),
         (distributions.kolmogorov_tail("1.3580986393225505D"), 0.05),
         (distributions.kolmogorov_tail("0.8275735551899077D"), 0.5),
-        (distributions.digamma("5"), 1.5061176684318),
         (f"int({distributions.t_two_sided('double(NULL)', '3')} IS NULL)", 1),
     ]
     found = project(spark.range(1), **{f"case_{no}": value for no, (value, _) in enumerate(cases)}).first()
@@ -85,8 +85,8 @@ def test_normality(study):
         for outcome, values in zip((1, 0), outcomes(labelled, name)):
             w, p_value = brute_force.shapiro_wilk(values)
             expected.append({"feature": name, "outcome_binary": outcome, "n": len(values), "w": w, "p_value": p_value})
-    unsampled = "n <= 5000"
-    assert_same(study.run(hypotheses.normality_tests).query(unsampled), pd.DataFrame(expected).query(unsampled), 1e-7, 0)
+    found, unsampled = study.run(hypotheses.normality_tests), "n <= 5000"
+    assert_same(found.query(unsampled), pd.DataFrame(expected).query(unsampled), 1e-7, 0)
 
 
 def test_mean_differences(study):
@@ -135,7 +135,7 @@ def test_degenerate_groups_give_nulls_instead_of_errors(spark):
 
 
 def test_the_checks_choose_the_test(spark):
-    bell = np.array([brute_force.NormalDist().inv_cdf((place + 0.5) / 40) for place in range(40)])
+    bell = np.array([NormalDist().inv_cdf((place + 0.5) / 40) for place in range(40)])
     values = two_groups(spark, student=(bell, bell + 1), welch=(bell, 5 * bell), mann_whitney=(bell, np.exp(2 * bell)))
     found = to_pandas(two_sample.compare_groups(values, ["feature"]))
     assert len(found) == 3 and (found.feature == found.test).all()
@@ -151,6 +151,13 @@ def test_groups_compared_by_site(study):
     assert_same(study.run(hypotheses.compare_groups_by_site), expected, 1e-7)
 
 
+def test_every_measure_compared(study):
+    expected = [(name, *brute_force.compare(*outcomes(study.labelled, name))) for name in MEASURES]
+    expected = pd.DataFrame(expected, columns=["feature", "test", "statistic", "p_value"])
+    expected["bh_p"] = brute_force.benjamini_hochberg(expected.p_value)
+    assert_same(study.run(hypotheses.compare_measures), expected, 1e-7, 0)
+
+
 def test_pairwise_arm_rates(study):
     labelled, expected = study.labelled, []
     rates = labelled.groupby("treatment_arm").outcome_binary.mean()
@@ -196,7 +203,8 @@ def test_bootstrap_interval_is_near_the_normal_one(study):
     (found,) = study.run(hypotheses.bootstrap_mean_difference).itertuples()
     assert (found.n_good, found.n_poor, found.replicates) == (len(good), len(poor), 5000)
     assert found.mean_difference == pytest.approx(difference)
-    assert [found.ci_low, found.ci_high] == pytest.approx(difference + 1.96 * error * np.array([-1, 1]), abs=0.2 * error)
+    normal_interval = difference + 1.96 * error * np.array([-1, 1])
+    assert [found.ci_low, found.ci_high] == pytest.approx(normal_interval, abs=0.2 * error)
 
 
 def test_bootstrap_draws_whole_groups_whatever_the_layout(spark):
@@ -222,7 +230,8 @@ def test_battery(study, spark, tmp_path):
         test = brute_force.chi_square(labelled, name)
         expected.append((name, test["n"], "chi_square", test["chi_square"], test["p_value"], test["cramers_v"]))
     good, poor = outcomes(labelled, "hba1c")
-    expected.append(("hba1c", len(good) + len(poor), *brute_force.compare(good, poor), brute_force.cohens_d(good, poor)))
+    chosen = brute_force.compare(good, poor)
+    expected.append(("hba1c", len(good) + len(poor), *chosen, brute_force.cohens_d(good, poor)))
     low, high = outcomes(labelled, "equal_weight_risk")
     one_sided = ("mann_whitney", brute_force.pairs_above(high, low), brute_force.mann_whitney(low, high)[2])
     expected.append(("equal_weight_risk", len(labelled), *one_sided, brute_force.cohens_d(low, high)))

@@ -101,7 +101,8 @@ def test_a_later_file_supersedes_an_earlier_one(spark, tmp_path):
         (uploads / name).write_text("\r\n".join([",".join(PATIENT_TYPES), *(line(age=age) for age in ages)]))
         os.utime(uploads / name, (uploaded_at, uploaded_at))
     rows = ingestion.ingest_cohort_csv(spark, "", str(tmp_path / "out"), str(uploads)).orderBy("line_id").collect()
-    assert [(row.status, row.age) for row in rows] == [("superseded", 50), ("superseded", 51), ("accepted", 52), ("malformed", None)]
+    expected = [("superseded", 50), ("superseded", 51), ("accepted", 52), ("malformed", None)]
+    assert [(row.status, row.age) for row in rows] == expected
 
 
 def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
@@ -146,10 +147,12 @@ def test_reported_tests_are_flattened_and_exported(study, spark, tmp_path):
 
 
 def test_only_one_whole_json_object_is_readable(spark):
-    # Made up for the test; those in the second list are corrupted on purpose.
-    details = ["{}", ' {"Test": "x", "statistic": 2} \n', '{"x": 1, "x": [{}], "test": "\\u00e9\\n"}', '{"pairwise": [null, {}]}']
+    # Made up for the test; all but the first six are corrupted on purpose.
+    details = ["{}", ' {"Test": "x", "statistic": 2} \n', '{"x": 1, "x": [{}], "test": "\\u00e9\\n"}']
+    details += ['{"pairwise": [null, {}]}', '{"pairwise": [], "ci_95": null}']
     details += [None, "", "null", "[{}]", "3", '"a"', "{} x", "{}{}", "{},{}", "{}]", '{}],"x":[1', '{}],"values":[{}']
-    details += ["{'test': 'a'}", '{"statistic": NaN}', '{"x": NaN}', '{"test": "a",}', '{"x": "a\nb"}', '{"x": 01}', '{"x": [}']
+    details += ["{'test': 'a'}", '{"statistic": NaN}', '{"x": NaN}', '{"test": "a",}']
+    details += ['{"x": "a\nb"}', '{"x": 01}', '{"x": [}']
     tests = small_table(spark, enumerate(details), "test_id bigint, detail string")
     expected = [row for test in enumerate(details) for row in flattened(*test)]
     assert_same(to_pandas(flatten_pairs(parse_details(tests))), expected)

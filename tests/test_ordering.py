@@ -66,7 +66,8 @@ def test_range_lookup(spark, either_size):
     ranges = [("a", 0.0, 1.0, "first"), ("a", 1.0, 5.0, "second"), ("a", 7.0, None, "open"), ("b", 2.0, 3.0, "only")]
     table = RangeTable.of(small_table(spark, ranges, "g string, low double, high double, name string"), ["g"])
     probes = [("a", -1.0), ("a", 0.0), ("a", 1.0), ("a", 5.0), ("a", 1e9), ("a", None), ("b", 2.5), ("c", 2.5)]
-    found = {(g, x): name for g, x, name in table.attach(small_table(spark, probes, "g string, x double"), "x").collect()}
+    attached = table.attach(small_table(spark, probes, "g string, x double"), "x")
+    found = {(g, x): name for g, x, name in attached.collect()}
     assert [found[probe] for probe in probes] == [None, "first", "second", None, "open", None, "only", None]
 
 
@@ -103,7 +104,9 @@ def test_folds_are_even_and_drawn_anew_for_each_repeat(study):
     assert all(0.1 < (repeats[a] == repeats[b]).mean() < 0.3 for a, b in ((1, 2), (1, 3), (2, 3)))
 
 
-@pytest.mark.parametrize("draw", [sampling.stratified_split, sampling.stratified_folds, sampling.sample_with_replacement])
+@pytest.mark.parametrize(
+    "draw", [sampling.stratified_split, sampling.stratified_folds, sampling.sample_with_replacement]
+)
 def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, draw):
     rows = derive(project(spark.range(500), patient_id="id"), outcome_binary="int(patient_id % 3 = 0)")
     first = sorted(draw(rows).collect())

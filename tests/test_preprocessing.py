@@ -48,7 +48,8 @@ def test_rounding_agrees_with_numpy(spark):
 
 
 def test_literals_keep_any_value(spark):
-    values = ["it's", "back\\slash\\u0041", "${spark.app.name}", "line\nbreak", "\U0001f600", "", -3, 0.1, 5e-324, True, None]
+    values = ["it's", "back\\slash\\u0041", "${spark.app.name}", "line\nbreak", "\U0001f600", ""]
+    values += [-3, 0.1, 5e-324, True, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -64,14 +65,15 @@ def test_chained_fills_are_close_to_least_squares(study):
 @pytest.fixture(scope="module")
 def gapped(spark):
     """y is about twice x, ``flat`` never varies and ``void`` is never known."""
-    random = np.random.default_rng(0)
-    rows = [(x, x if x % 7 else None, 2 * x + random.normal(0, 0.1) if x % 5 != 1 else None, 0.1, None) for x in range(20)]
+    noise = np.random.default_rng(0).normal(0, 0.1, 20)
+    rows = [(x, x if x % 7 else None, 2 * x + noise[x] if x % 5 != 1 else None, 0.1, None) for x in range(20)]
     return small_table(spark, rows, "id int, x double, y double, flat double, void double")
 
 
 def test_chained_imputation_copes_with_empty_and_constant_columns(spark, gapped):
     imputer = ChainedImputer.fit(gapped, ["x", "y", "flat", "void"])
-    filled = to_pandas(imputer.transform(gapped.union(small_table(spark, [(30, 30.0, None, None, 4.0)], gapped.schema))))
+    new_pattern = small_table(spark, [(30, 30.0, None, None, 4.0)], gapped.schema)
+    filled = to_pandas(imputer.transform(gapped.union(new_pattern)))
     np.testing.assert_allclose(filled[["x", "y"]], np.outer(filled.id, [1, 2]), atol=0.3)
     np.testing.assert_allclose(filled.flat, 0.1)
     assert filled.void.dropna().tolist() == [4.0]
@@ -103,6 +105,7 @@ def test_categories_with_ties_nulls_and_unseen_levels(spark, tmp_path):
     CategoryEncoder.fit(known, ["kind", "void"], fill_nulls=True).save(spark, str(tmp_path))
     encoder = CategoryEncoder.load(spark, str(tmp_path))
     assert encoder.names(drop_first=True) == ["kind_b", "kind_c"]
+    assert CategoryEncoder.fit(known, ["kind"], commonest=2).levels == {"kind": ["b", "c"]}
     encoded = encoder.transform(small_table(spark, [("a", None), (None, None), ("z", "z")], schema)).collect()
     assert [(row.all_levels, row.drop_first, row.n_unseen) for row in encoded] == [
         ([1, 0, 0], [0, 0], 0),
@@ -163,7 +166,8 @@ def test_a_fit_among_many_learns_from_its_own_rows_only(study, spark):
 def neighbour_distances(synthetic, vectors):
     """Each synthetic row's distance to its neighbour, and from its base to the true fifth-nearest."""
     bases, neighbours = (vectors.loc[synthetic[name]].to_numpy() for name in ("base_id", "neighbour_id"))
-    np.testing.assert_allclose(np.stack(synthetic.iloc[:, -1]), bases + synthetic[["gap"]].to_numpy() * (neighbours - bases))
+    between = bases + synthetic[["gap"]].to_numpy() * (neighbours - bases)
+    np.testing.assert_allclose(np.stack(synthetic.iloc[:, -1]), between)
     assert (synthetic.base_id != synthetic.neighbour_id).all() and synthetic.gap.between(0, 1, "left").all()
     fifth = [np.partition(np.linalg.norm(vectors.to_numpy() - base, axis=1), 5)[5] for base in bases[:2000]]
     return np.linalg.norm(bases - neighbours, axis=1)[:2000], np.array(fifth)
@@ -184,7 +188,8 @@ def test_oversampling_across_blocks_with_a_cluster_of_equal_rows(spark, as_if_la
     rows = [(key, int(key >= 1200), vector) for key, vector in enumerate(vectors.to_numpy().tolist())]
     rows = small_table(spark, rows, "patient_id bigint, outcome_binary int, features array<double>")
     synthetic, again = (to_pandas(smote(layout, block_rows=150)) for layout in (rows, rows.repartition(3)))
-    assert len(synthetic) == 600 and sorted(zip(synthetic.base_id, synthetic.gap)) == sorted(zip(again.base_id, again.gap))
+    assert len(synthetic) == 600
+    assert sorted(zip(synthetic.base_id, synthetic.gap)) == sorted(zip(again.base_id, again.gap))
     used, fifth = neighbour_distances(synthetic, vectors[:1200])
     assert used.mean() <= 1.2 * fifth.mean()
 
@@ -192,6 +197,7 @@ def test_oversampling_across_blocks_with_a_cluster_of_equal_rows(spark, as_if_la
 def test_one_block_gives_exact_neighbours_and_a_tiny_minority_none(spark):
     vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(200, 3)))
     rows = small_table(spark, enumerate(vectors.to_numpy().tolist()), "patient_id bigint, features array<double>")
-    used, fifth = neighbour_distances(to_pandas(smote(derive(rows, outcome_binary="int(patient_id < 40)"))), vectors[:40])
+    synthetic = to_pandas(smote(derive(rows, outcome_binary="int(patient_id < 40)")))
+    used, fifth = neighbour_distances(synthetic, vectors[:40])
     assert (used <= fifth + 1e-12).all()
     assert smote(derive(rows, outcome_binary="int(patient_id < 5)")).isEmpty()

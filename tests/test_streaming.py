@@ -30,7 +30,8 @@ def test_a_restart_neither_loses_nor_doubles_rows(study, spark, tmp_path, monkey
         upsert(self, batch)
         raise OSError("stopped before the batch was acknowledged")
 
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "2"}):
+    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, settings):
         pq.write_table(rows.take(first), landing / "first.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="acknowledged"):
             patch.setattr(KeyedTable, "upsert", upsert_then_fail)

@@ -25,12 +25,15 @@ def resumed(study, tmp_path_factory):
     """A study that failed in its seventh phase and was run again, with every result of its training job."""
     folder, trained = tmp_path_factory.mktemp("study"), []
 
+    def train(*given):
+        trained.append(to_pandas(training.train_and_select(*given)))
+
     def fail(*_):
         (folder / "completed" / "7-drift.json").write_text('{"headl')
         raise OSError("stopped")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(study_job, "train_and_select", lambda *given: trained.append(to_pandas(training.train_and_select(*given))))
+        patch.setattr(study_job, "train_and_select", train)
         with patch.context() as failing, pytest.raises(OSError, match="stopped"):
             failing.setattr(study_job, "detect_drift", fail)
             study.run(study_job.run_full_study, folder, budget=TINY_BUDGET)
@@ -53,7 +56,8 @@ def test_a_resumed_study_skips_finished_phases_and_reports_their_headlines(study
         }
     )
     assert by_phase.model_figure["explain"] > 0
-    assert by_phase.model_figure["economics"] == pytest.approx(0.45 + 0.4 * study.labelled.outcome_binary.mean(), abs=0.03)
+    observed_qaly = 0.45 + 0.4 * study.labelled.outcome_binary.mean()
+    assert by_phase.model_figure["economics"] == pytest.approx(observed_qaly, abs=0.03)
     assert all(json.loads(record.read_text())["seconds"] > 0 for record in (folder / "completed").glob("*.json"))
 
 

@@ -3,10 +3,12 @@
 import json
 
 import numpy as np
-import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import TrainValidationSplit
 
 from cohortwise.models import selection
 from cohortwise.models.classifiers import (
@@ -18,6 +20,7 @@ from cohortwise.models.classifiers import (
     SizeLimit,
     from_mllib,
 )
+from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.logistic import fit_logistic_models
 from cohortwise.models.outcome_model import ModelStore
 from cohortwise.models.selection import WHOLE, Budget, Screen
@@ -49,8 +52,9 @@ def for_mllib(examples, fit):
 def test_logistic_models_fitted_together_match_mllib(examples):
     models = [(0, 3, 0.01), (0, 3, 10.0), (1, 4, 1.0)]
     for (fit, _, c), found in zip(models, fit_logistic_models(examples, models, label="label")):
-        expected = LogisticRegression(regParam=1 / (400 * c), standardization=False, tol=1e-12).fit(for_mllib(examples, fit))
-        np.testing.assert_allclose([*found.weights, found.intercept], [*expected.coefficients, expected.intercept], atol=1e-4)
+        estimator = LogisticRegression(regParam=1 / (400 * c), standardization=False, tol=1e-12)
+        model = estimator.fit(for_mllib(examples, fit))
+        np.testing.assert_allclose([*found.weights, found.intercept], [*model.coefficients, model.intercept], atol=1e-4)
 
 
 def test_logistic_fit_settles_on_separable_rows(examples):
@@ -131,7 +135,9 @@ def test_refitted_coefficients_minimize_the_objective(study, spark, tmp_path):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", [training.fit_boosted_trees, training.fit_leaf_limited_trees, training.fit_neural_network])
+@pytest.mark.parametrize(
+    "job", [training.fit_boosted_trees, training.fit_leaf_limited_trees, training.fit_neural_network]
+)
 def test_models_meet_their_targets_and_reload(trainable_study, spark, tmp_path, job):
     found = trainable_study.run(job, tmp_path)
     judged = found.merge(trainable_study.labelled)
@@ -141,9 +147,35 @@ def test_models_meet_their_targets_and_reload(trainable_study, spark, tmp_path,
     assert_same(to_pandas(model.score(read_members(spark, trainable_study.folder, "test"))), found[["patient_id", "p"]])
 
 
+@pytest.mark.slow
+def test_the_classifier_is_a_stage_that_mllib_can_tune_and_save(study, spark, tmp_path):
+    patients = read_members(spark, study.folder).where("outcome_binary IN (0, 1)")
+    classifier = OutcomeClassifier(oversample=False)
+    search = TrainValidationSplit(
+        estimator=classifier,
+        estimatorParamMaps=[{classifier.settings: {"c": c}} for c in (1e-4, 1.0)],
+        evaluator=RegressionEvaluator(predictionCol="p", labelCol="outcome_binary"),
+        seed=1,
+    )
+    best = search.fit(patients).bestModel
+    assert best.model.settings == Logistic(c=1.0)
+    Pipeline(stages=[best]).fit(patients).save(str(tmp_path / "saved"))
+    found = PipelineModel.load(str(tmp_path / "saved")).transform(patients)
+    assert_same(to_pandas(found), to_pandas(best.transform(patients).select("patient_id", "p", "prediction")))
+
+
+@pytest.mark.slow
+def test_incoming_records_are_scored_with_the_stored_model(study, tmp_path):
+    scores = study.run(training.score_intake, tmp_path / "first")
+    assert_same(study.run(training.score_intake, tmp_path / "later", tmp_path / "first" / "models"), scores)
+    records = scores.merge(study.sql("SELECT DISTINCT record_id, outcome_binary FROM intake_records"), how="outer")
+    assert records.p.between(0, 1).all() and brute_force.roc_area(records.outcome_binary, records.p) >= 0.90
+
+
 @pytest.mark.slow
 def test_cross_validation(trainable_study):
-    folds, patients = trainable_study.run(training.cross_validate_model), trainable_study.labelled.query("split_name == 'train'")
+    folds = trainable_study.run(training.cross_validate_model)
+    patients = trainable_study.labelled.query("split_name == 'train'")
     assert len(folds) == 15 and set(folds.groupby("repeat_no").n_good.sum()) == {patients.outcome_binary.sum()}
     assert np.ptp(folds.n_good) <= 1 and np.ptp(folds.n_poor) <= 1
     np.testing.assert_allclose(folds[["f1_mean", "auc_std"]], [[folds.f1.mean(), folds.auc.std(ddof=0)]] * 15)
