@@ -5,46 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from cohortwise.plans import (
-    cohorts,
-    drift,
-    economics,
-    evaluation,
-    exploration,
-    hypotheses,
-    ingestion,
-    interpretation,
-    preprocessing,
-    study,
-    training,
-)
+from cohortwise.jobs import JOBS
+from cohortwise.plans.training import FULL_BUDGET
 from cohortwise.session import build_session
 from cohortwise.sources.outputs import OutputFolder
-from cohortwise.streaming import monitors, triage
-
-_MODULES = (
-    ingestion,
-    exploration,
-    cohorts,
-    preprocessing,
-    hypotheses,
-    training,
-    evaluation,
-    interpretation,
-    drift,
-    economics,
-    triage,
-    monitors,
-    study,
-)
-
-JOBS = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
 
 _FOLDER_OPTIONS = {
     "upload_dir": ("--uploads", "folder of uploaded CSV files"),
@@ -66,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter in takes:
                 command.add_argument(flag, dest=parameter, help=meaning)
         if "budget" in takes:
-            full = {"action": "store_const", "const": training.FULL_BUDGET}
+            full = {"action": "store_const", "const": FULL_BUDGET}
             command.add_argument("--full-budget", dest="budget", help="run every trial at full size", **full)
     return parser
 

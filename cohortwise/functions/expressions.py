@@ -95,6 +95,12 @@ def sigmoid(log_odds: str) -> str:
     return f"(1 / (1 + exp(-({log_odds}))))"
 
 
+def log_odds_bin(p: str, per_unit: int) -> str:
+    """A probability's bin on the log-odds scale, which stays fine where scores pile up near 0 or 1."""
+    log_odds = f"CASE WHEN {p} < 1e-17D THEN -40 WHEN {p} >= 1 THEN 40 ELSE ln({p} / (1 - {p})) END"
+    return f"floor({log_odds} * {per_unit})"
+
+
 def cuts_at_or_below(value: str, cuts: Sequence[float]) -> str:
     """How many of the sorted ``cuts`` are at or below the value, found by binary search."""
     if not cuts:

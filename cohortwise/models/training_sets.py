@@ -30,7 +30,7 @@ from cohortwise.operators.metrics import confusion
 from cohortwise.operators.stage import FIT
 from cohortwise.protocol import CATEGORICALS, KEY, LABEL, LABELLED, MEASURES, SEED
 from cohortwise.session import parallelism, run_together
-from cohortwise.sources.storage import checkpoint, new_folder
+from cohortwise.sources.storage import checkpoint, scratch_table
 
 RAW_INPUTS = (*MEASURES, "treatment_cost", *CATEGORICALS)
 FITTED, SYNTHETIC, VALIDATION, TEST = "fitted", "synthetic", "validation", "test"
@@ -95,10 +95,8 @@ class TrainingSets:
         most_rows = 2 * max(self._sizes.values(), default=1)
         shards = min(math.ceil(most_rows / ROWS_PER_SHARD), parallelism(self.spark))
         shard = F.expr(f"int({FIT} * {shards} + pmod(xxhash64({KEY}), {shards}))")
-        folder = new_folder(self.spark, "training-sets")
         laid_out = rows.repartitionById(shards * len(self._fit_ids), shard)
-        laid_out.sortWithinPartitions(FIT, KEY, "role", "features").write.parquet(folder, partitionBy=FIT)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return scratch_table(laid_out.sortWithinPartitions(FIT, KEY, "role", "features"), "training-sets", FIT)
 
     def n_fitted(self, fit: Fit) -> int:
         """The number of real rows that a fit learns from."""

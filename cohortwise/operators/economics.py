@@ -1,7 +1,7 @@
 """Health economics: what a probability of a good outcome is worth in money and quality-adjusted life years.
 
-Operators take rows with a probability ``p`` and a ``treatment_cost``. Cost, QALY and net benefit are all
-linear in those two, so sweeps over assumptions aggregate the rows once and vary only the means.
+Rows have a probability ``p`` and a ``treatment_cost``. Cost, QALY and net benefit are all linear in those
+two. So the rows are reduced once to a ``tally``, from which every comparison and sweep is read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,7 @@ WILLINGNESS_TO_PAY = (20_000, 50_000, 100_000, 150_000)
 COMPARISONS = (("Enhanced", "Control"), ("Standard", "Control"), ("Enhanced", "Standard"))
 RISK_QUARTILES = ("Low Risk Q1", "Q2", "Q3", "High Risk Q4")
 PRICE_MODIFIERS_PCT = (-50, -25, 0, 25, 50)
-TORNADO_SCENARIOS = {"Low (-50%)": 0.5, "High (+50%)": 1.5}
+TORNADO_SCENARIOS = (("Low (-50%)", 0.5), ("High (+50%)", 1.5))
 TORNADO_PARAMETERS = (
     "cost_good_outcome",
     "cost_bad_outcome",
@@ -31,10 +31,18 @@ TORNADO_PARAMETERS = (
 SMALLEST_ARM = 10
 SMALLEST_QALY_GAIN = 1e-6
 
+_TOTALS = {
+    "patients": "count(*)",
+    "total_p": "sum(p)",
+    "total_cost": "sum(treatment_cost)",
+    "labelled": f"count_if({LABELLED})",
+    "good": f"count_if({LABEL} = 1)",
+}
+
 
 @dataclass(frozen=True)
 class Assumptions:
-    """Prices and outcome values, undiscounted. The methods build SQL expressions from them."""
+    """Prices and outcome values, undiscounted. Methods that return text build SQL expressions from them."""
 
     cost_good_outcome: float = 2_000
     cost_bad_outcome: float = 35_000
@@ -53,6 +61,12 @@ class Assumptions:
             "Enhanced": float(self.treatment_cost_enhanced),
         }
 
+    def outcome_worth(self, good: bool) -> float:
+        """What an outcome is worth in money: its QALYs at the willingness to pay, less its downstream cost."""
+        if good:
+            return self.willingness_to_pay * self.qaly_good_outcome - self.cost_good_outcome
+        return self.willingness_to_pay * self.qaly_bad_outcome - self.cost_bad_outcome
+
     def list_price(self, arm: str = "treatment_arm") -> str:
         """The arm's list price. Anything that is not exactly an arm is priced as Control."""
         return lookup(arm, self.list_prices, self.list_prices["Control"])
@@ -92,13 +106,32 @@ def risk_quartile(rows: DataFrame) -> str:
     return f"CASE {cases} ELSE {literal(RISK_QUARTILES[-1])} END"
 
 
+def tally(rows: DataFrame, **dimensions: str) -> DataFrame:
+    """The additive totals of the rows that have a cost, per ``treatment_arm`` and named dimension."""
+    costed = rows.where("treatment_cost IS NOT NULL")
+    return summarize(
+        project(costed, "treatment_arm", "p", "treatment_cost", LABEL, **dimensions),
+        ["treatment_arm", *dimensions],
+        **_TOTALS,
+    )
+
+
+def tally_by_subgroup(tallied: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """A tally with ``dimension`` and ``subgroup`` in place of some of its columns."""
+    return by_subgroup(tallied, dimensions, keep=["treatment_arm", *_TOTALS])
+
+
+def _means(condition: str = "true") -> dict[str, str]:
+    """Over a tally's rows that meet a condition: the number of patients and their mean p and cost."""
+    n, p, cost = (f"sum(IF({condition}, {total}, NULL))" for total in ("patients", "total_p", "total_cost"))
+    return {"n": n, "p": f"{p} / {n}", "cost": f"{cost} / {n}"}
+
+
 def summary(
-    rows: DataFrame, prices: Sequence[int] = WILLINGNESS_TO_PAY, assumptions: Assumptions = DEFAULTS
+    tallied: DataFrame, prices: Sequence[int] = WILLINGNESS_TO_PAY, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Mean costs, savings and net benefit at each willingness to pay, beside the cost of the observed outcomes."""
-    means = summarize(
-        rows, [], n="count(*)", p="avg(p)", cost="avg(treatment_cost)", rate=f"avg(IF({LABELLED}, {LABEL}, NULL))"
-    )
+    means = summarize(tallied, [], **_means(), rate="try_divide(sum(good), sum(labelled))")
     return project(
         derive(means.where("n > 0"), wtp=f"explode(array({literal_list(prices)}))"),
         "wtp",
@@ -111,78 +144,78 @@ def summary(
     )
 
 
-def icer(rows: DataFrame, by: Sequence[str] = (), assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def icer(tallied: DataFrame, by: Sequence[str] = (), assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The cost per extra QALY for each pair of arms that both have ten patients in the group.
 
     Arm means are not adjusted for case mix, so the ratios describe the cohort rather than causal effects.
     """
-    means = {}
-    for arm in ARMS:
-        within = f"FILTER (WHERE treatment_arm = {literal(arm)})"
-        means[f"n_{arm}"] = f"count(*) {within}"
-        means[f"cost_{arm}"] = f"avg(treatment_cost + {assumptions.downstream_cost()}) {within}"
-        means[f"qaly_{arm}"] = f"avg({assumptions.qaly()}) {within}"
-    comparisons = array(
-        struct(
-            comparison=literal(f"{first} vs {second}"),
-            n_comparator=f"n_{first}",
-            n_reference=f"n_{second}",
-            cost_comparator=f"cost_{first}",
-            cost_reference=f"cost_{second}",
-            delta_cost=f"cost_{first} - cost_{second}",
-            qaly_comparator=f"qaly_{first}",
-            qaly_reference=f"qaly_{second}",
-            delta_qaly=f"qaly_{first} - qaly_{second}",
-        )
-        for first, second in COMPARISONS
+    arms = summarize(tallied, by, **{arm: struct(**_means(f"treatment_arm = {literal(arm)}")) for arm in ARMS})
+    comparisons = array(struct(comparison=literal(f"{a} vs {b}"), a=a, b=b) for a, b in COMPARISONS)
+    pairs = arms.selectExpr(*map(quote, by), f"inline({comparisons})")
+    differences = project(
+        pairs.where(f"a.n >= {SMALLEST_ARM} AND b.n >= {SMALLEST_ARM}"),
+        *by,
+        "comparison",
+        n_comparator="a.n",
+        n_reference="b.n",
+        cost_comparator=f"a.cost + {assumptions.downstream_cost('a.p')}",
+        cost_reference=f"b.cost + {assumptions.downstream_cost('b.p')}",
+        delta_cost="cost_comparator - cost_reference",
+        qaly_comparator=assumptions.qaly("a.p"),
+        qaly_reference=assumptions.qaly("b.p"),
+        delta_qaly="qaly_comparator - qaly_reference",
     )
-    pairs = summarize(rows, by, **means).selectExpr(*map(quote, by), f"inline({comparisons})")
     gains = f"abs(delta_qaly) > {number(SMALLEST_QALY_GAIN)}"
     return derive(
-        pairs.where(f"least(n_comparator, n_reference) >= {SMALLEST_ARM}"),
+        differences,
         icer=f"IF({gains}, delta_cost / delta_qaly, NULL)",
         status=f"IF({gains}, 'ok', 'Dominated/Inf')",
     )
 
 
-def tornado(rows: DataFrame, assumptions: Assumptions = DEFAULTS, scale_observed_costs: bool = False) -> DataFrame:
+def tornado(tallied: DataFrame, assumptions: Assumptions = DEFAULTS, scale_observed_costs: bool = False) -> DataFrame:
     """The mean net benefit when each assumption alone is halved or raised by half.
 
     Observed treatment costs are used, so list prices have no effect unless ``scale_observed_costs`` makes
     each scale the costs of its own arm.
     """
     spend = {
-        f"treatment_cost_{arm.lower()}": f"avg(IF(treatment_arm = {literal(arm)}, treatment_cost, 0))" for arm in ARMS
+        f"treatment_cost_{arm.lower()}": f"sum(IF(treatment_arm = {literal(arm)}, total_cost, 0)) / sum(patients)"
+        for arm in ARMS
     }
-    means = summarize(rows, [], p="avg(p)", cost="avg(treatment_cost)", **spend).where("p IS NOT NULL")
+    means = summarize(tallied, [], **_means(), **spend).where("n > 0")
 
-    def benefit(parameter: str, factor: float) -> str:
+    def scenario(parameter: str, name: str, factor: float) -> str:
         changed = replace(assumptions, **{parameter: getattr(assumptions, parameter) * factor})
-        scaled = scale_observed_costs and parameter in spend
-        return changed.net_benefit(cost=f"cost + {number(factor - 1)} * {parameter}" if scaled else "cost")
-
-    low, high = TORNADO_SCENARIOS.values()
-    scenarios = array(
-        struct(
+        return struct(
             parameter=literal(parameter),
-            scenario=literal(scenario),
-            parameter_value=number(getattr(assumptions, parameter) * factor),
-            nmb=benefit(parameter, factor),
-            nmb_change=f"{benefit(parameter, factor)} - {assumptions.net_benefit(cost='cost')}",
-            swing=f"abs({benefit(parameter, high)} - {benefit(parameter, low)})",
+            scenario=literal(name),
+            parameter_value=number(getattr(changed, parameter)),
+            change_if_good=number(changed.outcome_worth(good=True) - assumptions.outcome_worth(good=True)),
+            change_if_poor=number(changed.outcome_worth(good=False) - assumptions.outcome_worth(good=False)),
+            extra_cost=f"{number(factor - 1)} * {parameter}" if scale_observed_costs and parameter in spend else "0D",
         )
-        for parameter in TORNADO_PARAMETERS
-        for scenario, factor in TORNADO_SCENARIOS.items()
+
+    scenarios = array(scenario(parameter, *step) for parameter in TORNADO_PARAMETERS for step in TORNADO_SCENARIOS)
+    # Net benefit is linear in each assumption, so its two scenarios move it equally far in opposite directions.
+    change = "(p * change_if_good + (1 - p) * change_if_poor - extra_cost)"
+    return project(
+        means.selectExpr("p", "cost", f"inline({scenarios})"),
+        "parameter",
+        "scenario",
+        "parameter_value",
+        nmb=f"{assumptions.net_benefit(cost='cost')} + {change}",
+        nmb_change=change,
+        swing=f"2 * abs({change})",
     )
-    return means.selectExpr(f"inline({scenarios})")
 
 
 def benefit_curves(
-    rows: DataFrame, highest_wtp: float = 200_000, points: int = 100, assumptions: Assumptions = DEFAULTS
+    tallied: DataFrame, highest_wtp: float = 200_000, points: int = 100, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Each arm's mean net benefit as the willingness to pay rises from 0."""
-    in_arms = rows.where(f"treatment_arm IN ({literal_list(ARMS)})")
-    means = summarize(in_arms, ["treatment_arm"], p="avg(p)", cost="avg(treatment_cost)")
+    in_arms = tallied.where(f"treatment_arm IN ({literal_list(ARMS)})")
+    means = summarize(in_arms, ["treatment_arm"], **_means())
     return project(
         derive(means, point_no=f"explode(sequence(0, {points - 1}))"),
         "treatment_arm",
@@ -192,17 +225,16 @@ def benefit_curves(
     )
 
 
-def segments(rows: DataFrame, dimensions: Mapping[str, str], assumptions: Assumptions = DEFAULTS) -> DataFrame:
+def segments(tallied: DataFrame, dimensions: Mapping[str, str], assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Rank the segments of all dimensions together by their mean net benefit."""
-    members = by_subgroup(rows, dimensions, keep=["p", "treatment_cost"]).withColumnRenamed("subgroup", "segment")
-    benefit = assumptions.net_benefit()
-    means = summarize(
-        members,
-        ["dimension", "segment"],
-        n="count(*)",
-        mean_p="avg(p)",
-        mean_nmb=f"avg({benefit})",
-        total_nmb=f"sum({benefit})",
+    means = project(
+        summarize(tally_by_subgroup(tallied, dimensions), ["dimension", "subgroup"], **_means()),
+        "dimension",
+        segment="subgroup",
+        n="n",
+        mean_p="p",
+        mean_nmb=assumptions.net_benefit(cost="cost"),
+        total_nmb="n * mean_nmb",
     )
     return derive(numbered(means, [], ["-mean_nmb", "dimension", "segment"], "nmb_rank"), nmb_rank="int(nmb_rank)")
 

@@ -14,7 +14,7 @@ from cohortwise.operators.ordering import PERCENTILE, Ordered
 from cohortwise.operators.ranges import RangeTable
 from cohortwise.operators.stage import FIT, Stage, column_moments, moments_each, number_per_fit, per_fit
 from cohortwise.protocol import ENGINEERED
-from cohortwise.sources.storage import read_document, write_document
+from cohortwise.sources.storage import checkpoint, read_document, write_document
 
 # The composite cardiovascular risk: weights of the z-scores and of the smoking level.
 CVD_WEIGHTS = {"age": 0.20, "sbp": 0.25, "filled_ldl": 0.15, "smoking": 0.20, "bmi": 0.10, "hba1c": 0.10}
@@ -56,7 +56,7 @@ class FeatureEngineer(Stage):
         counts = summarize(scores, ["ranks_key", "low"], n="count(low)").where("n > 0")
         ranks = Ordered.by_value(counts, ["ranks_key"], "low").running_sums(n="n")
         ranks = ranks.running_min("high", "low", descending=True, inclusive=False).rows
-        table = RangeTable.of(project(ranks, "ranks_key", "low", "high", risk_rank=PERCENTILE), ["ranks_key"])
+        table = _rank_table(checkpoint(project(ranks, "ranks_key", "low", "high", risk_rank=PERCENTILE)))
         return [cls(medians[fit], scales[fit], table, fit) for fit in range(n_fits)]
 
     @classmethod
@@ -92,7 +92,12 @@ class FeatureEngineer(Stage):
     def load(cls, spark: SparkSession, folder: str) -> Self:
         statistics = read_document(spark, cls._document(folder))
         ranks = spark.read.schema(_RANKS_SCHEMA).parquet(f"{folder}/score_ranks")
-        return cls(score_ranks=RangeTable(ranks, ["ranks_key"]), **statistics)
+        return cls(score_ranks=_rank_table(ranks), **statistics)
+
+
+def _rank_table(ranks: DataFrame) -> RangeTable:
+    # Scores have four decimals and lie near 0, where a cell holds ten of them. Cells widen in the sparse tails.
+    return RangeTable(ranks, ["ranks_key"], lambda score: f"floor(signum({score}) * log1p(abs({score})) * 1000)")
 
 
 def _filled(name: str, medians: Sequence[dict]) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.expressions import array, literal, number, over, quote, ratio_or_zero, struct
+from cohortwise.functions.expressions import array, literal, log_odds_bin, number, over, quote, ratio_or_zero, struct
 from cohortwise.operators.frames import by_subgroup, derive, project, summarize
 from cohortwise.operators.ordering import Ordered, ranked_counts
 from cohortwise.operators.two_sample import PAIRS_A_ABOVE_B
@@ -55,17 +55,27 @@ def calibration_bin(p: str, bins: int = CALIBRATION_BINS) -> str:
     return f"greatest(int({nearest_edge}) + IF({p} > {nearest_edge} / {bins}, 1, 0), 1)"
 
 
+def score_counts(scored: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Read the rows once and reduce them to ranked distinct scores, with good outcomes as the first sample."""
+    return ranked_counts(scored, by, "p", f"{quote(label)} = 1", points="1")
+
+
 def model_metrics(
     scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD, label: str = LABEL
 ) -> DataFrame:
     """``confusion`` plus the exact ROC area, average precision, Brier score and expected calibration error.
 
-    The two areas are null unless both outcomes occur. Rows are read once and reduced to distinct scores.
+    The two areas are null unless both outcomes occur.
     """
+    return metrics_from(score_counts(scored, by, label), by, threshold)
+
+
+def metrics_from(counts: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """``model_metrics`` over ``score_counts``."""
     passes = f"value >= {number(threshold)}"
     good_from_here, poor_from_here = "(total_a - cum_a + n_a)", "(total_b - cum_b + n_b)"
     bins = summarize(
-        derive(ranked_counts(scored, by, "p", f"{quote(label)} = 1"), bin_no=calibration_bin("value")),
+        derive(counts, bin_no=calibration_bin("value")),
         [*by, "bin_no"],
         good="sum(n_a)",
         poor="sum(n_b)",
@@ -98,13 +108,12 @@ def binned_ranking_metrics(
 ) -> DataFrame:
     """ROC area and average precision within proven errors, from a histogram instead of a sort.
 
-    Bins are even in log-odds, so they stay fine where scores pile up near 0 or 1. Only the order inside a
-    bin is unknown, which bounds the error; if any group's bound is too wide, exact figures are returned.
+    Only the order inside a bin is unknown, which bounds the error. If any group's bound is too wide, exact
+    figures are returned.
     """
     good = f"{quote(label)} = 1"
-    log_odds_bin = "CASE p WHEN 0 THEN -1e9D WHEN 1 THEN 1e9D ELSE floor((ln(p) - log1p(-p)) * 512) END"
     bins = summarize(
-        derive(scored, bin=log_odds_bin),
+        derive(scored, bin=log_odds_bin("p", per_unit=512)),
         [*by, "bin"],
         good=f"count_if({good})",
         poor=f"count_if(NOT {good})",
@@ -144,7 +153,11 @@ def leaderboard(scored: DataFrame, model: str = "model_name", label: str = LABEL
 
 def roc_curve(scored: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
     """One point per distinct score, from the highest down, after the origin as point 0."""
-    counts = ranked_counts(scored, by, "p", f"{quote(label)} = 1", points="1")
+    return roc_from(score_counts(scored, by, label), by)
+
+
+def roc_from(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_curve`` over ``score_counts``."""
     point = struct(
         point_no="total_points - cum_points + 1",
         threshold="value",
@@ -170,10 +183,8 @@ def calibration_curve(
     )
 
 
-def classification_report(
-    scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD, label: str = LABEL
-) -> DataFrame:
-    """Precision, recall and F1 for each outcome, with their plain and support-weighted means."""
+def classification_report(matrices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From ``confusion`` matrices: each outcome's precision, recall and F1, with their plain and weighted means."""
     poor = {
         "precision": ratio_or_zero("tn", "tn + fn"),
         "recall": ratio_or_zero("tn", "tn + fp"),
@@ -189,7 +200,7 @@ def classification_report(
         struct(row_name=literal(name), support=support, **rates, accuracy="(tp + tn) / n")
         for name, (support, rates) in lines.items()
     )
-    return confusion(scored, by, threshold, label).where("n > 0").selectExpr(*map(quote, by), f"inline({report})")
+    return matrices.where("n > 0").selectExpr(*map(quote, by), f"inline({report})")
 
 
 def threshold_costs(

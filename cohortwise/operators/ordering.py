@@ -24,16 +24,21 @@ _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
 
-def slices_needed(rows: DataFrame, n_rows: int) -> int:
+def task_rows(rows: DataFrame) -> int:
+    """The most rows that may go through one task unsliced."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _slices_needed(rows: DataFrame, n_rows: int) -> int:
     """One if a single task may take all the rows; otherwise several per task, so that hashing evens them out."""
-    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return 1 if n_rows <= task_rows else min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / task_rows))
+    limit = task_rows(rows)
+    return 1 if n_rows <= limit else min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / limit))
 
 
 def value_cuts(rows: DataFrame, value: str) -> list[float]:
     """Values that cut checkpointed rows into slices of similar size. They affect balance, never results."""
     n_rows = rows.count()
-    slices = slices_needed(rows, n_rows)
+    slices = _slices_needed(rows, n_rows)
     if slices == 1:
         return []
     wanted = slices * _SAMPLES_PER_SLICE
@@ -61,7 +66,7 @@ class Ordered:
     def by_keys(cls, rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Self:
         """Order by columns of any type. Slices are range partitions, fixed by a checkpoint."""
         rows = checkpoint(rows)
-        slices = slices_needed(rows, rows.count())
+        slices = _slices_needed(rows, rows.count())
         if slices > 1:
             ranged = rows.repartitionByRange(slices, *map(quote, [*by, *keys]))
             rows = checkpoint(_sliced(ranged, by, "spark_partition_id()"))

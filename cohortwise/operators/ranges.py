@@ -1,64 +1,57 @@
 """Look up the range that holds each row's value, with an equi-join instead of a nested loop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.expressions import column_list, cuts_at_or_below, number_array, quote
-from cohortwise.operators.frames import derive, fits_broadcast, project, summarize
-from cohortwise.sources.storage import checkpoint
-
-CELLS = 4096
+from cohortwise.functions.expressions import column_list, quote
+from cohortwise.operators.frames import fits_broadcast, project, summarize
 
 
 @dataclass(frozen=True)
 class RangeTable:
     """Ranges ``[low, high)`` that do not overlap within a group, with any further columns as payload.
 
-    A null ``high`` leaves the range open at the top. The value axis is cut into cells that hold similar
-    numbers of ranges; rows and ranges meet on their cell, where a row has only a few candidates.
+    A null ``high`` leaves a range open at the top. The table is read more than once, so pass stored or
+    checkpointed rows. ``cell`` turns a value into a whole number that never falls as the value rises. Rows
+    and ranges meet on that number, so choose it to leave only a few ranges in each cell.
     """
 
     ranges: DataFrame
     by: Sequence[str]
-
-    @classmethod
-    def of(cls, ranges: DataFrame, by: Sequence[str]) -> Self:
-        """A table of freshly computed ranges. They are read more than once, so they are checkpointed."""
-        return cls(checkpoint(ranges), by)
+    cell: Callable[[str], str]
 
     def attach(self, rows: DataFrame, value: str) -> DataFrame:
         """Add the payload of the range that holds ``value`` in the row's group, or nulls if none does."""
-        cuts, cells = self._cells
+        top, cells = self._cells
         value = quote(value)
-        matches = [f"{quote(name)} = _range.{quote(name)}" for name in self.by]
-        matches += ["_row_cell = _cell", f"{value} >= _range.low", f"coalesce({value} < _range.high, true)"]
-        placed = derive(rows, _row_cell=cuts_at_or_below(value, cuts))
-        return placed.join(cells, F.expr(" AND ".join(matches)), "left").drop("_range", "_cell", "_row_cell")
+        matches = [
+            *(f"{quote(name)} = _range.{quote(name)}" for name in self.by),
+            f"IF({value} IS NULL, NULL, least({self.cell(value)}, {top})) = _cell",
+            f"{value} >= _range.low AND coalesce({value} < _range.high, true)",
+        ]
+        return rows.join(cells, F.expr(" AND ".join(matches)), "left").drop("_range", "_cell")
 
     @cached_property
-    def _cells(self) -> tuple[list[float], DataFrame]:
-        shares = number_array(cell / CELLS for cell in range(1, CELLS))
+    def _cells(self) -> tuple[int, DataFrame]:
+        """The highest cell, which also stands for all above it, and each range once per cell that it touches."""
+        first, last = self.cell("low"), self.cell("coalesce(high, low)")
         size = summarize(
             self.ranges,
             [],
-            ranges="count(*)",
-            groups=f"approx_count_distinct(struct({column_list(self.by)}), 0.2D)",
-            cuts=f"percentile_approx(low, {shares}, {2 * CELLS})",
+            top=f"coalesce(max({last}), 0)",
+            bounded=f"coalesce(sum({last} - {first} + 1), 0)",
+            open=f"coalesce(count_if(high IS NULL) * max({last}) - sum(IF(high IS NULL, {last}, 0)), 0)",
         ).first()
-        cuts = sorted(set(size.cuts or []))
-        last_cell = f"IF(high IS NULL, {len(cuts)}, {cuts_at_or_below('high', cuts)})"
         bounds = [*self.by, "low", "high"]
         cells = project(
             self.ranges,
             *(name for name in self.ranges.columns if name not in bounds),
             _range=f"struct({column_list(bounds)})",
-            _cell=f"explode_outer(sequence({cuts_at_or_below('low', cuts)}, {last_cell}))",
+            _cell=f"explode(sequence({first}, IF(high IS NULL, {size.top}, {last})))",
         )
-        # Each group adds at most one row per cut; the group count is an estimate, so allow for twice as many.
-        small = fits_broadcast(cells.sparkSession, size.ranges + 2 * size.groups * len(cuts))
-        return cuts, cells.hint("broadcast") if small else cells
+        small = fits_broadcast(cells.sparkSession, size.bounded + size.open)
+        return size.top, cells.hint("broadcast") if small else cells

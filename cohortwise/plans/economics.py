@@ -6,7 +6,7 @@ from cohortwise.functions.clinical import age_band
 from cohortwise.functions.expressions import array, literal, number
 from cohortwise.operators import economics
 from cohortwise.operators.economics import DEFAULTS, Assumptions
-from cohortwise.operators.frames import by_subgroup, derive, project
+from cohortwise.operators.frames import derive, project
 from cohortwise.operators.ordering import top_k
 from cohortwise.protocol import KEY, LABEL
 from cohortwise.sources.outputs import OutputFolder
@@ -17,30 +17,36 @@ from cohortwise.sources.tables import read_patients, read_scores, read_table
 # The deployed model whose logged scores the economic reports use.
 VALUED_MODEL = "logistic"
 _HAS_COST = "treatment_cost IS NOT NULL"
+_SEGMENTS = {"Treatment": "treatment_arm", "Age": "age_band", "Risk": "risk_quartile"}
+_SEGMENT_INPUTS = ("treatment_arm", "age", LABEL)
 
 
 def _scored_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_patients(spark, data_dir).join(read_scores(spark, data_dir, models=[VALUED_MODEL]), KEY)
 
 
-def _costed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored_patients(spark, data_dir).where(_HAS_COST)
+def _costed_patients(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The scored patients who have a cost, joined once for the passes that finding risk quartiles takes."""
+    return checkpoint(project(_scored_patients(spark, data_dir).where(_HAS_COST), "p", "treatment_cost", *columns))
 
 
-def _segments(patients: DataFrame, assumptions: Assumptions) -> DataFrame:
-    dimensions = {"Treatment": "treatment_arm", "Age": age_band(), "Risk": economics.risk_quartile(patients)}
-    return economics.segments(patients, dimensions, assumptions)
+def _arm_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    return economics.tally(_scored_patients(spark, data_dir))
+
+
+def _segment_tally(patients: DataFrame, **more: str) -> DataFrame:
+    return economics.tally(patients, age_band=age_band(), risk_quartile=economics.risk_quartile(patients), **more)
 
 
 def write_economic_tables(scored: DataFrame, output: OutputFolder, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Write every economic table for patients scored by any model, and return the comparison of arms."""
-    patients = checkpoint(project(scored.where(_HAS_COST), "p", "treatment_cost", "treatment_arm", "age", LABEL))
+    tallied = checkpoint(_segment_tally(scored.where(_HAS_COST)))
     tables = {
-        "actionable_segments": lambda: _segments(patients, assumptions),
-        "comparisons": lambda: checkpoint(economics.icer(patients, assumptions=assumptions)),
-        "cost_summary": lambda: economics.summary(patients, assumptions=assumptions),
-        "tornado": lambda: economics.tornado(patients, assumptions),
-        "nmb_curves": lambda: economics.benefit_curves(patients, assumptions=assumptions),
+        "actionable_segments": lambda: economics.segments(tallied, _SEGMENTS, assumptions),
+        "comparisons": lambda: economics.icer(tallied, assumptions=assumptions),
+        "cost_summary": lambda: economics.summary(tallied, assumptions=assumptions),
+        "tornado": lambda: economics.tornado(tallied, assumptions),
+        "nmb_curves": lambda: economics.benefit_curves(tallied, assumptions=assumptions),
     }
     return output.csv_tables(tables)["comparisons"]
 
@@ -55,39 +61,37 @@ def cost_effectiveness_report(
 
 def patient_economics(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each patient's expected cost, QALY, potential saving, net benefit and risk quartile."""
-    patients = checkpoint(project(_costed_patients(spark, data_dir), KEY, "p", "treatment_cost"))
+    patients = _costed_patients(spark, data_dir, KEY)
     valued = economics.with_expected_values(patients, assumptions)
     return derive(valued, risk_quartile=economics.risk_quartile(patients)).drop("p", "treatment_cost")
 
 
 def cost_summary(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """The cohort's expected costs, possible savings and net benefit at four standard prices of a QALY."""
-    return economics.summary(_costed_patients(spark, data_dir), assumptions=assumptions)
+    return economics.summary(_arm_tally(spark, data_dir), assumptions=assumptions)
 
 
 def nmb_tornado(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Which economic assumption moves the mean net benefit most when it is halved or raised by half."""
-    return economics.tornado(_costed_patients(spark, data_dir), assumptions)
+    return economics.tornado(_arm_tally(spark, data_dir), assumptions)
 
 
 def nmb_curve(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Each arm's mean net benefit as the willingness to pay rises from 0 to 200,000."""
-    return economics.benefit_curves(_costed_patients(spark, data_dir), assumptions=assumptions)
+    return economics.benefit_curves(_arm_tally(spark, data_dir), assumptions=assumptions)
 
 
 def actionable_segments(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Patient segments by arm, age band and risk quartile, ranked by their mean net benefit."""
-    patients = project(_costed_patients(spark, data_dir), "p", "treatment_cost", "treatment_arm", "age")
-    return _segments(checkpoint(patients), assumptions)
+    tallied = _segment_tally(_costed_patients(spark, data_dir, *_SEGMENT_INPUTS))
+    return economics.segments(tallied, _SEGMENTS, assumptions)
 
 
 def icer_by_subgroup(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Where a dearer arm pays off: the cost per extra QALY by site, age band and risk quartile."""
-    patients = project(_costed_patients(spark, data_dir), "p", "treatment_cost", "treatment_arm", "age", "site_id")
-    patients = checkpoint(patients)
-    dimensions = {"Site": "site_id", "Age": age_band(), "Risk": economics.risk_quartile(patients)}
-    members = by_subgroup(patients, dimensions, keep=["p", "treatment_cost", "treatment_arm"])
-    ratios = economics.icer(members, ["dimension", "subgroup"], assumptions)
+    tallied = _segment_tally(_costed_patients(spark, data_dir, *_SEGMENT_INPUTS, "site_id"), site="site_id")
+    subgroups = economics.tally_by_subgroup(tallied, {"Site": "site", "Age": "age_band", "Risk": "risk_quartile"})
+    ratios = economics.icer(subgroups, ["dimension", "subgroup"], assumptions)
     return ratios.drop("cost_comparator", "cost_reference", "qaly_comparator", "qaly_reference", "status")
 
 

@@ -39,15 +39,16 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None
     It writes the test side's confusion matrix, ROC points and per-class report.
     """
     scored = load_linear_model(spark, data_dir).score(read_members(spark, data_dir).where(LABELLED))
-    scored = checkpoint(project(scored, "split_name", LABEL, "p"))
-    side, held_out = ["split_name"], scored.where("split_name = 'test'")
+    side, held_out = ["split_name"], "split_name = 'test'"
+    counts = metrics.score_counts(scored, side)
     train_f1, test_f1 = (f"max(IF(split_name = '{name}', f1, NULL)) {over()}" for name in ("train", "test"))
     overfit = f"{train_f1} - {test_f1} > {number(metrics.OVERFIT_DROP)}"
+    results = checkpoint(derive(metrics.metrics_from(counts, side), overfit=overfit))
     tables = {
-        "metrics": lambda: checkpoint(derive(metrics.model_metrics(scored, side), overfit=overfit)),
-        "confusion_matrix": lambda: metrics.confusion(held_out, side),
-        "roc_points": lambda: metrics.roc_curve(held_out, side),
-        "class_report": lambda: metrics.classification_report(held_out, side),
+        "metrics": lambda: results,
+        "confusion_matrix": lambda: project(results.where(held_out), *side, "tn", "fp", "fn", "tp"),
+        "roc_points": lambda: metrics.roc_from(counts.where(held_out), side),
+        "class_report": lambda: metrics.classification_report(results.where(held_out), side),
     }
     return OutputFolder(spark, out_dir, "evaluate").csv_tables(tables)["metrics"]
 
@@ -74,7 +75,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's precision, recall and F1 for both outcomes, with their averages and accuracy."""
-    return metrics.classification_report(_judged_scores(spark, data_dir), _MODEL)
+    return metrics.classification_report(confusion_matrix(spark, data_dir), _MODEL)
 
 
 def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ QUICK_BUDGET = Budget(
 # All the trials, screened with small stand-ins, so that only each family's two best get five folds.
 SCREENED_BUDGET = Budget(
     trials={family: count for family, count in FULL_TRIALS.items() if family != Logistic.family},
-    size=SizeLimit(trees=10, depth=4, units=64, iterations=30),
-    screens=[Screen(SizeLimit(trees=3, depth=4, units=64, iterations=8), keep=2)],
+    size=SizeLimit(trees=15, depth=6, units=128, iterations=30),
+    screens=[Screen(SizeLimit(trees=4, depth=6, units=128, iterations=8), keep=2)],
 )
 
 

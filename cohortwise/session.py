@@ -15,10 +15,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, so Spark should split them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Generated classes are then compiled once per JVM and reused from pass to pass.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
 
@@ -28,9 +32,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that keeps this session's cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks that keeps this session busy. Spark's default of 200 is ignored on one machine."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get(PARTITIONS_SETTING, "1" if is_local(spark) else "200")))
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,7 +2,6 @@
 
 import atexit
 import json
-import re
 import tempfile
 import threading
 import uuid
@@ -10,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -22,12 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.TemporaryDirectory(prefix="cohortwise-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
@@ -45,6 +46,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str, partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet that can be read one partition at a time. It goes when Spark exits."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

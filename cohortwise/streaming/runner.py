@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.expressions import quote
 from cohortwise.operators.frames import derive, summarize
+from cohortwise.session import PARTITIONS_SETTING, parallelism
 from cohortwise.sources.outputs import OutputFolder
 from cohortwise.sources.storage import exists
 from cohortwise.sources.tables import SCHEMAS, read_table
 
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_TASK = 8
 _ARRIVAL_COLUMNS = {"intake_records": "received_at", "predictions": "scored_at"}
 
 # State on local disk, with changes logged to the checkpoint: the keys seen so far need not fit in memory.
@@ -51,8 +53,8 @@ def read_deliveries(
         derive(stored, period=period).write.parquet(folder, mode="overwrite", partitionBy="period")
         output.document("deliveries.done", {"table": table})
     backlog = len(spark.read.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True).inputFiles())
-    reader = spark.readStream.schema(SCHEMAS[table])
-    reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(backlog / BACKFILL_BATCHES)))
+    files_per_batch = min(math.ceil(backlog / BACKFILL_BATCHES) or 1, MAX_FILES_PER_TASK * parallelism(spark))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -78,7 +80,8 @@ def catch_up(updates: DataFrame, apply: Callable[[DataFrame], None], output: Out
     conf = updates.sparkSession.conf
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     with _starting:
-        defaults = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
+        wanted = _STATE_SETTINGS | {PARTITIONS_SETTING: str(parallelism(updates.sparkSession))}
+        defaults = {name: value for name, value in wanted.items() if conf.get(name, None) is None}
         try:
             for name, value in defaults.items():
                 conf.set(name, value)

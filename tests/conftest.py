@@ -13,6 +13,7 @@ AS_IF_LARGE = {
     TASK_ROWS_SETTING: "100",
     BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 

@@ -1,5 +1,7 @@
 """Input tables for tests, and comparison of results."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -68,6 +70,16 @@ class Study:
     def run(self, query, *arguments, **options):
         return to_pandas(query(self.spark, self.folder, *map(str, arguments), **options))
 
+    def run_all(self, queries, out_root):
+        """Run queries side by side, each writing under its own name. Errors surface when a result is asked for."""
+
+        def run(query):
+            writes = "out_dir" in inspect.signature(query).parameters
+            return self.run(query, *[out_root / query.__name__] * writes)
+
+        with ThreadPoolExecutor(4) as pool:
+            return {query.__name__: pool.submit(run, query) for query in queries}
+
     def sql(self, statement):
         return self._database.sql(statement).to_arrow_table().to_pandas()
 

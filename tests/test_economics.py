@@ -3,13 +3,17 @@
 import pytest
 
 from cohortwise.operators import economics
-from cohortwise.operators.frames import small_table
+from cohortwise.operators.frames import derive, small_table
 from cohortwise.plans.economics import cost_effectiveness_report
 from tests.support import assert_same, read_written_csv
 
 SCHEMA = "treatment_arm string, p double, treatment_cost double"
 
 
+def tallied(spark, rows):
+    return economics.tally(derive(small_table(spark, rows, SCHEMA), outcome_binary="1"))
+
+
 def test_expected_values_follow_the_assumptions(spark):
     rows = small_table(spark, [("Standard", 0.5, 5000.0)], SCHEMA)
     assert economics.with_expected_values(rows).first()[3:] == pytest.approx((18_500, 0.65, 16_500, 9000))
@@ -19,19 +23,19 @@ def test_expected_values_follow_the_assumptions(spark):
 
 def test_icer_skips_small_arms(spark):
     rows = [("Enhanced", 0.6, 12_000.0)] * 10 + [("Control", 0.4, 1500.0)] * 10 + [("Standard", 0.5, 5000.0)] * 9
-    (found,) = economics.icer(small_table(spark, rows, SCHEMA)).collect()
+    (found,) = economics.icer(tallied(spark, rows)).collect()
     assert (found.delta_cost, found.delta_qaly, found.icer) == pytest.approx((3900, 0.08, 48_750))
 
 
 def test_icer_is_undefined_without_a_gain(spark):
     rows = [("Enhanced", 0.4, 12_000.0), ("Control", 0.4, 1500.0)] * 10
-    (found,) = economics.icer(small_table(spark, rows, SCHEMA)).collect()
+    (found,) = economics.icer(tallied(spark, rows)).collect()
     assert (found.icer, found.status) == (None, "Dominated/Inf")
 
 
 @pytest.mark.parametrize(("scaled", "swing"), [(False, 0), (True, 5000)])
 def test_list_prices_move_the_tornado_only_on_request(spark, scaled, swing):
-    rows = small_table(spark, [("Enhanced", 0.5, 10_000.0), ("Control", 0.5, 1000.0)], SCHEMA)
+    rows = tallied(spark, [("Enhanced", 0.5, 10_000.0), ("Control", 0.5, 1000.0)])
     swings = {row.parameter: row.swing for row in economics.tornado(rows, scale_observed_costs=scaled).collect()}
     assert (swings["treatment_cost_enhanced"], swings["treatment_cost_standard"]) == (swing, 0)
 

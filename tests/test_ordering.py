@@ -64,7 +64,8 @@ def test_quantiles_are_exact_for_any_distribution(spark):
 
 def test_range_lookup(spark, either_size):
     ranges = [("a", 0.0, 1.0, "first"), ("a", 1.0, 5.0, "second"), ("a", 7.0, None, "open"), ("b", 2.0, 3.0, "only")]
-    table = RangeTable.of(small_table(spark, ranges, "g string, low double, high double, name string"), ["g"])
+    ranges = small_table(spark, ranges, "g string, low double, high double, name string")
+    table = RangeTable(ranges, ["g"], cell=lambda value: f"floor({value} / 2)")
     probes = [("a", -1.0), ("a", 0.0), ("a", 1.0), ("a", 5.0), ("a", 1e9), ("a", None), ("b", 2.5), ("c", 2.5)]
     attached = table.attach(small_table(spark, probes, "g string, x double"), "x")
     found = {(g, x): name for g, x, name in attached.collect()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortwise.__main__ import JOBS
+from cohortwise.jobs import JOBS
 from cohortwise.statements import STATEMENT_FILES, plain_sql
 from tests.support import assert_same
 
@@ -19,18 +19,24 @@ SIZE_DEPENDENT = (
 )
 
 
-def check(study, name):
-    actual, expected = study.run(JOBS[name]), study.sql(plain_sql(name))
+@pytest.fixture(scope="module")
+def results(study, request, tmp_path_factory):
+    """The results of the queries that this run has selected."""
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    return study.run_all([JOBS[name] for name in reversed(selected)], tmp_path_factory.mktemp("results"))
+
+
+def check(actual, expected):
     assert list(actual.columns) == list(expected.columns)
     assert len(expected) > 0
     assert_same(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENT_FILES)
-def test_query_matches_its_statement(study, name):
-    check(study, name)
+def test_query_matches_its_statement(study, results, name):
+    check(results[name].result(), study.sql(plain_sql(name)))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_large_table_path_matches_too(study, as_if_large, name):
-    check(study, name)
+    check(study.run(JOBS[name]), study.sql(plain_sql(name)))

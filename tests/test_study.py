@@ -5,7 +5,8 @@ import json
 import pandas as pd
 import pytest
 
-from cohortwise.__main__ import JOBS, main
+from cohortwise.__main__ import main
+from cohortwise.jobs import JOBS
 from cohortwise.models.classifiers import FAMILIES, SizeLimit
 from cohortwise.models.outcome_model import ModelStore
 from cohortwise.models.selection import Budget

@@ -33,6 +33,8 @@ from cohortwise.sources.tables import read_members
 from tests import brute_force
 from tests.support import assert_same, to_pandas
 
+FITTING_JOBS = ("fit_boosted_trees", "fit_leaf_limited_trees", "fit_neural_network")
+
 
 @pytest.fixture(scope="module")
 def examples(spark):
@@ -134,16 +136,26 @@ def test_refitted_coefficients_minimize_the_objective(study, spark, tmp_path):
     assert_same(to_pandas(rescored.where("outcome_binary IN (0, 1)")), patients[["patient_id"]].assign(p=p))
 
 
+@pytest.fixture(scope="module")
+def out_root(tmp_path_factory):
+    return tmp_path_factory.mktemp("trained")
+
+
+@pytest.fixture(scope="module")
+def trained(trainable_study, out_root):
+    """The results of the training jobs at their default settings."""
+    names = (*FITTING_JOBS, "feature_ablation", "cross_validate_model", "recalibrate_model", "tune_logistic")
+    return trainable_study.run_all([getattr(training, name) for name in names], out_root)
+
+
 @pytest.mark.slow
-@pytest.mark.parametrize(
-    "job", [training.fit_boosted_trees, training.fit_leaf_limited_trees, training.fit_neural_network]
-)
-def test_models_meet_their_targets_and_reload(trainable_study, spark, tmp_path, job):
-    found = trainable_study.run(job, tmp_path)
+@pytest.mark.parametrize("job", FITTING_JOBS)
+def test_models_meet_their_targets_and_reload(trainable_study, spark, trained, out_root, job):
+    found = trained[job].result()
     judged = found.merge(trainable_study.labelled)
     assert brute_force.f1(judged.outcome_binary, judged.p) >= 0.80
     assert brute_force.roc_area(judged.outcome_binary, judged.p) >= 0.90
-    (model,) = ModelStore(spark, str(tmp_path / "models")).load_all().values()
+    (model,) = ModelStore(spark, str(out_root / job / "models")).load_all().values()
     assert_same(to_pandas(model.score(read_members(spark, trainable_study.folder, "test"))), found[["patient_id", "p"]])
 
 
@@ -173,8 +185,8 @@ def test_incoming_records_are_scored_with_the_stored_model(study, tmp_path):
 
 
 @pytest.mark.slow
-def test_cross_validation(trainable_study):
-    folds = trainable_study.run(training.cross_validate_model)
+def test_cross_validation(trainable_study, trained):
+    folds = trained["cross_validate_model"].result()
     patients = trainable_study.labelled.query("split_name == 'train'")
     assert len(folds) == 15 and set(folds.groupby("repeat_no").n_good.sum()) == {patients.outcome_binary.sum()}
     assert np.ptp(folds.n_good) <= 1 and np.ptp(folds.n_poor) <= 1
@@ -183,12 +195,12 @@ def test_cross_validation(trainable_study):
 
 
 @pytest.mark.slow
-def test_logistic_search(trainable_study, tmp_path):
-    trials = trainable_study.run(training.tune_logistic, tmp_path)
+def test_logistic_search(trained, out_root):
+    trials = trained["tune_logistic"].result()
     (best,) = trials[trials.is_best].itertuples()
     assert trials.trial_no.tolist() == list(range(1, 31)) and trials.c.max() > 1000 * trials.c.min()
     assert best.Index == trials.mean_f1.idxmax() and 0.80 <= best.mean_f1 <= 0.97
-    assert json.loads((tmp_path / training.SETTINGS_FILE).read_text()) == {"logistic": {"c": best.c}}
+    assert json.loads((out_root / "tune_logistic" / training.SETTINGS_FILE).read_text()) == {"logistic": {"c": best.c}}
 
 
 @pytest.mark.slow
@@ -200,18 +212,18 @@ def test_learning_curve(study):
 
 
 @pytest.mark.slow
-def test_ablation(trainable_study):
-    rows = trainable_study.run(training.feature_ablation).set_index("feature_removed")
+def test_ablation(trained):
+    rows = trained["feature_ablation"].result().set_index("feature_removed")
     assert rows.n_inputs.to_dict() == {"NONE (baseline)": 22} | dict.fromkeys(ENGINEERED, 21)
     np.testing.assert_allclose(rows.f1 + rows.f1_drop, rows.f1["NONE (baseline)"])
     assert rows.f1.between(0.80, 0.97).all() and 0 < rows.f1_drop.abs().max() <= 0.06
 
 
 @pytest.mark.slow
-def test_recalibration(trainable_study, spark, tmp_path):
-    rows = trainable_study.run(training.recalibrate_model, tmp_path)
+def test_recalibration(spark, trained, out_root):
+    rows = trained["recalibrate_model"].result()
     assert (rows.p_final == np.where(rows.kept, rows.p_calibrated, rows.p_base)).all()
     assert min(brute_force.roc_area(rows.outcome_binary, p) for p in (rows.p_base, rows.p_calibrated)) >= 0.90
     errors = rows.p_calibrated - rows.outcome_binary
     assert errors.groupby(np.ceil(10 * rows.p_calibrated)).transform("mean").abs().mean() < 0.05
-    assert ModelStore(spark, str(tmp_path / "models")).names() == ["best"]
+    assert ModelStore(spark, str(out_root / "recalibrate_model" / "models")).names() == ["best"]
