@@ -23,8 +23,10 @@ def clip(rows: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
     return derive(rows, n_clipped=changed, **{name: clamp(quote(name), *pair) for name, pair in limits.items()})
 
 
-def _quantiles_each(rows: DataFrame, n_fits: int, columns: Sequence[str], *probabilities: float) -> list[dict]:
-    found = exact_quantiles(melt(rows, columns, keep=[FIT]), [FIT, "feature"], "value", probabilities)
+def _quantiles_each(
+    rows: DataFrame, n_fits: int, columns: Sequence[str], *probabilities: float, **options: int
+) -> list[dict[str, list[float | None]]]:
+    found = exact_quantiles(melt(rows, columns, keep=[FIT]), [FIT, "feature"], "value", probabilities, **options)
     nothing = [None] * len(probabilities)
     return [{name: found.get((fit, name), nothing) for name in columns} for fit in range(n_fits)]
 
@@ -43,7 +45,7 @@ class MedianModeImputer(Stage):
     def fit_each(
         cls, rows: DataFrame, n_fits: int, numbers: Sequence[str] = (), categories: Sequence[str] = ()
     ) -> list[Self]:
-        medians = _quantiles_each(rows, n_fits, numbers, 0.5) if numbers else [{}] * n_fits
+        medians = _quantiles_each(rows, n_fits, numbers, 0.5, per_octave=1024) if numbers else [{}] * n_fits
         modes = cls._modes(rows, categories) if categories else {}
         return [
             cls(

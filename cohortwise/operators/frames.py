@@ -61,9 +61,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def with_every(results: DataFrame, keys: Sequence[str], wanted: Iterable[Sequence], **defaults) -> DataFrame:
-    """Give each wanted key a row, with ``defaults`` or nulls where there was no data for it."""
+    """Give each wanted key a row, with ``defaults`` or nulls where there was no data for it.
+
+    The results have at most one row per wanted key and no others, which bounds their broadcast.
+    """
     schema = StructType([results.schema[key] for key in keys])
-    completed = small_table(results.sparkSession, wanted, schema).join(results, list(keys), "left")
+    completed = small_table(results.sparkSession, wanted, schema).join(results.hint("broadcast"), list(keys), "left")
     return completed.fillna(defaults) if defaults else completed
 
 

@@ -5,9 +5,10 @@ matrix of cross-products per pattern therefore holds all that any regression in
 can be updated for a new set of fills without reading the rows again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -18,16 +19,21 @@ from pyspark.sql import functions as F
 from cohortwise.functions.expressions import array, quote
 from cohortwise.operators.blocks import Partials, group_positions, sum_blocks, to_matrix
 from cohortwise.operators.frames import TooManyRows, derive, project
-from cohortwise.operators.stage import FIT, Moments, Stage, moments_each
+from cohortwise.operators.stage import FIT, Stage, moments_each
 
 MAX_SWEEPS = 10
 TOLERANCE = 1e-3
 PATTERN_BYTES = 256 << 20
+_EVIDENCE_STEPS = 300
+_EVIDENCE_TOLERANCE = 1e-3
+_VAGUE_PRIOR = 2e-6
 
 # A column and its regression weights: one per centred column, then the intercept.
 Step = tuple[int, list[float]]
-# Cross-products over the rows that have a column, given the fills of the steps so far.
-CrossProducts = Callable[[int, list[Step]], np.ndarray]
+# The same step of every fit: their columns, and their weights as the rows of a matrix.
+JointStep = tuple[np.ndarray, np.ndarray]
+# Each fit's cross-products over the rows that have its target column, given the fills of the steps so far.
+CrossProducts = Callable[[np.ndarray, list[JointStep]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,15 +59,11 @@ class ChainedImputer(Stage):
         started = [cls(list(columns), [column.mean for column in found], []) for found in moments]
         vectors = project(rows, FIT, vector=_vector(columns), has_gap=_has_gap(columns))
         try:
-            sources = _pattern_products(vectors, started, pattern_bytes // (8 * (len(columns) + 1) ** 2))
+            products = _PatternProducts(vectors, started, pattern_bytes)
         except TooManyRows:
-            sources = [
-                partial(_scan_products, vectors.where(f"{FIT} = {fit}"), stage) for fit, stage in enumerate(started)
-            ]
-        stages = [
-            replace(stage, sweeps=_learn_sweeps(found, source))
-            for stage, found, source in zip(started, moments, sources)
-        ]
+            products = partial(_scan_products, vectors, started)
+        observed = np.array([[column.n for column in found] for found in moments])
+        stages = [replace(stage, sweeps=sweeps) for stage, sweeps in zip(started, _learn_sweeps(observed, products))]
         tolerances = [TOLERANCE * max(column.magnitude or 0.0 for column in found) for found in moments]
         return _stop_when_settled(vectors.where("has_gap"), stages, tolerances)
 
@@ -111,88 +113,108 @@ def _replay(state: np.ndarray, gaps: np.ndarray, steps: Sequence[Step]) -> None:
             state[missing[column], column] = state[missing[column]] @ weights
 
 
-def _learn_sweeps(moments: Sequence[Moments], products: CrossProducts) -> list[list[Step]]:
-    usable = sorted((place for place, column in enumerate(moments) if column.n), key=lambda place: -moments[place].n)
-    steps: list[Step] = []
-    for target in usable * MAX_SWEEPS:
-        predictors = [place for place in usable if place != target]
-        steps.append((target, _bayesian_ridge(products(target, steps), target, predictors).tolist()))
-    return [steps[sweep * len(usable) : (sweep + 1) * len(usable)] for sweep in range(MAX_SWEEPS)]
-
-
-def _bayesian_ridge(products: np.ndarray, target: int, predictors: list[int]) -> np.ndarray:
-    """Ridge weights whose penalty maximizes the evidence (MacKay 1992), from cross-products alone."""
-    n, means = products[-1, -1], products[-1] / products[-1, -1]
-    scatter = products - n * np.outer(means, means)
-    spectrum, axes = np.linalg.eigh(scatter[np.ix_(predictors, predictors)])
-    informative = spectrum > 1e-14 * spectrum.max(initial=0.0)
-    spectrum, axes = spectrum[informative], axes[:, informative]
-    covariation = axes.T @ scatter[predictors, target]
-
-    vague_prior = 2e-6
-    penalty = max(scatter[target, target], 0.0) / n
-    along_axes = covariation / (spectrum + penalty)
-    for _ in range(300):
-        determined = (spectrum / (spectrum + penalty)).sum()
-        residual = max(scatter[target, target] - along_axes @ (2 * covariation - spectrum * along_axes), 0.0)
-        weight_precision = (determined + vague_prior) / (along_axes @ along_axes + vague_prior)
-        penalty = weight_precision * (residual + vague_prior) / (n - determined + vague_prior)
-        previous, along_axes = along_axes, covariation / (spectrum + penalty)
-        if np.abs(axes @ (along_axes - previous)).sum() < 1e-3:
+def _learn_sweeps(observed: np.ndarray, products: CrossProducts) -> list[list[list[Step]]]:
+    """Every fit's sweeps, given how many values it has in each column. All fits advance together."""
+    n_fits, width = observed.shape
+    steps: list[JointStep] = []
+    for targets in list(np.argsort(-observed, kind="stable").T) * MAX_SWEEPS:
+        steps.append((targets, _bayesian_ridge(products(targets, steps), targets)))
+    return [[_own_steps(sweep, fit) for sweep in batched(steps, width)] for fit in range(n_fits)]
+
+
+def _own_steps(steps: Sequence[JointStep], fit: int) -> list[Step]:
+    return [(int(targets[fit]), weights[fit].tolist()) for targets, weights in steps]
+
+
+def _bayesian_ridge(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Per fit, the ridge weights whose penalty maximizes the evidence (MacKay 1992), from cross-products alone."""
+    fits, n = np.arange(len(targets)), np.maximum(products[:, -1, -1], 1)
+    means = products[:, -1, :-1] / n[:, None]
+    scatter = products[:, :-1, :-1] - products[:, :-1, -1:] * means[:, None, :]
+    variation = np.maximum(scatter[fits, targets, targets], 0)
+    predicts = np.arange(means.shape[1]) != targets[:, None]
+    spectrum, axes = np.linalg.eigh(scatter * predicts[:, None, :] * predicts[:, :, None])
+    # Directions without variance, such as the target's own and those of collinear columns, get no weight.
+    informative = spectrum > 1e-14 * np.abs(spectrum[:, -1:])
+    spectrum = np.where(informative, spectrum, 1)
+    covariation = np.einsum("fca,fc->fa", axes, scatter[fits, targets] * predicts) * informative
+
+    penalty, moving = variation / n, np.ones(len(fits), dtype=bool)
+    along_axes = covariation / (spectrum + penalty[:, None])
+    for _ in range(_EVIDENCE_STEPS):
+        determined = (informative * spectrum / (spectrum + penalty[:, None])).sum(axis=1)
+        residual = np.maximum(variation - (along_axes * (2 * covariation - spectrum * along_axes)).sum(axis=1), 0)
+        weight_precision = (determined + _VAGUE_PRIOR) / ((along_axes**2).sum(axis=1) + _VAGUE_PRIOR)
+        noise_precision = (np.maximum(n - determined, 0) + _VAGUE_PRIOR) / (residual + _VAGUE_PRIOR)
+        penalty = np.where(moving, weight_precision / noise_precision, penalty)
+        previous, along_axes = along_axes, covariation / (spectrum + penalty[:, None])
+        moving &= np.abs(np.einsum("fca,fa->fc", axes, along_axes - previous)).sum(axis=1) >= _EVIDENCE_TOLERANCE
+        if not moving.any():
             break
 
-    weights = np.zeros(len(products))
-    weights[predictors] = axes @ along_axes
-    weights[-1] = means[target] - weights @ means
-    return weights
+    slopes = np.einsum("fca,fa->fc", axes, along_axes) * predicts
+    return np.column_stack([slopes, means[fits, targets] - (slopes * means).sum(axis=1)])
 
 
 class _PatternProducts:
-    """One fit's cross-products per pattern of gaps, kept in step with the fills."""
-
-    def __init__(self, patterns: dict[tuple[int, ...], np.ndarray], width: int):
-        self.gaps = np.array([[place in gaps for place in range(width)] for gaps in patterns], dtype=bool)
-        self.products = np.array([total.reshape(width + 1, width + 1) for total in patterns.values()])
-        self.applied = 0
-
-    def __call__(self, target: int, steps: list[Step]) -> np.ndarray:
-        for column, weights in steps[self.applied :]:
-            refilled = self.gaps[:, column]
-            with_fill = self.products[refilled] @ weights
-            with_fill[:, column] = with_fill @ weights
-            self.products[refilled, column, :] = self.products[refilled, :, column] = with_fill
+    """Cross-products per fit and pattern of gaps, gathered in one pass and then kept in step with the fills."""
+
+    def __init__(self, vectors: DataFrame, stages: Sequence[ChainedImputer], most_bytes: int):
+        width = len(stages[0].columns)
+        totals = sum_blocks(vectors, partial(_products_by_pattern, stages), most_bytes // (8 * (width + 1) ** 2))
+        keys = sorted(totals)
+        self.n_fits, self.applied = len(stages), 0
+        self.fits = np.array([key[0] for key in keys], dtype=int)
+        self.gaps = np.array([key[1:] for key in keys], dtype=bool).reshape(-1, width)
+        self.products = np.array([totals[key] for key in keys]).reshape(-1, width + 1, width + 1)
+
+    def __call__(self, targets: np.ndarray, steps: list[JointStep]) -> np.ndarray:
+        for columns, weights in steps[self.applied :]:
+            patterns = np.flatnonzero(self._lacks(columns))
+            column, weight = columns[self.fits[patterns]], weights[self.fits[patterns]]
+            with_fill = np.einsum("pab,pb->pa", self.products[patterns], weight)
+            with_fill[np.arange(len(patterns)), column] = (with_fill * weight).sum(axis=1)
+            self.products[patterns, column, :] = self.products[patterns, :, column] = with_fill
         self.applied = len(steps)
-        return self.products[~self.gaps[:, target]].sum(axis=0)
+        has_target = ~self._lacks(targets)
+        return np.stack([self.products[has_target & (self.fits == fit)].sum(axis=0) for fit in range(self.n_fits)])
 
+    def _lacks(self, columns: np.ndarray) -> np.ndarray:
+        """Whether each pattern has a gap in the column named for its fit."""
+        return self.gaps[np.arange(len(self.fits)), columns[self.fits]]
 
-def _pattern_products(vectors: DataFrame, stages: Sequence[ChainedImputer], limit: int) -> list[CrossProducts]:
-    width = len(stages[0].columns)
 
-    def by_pattern(batch: pa.RecordBatch) -> Partials:
-        values = to_matrix(batch["vector"], width)
-        for fit, positions in group_positions(batch[FIT].to_numpy()):
-            state, gaps = stages[fit]._start(values[positions])
-            packed = np.packbits(gaps, axis=1)
-            _, pattern_nos = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True)
-            for _, members in group_positions(pattern_nos):
-                yield (fit, *np.flatnonzero(gaps[members[0]]).tolist()), state[members].T @ state[members]
+def _products_by_pattern(stages: Sequence[ChainedImputer], batch: pa.RecordBatch) -> Partials:
+    for fit, state, gaps in _started_fits(stages, batch):
+        packed = np.packbits(gaps, axis=1)
+        _, pattern_nos = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True)
+        for _, members in group_positions(pattern_nos):
+            yield (fit, *map(int, gaps[members[0]])), state[members].T @ state[members]
 
-    patterns: list[dict] = [{} for _ in stages]
-    for (fit, *gaps), total in sorted(sum_blocks(vectors, by_pattern, limit).items()):
-        patterns[fit][tuple(gaps)] = total
-    return [_PatternProducts(found, width) for found in patterns]
 
+def _scan_products(
+    vectors: DataFrame, stages: Sequence[ChainedImputer], targets: np.ndarray, steps: list[JointStep]
+) -> np.ndarray:
+    def where_observed(batch: pa.RecordBatch) -> Partials:
+        for fit, state, gaps in _started_fits(stages, batch):
+            _replay(state, gaps, _own_steps(steps, fit))
+            observed = state[~gaps[:, targets[fit]]]
+            yield (fit,), observed.T @ observed
 
-def _scan_products(vectors: DataFrame, stage: ChainedImputer, target: int, steps: list[Step]) -> np.ndarray:
-    width = len(stage.columns)
+    size = len(stages[0].columns) + 1
+    products = np.zeros((len(stages), size, size))
+    for (fit,), total in sum_blocks(vectors, where_observed).items():
+        products[fit] = total.reshape(size, size)
+    return products
 
-    def where_observed(batch: pa.RecordBatch) -> Partials:
-        state, gaps = stage._start(to_matrix(batch["vector"], width))
-        _replay(state, gaps, steps)
-        observed = state[~gaps[:, target]]
-        yield (), observed.T @ observed
 
-    return sum_blocks(vectors, where_observed)[()].reshape(width + 1, width + 1)
+def _started_fits(
+    stages: Sequence[ChainedImputer], batch: pa.RecordBatch
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each fit in a batch, with the starting state and the gaps of its rows."""
+    values = to_matrix(batch["vector"])
+    for fit, positions in group_positions(batch[FIT].to_numpy()):
+        yield fit, *stages[fit]._start(values[positions])
 
 
 def _stop_when_settled(
@@ -201,9 +223,7 @@ def _stop_when_settled(
     """Cut each fit's sweeps after the first in which no row moved by its tolerance."""
 
     def rows_moved(batch: pa.RecordBatch) -> Partials:
-        values = to_matrix(batch["vector"], len(stages[0].columns))
-        for fit, positions in group_positions(batch[FIT].to_numpy()):
-            state, gaps = stages[fit]._start(values[positions])
+        for fit, state, gaps in _started_fits(stages, batch):
             moved = []
             for sweep in stages[fit].sweeps:
                 before = state.copy()

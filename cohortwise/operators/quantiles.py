@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cohortwise.functions.expressions import number, over, quote
 from cohortwise.operators.frames import collect_bounded, derive, melt, project, small_table, summarize
 
-CELLS_PER_OCTAVE = 1024
+CELLS_PER_OCTAVE = 128
 CELLS_PER_REFINEMENT = 16_384
 _SMALLEST_EXPONENT = -1075
 
@@ -42,15 +42,16 @@ class _Cell(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float]
+    rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], per_octave: int = CELLS_PER_OCTAVE
 ) -> dict[tuple, list[float]]:
     """Each group's quantiles, interpolated linearly at rank 1 + q(n - 1).
 
     Groups must be few, such as features or outcomes, but may be of any size. Null values and null
-    grouping keys are left out, and so is a group without values.
+    grouping keys are left out, and so is a group without values. More cells ``per_octave`` make the first
+    pass dearer, but can spare a column of few digits the second.
     """
     values = project(rows, *by, value=f"double({value})").dropna()
-    cells, sizes = _coarse_cells(values, by, probabilities)
+    cells, sizes = _coarse_cells(values, by, probabilities, per_octave)
     positions = {group: [q * (size - 1) for q in probabilities] for group, size in sizes.items()}
     ranks = {
         group: {bound(position) for position in wanted for bound in (math.floor, math.ceil)}
@@ -95,9 +96,9 @@ def _keyed_schema(rows: DataFrame, by: Sequence[str], rest: str) -> StructType:
 
 
 def _coarse_cells(
-    values: DataFrame, by: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], per_octave: int
 ) -> tuple[list[_Cell], dict[tuple, int]]:
-    magnitude = f"floor((log2(abs(value)) - ({_SMALLEST_EXPONENT})) * {CELLS_PER_OCTAVE})"
+    magnitude = f"floor((log2(abs(value)) - ({_SMALLEST_EXPONENT})) * {per_octave})"
     cells = _count_cells(derive(values, cell=f"IF(value = 0, 0D, signum(value) * {magnitude})"), by)
     cells = derive(cells, total=f"sum(n) {over(by)}")
     holds_rank = " OR ".join(

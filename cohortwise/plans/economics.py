@@ -144,3 +144,18 @@ def treatment_what_if(spark: SparkSession, data_dir: str, assumptions: Assumptio
         is_best="offer_no + 1 = array_position(benefits, array_max(benefits))",
         is_current="treatment_arm <=> offered_arm",
     )
+
+
+def standardized_icer(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """The cost per extra QALY if the whole cohort got one arm rather than another, at list prices.
+
+    Sicker patients get the dearer arm more often, which makes it look worse in a comparison of arm means.
+    Rescoring the same patients under each arm removes that, as far as the saved linear model captures it.
+    """
+    offers = derive(
+        treatment_what_if(spark, data_dir, assumptions),
+        treatment_arm="offered_arm",
+        treatment_cost=assumptions.list_price("offered_arm"),
+        **{LABEL: "int(NULL)"},
+    )
+    return economics.icer(economics.tally(offers), assumptions=assumptions)

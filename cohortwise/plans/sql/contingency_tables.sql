@@ -7,4 +7,5 @@ SELECT feature, category, outcome_binary, coalesce(n, 0) AS observed, in_categor
 FROM (SELECT feature, count(*) AS total FROM cells GROUP BY ALL)
 JOIN (SELECT feature, category, count(*) AS in_category FROM cells GROUP BY ALL) USING (feature)
 JOIN (SELECT feature, outcome_binary, count(*) AS in_outcome FROM cells GROUP BY ALL) USING (feature)
-LEFT JOIN (SELECT feature, category, outcome_binary, count(*) AS n FROM cells GROUP BY ALL) USING (feature, category, outcome_binary)
+LEFT JOIN (SELECT feature, category, outcome_binary, count(*) AS n FROM cells GROUP BY ALL)
+    USING (feature, category, outcome_binary)

@@ -1,6 +1,7 @@
 WITH levels AS (
     SELECT *, dense_rank() OVER (PARTITION BY feature ORDER BY level) AS place
-    FROM (SELECT DISTINCT feature, level FROM patients UNPIVOT (level FOR feature IN (sex, smoking_status, treatment_arm)))
+    FROM (SELECT DISTINCT feature, level FROM patients UNPIVOT (level FOR feature IN (sex, smoking_status,
+        treatment_arm)))
 ), cells AS (
     FROM (SELECT DISTINCT record_id, sex, smoking_status, treatment_arm FROM intake_records)
     UNPIVOT INCLUDE NULLS (value FOR feature IN (sex, smoking_status, treatment_arm))

@@ -1,7 +1,8 @@
 WITH fills AS (
     SELECT median(ldl) AS ldl, median(exercise_freq) AS exercise_freq,
         (SELECT sex FROM patients GROUP BY 1 ORDER BY count(sex) DESC, 1 LIMIT 1) AS sex,
-        (SELECT smoking_status FROM patients GROUP BY 1 ORDER BY count(smoking_status) DESC, 1 LIMIT 1) AS smoking_status,
+        (SELECT smoking_status FROM patients GROUP BY 1 ORDER BY count(smoking_status) DESC, 1 LIMIT 1)
+            AS smoking_status,
         (SELECT treatment_arm FROM patients GROUP BY 1 ORDER BY count(treatment_arm) DESC, 1 LIMIT 1) AS treatment_arm
     FROM patients
 )

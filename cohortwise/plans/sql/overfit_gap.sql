@@ -5,6 +5,7 @@ WITH scored AS (
 SELECT unit.model_name,
     max(f1) FILTER (unit.split_name = 'train') AS train_f1, max(f1) FILTER (unit.split_name = 'test') AS test_f1,
     train_f1 - test_f1 AS f1_drop,
-    max(auc_roc) FILTER (unit.split_name = 'train') AS train_auc, max(auc_roc) FILTER (unit.split_name = 'test') AS test_auc,
+    max(auc_roc) FILTER (unit.split_name = 'train') AS train_auc,
+    max(auc_roc) FILTER (unit.split_name = 'test') AS test_auc,
     train_auc - test_auc AS auc_drop, f1_drop > 0.05 AS overfit
 FROM $metrics GROUP BY unit.model_name

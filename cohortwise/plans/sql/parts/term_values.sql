@@ -1,5 +1,6 @@
 -- The saved linear model's term values for each row of the caller's `subjects`, by their `id`.
-SELECT id, term, coefficient, (least(greatest(coalesce(given, fill_value), low_limit), high_limit) - center) / spread AS term_value
+SELECT id, term, coefficient, (least(greatest(coalesce(given, fill_value), low_limit), high_limit) - center) / spread
+    AS term_value
 FROM (
     SELECT id, t.*, CASE input_name
         WHEN '' THEN 1 WHEN 'age' THEN age WHEN 'height_cm' THEN height_cm WHEN 'weight_kg' THEN weight_kg

@@ -1,5 +1,6 @@
 WITH moments AS (
-    SELECT avg(COLUMNS('^(age|sbp|hba1c|bmi)\z')) AS "mean_\1", nullif(stddev_samp(COLUMNS('^(age|sbp|hba1c|bmi)\z')), 0) AS "sd_\1"
+    SELECT avg(COLUMNS('^(age|sbp|hba1c|bmi)\z')) AS "mean_\1",
+        nullif(stddev_samp(COLUMNS('^(age|sbp|hba1c|bmi)\z')), 0) AS "sd_\1"
     FROM $patients_with_bmi
 ), risks AS (
     SELECT patient_id, site_id,
@@ -9,6 +10,7 @@ WITH moments AS (
     FROM $patients_with_bmi, moments
 )
 SELECT *, (rank() OVER cohort + count(*) OVER cohort) / 2 / count(*) OVER () AS cohort_percentile,
-    (rank() OVER site + count(*) OVER site) / 2 / nullif(count(site_id) OVER (PARTITION BY site_id), 0) AS site_percentile
+    (rank() OVER site + count(*) OVER site) / 2 / nullif(count(site_id) OVER (PARTITION BY site_id), 0)
+        AS site_percentile
 FROM risks
 WINDOW cohort AS (ORDER BY equal_weight_risk), site AS (PARTITION BY site_id ORDER BY equal_weight_risk)

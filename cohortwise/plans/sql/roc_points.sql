@@ -1,4 +1,5 @@
-WITH counts AS (SELECT model_name, p, sum(outcome_binary) AS good, sum(1 - outcome_binary) AS poor FROM $held_out GROUP BY ALL),
+WITH counts AS (SELECT model_name, p, sum(outcome_binary) AS good, sum(1 - outcome_binary) AS poor FROM $held_out
+    GROUP BY ALL),
 points AS (
     SELECT model_name, row_number() OVER downward AS point_no, p AS threshold,
         sum(poor) OVER downward / sum(poor) OVER whole AS fpr, sum(good) OVER downward / sum(good) OVER whole AS tpr

@@ -9,7 +9,9 @@ walk AS (
 scores AS (
     SELECT id, 'linear' AS model_name, p FROM $linear_scores
     UNION ALL
-    SELECT id, 'trees', 1 / (1 + exp(-sum(leaf_value))) FROM walk JOIN tree_nodes USING (tree_no, node_no) WHERE is_leaf GROUP BY id
+    SELECT id, 'trees', 1 / (1 + exp(-sum(leaf_value))) FROM walk JOIN tree_nodes USING (tree_no, node_no) WHERE is_leaf
+    GROUP BY id
 )
-SELECT id AS patient_id, model_name, p, (p >= 0.5)::INT AS predicted, if(p >= 0.5, 'Good Outcome', 'Poor Outcome') AS decision
+SELECT id AS patient_id, model_name, p, (p >= 0.5)::INT AS predicted,
+    if(p >= 0.5, 'Good Outcome', 'Poor Outcome') AS decision
 FROM scores

@@ -1,7 +1,4 @@
-WITH subjects AS (
-    SELECT (patient_id, arm) AS id, p.treatment_arm AS current_arm, p.* REPLACE (arm AS treatment_arm, price AS treatment_cost)
-    FROM patients p, (VALUES ('Control', 1500), ('Standard', 5000), ('Enhanced', 12000)) t(arm, price)
-)
+WITH subjects AS $offers
 SELECT patient_id, treatment_arm AS offered_arm, p,
     50000 * (0.85 * p + 0.45 * (1 - p)) - treatment_cost - (2000 * p + 35000 * (1 - p)) AS nmb,
     row_number() OVER (PARTITION BY patient_id ORDER BY nmb DESC, treatment_cost) = 1 AS is_best,

@@ -10,7 +10,8 @@ WITH figures AS (
         avg(outcome_binary) FILTER (treatment_arm = 'Standard') AS outcome_rate_Standard,
         avg(outcome_binary) FILTER (treatment_arm = 'Enhanced') AS outcome_rate_Enhanced,
         avg(outcome_binary) FILTER (treatment_arm = 'Control') AS outcome_rate_Control,
-        17 * count(*) - (SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(COLUMNS(* EXCLUDE (patient_id, site_id))) FROM patients))
+        17 * count(*) - (SELECT list_sum([*COLUMNS(*)])
+            FROM (SELECT count(COLUMNS(* EXCLUDE (patient_id, site_id))) FROM patients))
             AS missing_cells,
         min(COLUMNS('^(age|sbp|dbp|hba1c|ldl|heart_rate|creatinine)')) AS "min_\1",
         max(COLUMNS('^(age|sbp|dbp|hba1c|ldl|heart_rate|creatinine)')) AS "max_\1"

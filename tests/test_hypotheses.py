@@ -10,7 +10,7 @@ import pytest
 
 from cohortwise.functions import distributions
 from cohortwise.operators import two_sample
-from cohortwise.operators.bootstrap import mean_difference_interval, resampled_means
+from cohortwise.operators.bootstrap import mean_difference_interval, resampled_means, statistic_intervals
 from cohortwise.operators.frames import project, small_table
 from cohortwise.operators.normality import shapiro_wilk
 from cohortwise.plans import hypotheses
@@ -217,6 +217,13 @@ def test_bootstrap_draws_whole_groups_whatever_the_layout(spark):
     assert shares == pytest.approx({1: 8 / 27, 2: 12 / 27, 3: 6 / 27, 4: 1 / 27}, abs=0.03)
 
 
+def test_bootstrap_of_any_statistic(spark):
+    values = two_groups(spark, x=(np.arange(100.0), [None, 7.0]))
+    found = statistic_intervals(values, "value", "sum(IF(value < 50, weight, 0)) / sum(weight)", replicates=2000)
+    expected = {"outcome_binary": [0, 1], "estimate": [1, 0.5], "ci_low": [1, 0.4], "ci_high": [1, 0.6]}
+    assert_same(to_pandas(found), expected, atol=0.011)
+
+
 def test_bootstrap_of_an_empty_group_has_no_interval(spark):
     found = mean_difference_interval(two_groups(spark, x=([1.0, 2.0], [])), "value").first()
     assert tuple(found) == (0, 2, None, 5000, None, None)
