@@ -72,8 +72,8 @@ def rounded(value: str, decimals: int) -> str:
 
 
 def clamp(value: str, low: str, high: str) -> str:
-    """Hold a value within limits. Unlike ``least`` and ``greatest``, this leaves a null alone."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    """Hold a value within limits. A null value stays null, and a null limit holds nothing back."""
+    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

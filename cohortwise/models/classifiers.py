@@ -49,7 +49,7 @@ CLASSIFIERS = {kind.__name__: kind for kind in (LinearClassifier, TreeEnsemble,
 
 @dataclass(frozen=True)
 class SizeLimit:
-    """The largest model that a budget pays for. The defaults cut nothing off the search ranges."""
+    """The largest model that a budget pays for. The defaults cut nothing off; ``units`` is at least 32."""
 
     trees: int = 1000
     depth: int = 12
@@ -187,13 +187,15 @@ class NeuralNetwork:
         return cls(_whole(random, 32, 256), _whole(random, 16, 128), round(_log_uniform(random, 15, 500)))
 
     def within(self, limit: SizeLimit) -> Self:
-        first, second = min(self.first_units, limit.units), min(self.second_units, limit.units // 2)
+        """Shrink the layers towards the smallest searched, in proportion, so that trials stay different."""
+        kept = (limit.units - 32) / (SizeLimit.units - 32)
+        first, second = 32 + round((self.first_units - 32) * kept), 16 + round((self.second_units - 16) * kept)
         return type(self)(first, second, min(self.iterations, limit.iterations))
 
     def sketched(self, limit: SizeLimit) -> Self:
         """A small stand-in for screening. Its layers are rounded, so that similar trials share one fit."""
-        units = (round(_power_of_two(self.first_units)), round(_power_of_two(self.second_units)))
-        return type(self)(*units, self.iterations).within(limit)
+        layers = (min(round(_power_of_two(units)), limit.units) for units in (self.first_units, self.second_units))
+        return type(self)(*layers, min(self.iterations, limit.iterations))
 
     def estimator(self, width: int, seed: int) -> MultilayerPerceptronClassifier:
         layers = [width, self.first_units, self.second_units, 2]

@@ -88,7 +88,7 @@ class CalibratedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         writes = [partial(member.save, spark, f"{folder}/member-{no}") for no, member in enumerate(self.members)]
-        run_together(spark, [*writes, partial(self.maps.save, folder)])
+        run_together(spark, [*writes, partial(self.maps.save, spark, folder)])
         write_document(spark, f"{folder}/{_OUTLINE}", {"calibrated_members": len(self.members)})
 
     @classmethod

@@ -144,7 +144,7 @@ class TrainingSets:
     def model(self, task: Task) -> OutcomeModel:
         """A task's model, complete with its preparation and ready to save, score and explain."""
         (classifier,) = self.train([task])
-        if isinstance(classifier, TreeEnsemble):
+        if isinstance(classifier, TreeEnsemble) and "cover" not in classifier.trees[0]:
             rows = project(self._select([task], FITTED, SYNTHETIC), "features")
             covers = sum_blocks(rows, partial(_count_covers, classifier))[()]
             for (node, _), cover in zip(classifier.visit(np.empty((0, self._width(task.fit)))), covers, strict=True):

@@ -14,7 +14,7 @@ from cohortwise.operators.ordering import PERCENTILE, Ordered
 from cohortwise.operators.ranges import RangeTable
 from cohortwise.operators.stage import FIT, Stage, column_moments, moments_each, number_per_fit, per_fit
 from cohortwise.protocol import ENGINEERED
-from cohortwise.sources.storage import checkpoint, read_document, write_document
+from cohortwise.sources.storage import checkpoint, read_document, replace_table, write_document
 
 # The composite cardiovascular risk: weights of the z-scores and of the smoking level.
 CVD_WEIGHTS = {"age": 0.20, "sbp": 0.25, "filled_ldl": 0.15, "smoking": 0.20, "bmi": 0.10, "hba1c": 0.10}
@@ -84,7 +84,7 @@ class FeatureEngineer(Stage):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         own_ranks = self.score_ranks.ranges.where(f"ranks_key = {self.ranks_key}")
-        own_ranks.write.parquet(f"{folder}/score_ranks", mode="overwrite")
+        replace_table(spark, f"{folder}/score_ranks", own_ranks.write.parquet)
         statistics = {"medians": self.medians, "scales": self.scales, "ranks_key": self.ranks_key}
         write_document(spark, self._document(folder), statistics)
 

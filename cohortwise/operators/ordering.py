@@ -1,8 +1,8 @@
 """Ranks and running totals that never send a large group through one task.
 
-A plain window holds a whole group in one task. Here the rows are counted first, and a large table is
-cut into ordered slices: windows run inside each slice, and each slice's total is carried to the later
-ones through a table that has one row per group and slice.
+A plain window holds a whole group in one task. Here the groups are counted first, and if any is large the
+table is cut into ordered slices: windows run inside each slice, and each slice's total is carried to the
+later ones through a table that has one row per group and slice.
 """
 
 import math
@@ -29,16 +29,17 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def _slices_needed(rows: DataFrame, n_rows: int) -> int:
-    """One if a single task may take all the rows; otherwise several per task, so that hashing evens them out."""
-    limit = task_rows(rows)
-    return 1 if n_rows <= limit else min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / limit))
+def _size_and_slices(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """One slice if every group fits a task; otherwise several per task, so that hashing evens them out."""
+    limit, n_rows = task_rows(rows), rows.count()
+    if n_rows <= limit or (by and summarize(rows, by, _n="count(*)").where(f"_n > {limit}").isEmpty()):
+        return n_rows, 1
+    return n_rows, min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / limit))
 
 
-def value_cuts(rows: DataFrame, value: str) -> list[float]:
+def value_cuts(rows: DataFrame, by: Sequence[str], value: str) -> list[float]:
     """Values that cut checkpointed rows into slices of similar size. They affect balance, never results."""
-    n_rows = rows.count()
-    slices = _slices_needed(rows, n_rows)
+    n_rows, slices = _size_and_slices(rows, by)
     if slices == 1:
         return []
     wanted = slices * _SAMPLES_PER_SLICE
@@ -59,14 +60,14 @@ class Ordered:
     def by_value(cls, rows: DataFrame, by: Sequence[str], value: str) -> Self:
         """Order by one non-null number. Slicing costs no shuffle."""
         rows = checkpoint(rows)
-        cuts = value_cuts(rows, value)
+        cuts = value_cuts(rows, by, value)
         return cls(_sliced(rows, by, cuts_at_or_below(quote(value), cuts)) if cuts else rows, by, [value])
 
     @classmethod
     def by_keys(cls, rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Self:
         """Order by columns of any type. Slices are range partitions, fixed by a checkpoint."""
         rows = checkpoint(rows)
-        slices = _slices_needed(rows, rows.count())
+        _, slices = _size_and_slices(rows, by)
         if slices > 1:
             ranged = rows.repartitionByRange(slices, *map(quote, [*by, *keys]))
             rows = checkpoint(_sliced(ranged, by, "spark_partition_id()"))

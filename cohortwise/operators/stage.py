@@ -65,7 +65,7 @@ def number_per_fit(values: Iterable[float | None]) -> str:
     values = list(values)
     if len(set(values)) == 1 or None in values:
         return per_fit(map(number, values))
-    return f"{number_array(values)}[{FIT}]"
+    return f"get({number_array(values)}, {FIT})"
 
 
 class Moments(NamedTuple):

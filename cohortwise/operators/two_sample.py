@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.distributions import f_tail, normal_tail, t_power, t_two_sided
 from cohortwise.functions.expressions import number, quote
-from cohortwise.operators.frames import derive, project, summarize
+from cohortwise.operators.frames import broadcast_if_small, derive, project, summarize
 from cohortwise.operators.normality import shapiro_wilk
 from cohortwise.operators.ordering import ranked_counts
 from cohortwise.protocol import ALPHA, KEY, LABEL
@@ -134,7 +134,7 @@ def _levene(counts: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
         sums[f"size_{side}"] = f"sum({n})"
         sums[f"mean_{side}"] = f"try_divide(sum({n} * {distance}), sum({n}))"
         sums[f"scatter_{side}"] = f"IF({varies}, greatest({scatter}, 0D), 0D)"
-    medians = summarize(counts, by, median_a=median("a"), median_b=median("b"))
+    medians = broadcast_if_small(summarize(counts, by, median_a=median("a"), median_b=median("b")))
     between = "pow(mean_a - mean_b, 2) * size_a * size_b / (size_a + size_b)"
     statistics = project(
         summarize(counts.join(medians, list(by)), by, **sums),

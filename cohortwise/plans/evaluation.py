@@ -129,7 +129,7 @@ def calibrate_logged_scores(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     scores = checkpoint(project(_judged_scores(spark, data_dir, side=None), *_MODEL, KEY, "split_name", LABEL, "p"))
     maps = IsotonicMaps.fit(scores.where("split_name = 'train'"), _MODEL)
-    maps.save(OutputFolder(spark, out_dir, "calibrate").root)
+    maps.save(spark, OutputFolder(spark, out_dir, "calibrate").root)
     mapped = maps.transform(scores.where("split_name = 'test'")).where("calibrated_p IS NOT NULL")
     verdicts = broadcast_if_small(calibration_verdicts(mapped, _MODEL))
     return project(mapped.join(verdicts, _MODEL), *_MODEL, KEY, "p", "calibrated_p", "kept")

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from cohortwise.models import selection
 from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings, SizeLimit
 from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.logistic import fit_logistic_models
-from cohortwise.models.outcome_model import BEST, ModelStore
+from cohortwise.models.outcome_model import BEST, CalibratedModel, ModelStore, OutcomeModel
 from cohortwise.models.selection import FULL_TRIALS, REPEATS, WHOLE, Budget, Screen, Trial
 from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, Task, TrainingSets
 from cohortwise.operators import metrics
@@ -35,7 +35,7 @@ FULL_BUDGET = Budget(FULL_TRIALS)
 # A few small candidates per family: minutes on one machine.
 QUICK_BUDGET = Budget(
     trials={"boosted": 2, "leafwise": 2, "logistic": 30, "neural": 2},
-    size=SizeLimit(trees=8, depth=3, units=32, iterations=25),
+    size=SizeLimit(trees=8, depth=3, units=48, iterations=25),
 )
 # All the trials, screened with small stand-ins, so that only each family's two best get five folds.
 SCREENED_BUDGET = Budget(
@@ -203,53 +203,72 @@ def train_and_select(
 
     trials = selection.search(sets, budget)
     chosen = selection.best_settings(trials)
-    finals = {family: Task(WHOLE, settings) for family, settings in chosen.items()}
-    scored = sets.score(list(finals.values()), FITTED, TEST)
-    scored = checkpoint(derive(scored, model_name=f"{array(map(literal, finals))}[task_no]"))
-    held_out = scored.where(f"role = '{TEST}'")
+    scored = _final_scores(sets, chosen)
+    held_out = scored.where("split_name = 'test'")
     board = checkpoint(metrics.leaderboard(held_out))
-    winner = board.where("is_best").first()
-    best = winner.model_name if winner else min(finals)
-
-    models = {family: sets.model(task) for family, task in finals.items()}
-    models[BEST], best_scores = models[best], held_out.where(f"model_name = {literal(best)}")
-    if winner and needs_calibration(winner.brier, winner.ece):
-        repair = selection.recalibrate(sets, chosen[best])
-        if repair.kept:
-            models[BEST], best_scores = repair.model, derive(repair.scores, p="calibrated_p", model_name=literal(best))
-    threshold = _cheapest_threshold(best_scores)
+    champion = _champion(sets, chosen, held_out, board)
 
     tables = {
         "cross_validation": lambda: selection.cross_validate(sets, list(chosen.values())),
-        "ablation": lambda: selection.ablation(sets, chosen.get(BoostedTrees.family, chosen[best])),
-        "learning_curve": lambda: selection.learning_curve(sets, chosen[best]).coalesce(1),
+        "ablation": lambda: selection.ablation(sets, chosen.get(BoostedTrees.family, chosen[champion.family])),
+        "learning_curve": lambda: selection.learning_curve(sets, chosen[champion.family]).coalesce(1),
         "holdout_metrics": lambda: board,
         "confusion_matrices": lambda: metrics.confusion(held_out, ["model_name"]),
         "calibration": lambda: metrics.calibration_curve(held_out, ["model_name"]),
         "trials": lambda: _trial_table(spark, trials).coalesce(1),
     }
+    models = {family: sets.model(Task(WHOLE, settings)) for family, settings in chosen.items()} | {BEST: champion.model}
     saves = [partial(model_store(output).save, name, model) for name, model in models.items()]
-    audit = partial(_audit, best_scores.join(patients.drop(LABEL), KEY), threshold, output)
-    run_together(spark, [partial(output.csv_tables, tables), audit, *saves])
-    summary = {
-        "best_model": best,
-        "test_f1": winner and winner.f1,
-        "threshold": threshold,
-        "recalibrated": models[BEST] is not models[best],
-    }
-    output.document(SETTINGS_FILE, summary | {family: asdict(settings) for family, settings in chosen.items()})
+    run_together(spark, [partial(output.csv_tables, tables), partial(_audit, champion, patients, output), *saves])
+    settings = {family: asdict(found) for family, found in chosen.items()}
+    output.document(SETTINGS_FILE, champion.summary() | settings)
+
+    probabilities = {f"p_{family}": f"max(IF(model_name = '{family}', p, NULL))" for family in sorted(chosen)}
+    return summarize(scored, [KEY, LABEL, "split_name"], **probabilities, best_model=literal(champion.family))
+
 
-    sides = derive(scored, split_name=f"IF(role = '{TEST}', 'test', 'train')")
-    probabilities = {f"p_{family}": f"max(IF(model_name = '{family}', p, NULL))" for family in sorted(finals)}
-    return summarize(sides, [KEY, LABEL, "split_name"], **probabilities, best_model=literal(best))
+@dataclass(frozen=True)
+class _Champion:
+    """The model with the best test F1 as it will be used, recalibrated or not, with its test scores."""
 
+    family: str
+    test_f1: float | None
+    model: OutcomeModel | CalibratedModel
+    scores: DataFrame
+    threshold: float
 
-def _cheapest_threshold(scores: DataFrame) -> float:
+    def summary(self) -> dict:
+        return {
+            "best_model": self.family,
+            "test_f1": self.test_f1,
+            "threshold": self.threshold,
+            "recalibrated": isinstance(self.model, CalibratedModel),
+        }
+
+
+def _final_scores(sets: TrainingSets, chosen: dict[str, Settings]) -> DataFrame:
+    """Refit each family on the whole training side and score both sides."""
+    scored = sets.score([Task(WHOLE, settings) for settings in chosen.values()], FITTED, TEST)
+    side = f"IF(role = '{TEST}', 'test', 'train')"
+    model_name = f"{array(map(literal, chosen))}[task_no]"
+    return checkpoint(project(scored, KEY, LABEL, "p", model_name=model_name, split_name=side))
+
+
+def _champion(sets: TrainingSets, chosen: dict[str, Settings], held_out: DataFrame, board: DataFrame) -> _Champion:
+    winner = board.where("is_best").first()
+    family = winner.model_name if winner else min(chosen)
+    model, scores = sets.model(Task(WHOLE, chosen[family])), held_out.where(f"model_name = {literal(family)}")
+    if winner is None:
+        return _Champion(family, None, model, scores, DECISION_THRESHOLD)
+    if needs_calibration(winner.brier, winner.ece) and (repair := selection.recalibrate(sets, chosen[family])).kept:
+        model, scores = repair.model, derive(repair.scores, p="calibrated_p", model_name=literal(family))
     cheapest = metrics.threshold_costs(scores, ["model_name"]).where("is_best").first()
-    return cheapest.threshold_pct / 100 if cheapest else DECISION_THRESHOLD
+    return _Champion(family, winner.f1, model, scores, cheapest.threshold_pct / 100)
 
 
-def _audit(scored_patients: DataFrame, threshold: float, output: OutputFolder) -> None:
-    subgroups = checkpoint(metrics.metrics_by_subgroup(scored_patients, ["model_name"], audited_subgroups(), threshold))
+def _audit(champion: _Champion, patients: DataFrame, output: OutputFolder) -> None:
+    """Write the champion's subgroup metrics and fairness verdicts at its own threshold."""
+    scored = champion.scores.join(patients.drop(LABEL), KEY)
+    subgroups = checkpoint(metrics.metrics_by_subgroup(scored, ["model_name"], audited_subgroups(), champion.threshold))
     output.csv("subgroups", subgroups)
     output.csv("fairness", metrics.fairness_gaps(subgroups, ["model_name"]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.session import run_together
-from cohortwise.sources.storage import new_folder, write_document
+from cohortwise.sources.storage import new_folder, replace_table, write_document
 
 # RFC 4180 quoting, with white space kept as part of the value.
 _CSV_FORMAT = {
@@ -42,7 +42,7 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        rows.write.csv(self.path(name), mode="overwrite", **_CSV_FORMAT)
+        replace_table(self.spark, self.path(name), partial(rows.write.csv, **_CSV_FORMAT))
 
     def csv_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write several independent tables side by side, and return them as built."""
@@ -55,11 +55,11 @@ class OutputFolder:
         return dict(zip(builders, run_together(self.spark, [partial(build_and_write, name) for name in builders])))
 
     def json(self, name: str, rows: DataFrame) -> None:
-        rows.write.json(self.path(name), mode="overwrite")
+        replace_table(self.spark, self.path(name), rows.write.json)
 
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored, so that later steps need not compute it again."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+        replace_table(self.spark, self.path(name), rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def document(self, name: str, content: Any) -> None:

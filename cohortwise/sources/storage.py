@@ -1,10 +1,12 @@
-"""The cluster's shared folder, reliable checkpoints and small documents on any Hadoop file system."""
+"""The shared folder, reliable checkpoints, replaceable tables and small documents, on any Hadoop file system."""
 
 import atexit
 import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUPERSEDED = "_superseded"
 _choosing_folder = threading.Lock()
 
 
@@ -74,6 +77,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` make the table at ``path``, without destroying one that is there.
+
+    The old table stays readable until the new one is complete. It is then kept in a ``_superseded`` folder
+    beside it, so a failed or misdirected run loses nothing.
+    """
+    if not exists(spark, path):
+        write(path)
+        return
+    parent, _, name = path.rpartition("/")
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    staged, kept = f"{parent}/_staging-{version}", f"{parent}/{SUPERSEDED}/{version}"
+    write(staged)
+    _rename(spark, path, kept)
+    _rename(spark, staged, path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    (system, source), (_, target) = _locate(spark, old), _locate(spark, new)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"Could not rename {old} to {new}.")
+
+
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Store settings or a model's few parameters as one JSON file."""
     system, location = _locate(spark, path)

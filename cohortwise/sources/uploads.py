@@ -7,7 +7,7 @@ that needs repair should be set aside instead, so cells are cut and checked with
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.expressions import literal, literal_list, struct
-from cohortwise.operators.frames import derive, project, summarize
+from cohortwise.operators.frames import broadcast_if_small, derive, project, summarize
 from cohortwise.operators.ordering import numbered
 from cohortwise.protocol import KEY
 from cohortwise.sources.storage import checkpoint
@@ -42,38 +42,41 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
         line_text="value",
     )
     lines = numbered(lines, [], ["uploaded_at", "file_name", "block", "read_no"], "line_id")
-    lines = lines.join(summarize(lines, ["file_name"], first_id="min(line_id)"), "file_name")
+    lines = lines.join(broadcast_if_small(summarize(lines, ["file_name"], first_id="min(line_id)")), "file_name")
     return project(lines, "line_id", "file_name", line_no="line_id - first_id + 1", line_text="line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed cohort columns to each data line. All of them are null if the line is malformed."""
-    quoted_cells = f"regexp_extract_all(line_text || ',', {literal(f'({_TEXT}),')}, 1)"
-    unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    texts = f"""IF(contains(line_text, '"'), transform({quoted_cells}, cell -> {unquoted}), split(line_text, ','))"""
-    cells = f"transform({texts}, cell -> IF(cell IN ({literal_list(NULL_SPELLINGS)}), NULL, cell))"
-    cut = derive(
+    cells = {name: f"get(cells, {place})" for place, name in enumerate(PATIENT_TYPES)}
+    all_fit = " AND ".join(_fits(f"typed.{name}", cells[name], kind) for name, kind in PATIENT_TYPES.items())
+    parsed = derive(
         lines.where("line_no != 1 AND line_text != ''"),
-        cells=f"IF(line_text RLIKE {literal(_SOUND_LINE)}, {cells}, NULL)",
+        cells=f"IF(line_text RLIKE {literal(_SOUND_LINE)}, {_cells('line_text')}, NULL)",
+        typed=struct(**{name: f"try_cast({cells[name]} AS {kind})" for name, kind in PATIENT_TYPES.items()}),
+        patient=f"IF(typed.{KEY} IS NOT NULL AND {all_fit}, typed, NULL)",
     )
-    values, fits = {}, []
-    for place, (name, kind) in enumerate(PATIENT_TYPES.items()):
-        values[name] = f"try_cast(get(cells, {place}) AS {kind})"
-        if kind == "double":
-            fits.append(f"NOT abs(typed.{name}) <=> double('inf')")
-        elif kind != "string":
-            fits.append(f"(typed.{name} IS NOT NULL OR get(cells, {place}) IS NULL)")
-    patient = f"IF(typed.{KEY} IS NOT NULL AND {' AND '.join(fits)}, typed, NULL)"
-    return derive(cut, typed=struct(**values), patient=patient).selectExpr(*lines.columns, "patient.*")
+    return parsed.selectExpr(*lines.columns, "patient.*")
+
+
+def _cells(line: str) -> str:
+    """A sound line's cells, unquoted and with every spelling of missing as null."""
+    raw = f"regexp_extract_all({line} || ',', {literal(f'({_TEXT}),')}, 1)"
+    unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    texts = f"""IF(contains({line}, '"'), transform({raw}, cell -> {unquoted}), split({line}, ','))"""
+    return f"transform({texts}, cell -> IF(cell IN ({literal_list(NULL_SPELLINGS)}), NULL, cell))"
+
+
+def _fits(value: str, cell: str, kind: str) -> str:
+    """Whether a well-formed cell is in range for its type. Too large, a double is infinite and an integer null."""
+    return f"NOT abs({value}) <=> double('inf')" if kind == "double" else f"({value} IS NOT NULL OR {cell} IS NULL)"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``parse_lines`` with a ``status``: 'malformed', 'accepted' for a patient's last line, or 'superseded'."""
     parsed = checkpoint(parse_lines(lines))
-    sound = parsed.where(f"{KEY} IS NOT NULL")
-    # Only patients who were sent again need to be looked up, which is usually a small table.
-    resent = summarize(sound, [KEY], last_id="max(line_id)", copies="count(*)").where("copies > 1")
-    judged = project(
-        sound.join(resent, KEY, "left"), *parsed.columns, status="IF(line_id < last_id, 'superseded', 'accepted')"
-    )
-    return judged.unionByName(derive(parsed.where(f"{KEY} IS NULL"), status="'malformed'"))
+    # Joining on the unique line, not on the patient, keeps a patient who is sent very often from skewing it.
+    last_lines = summarize(parsed.where(f"{KEY} IS NOT NULL"), [KEY], line_id="max(line_id)")
+    judged = parsed.join(project(last_lines, "line_id", is_last="true"), "line_id", "left")
+    status = f"CASE WHEN {KEY} IS NULL THEN 'malformed' WHEN is_last THEN 'accepted' ELSE 'superseded' END"
+    return project(judged, *parsed.columns, status=status)

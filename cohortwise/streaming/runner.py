@@ -11,8 +11,8 @@ from cohortwise.functions.expressions import quote
 from cohortwise.operators.frames import derive, summarize
 from cohortwise.session import PARTITIONS_SETTING, parallelism
 from cohortwise.sources.outputs import OutputFolder
-from cohortwise.sources.storage import exists
-from cohortwise.sources.tables import SCHEMAS, read_table
+from cohortwise.sources.storage import exists, replace_table
+from cohortwise.sources.tables import SCHEMAS, read_table, table_path
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_TASK = 8
@@ -42,20 +42,26 @@ def read_deliveries(
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream that takes a backlog in several batches.
 
-    Without a landing folder the stored table is backfilled: laid out once, by period of arrival, as the
-    deliveries it came in.
+    Without a landing folder, the stream backfills from the stored table.
     """
-    folder = landing_dir or output.path("deliveries")
-    if landing_dir is None and not exists(spark, output.path("deliveries.done")):
+    folder = landing_dir or _backfill_folder(spark, data_dir, table, output)
+    backlog = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    files_per_batch = min(math.ceil(backlog / BACKFILL_BATCHES) or 1, MAX_FILES_PER_TASK * parallelism(spark))
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _backfill_folder(spark: SparkSession, data_dir: str, table: str, output: OutputFolder) -> str:
+    """The stored table itself or, if it has too few files to make batches of, a copy cut by period of arrival."""
+    copy, copied = output.path("deliveries"), "deliveries.done"
+    if not exists(spark, output.path(copied)):
         stored = read_table(spark, data_dir, table)
+        if len(stored.inputFiles()) >= BACKFILL_BATCHES:
+            return table_path(data_dir, table)
         periods = arrival_periods(stored, _ARRIVAL_COLUMNS[table], BACKFILL_BATCHES)
         period = "CASE " + " ".join(f"WHEN {within} THEN {no}" for no, within in enumerate(periods)) + " END"
-        derive(stored, period=period).write.parquet(folder, mode="overwrite", partitionBy="period")
-        output.document("deliveries.done", {"table": table})
-    backlog = len(spark.read.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True).inputFiles())
-    files_per_batch = min(math.ceil(backlog / BACKFILL_BATCHES) or 1, MAX_FILES_PER_TASK * parallelism(spark))
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+        replace_table(spark, copy, derive(stored, period=period).write.partitionBy("period").parquet)
+        output.document(copied, {"table": table})
+    return copy
 
 
 def without_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortwise.plans import ingestion
 from cohortwise.sources.keyed_table import KeyedTable
 from cohortwise.sources.outputs import OutputFolder, read_csv
 from cohortwise.sources.reported_tests import RESULT_SCHEMA, flatten_pairs, parse_details
-from cohortwise.sources.storage import shared_folder
+from cohortwise.sources.storage import SUPERSEDED, shared_folder
 from cohortwise.sources.tables import PATIENT_TYPES, SCHEMAS, read_patients
 from cohortwise.sources.uploads import classify_lines
 from tests.support import assert_same, to_pandas
@@ -113,6 +113,16 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     assert_same(to_pandas(read_csv(spark, str(tmp_path / "rows"), rows.schema)), expected)
 
 
+def test_a_rerun_replaces_a_table_only_when_it_succeeds_and_keeps_the_old_one(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path), "test")
+    first = output.parquet("table", spark.range(3))
+    with pytest.raises(PySparkException):
+        output.parquet("table", derive(first, id="IF(id = 2, raise_error('stopped'), id)"))
+    assert output.parquet("table", first.where("id > 0")).count() == 2
+    (kept,) = (tmp_path / SUPERSEDED).iterdir()
+    assert len(pd.read_parquet(kept)) == 3
+
+
 def test_validation_stops_only_for_an_absent_column(study, spark):
     patients = read_patients(spark, study.folder)
     with pytest.raises(ValueError, match="lacks these columns: hba1c"):

@@ -37,7 +37,7 @@ def test_numbering_by_several_keys(spark, skewed, either_size):
 
 def test_slices_are_even_when_values_pile_up(spark, as_if_large):
     values = 1 - np.logspace(-14, -1, 2000)
-    cuts = value_cuts(spark.createDataFrame(pd.DataFrame({"value": values})), "value")
+    cuts = value_cuts(spark.createDataFrame(pd.DataFrame({"value": values})), [], "value")
     assert np.bincount(np.searchsorted(cuts, values)).max() < 120
 
 

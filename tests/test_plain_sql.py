@@ -3,8 +3,9 @@
 import pytest
 
 from cohortwise.jobs import JOBS
+from cohortwise.operators.ordering import TASK_ROWS_SETTING
 from cohortwise.statements import STATEMENT_FILES, plain_sql
-from tests.support import assert_same
+from tests.support import assert_same, session_settings
 
 SIZE_DEPENDENT = (
     "actionable_segments",
@@ -38,5 +39,6 @@ def test_query_matches_its_statement(study, results, name):
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_large_table_path_matches_too(study, as_if_large, name):
-    check(study.run(JOBS[name]), study.sql(plain_sql(name)))
+def test_large_table_path_matches_too(study, spark, as_if_large, name):
+    with session_settings(spark, {TASK_ROWS_SETTING: "5"}):
+        check(study.run(JOBS[name]), study.sql(plain_sql(name)))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortwise.sources.keyed_table import KeyedTable
+from cohortwise.sources.tables import read_table, table_path
 from cohortwise.statements import plain_sql
 from cohortwise.streaming import monitors, triage
-from tests.support import assert_same, session_settings
+from tests.support import assert_same, session_settings, to_pandas
 
 STREAMS = [
     (triage.stream_patient_triage, "intake_records"),
@@ -38,3 +39,15 @@ def test_a_restart_neither_loses_nor_doubles_rows(study, spark, tmp_path, monkey
             study.run(stream, output, landing)
         pq.write_table(rows.take(np.concatenate([second, first[:50]])), landing / "second.parquet")
         assert_same(study.run(stream, output, landing), study.sql(plain_sql(stream.__name__)))
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stored_table_is_backfilled_in_several_batches_and_only_once(study, spark, tmp_path, files):
+    for table, pieces in (("intake_records", files), ("linear_terms", 1)):
+        read_table(spark, study.folder, table).repartition(pieces).write.parquet(table_path(tmp_path, table))
+    output = tmp_path / "output"
+    for _ in range(2):
+        entries = to_pandas(triage.stream_patient_triage(spark, str(tmp_path), str(output)))
+        assert_same(entries, study.sql(plain_sql("stream_patient_triage")))
+        assert len(list((output / "triage").glob("*-changes"))) == 3
+    assert (output / "deliveries").exists() == (files == 1)
