@@ -67,11 +67,27 @@ def kolmogorov_tail(statistic: str) -> str:
     return _reported(_let("_x", statistic, tail))
 
 
-def chi_square_power(noncentrality: str, alpha: float) -> str:
-    """The power of a chi-square test at one degree of freedom."""
-    critical = number(NormalDist().inv_cdf(1 - alpha / 2))
-    tails = f"{normal_tail(f'{critical} - _shift')} + {normal_tail(f'{critical} + _shift')}"
-    return _let("_shift", f"sqrt({noncentrality})", tails)
+def chi_square_power(noncentrality: str, alpha: float, dof: str | None = None) -> str:
+    """The power of a chi-square test, by default at one degree of freedom, where it has a closed form.
+
+    At other degrees of freedom it is a Poisson mixture of central tails.
+    """
+    if dof is None:
+        critical = number(NormalDist().inv_cdf(1 - alpha / 2))
+        tails = f"{normal_tail(f'{critical} - _shift')} + {normal_tail(f'{critical} + _shift')}"
+        return _let("_shift", f"sqrt({noncentrality})", tails)
+    weight = f"exp(_j * ln(_h) - _h - {_special('Gamma.logGamma', '_j + 1')})"
+    term = f"{weight} * {chi_square_tail('_c', f'{dof} + 2 * _j')}"
+    mixture = f"aggregate(sequence(0, int(_h + 10 * sqrt(_h)) + 30), 0D, (_sum, _j) -> _sum + {term})"
+    power = _let("_c", chi_square_critical(dof, alpha), f"IF(sqrt(2 * _h) > sqrt(_c) + 9, 1D, {mixture})")
+    return _let("_h", f"({noncentrality}) / 2 + {number(SMALLEST_PROBABILITY)}", power)
+
+
+def chi_square_critical(dof: str, alpha: float) -> str:
+    """The critical value of the chi-square distribution, by bisection."""
+    higher = f"_low + (2 * ({dof}) + 200) / pow(2, _i)"
+    step = f"IF({chi_square_tail(higher, dof)} > {number(alpha)}, {higher}, _low)"
+    return f"aggregate(sequence(1, 55), 0D, (_low, _i) -> {step})"
 
 
 def t_critical(dof: str, alpha: float) -> str:

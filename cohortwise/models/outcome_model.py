@@ -25,7 +25,10 @@ _OUTLINE = "model.json"
 
 
 def score_vectors(rows: DataFrame, classifier: Classifier, name: str = "p") -> DataFrame:
-    """Add the probability of a good outcome for the vector ``features``."""
+    """Add the probability of a good outcome for the vector ``features``.
+
+    Large ensembles and networks would outgrow the JVM's limit on generated code, so this runs on Arrow batches.
+    """
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:

@@ -194,7 +194,7 @@ class Recalibration:
 
 
 def recalibrate(sets: TrainingSets, settings: Settings) -> Recalibration:
-    """Calibrate a model over ``fold_fits()`` and judge it on the test rows against the one fitted on ``WHOLE``."""
+    """Calibrate a model over ``fold_fits()`` and compare it on the test rows with the one fitted on ``WHOLE``."""
     tasks = [Task(fit, settings) for fit in (*fold_fits(), WHOLE)]
     scored = checkpoint(sets.score(tasks, VALIDATION, TEST).where(LABELLED))
     maps = IsotonicMaps.fit(scored.where(f"role = '{VALIDATION}'"), ["task_no"])

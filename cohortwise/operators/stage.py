@@ -58,7 +58,7 @@ def as_one_fit(rows: DataFrame) -> DataFrame:
 def per_fit(expressions: Iterable[str]) -> str:
     """The expression that belongs to the row's fit."""
     expressions = list(expressions)
-    return expressions[0] if len(set(expressions)) == 1 else f"{array(expressions)}[{FIT}]"
+    return expressions[0] if len(set(expressions)) == 1 else f"get({array(expressions)}, {FIT})"
 
 
 def number_per_fit(values: Iterable[float | None]) -> str:

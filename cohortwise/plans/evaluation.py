@@ -1,4 +1,4 @@
-"""Scoring with the saved models, and judging them and the deployed models against observed outcomes."""
+"""Scoring with the saved models, and measuring them and the deployed models against observed outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from cohortwise.sources.tables import read_members, read_patients, read_scores,
 _MODEL = ["model_name"]
 
 
-def _judged_scores(spark: SparkSession, data_dir: str, *more_columns: str, side: str | None = "test") -> DataFrame:
+def _labelled_scores(spark: SparkSession, data_dir: str, *more_columns: str, side: str | None = "test") -> DataFrame:
     """The logged scores of labelled patients, by default the held-out ones, with those patients' columns."""
     patients = read_members(spark, data_dir, side).where(LABELLED).drop("site_id")
     return read_scores(spark, data_dir, *more_columns).join(patients, KEY)
@@ -55,22 +55,22 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the deployed models on the hold-out by every metric, and name the best."""
-    return metrics.leaderboard(_judged_scores(spark, data_dir))
+    return metrics.leaderboard(_labelled_scores(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's right and wrong calls on the hold-out, with precision, recall and F1."""
-    return metrics.confusion(_judged_scores(spark, data_dir), _MODEL)
+    return metrics.confusion(_labelled_scores(spark, data_dir), _MODEL)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's full ROC curve on the hold-out."""
-    return metrics.roc_curve(_judged_scores(spark, data_dir), _MODEL)
+    return metrics.roc_curve(_labelled_scores(spark, data_dir), _MODEL)
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's probabilities against the observed rate of good outcomes, in ten bins."""
-    return metrics.calibration_curve(_judged_scores(spark, data_dir), _MODEL)
+    return metrics.calibration_curve(_labelled_scores(spark, data_dir), _MODEL)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,38 +80,38 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each deployed model's mistakes cost at every decision threshold, marking the cheapest."""
-    return metrics.threshold_costs(_judged_scores(spark, data_dir), _MODEL).drop("n", "tp")
+    return metrics.threshold_costs(_labelled_scores(spark, data_dir), _MODEL).drop("n", "tp")
 
 
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model within sexes, arms, age bands and BMI bands, flagging those it serves worse."""
-    subgroups = metrics.metrics_by_subgroup(_judged_scores(spark, data_dir), _MODEL, audited_subgroups())
+    subgroups = metrics.metrics_by_subgroup(_labelled_scores(spark, data_dir), _MODEL, audited_subgroups())
     return subgroups.drop("tn", "fp", "fn", "tp", "ece")
 
 
 def subgroup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each deployed model's probabilities can be trusted in every sex, arm and age band of over 20 patients."""
     dimensions = {name: subgroup for name, subgroup in audited_subgroups().items() if name != "BMI"}
-    subgroups = metrics.metrics_by_subgroup(_judged_scores(spark, data_dir), _MODEL, dimensions, more_than=20)
+    subgroups = metrics.metrics_by_subgroup(_labelled_scores(spark, data_dir), _MODEL, dimensions, more_than=20)
     kept = (*_MODEL, "dimension", "subgroup", "n", "f1", "brier", "ece")
     return project(subgroups, *kept, well_calibrated=f"ece < {number(metrics.ECE_LIMIT)}")
 
 
 def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each deployed model at its cost-optimal threshold for unequal F1 across subgroups."""
-    audit = metrics.fairness_at_best_threshold(_judged_scores(spark, data_dir), _MODEL, audited_subgroups())
+    audit = metrics.fairness_at_best_threshold(_labelled_scores(spark, data_dir), _MODEL, audited_subgroups())
     return project(audit, *_MODEL, "dimension", "threshold", "n_groups", "min_f1", "max_f1", "gap_pct", "passed")
 
 
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the deployed models that do markedly better on their training patients than on held-out ones."""
-    scores = _judged_scores(spark, data_dir, side=None).where("split_name IN ('train', 'test')")
+    scores = _labelled_scores(spark, data_dir, side=None).where("split_name IN ('train', 'test')")
     return metrics.overfit_gaps(metrics.model_metrics(scores, [*_MODEL, "split_name"]), _MODEL)
 
 
 def model_metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requesting sites at which a deployed model does clearly worse than it does overall."""
-    sites = metrics.metrics_by_unit(_judged_scores(spark, data_dir, "site_id"), _MODEL, "site_id")
+    sites = metrics.metrics_by_unit(_labelled_scores(spark, data_dir, "site_id"), _MODEL, "site_id")
     named = sites.join(read_table(spark, data_dir, "sites"), "site_id", "left")
     return project(named, *_MODEL, "site_id", "site_name", "n", "f1", "auc_roc", "brier", "f1_gap", "disparity")
 
@@ -127,7 +127,7 @@ def calibrate_logged_scores(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The maps are saved for later scores. ``kept`` tells whether a model needed its map and gained by it.
     """
-    scores = checkpoint(project(_judged_scores(spark, data_dir, side=None), *_MODEL, KEY, "split_name", LABEL, "p"))
+    scores = checkpoint(project(_labelled_scores(spark, data_dir, side=None), *_MODEL, KEY, "split_name", LABEL, "p"))
     maps = IsotonicMaps.fit(scores.where("split_name = 'train'"), _MODEL)
     maps.save(spark, OutputFolder(spark, out_dir, "calibrate").root)
     mapped = maps.transform(scores.where("split_name = 'test'")).where("calibrated_p IS NOT NULL")

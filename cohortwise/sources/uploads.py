@@ -77,6 +77,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = checkpoint(parse_lines(lines))
     # Joining on the unique line, not on the patient, keeps a patient who is sent very often from skewing it.
     last_lines = summarize(parsed.where(f"{KEY} IS NOT NULL"), [KEY], line_id="max(line_id)")
-    judged = parsed.join(project(last_lines, "line_id", is_last="true"), "line_id", "left")
+    classified = parsed.join(project(last_lines, "line_id", is_last="true"), "line_id", "left")
     status = f"CASE WHEN {KEY} IS NULL THEN 'malformed' WHEN is_last THEN 'accepted' ELSE 'superseded' END"
-    return project(judged, *parsed.columns, status=status)
+    return project(classified, *parsed.columns, status=status)

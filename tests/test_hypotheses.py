@@ -11,6 +11,7 @@ import pytest
 from cohortwise.functions import distributions
 from cohortwise.operators import two_sample
 from cohortwise.operators.bootstrap import mean_difference_interval, resampled_means, statistic_intervals
+from cohortwise.operators.contingency import chi_square_tests
 from cohortwise.operators.frames import project, small_table
 from cohortwise.operators.normality import shapiro_wilk
 from cohortwise.plans import hypotheses
@@ -50,6 +51,11 @@ def test_tail_probabilities_match_published_values(spark):
         (distributions.t_power("0D", "38", 0.05), 0.05),
         (distributions.t_power("1e5D", "1e12", 0.05), 1.0),
         (distributions.chi_square_power("7.848860509D", 0.05), 0.8),
+        (distributions.chi_square_power("7.848860509D", 0.05, dof="1"), 0.8),
+        (distributions.chi_square_power("9.634688868D", 0.05, dof="2"), 0.8),
+        (distributions.chi_square_power("0D", 0.05, dof="7"), 0.05),
+        (distributions.chi_square_power("1e12D", 0.05, dof="7"), 1.0),
+        (distributions.chi_square_critical("10", 0.05), 18.307038053275146),
         (distributions.kolmogorov_tail("1.3580986393225505D"), 0.05),
         (distributions.kolmogorov_tail("0.8275735551899077D"), 0.5),
         (f"int({distributions.t_two_sided('double(NULL)', '3')} IS NULL)", 1),
@@ -197,6 +203,15 @@ def test_observed_power(study):
     assert_same(study.run(hypotheses.observed_power), expected, 1e-7)
 
 
+def test_power_is_lower_at_the_true_group_sizes_and_degrees_of_freedom(spark):
+    values = two_groups(spark, x=([0.0, 1.0, 2.0, 0.0, 1.0], [0.0, 1.0, 2.0, 2.0, 3.0] * 4))
+    effects = two_sample.effect_sizes(values, ["feature"])
+    assumed, true = (two_sample.with_t_power(effects, equal_groups=equal).first() for equal in (True, False))
+    assert assumed.power > true.power == pytest.approx(brute_force.t_power(2 * true.cohens_d, 23))
+    assumed, true = (chi_square_tests(values, ["value"], power_at_own_dof=own).first() for own in (False, True))
+    assert true.dof == 3 and assumed.power > true.power > 0.05
+
+
 def test_bootstrap_interval_is_near_the_normal_one(study):
     good, poor = outcomes(study.labelled, "hba1c")
     difference, error = poor.mean() - good.mean(), math.sqrt(poor.var() / len(poor) + good.var() / len(good))

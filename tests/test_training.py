@@ -152,9 +152,9 @@ def trained(trainable_study, out_root):
 @pytest.mark.parametrize("job", FITTING_JOBS)
 def test_models_meet_their_targets_and_reload(trainable_study, spark, trained, out_root, job):
     found = trained[job].result()
-    judged = found.merge(trainable_study.labelled)
-    assert brute_force.f1(judged.outcome_binary, judged.p) >= 0.80
-    assert brute_force.roc_area(judged.outcome_binary, judged.p) >= 0.90
+    labelled = found.merge(trainable_study.labelled)
+    assert brute_force.f1(labelled.outcome_binary, labelled.p) >= 0.80
+    assert brute_force.roc_area(labelled.outcome_binary, labelled.p) >= 0.90
     (model,) = ModelStore(spark, str(out_root / job / "models")).load_all().values()
     assert_same(to_pandas(model.score(read_members(spark, trainable_study.folder, "test"))), found[["patient_id", "p"]])
 
