@@ -107,7 +107,8 @@ class TermModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p``, the probability of a good outcome."""
-        return derive(rows, p=sigmoid(self.log_odds()))
+        # p is never null. Telling Spark so keeps it from computing p a second time in the filters it pushes down.
+        return derive(rows, p=f"coalesce({sigmoid(self.log_odds())}, 0.5D)")
 
     def score_scenarios(self, rows: DataFrame, scenarios: Sequence[dict[str, str | float]]) -> DataFrame:
         """Add ``scenario_p``: one probability for each way of overriding the same few input columns."""

@@ -50,7 +50,7 @@ def exact_quantiles(
     grouping keys are left out, and so is a group without values. More cells ``per_octave`` make the first
     pass dearer, but can spare a column of few digits the second.
     """
-    values = project(rows, *by, value=f"double({value})").dropna()
+    values = project(rows.dropna(subset=list(by)), *by, value=f"double({value})")
     cells, sizes = _coarse_cells(values, by, probabilities, per_octave)
     positions = {group: [q * (size - 1) for q in probabilities] for group, size in sizes.items()}
     ranks = {
@@ -113,8 +113,8 @@ def _finer_cells(values: DataFrame, by: Sequence[str], unsettled: dict[_Cell, li
     schema = _keyed_schema(values, by, "start double, stop double, skipped long, size long, ranks array<long>")
     parents = [(*cell.group, cell.low, cell.high, cell.below, cell.n, ranks) for cell, ranks in unsettled.items()]
     # A cell's values share their sign, which makes this a hash join even without groups.
-    parent_table = derive(small_table(values.sparkSession, parents, schema), sign="signum(start)")
-    inside = derive(values, sign="signum(value)").join(parent_table.hint("broadcast"), [*by, "sign"])
+    parent_table = derive(small_table(values.sparkSession, parents, schema), negative="start < 0")
+    inside = derive(values, negative="value < 0").join(parent_table.hint("broadcast"), [*by, "negative"])
     finer = f"floor((value - start) / (stop - start) * {CELLS_PER_REFINEMENT})"
     inside = derive(
         inside.where("value BETWEEN start AND stop"), cell=f"IF(size <= {CELLS_PER_REFINEMENT}, value, {finer})"
@@ -126,7 +126,8 @@ def _finer_cells(values: DataFrame, by: Sequence[str], unsettled: dict[_Cell, li
 
 def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     cells = summarize(values, [*by, "cell"], n="count(*)", low="min(value)", high="max(value)")
-    return derive(cells, below=f"sum(n) {over(by, 'cell', 'ROWS UNBOUNDED PRECEDING')} - n")
+    present = cells.where("low IS NOT NULL AND NOT isnan(low)")
+    return derive(present, below=f"sum(n) {over(by, 'cell', 'ROWS UNBOUNDED PRECEDING')} - n")
 
 
 def _as_cell(row: Row, by: Sequence[str]) -> _Cell:

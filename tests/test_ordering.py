@@ -55,7 +55,8 @@ def test_quantiles_are_exact_for_any_distribution(spark):
         "few": np.array([50.0, 100, 150, 280]),
         "single": np.array([7.0]),
     }
-    rows = [(name, value) for name, values in samples.items() for value in values] + [("few", None), ("none", None)]
+    rows = [(name, value) for name, values in samples.items() for value in values]
+    rows += [("few", None), ("few", float("nan")), ("none", None), (None, 1.0)]
     found = exact_quantiles(small_table(spark, rows, "name string, x double"), ["name"], "x", shares)
     assert set(found) == {(name,) for name in samples}
     for name, values in samples.items():

@@ -42,3 +42,8 @@ def test_query_matches_its_statement(study, results, name):
 def test_large_table_path_matches_too(study, spark, as_if_large, name):
     with session_settings(spark, {TASK_ROWS_SETTING: "5"}):
         check(study.run(JOBS[name]), study.sql(plain_sql(name)))
+
+
+def test_a_score_log_with_too_many_models_to_gather_gives_the_same(study, monkeypatch):
+    monkeypatch.setattr("cohortwise.sources.tables.GATHERED_MODELS", 2)
+    check(study.run(JOBS["confusion_matrix"]), study.sql(plain_sql("confusion_matrix")))

@@ -203,6 +203,17 @@ def test_logistic_search(trained, out_root):
     assert json.loads((out_root / "tune_logistic" / training.SETTINGS_FILE).read_text()) == {"logistic": {"c": best.c}}
 
 
+@pytest.mark.slow
+def test_nonlinear_search_reports_every_trial_and_writes_the_best(study, tmp_path):
+    size = SizeLimit(trees=1, depth=3, units=32, iterations=4)
+    budget = Budget({"leafwise": 3, "neural": 2}, size, [Screen(size, keep=1)])
+    trials = study.run(training.tune_nonlinear_models, tmp_path, budget=budget)
+    assert trials.groupby("model_name").trial_no.count().to_dict() == budget.trials
+    assert trials.screen_f1.notna().all() and (trials.is_best == trials.mean_f1.notna()).all()
+    best = trials[trials.is_best].set_index("model_name").settings.map(json.loads).to_dict()
+    assert json.loads((tmp_path / training.SETTINGS_FILE).read_text()) == best
+
+
 @pytest.mark.slow
 def test_learning_curve(study):
     curve, n = study.run(training.training_size_curve), len(study.labelled.query("split_name == 'train'"))
