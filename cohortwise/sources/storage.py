@@ -94,6 +94,17 @@ def replace_table(spark: SparkSession, path: str, write: Callable[[str], None])
     _rename(spark, staged, path)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just made the suffix of their format. Empty ones keep their names."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath().toString()
+        if path.endswith(old) and entry.getLen():
+            _rename(spark, path, path.removesuffix(old) + new)
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     (system, source), (_, target) = _locate(spark, old), _locate(spark, new)
     system.mkdirs(target.getParent())
