@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from cohortwise.jobs import JOBS
-from cohortwise.plans.training import FULL_BUDGET
+from cohortwise.models.budgets import FULL_BUDGET
 from cohortwise.session import build_session
 from cohortwise.sources.outputs import OutputFolder
 
@@ -30,8 +30,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter in takes:
                 command.add_argument(flag, dest=parameter, help=meaning)
         if "budget" in takes:
-            full = {"action": "store_const", "const": FULL_BUDGET}
-            command.add_argument("--full-budget", dest="budget", help="run every trial at full size", **full)
+            full = {"action": "store_const", "const": FULL_BUDGET, "dest": "budget"}
+            command.add_argument("--full-budget", help="search the widest ranges, which takes hours", **full)
     return parser
 
 

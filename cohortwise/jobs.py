@@ -4,6 +4,7 @@ import inspect
 
 from cohortwise.plans import (
     cohorts,
+    deployment,
     drift,
     economics,
     evaluation,
@@ -28,6 +29,7 @@ _MODULES = (
     interpretation,
     drift,
     economics,
+    deployment,
     triage,
     monitors,
     study,

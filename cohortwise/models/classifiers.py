@@ -1,4 +1,4 @@
-"""The four model families: their settings, the ranges in which those are searched, and their training.
+"""The four model families: their settings and their training.
 
 Trees and networks are trained by MLlib. The fitted parameters are then taken out as plain data, so that
 any number of models can be scored in one pass, explained, and saved as JSON.
@@ -7,9 +7,9 @@ any number of models can be scored in one pass, explained, and saved as JSON.
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import ClassVar, Self
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -24,9 +24,6 @@ from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.logistic import probability
 from cohortwise.models.trees import Node, TreeEnsemble
 
-# With fewer trees each must learn faster, but past this rate boosting overshoots.
-FASTEST_LEARNING_RATE = 0.5
-
 
 @dataclass(frozen=True)
 class Network:
@@ -47,28 +44,6 @@ Classifier = LinearClassifier | TreeEnsemble | Network
 CLASSIFIERS = {kind.__name__: kind for kind in (LinearClassifier, TreeEnsemble, Network)}
 
 
-@dataclass(frozen=True)
-class SizeLimit:
-    """The largest model that a budget pays for. The defaults cut nothing off; ``units`` is at least 32."""
-
-    trees: int = 1000
-    depth: int = 12
-    units: int = 256
-    iterations: int = 500
-
-
-def _log_uniform(random: np.random.Generator, low: float, high: float) -> float:
-    return math.exp(random.uniform(math.log(low), math.log(high)))
-
-
-def _whole(random: np.random.Generator, low: int, high: int) -> int:
-    return int(random.integers(low, high, endpoint=True))
-
-
-def _power_of_two(value: float) -> float:
-    return 2.0 ** round(math.log2(value))
-
-
 @dataclass(frozen=True)
 class Logistic:
     """``c`` weighs the summed log-loss against half the squared coefficients."""
@@ -76,16 +51,6 @@ class Logistic:
     family: ClassVar[str] = "logistic"
     c: float = 2.466
 
-    @classmethod
-    def draw(cls, random: np.random.Generator) -> Self:
-        return cls(c=_log_uniform(random, 1e-4, 100))
-
-    def within(self, limit: SizeLimit) -> Self:
-        return self
-
-    def sketched(self, limit: SizeLimit) -> Self:
-        return self
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -99,35 +64,6 @@ class BoostedTrees:
     column_share: float = 0.5
     min_leaf_rows: int = 9
 
-    @classmethod
-    def draw(cls, random: np.random.Generator) -> Self:
-        return cls(
-            trees=_whole(random, 100, 1000),
-            depth=_whole(random, 3, 10),
-            learning_rate=_log_uniform(random, 0.01, 0.3),
-            row_share=random.uniform(0.6, 1),
-            column_share=random.uniform(0.5, 1),
-            min_leaf_rows=_whole(random, 1, 10),
-        )
-
-    def within(self, limit: SizeLimit) -> Self:
-        """Cut the ensemble to size, raising the learning rate to make up for the trees that are lost."""
-        trees = min(self.trees, limit.trees)
-        rate = min(self.learning_rate * (self.trees / trees), max(self.learning_rate, FASTEST_LEARNING_RATE))
-        return replace(self, trees=trees, depth=min(self.depth, limit.depth), learning_rate=rate)
-
-    def sketched(self, limit: SizeLimit) -> "BoostedTrees":
-        """A small stand-in for screening. Its settings are rounded, so that similar trials share one fit."""
-        small = self.within(limit)
-        return BoostedTrees(
-            trees=small.trees,
-            depth=small.deepest,
-            learning_rate=_power_of_two(small.learning_rate),
-            row_share=_power_of_two(small.row_share),
-            column_share=_power_of_two(small.column_share),
-            min_leaf_rows=round(_power_of_two(small.min_leaf_rows**0.25) ** 4),
-        )
-
     @property
     def deepest(self) -> int:
         return self.depth
@@ -152,21 +88,12 @@ class LeafLimitedTrees(BoostedTrees):
     """
 
     family: ClassVar[str] = "leafwise"
+    depth: int = 12
     learning_rate: float = 0.1
     row_share: float = 0.78
     column_share: float = 0.56
     min_leaf_rows: int = 27
-    leaves: int = 15
-
-    @classmethod
-    def draw(cls, random: np.random.Generator) -> Self:
-        return replace(
-            super().draw(random),
-            trees=_whole(random, 100, 800),
-            depth=_whole(random, 3, 12),
-            min_leaf_rows=_whole(random, 5, 50),
-            leaves=_whole(random, 15, 127),
-        )
+    leaves: int = 16
 
     @property
     def deepest(self) -> int:
@@ -182,21 +109,6 @@ class NeuralNetwork:
     second_units: int = 16
     iterations: int = 40
 
-    @classmethod
-    def draw(cls, random: np.random.Generator) -> Self:
-        return cls(_whole(random, 32, 256), _whole(random, 16, 128), round(_log_uniform(random, 15, 500)))
-
-    def within(self, limit: SizeLimit) -> Self:
-        """Shrink the layers towards the smallest searched, in proportion, so that trials stay different."""
-        kept = (limit.units - 32) / (SizeLimit.units - 32)
-        first, second = 32 + round((self.first_units - 32) * kept), 16 + round((self.second_units - 16) * kept)
-        return type(self)(first, second, min(self.iterations, limit.iterations))
-
-    def sketched(self, limit: SizeLimit) -> Self:
-        """A small stand-in for screening. Its layers are rounded, so that similar trials share one fit."""
-        layers = (min(round(_power_of_two(units)), limit.units) for units in (self.first_units, self.second_units))
-        return type(self)(*layers, min(self.iterations, limit.iterations))
-
     def estimator(self, width: int, seed: int) -> MultilayerPerceptronClassifier:
         layers = [width, self.first_units, self.second_units, 2]
         return MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=seed)

@@ -47,12 +47,12 @@ class OutcomeClassifierModel(Model, MLReadable, MLWritable):
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.model.save(self.sparkSession, path)
+        self.instance.model.write(self.sparkSession, path)
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> OutcomeClassifierModel:
-        return OutcomeClassifierModel(OutcomeModel.load(self.sparkSession, path))
+        return OutcomeClassifierModel(OutcomeModel.read(self.sparkSession, path))
 
 
 class OutcomeClassifier(Estimator, HasSeed, DefaultParamsReadable, DefaultParamsWritable):

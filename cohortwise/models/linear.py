@@ -81,6 +81,11 @@ class TermModel:
         rows = [tuple(asdict(term).values()) for term in (self.intercept, *self.terms)]
         return small_table(spark, rows, SCHEMAS["linear_terms"])
 
+    @property
+    def base(self) -> Self:
+        """The model that explanations are given for."""
+        return self
+
     @property
     def names(self) -> list[str]:
         return [term.term for term in self.terms]

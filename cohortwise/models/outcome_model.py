@@ -1,10 +1,11 @@
 """Trained models that score raw patient rows, and the folder in which they are kept by name."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,32 @@ from cohortwise.models.logistic import probability
 from cohortwise.models.preparation import FEATURES, Preparation
 from cohortwise.operators.blocks import to_matrix
 from cohortwise.operators.calibration import IsotonicMaps
-from cohortwise.operators.frames import derive
+from cohortwise.operators.frames import derive, project
+from cohortwise.protocol import KEY
 from cohortwise.session import run_together
-from cohortwise.sources.storage import exists, list_names, read_document, write_document
+from cohortwise.sources.storage import latest_version, list_names, publish_version, read_document, write_document
+from cohortwise.sources.tables import read_split, table_path
 
 BEST = "best"
-# Written last, so a folder that has it holds a whole model.
 _OUTLINE = "model.json"
 
 
+def with_log_odds(rows: DataFrame, classifier: Classifier, name: str = "log_odds") -> DataFrame:
+    """Add the log-odds of a good outcome for the vector ``features``."""
+    return _with_prediction(rows, classifier.log_odds, name)
+
+
 def score_vectors(rows: DataFrame, classifier: Classifier, name: str = "p") -> DataFrame:
-    """Add the probability of a good outcome for the vector ``features``.
+    """Add the probability of a good outcome for the vector ``features``."""
+    return _with_prediction(rows, lambda features: probability(classifier.log_odds(features)), name)
 
-    Large ensembles and networks would outgrow the JVM's limit on generated code, so this runs on Arrow batches.
-    """
+
+def _with_prediction(rows: DataFrame, predict: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """Large ensembles and networks would outgrow the JVM's limit on generated code, so this runs on Arrow batches."""
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
-        return pa.array(probability(classifier.log_odds(to_matrix(features))))
+        return pa.array(predict(to_matrix(features)))
 
     return rows.withColumn(name, score("features"))
 
@@ -45,6 +54,15 @@ class OutcomeModel:
     settings: Settings
     classifier: Classifier
 
+    @property
+    def base(self) -> Self:
+        """The model that explanations are given for."""
+        return self
+
+    @property
+    def names(self) -> list[str]:
+        return self.preparation.feature_names
+
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the prepared vector ``features``, leaving every other column as it was."""
         prepared = self.preparation.transform(derive(rows, _source=f"struct({column_list(rows.columns)})"))
@@ -54,19 +72,20 @@ class OutcomeModel:
         """Add the probability of a good outcome. Gaps and unseen levels are allowed."""
         return score_vectors(self.with_features(rows), self.classifier, name).drop("features")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Fill a new folder. To replace a saved model, use a ``ModelStore``."""
         self.preparation.save(spark, f"{folder}/preparation")
         outline = {
             "family": self.settings.family,
             "settings": asdict(self.settings),
-            "feature_names": self.preparation.feature_names,
+            "feature_names": self.names,
             "classifier": type(self.classifier).__name__,
             "parameters": asdict(self.classifier),
         }
         write_document(spark, f"{folder}/{_OUTLINE}", outline)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def read(cls, spark: SparkSession, folder: str) -> Self:
         outline = read_document(spark, f"{folder}/{_OUTLINE}")
         return cls(
             Preparation.load(spark, f"{folder}/preparation"),
@@ -77,8 +96,12 @@ class OutcomeModel:
 
 @dataclass(frozen=True)
 class CalibratedModel:
-    """The mean of several models, each mapped by isotonic regression on rows it did not train on."""
+    """The mean of several models, each mapped by isotonic regression on rows it did not train on.
+
+    ``base`` is the one model of all the rows that they replace, for which explanations are given.
+    """
 
+    base: OutcomeModel
     members: Sequence[OutcomeModel]
     maps: IsotonicMaps
 
@@ -89,39 +112,57 @@ class CalibratedModel:
             rows = derive(mapped, _sum="_sum + _mapped").drop("_raw", "_mapped", "task_no")
         return derive(rows, **{name: f"_sum / {len(self.members)}"}).drop("_sum")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        writes = [partial(member.save, spark, f"{folder}/member-{no}") for no, member in enumerate(self.members)]
+    def write(self, spark: SparkSession, folder: str) -> None:
+        parts = {"base": self.base} | {f"member-{no}": member for no, member in enumerate(self.members)}
+        writes = [partial(model.write, spark, f"{folder}/{name}") for name, model in parts.items()]
         run_together(spark, [*writes, partial(self.maps.save, spark, folder)])
         write_document(spark, f"{folder}/{_OUTLINE}", {"calibrated_members": len(self.members)})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def read(cls, spark: SparkSession, folder: str) -> Self:
         size = read_document(spark, f"{folder}/{_OUTLINE}")["calibrated_members"]
-        members = [OutcomeModel.load(spark, f"{folder}/member-{no}") for no in range(size)]
-        return cls(members, IsotonicMaps.load(spark, folder))
+        members = [OutcomeModel.read(spark, f"{folder}/member-{no}") for no in range(size)]
+        return cls(OutcomeModel.read(spark, f"{folder}/base"), members, IsotonicMaps.load(spark, folder))
 
 
 @dataclass(frozen=True)
 class ModelStore:
+    """Models by name, each with the split it was trained on.
+
+    Every save is a new version that counts only once it is complete. Until then, the one before it loads.
+    """
+
     spark: SparkSession
     folder: str
 
-    def save(self, name: str, model: OutcomeModel | CalibratedModel) -> None:
-        model.save(self.spark, f"{self.folder}/{name}")
+    def save(self, name: str, model: OutcomeModel | CalibratedModel, members: DataFrame | None = None) -> None:
+        """Save a model and, if given, the ``split_name`` of each of its ``members``."""
+
+        def write(version: str) -> None:
+            model.write(self.spark, version)
+            if members is not None:
+                project(members, KEY, "split_name").write.parquet(table_path(version, "split_members"))
+
+        publish_version(self.spark, f"{self.folder}/{name}", write)
 
     def names(self) -> list[str]:
         found = list_names(self.spark, self.folder)
-        return [name for name in found if exists(self.spark, f"{self.folder}/{name}/{_OUTLINE}")]
+        return [name for name in found if latest_version(self.spark, f"{self.folder}/{name}")]
 
     def load(self, name: str = BEST, fallback: str | None = None) -> OutcomeModel | CalibratedModel:
         """The named model or, if there is none, the ``fallback``."""
-        saved = self.names()
-        chosen = name if name in saved else fallback
-        if chosen not in saved:
-            raise FileNotFoundError(f"No model named {name!r} is saved in {self.folder}. Run the training job first.")
-        folder = f"{self.folder}/{chosen}"
-        calibrated = "calibrated_members" in read_document(self.spark, f"{folder}/{_OUTLINE}")
-        return (CalibratedModel if calibrated else OutcomeModel).load(self.spark, folder)
+        version = self._version(name if fallback is None or name in self.names() else fallback)
+        calibrated = "calibrated_members" in read_document(self.spark, f"{version}/{_OUTLINE}")
+        return (CalibratedModel if calibrated else OutcomeModel).read(self.spark, version)
 
     def load_all(self) -> dict[str, OutcomeModel | CalibratedModel]:
         return {name: self.load(name) for name in self.names()}
+
+    def split(self, name: str = BEST) -> DataFrame:
+        """The train and test membership that was saved with a model."""
+        return read_split(self.spark, self._version(name))
+
+    def _version(self, name: str) -> str:
+        if version := latest_version(self.spark, f"{self.folder}/{name}"):
+            return version
+        raise FileNotFoundError(f"No model named {name!r} is saved in {self.folder}. Run the training job first.")

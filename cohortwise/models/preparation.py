@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from cohortwise.functions.expressions import array, literal
 from cohortwise.operators.cleaning import Standardizer, Winsorizer
 from cohortwise.operators.encoding import CategoryEncoder
 from cohortwise.operators.features import FeatureEngineer
-from cohortwise.operators.frames import derive, project
+from cohortwise.operators.frames import derive, project, small_table
 from cohortwise.operators.imputation import ChainedImputer
 from cohortwise.operators.stage import Stage, per_fit
 from cohortwise.protocol import CATEGORICALS, MEASURES, MODEL_NUMBERS
 from cohortwise.session import run_together
-from cohortwise.sources.storage import checkpoint, read_document, write_document
+from cohortwise.sources.storage import read_document, write_document
 
 PRESETS = ("model", "basic")
 # The single vector that classifiers take, made from a prepared row.
@@ -53,9 +54,11 @@ class Preparation(Stage):
         learns: str,
         preset: str = "model",
         without: Sequence[str | None] = (),
-        commonest_levels: int | None = None,
     ) -> tuple[list[Self], DataFrame]:
-        """Learn from the rows that meet the condition ``learns``, and prepare all rows along the way."""
+        """Learn from the rows that meet the condition ``learns``, and prepare all rows along the way.
+
+        Nothing the size of the rows is stored. Each step's aggregates apply the steps before it as they read.
+        """
         if preset not in PRESETS:
             raise ValueError(f"Unknown preset {preset!r}; choose one of {PRESETS}.")
         full = preset == "model"
@@ -66,9 +69,9 @@ class Preparation(Stage):
             current, engineers, winsorizers = rows, [None] * n_fits, [None] * n_fits
             if full:
                 engineers = FeatureEngineer.fit_each(current.where(learns), n_fits)
-                current = checkpoint(_blank(FeatureEngineer.transform_each(engineers, current), without))
+                current = _blank(FeatureEngineer.transform_each(engineers, current), without)
             imputers = ChainedImputer.fit_each(current.where(learns), n_fits, numbers)
-            current = checkpoint(ChainedImputer.transform_each(imputers, current))
+            current = ChainedImputer.transform_each(imputers, current)
             if full:
                 winsorizers = Winsorizer.fit_each(current.where(learns), n_fits, numbers)
                 current = Winsorizer.transform_each(winsorizers, current)
@@ -76,7 +79,7 @@ class Preparation(Stage):
             return [engineers, imputers, winsorizers, scalers], current
 
         def learn_categories() -> list[CategoryEncoder]:
-            return CategoryEncoder.fit_each(rows.where(learns), n_fits, CATEGORICALS, full, commonest_levels)
+            return CategoryEncoder.fit_each(rows.where(learns), n_fits, CATEGORICALS, full)
 
         (steps, cleaned), encoders = run_together(rows.sparkSession, [learn_numbers, learn_categories])
         stages = [cls(*fitted) for fitted in zip(*steps, encoders, without, strict=True)]
@@ -112,6 +115,16 @@ class Preparation(Stage):
         return self.imputer.columns
 
     @property
+    def width(self) -> int:
+        return len(self.number_names) + self.encoder.width(drop_first=self.preset == "model")
+
+    def positions(self) -> DataFrame:
+        """The ``name`` of each ``position``, from 0, of each ``vector``."""
+        indicators = derive(self.encoder.positions(drop_first=self.preset == "model"), vector="'indicators'")
+        numbers = [(position, name, "numbers") for position, name in enumerate(self.number_names)]
+        return small_table(indicators.sparkSession, numbers, indicators.schema).coalesce(1).union(indicators)
+
+    @cached_property
     def indicator_names(self) -> list[str]:
         return self.encoder.names(drop_first=self.preset == "model")
 
@@ -121,8 +134,8 @@ class Preparation(Stage):
         return self.number_names + self.indicator_names
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        for step in filter(None, (self.engineer, self.imputer, self.winsorizer, self.scaler, self.encoder)):
-            step.save(spark, folder)
+        steps = filter(None, (self.engineer, self.imputer, self.winsorizer, self.scaler, self.encoder))
+        run_together(spark, [partial(step.save, spark, folder) for step in steps])
         write_document(spark, self._document(folder), {"preset": self.preset, "without": self.without})
 
     @classmethod

@@ -4,15 +4,15 @@ Each analysis has a function that names the fits it needs. Prepare them once as
 models that several analyses share are then made only once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean, pstdev
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import over
-from cohortwise.models.classifiers import FAMILIES, Settings, SizeLimit
+from cohortwise.models.budgets import Budget
+from cohortwise.models.classifiers import Settings
 from cohortwise.models.outcome_model import CalibratedModel
 from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, VALIDATION, Fit, Task, TrainingSets
 from cohortwise.operators.calibration import IsotonicMaps, calibration_verdicts
@@ -25,7 +25,6 @@ from cohortwise.sources.storage import checkpoint
 FOLDS = 5
 REPEATS = 3
 TRAINING_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
-FULL_TRIALS = {"boosted": 120, "leafwise": 60, "logistic": 30, "neural": 30}
 
 _IS_TEST = "split_name = 'test'"
 WHOLE = Fit(learns="split_name = 'train' AND repeat_no = 1", tests=_IS_TEST)
@@ -65,64 +64,33 @@ def ablation_fits(features: Sequence[str] = ENGINEERED) -> list[Fit]:
 
 
 @dataclass(frozen=True)
-class Screen:
-    """A cheap first look at a family's trials, with small models on the first fold. The best ``keep`` go on."""
-
-    size: SizeLimit
-    keep: int
-
-
-@dataclass(frozen=True)
-class Budget:
-    """How much a search may spend: trials per family, the largest model, and any screening before the folds."""
-
-    trials: Mapping[str, int]
-    size: SizeLimit = SizeLimit()
-    screens: Sequence[Screen] = ()
-
-
-@dataclass
 class Trial:
-    """Drawn settings, cut to the budget's size. ``mean_f1`` stays null if a screen stopped the trial."""
-
     trial_no: int
     settings: Settings
-    screen_f1: float | None = None
-    mean_f1: float | None = None
-    is_best: bool = False
+    mean_f1: float
+    is_best: bool
 
 
 def search(sets: TrainingSets, budget: Budget) -> list[Trial]:
-    """Seeded random search for each family's best mean F1 over ``fold_fits()``; ties go to the earlier trial."""
-    trials = []
-    for family, count in budget.trials.items():
-        random = np.random.default_rng((sets.seed, list(FAMILIES).index(family)))
-        trials += [Trial(no, FAMILIES[family].draw(random).within(budget.size)) for no in range(1, count + 1)]
-
-    folds, running = fold_fits(), trials
-    for screen in budget.screens:
-        tasks = [Task(folds[0], trial.settings.sketched(screen.size)) for trial in running]
-        for trial, f1 in zip(running, sets.f1(tasks, VALIDATION)):
-            trial.screen_f1 = f1
-        running = _leaders(running, "screen_f1", screen.keep)
-
-    scores = sets.f1([Task(fit, trial.settings) for trial in running for fit in folds], VALIDATION)
-    for trial, fold_scores in zip(running, _per_fold_group(scores)):
-        trial.mean_f1 = fmean(fold_scores)
-    for trial in _leaders(running, "mean_f1", 1):
-        trial.is_best = True
-    return trials
+    """Seeded random search for each family's best mean F1 over ``fold_fits()``; ties go to the earlier trial.
+
+    Every trial is fitted with exactly its drawn settings on every fold.
+    """
+    drawn = {family: budget.draw(family, sets.seed) for family in budget.trials}
+    candidates = [settings for own in drawn.values() for settings in own]
+    scores = sets.f1([Task(fit, settings) for settings in candidates for fit in fold_fits()], VALIDATION)
+    mean_f1 = dict(zip(candidates, map(fmean, _per_fold_group(scores))))
+    return [
+        Trial(trial_no, settings, mean_f1[settings], settings is max(own, key=mean_f1.get))
+        for own in drawn.values()
+        for trial_no, settings in enumerate(own, 1)
+    ]
 
 
 def best_settings(trials: Sequence[Trial]) -> dict[str, Settings]:
     return {trial.settings.family: trial.settings for trial in trials if trial.is_best}
 
 
-def _leaders(trials: Sequence[Trial], score: str, keep: int) -> list[Trial]:
-    ranked = sorted(trials, key=lambda trial: (-getattr(trial, score), trial.trial_no))
-    return [trial for family in FAMILIES for trial in [t for t in ranked if t.settings.family == family][:keep]]
-
-
 def _per_fold_group(values: Sequence[float]) -> list[Sequence[float]]:
     return [values[start : start + FOLDS] for start in range(0, len(values), FOLDS)]
 
@@ -205,5 +173,5 @@ def recalibrate(sets: TrainingSets, settings: Settings) -> Recalibration:
         calibrated_p=f"coalesce(avg(calibrated_p), max(IF(task_no = {FOLDS}, p, NULL)))",
     )
     scores = checkpoint(scores)
-    model = CalibratedModel([sets.model(task) for task in tasks[:FOLDS]], maps)
-    return Recalibration(model, scores, calibration_verdicts(scores, []).first().kept)
+    *members, base = map(sets.model, tasks)
+    return Recalibration(CalibratedModel(base, members, maps), scores, calibration_verdicts(scores, []).first().kept)

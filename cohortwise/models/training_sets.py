@@ -2,11 +2,14 @@
 
 Every fold, share and ablation learns its own preparation and oversampling from its own rows, so nothing
 leaks from held-out rows. They all go through the same few passes, told apart by ``fit_id``.
+
+The cohort is stored once with each row's roles, and repeated per fit only inside the aggregates that learn.
+Each fit's prepared vectors are then written once, as Parquet, for the hundreds of passes that training takes.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.expressions import array, literal_list
-from cohortwise.models.classifiers import Classifier, Logistic, Settings, train_with_mllib
+from cohortwise.models.classifiers import BoostedTrees, Classifier, Logistic, Settings, train_with_mllib
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.logistic import fit_logistic_models, probability
 from cohortwise.models.outcome_model import OutcomeModel
@@ -35,8 +38,6 @@ from cohortwise.sources.storage import checkpoint, scratch_table
 RAW_INPUTS = (*MEASURES, "treatment_cost", *CATEGORICALS)
 FITTED, SYNTHETIC, VALIDATION, TEST = "fitted", "synthetic", "validation", "test"
 ROWS_PER_SHARD = 25_000
-# Rarer values, such as pasted remarks, are encoded like unseen ones. That bounds the width of every model.
-LEVELS_PER_CATEGORY = 50
 
 
 @dataclass(frozen=True)
@@ -74,28 +75,24 @@ class TrainingSets:
         roles = project(patients, KEY, LABEL, *RAW_INPUTS, roles=array(fit.role for fit in self._fit_ids))
         assigned = spread(checkpoint(roles)).selectExpr("*", f"posexplode(roles) AS ({FIT}, role)")
         assigned = assigned.where("role IS NOT NULL").drop("roles")
-        self._preparations, prepared = Preparation.fit_and_apply(
-            assigned,
-            len(self._fit_ids),
-            learns=f"role = '{FITTED}'",
-            without=[fit.without for fit in self._fit_ids],
-            commonest_levels=LEVELS_PER_CATEGORY,
-        )
-        rows = checkpoint(project(prepared, FIT, "role", KEY, LABEL, features=FEATURES))
-        fitted = rows.where(f"role = '{FITTED}'")
-        sizes = collect_bounded(summarize(fitted, [FIT, LABEL], n="count(*)"), "fits")
+        learns = f"role = '{FITTED}'"
+        sizes = collect_bounded(summarize(assigned.where(learns), [FIT, LABEL], n="count(*)"), "fits")
         self._sizes = {(fit_id, outcome): n for fit_id, outcome, n in sizes}
+        most_rows = 2 * max(self._sizes.values(), default=1)
+        self._shards = min(math.ceil(most_rows / ROWS_PER_SHARD), parallelism(self.spark))
+
+        without = [fit.without for fit in self._fit_ids]
+        self._preparations, prepared = Preparation.fit_and_apply(assigned, len(without), learns, without=without)
+        self.rows = self._store(project(prepared, FIT, "role", KEY, LABEL, features=FEATURES))
         if oversample:
-            synthetic = smote_each(fitted, seed=seed).withColumnRenamed("base_id", KEY)
-            rows = rows.unionByName(project(synthetic, FIT, KEY, LABEL, "features", role=f"'{SYNTHETIC}'"))
-        self.rows = self._store(rows)
+            synthetic = smote_each(self.rows.where(learns), seed=seed).withColumnRenamed("base_id", KEY)
+            synthetic = project(synthetic, FIT, KEY, LABEL, "features", role=f"'{SYNTHETIC}'")
+            self.rows = self.rows.unionByName(self._store(synthetic))
 
     def _store(self, rows: DataFrame) -> DataFrame:
         """Write each fit to its own folder in a fixed order, so that MLlib's row sampling is repeatable."""
-        most_rows = 2 * max(self._sizes.values(), default=1)
-        shards = min(math.ceil(most_rows / ROWS_PER_SHARD), parallelism(self.spark))
-        shard = F.expr(f"int({FIT} * {shards} + pmod(xxhash64({KEY}), {shards}))")
-        laid_out = rows.repartitionById(shards * len(self._fit_ids), shard)
+        shard = F.expr(f"int({FIT} * {self._shards} + pmod(xxhash64({KEY}), {self._shards}))")
+        laid_out = rows.repartitionById(self._shards * len(self._fit_ids), shard)
         return scratch_table(laid_out.sortWithinPartitions(FIT, KEY, "role", "features"), "training-sets", FIT)
 
     def n_fitted(self, fit: Fit) -> int:
@@ -106,9 +103,14 @@ class TrainingSets:
         return self._preparations[self._fit_ids[fit]]
 
     def train(self, tasks: Sequence[Task]) -> list[Classifier]:
-        """Train whichever of the tasks are new: the logistic ones together, the others side by side."""
+        """Train whichever of the tasks are new: the logistic ones together, the others side by side.
+
+        Boosting adds one tree at a time, so a smaller ensemble is exactly the start of a larger one with the same
+        other settings. Of such tasks only the largest is trained.
+        """
+        sources = _largest_ensembles([*self._trained, *tasks])
         logistic, others = [], []
-        for task in dict.fromkeys(task for task in tasks if task not in self._trained):
+        for task in dict.fromkeys(sources[task] for task in tasks if sources[task] not in self._trained):
             n_poor, n_good = self._outcome_sizes(task.fit)
             if n_poor and n_good:
                 (logistic if isinstance(task.settings, Logistic) else others).append(task)
@@ -120,10 +122,12 @@ class TrainingSets:
         together = partial(fit_logistic_models, self._select(logistic, FITTED, SYNTHETIC), models)
         linear, *rest = run_together(self.spark, [together, *(partial(self._train_one, task) for task in others)])
         self._trained.update(zip(logistic + others, linear + rest, strict=True))
-        return [self._trained[task] for task in tasks]
+        return [_cut_to_size(self._trained[sources[task]], task.settings) for task in tasks]
 
     def _train_one(self, task: Task) -> Classifier:
         rows = self._select([task], FITTED, SYNTHETIC)
+        # MLlib starts thousands of jobs, so a fit that is small enough for one task should not take two.
+        rows = rows.coalesce(1) if self._shards == 1 else rows
         examples = rows.select(array_to_vector(F.expr("features")), LABEL).toDF("features", "label")
         return train_with_mllib(task.settings, examples, self._width(task.fit), self.seed)
 
@@ -144,7 +148,7 @@ class TrainingSets:
     def model(self, task: Task) -> OutcomeModel:
         """A task's model, complete with its preparation and ready to save, score and explain."""
         (classifier,) = self.train([task])
-        if isinstance(classifier, TreeEnsemble) and "cover" not in classifier.trees[0]:
+        if isinstance(classifier, TreeEnsemble) and "cover" not in classifier.trees[-1]:
             rows = project(self._select([task], FITTED, SYNTHETIC), "features")
             covers = sum_blocks(rows, partial(_count_covers, classifier))[()]
             for (node, _), cover in zip(classifier.visit(np.empty((0, self._width(task.fit)))), covers, strict=True):
@@ -159,7 +163,21 @@ class TrainingSets:
         return [self._sizes.get((self._fit_ids[fit], outcome), 0) for outcome in (0, 1)]
 
     def _width(self, fit: Fit) -> int:
-        return len(self.preparation(fit).feature_names)
+        return self.preparation(fit).width
+
+
+def _largest_ensembles(tasks: Sequence[Task]) -> dict[Task, Task]:
+    """For each task, the one with most trees among those that differ from it in nothing else."""
+
+    def kind(task: Task) -> Task:
+        return Task(task.fit, replace(task.settings, trees=0)) if isinstance(task.settings, BoostedTrees) else task
+
+    largest = {kind(task): task for task in sorted(tasks, key=lambda task: getattr(task.settings, "trees", 0))}
+    return {task: largest[kind(task)] for task in tasks}
+
+
+def _cut_to_size(classifier: Classifier, settings: Settings) -> Classifier:
+    return TreeEnsemble(classifier.trees[: settings.trees]) if isinstance(classifier, TreeEnsemble) else classifier
 
 
 def _score_batches(

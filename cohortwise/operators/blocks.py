@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.operators.frames import collect_bounded
+from cohortwise.operators.frames import collect_bounded, derive
 
 Partials = Iterable[tuple[tuple[int, ...], np.ndarray]]
 
 _SCHEMA = "key array<bigint>, total binary"
 _KEYS_PER_FLUSH = 8192
 COLLECT_KEYS = 50_000
+CORES_PER_LANE = 32
 
 
 def to_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
@@ -40,6 +41,7 @@ def sum_blocks(
     """Add up, by key, the arrays that ``partials`` computes from each batch, and return them flattened.
 
     Each task adds up its own arrays first, so the shuffle carries about one array per task and key.
+    On a cluster a key's arrays are then added in several lanes, so that no task receives one from every other.
     More than ``limit`` keys raise ``TooManyRows``.
     """
 
@@ -51,7 +53,11 @@ def sum_blocks(
             (tuple(row["key"]), np.frombuffer(row["total"])) for batch in batches for row in batch.to_pylist()
         )
 
-    totals = rows.mapInArrow(combine, _SCHEMA).repartition("key").mapInArrow(merge, _SCHEMA)
+    totals = rows.mapInArrow(combine, _SCHEMA)
+    if (lanes := rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_LANE) > 1:
+        in_lanes = derive(totals, lane=f"spark_partition_id() % {lanes}").repartition(lanes, "key", "lane")
+        totals = in_lanes.mapInArrow(merge, _SCHEMA)
+    totals = totals.repartition("key").mapInArrow(merge, _SCHEMA)
     return {tuple(key): np.frombuffer(total) for key, total in collect_bounded(totals, "partial sums", limit)}
 
 

@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import array, literal, literal_list, lookup, number, quote, struct
+from cohortwise.operators.bootstrap import OBSERVED, REPLICATES, interval, resample
 from cohortwise.operators.frames import by_subgroup, derive, project, summarize
 from cohortwise.operators.ordering import numbered
 from cohortwise.operators.quantiles import exact_quantiles
-from cohortwise.protocol import ARMS, DECISION_THRESHOLD, LABEL, LABELLED
+from cohortwise.protocol import ARMS, DECISION_THRESHOLD, LABEL, LABELLED, SEED
 
 WILLINGNESS_TO_PAY = (20_000, 50_000, 100_000, 150_000)
 COMPARISONS = (("Enhanced", "Control"), ("Standard", "Control"), ("Enhanced", "Standard"))
@@ -173,6 +174,31 @@ def icer(tallied: DataFrame, by: Sequence[str] = (), assumptions: Assumptions =
     )
 
 
+def benefit_uncertainty(
+    rows: DataFrame,
+    prices: Sequence[int] = WILLINGNESS_TO_PAY,
+    assumptions: Assumptions = DEFAULTS,
+    replicates: int = REPLICATES,
+    confidence: float = 0.95,
+    seed: int = SEED,
+) -> DataFrame:
+    """For each ``icer`` comparison and price: the extra net benefit, its interval and how often it is positive.
+
+    Each replicate resamples every arm's patients on their own. The model's probabilities are taken as given.
+    """
+    in_arms = rows.where(f"treatment_arm IN ({literal_list(ARMS)})")
+    arms = resample(in_arms, ["treatment_arm"], "p", means={"cost": "treatment_cost"}, replicates=replicates, seed=seed)
+    tallied = derive(arms, patients="n", total_p="n * mean", total_cost="n * cost")
+    priced = derive(icer(tallied, ["replicate"], assumptions), wtp=f"explode(array({literal_list(prices)}))")
+    return summarize(
+        derive(priced, figure="wtp * delta_qaly - delta_cost"),
+        ["comparison", "wtp", "n_comparator", "n_reference"],
+        incremental_nmb=OBSERVED,
+        **interval(confidence),
+        p_cost_effective=f"count_if(replicate > 0 AND figure > 0) / {replicates}",
+    )
+
+
 def tornado(tallied: DataFrame, assumptions: Assumptions = DEFAULTS, scale_observed_costs: bool = False) -> DataFrame:
     """The mean net benefit when each assumption alone is halved or raised by half.
 

@@ -1,18 +1,20 @@
 """Indicator encoding of categorical columns."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import array, count_true, literal, quote
-from cohortwise.operators.frames import collect_bounded, derive, melt, summarize
-from cohortwise.operators.ordering import top_k
+from cohortwise.functions.expressions import array, count_true, literal, lookup, quote
+from cohortwise.operators.frames import collect_bounded, derive, melt, project, summarize
+from cohortwise.operators.joins import broadcast_join, is_small, salted_join
+from cohortwise.operators.ordering import numbered
 from cohortwise.operators.stage import FIT, Stage, per_fit
+from cohortwise.sources.storage import checkpoint, read_document, recovered, replace_table, write_document
 
-MAX_LEVELS = 100_000
+_LEVELS_SCHEMA = "levels_key int, feature string, level string, position int"
 
 
 @dataclass(frozen=True)
@@ -23,54 +25,95 @@ class CategoryEncoder(Stage):
     first. ``active_names`` names the indicators that are 1. ``n_unseen`` counts the values that are no
     level; they give zeros. A null gives zeros too, unless ``fill_nulls`` made it the most frequent level.
 
-    Every row is as wide as the list of levels. For a column with free text in it, make only the ``commonest``
-    values levels; more than ``MAX_LEVELS`` are refused.
+    Every distinct value is a level. The ``levels`` stay a table, to which rows are joined for their position, and
+    ``sizes`` counts them. Fits made together share that table, each under its own ``levels_key``.
     """
 
-    levels: dict[str, list[str]]
+    sizes: dict[str, int]
     fills: dict[str, str | None]
+    levels: DataFrame
+    levels_key: int
 
     @classmethod
-    def fit_each(
-        cls,
-        rows: DataFrame,
-        n_fits: int,
-        columns: Sequence[str],
-        fill_nulls: bool = False,
-        commonest: int | None = None,
-    ) -> list[Self]:
+    def fit_each(cls, rows: DataFrame, n_fits: int, columns: Sequence[str], fill_nulls: bool = False) -> list[Self]:
         values = melt(rows, columns, keep=[FIT], kind="string").where("value IS NOT NULL")
-        counts: dict[tuple[int, str], dict[str, int]] = defaultdict(dict)
-        found = summarize(values, [FIT, "feature", "value"], n="count(*)")
-        if commonest is not None:
-            found = top_k(found, [FIT, "feature"], "n DESC, value", commonest, "place").drop("place")
-        for fit, name, level, n in collect_bounded(found, "category levels", MAX_LEVELS):
-            counts[fit, name][level] = n
-
-        def learn(fit: int) -> Self:
-            levels = {name: sorted(counts[fit, name]) for name in columns}
-            modes = {name: max(levels[name], key=counts[fit, name].get, default=None) for name in columns}
-            return cls(levels, modes if fill_nulls else dict.fromkeys(columns))
-
-        return [learn(fit) for fit in range(n_fits)]
-
-    def names(self, drop_first: bool = False) -> list[str]:
-        """The name of each indicator position."""
-        return [f"{name}_{level}" for name, levels in self.levels.items() for level in levels[drop_first:]]
+        counts = summarize(values, [FIT, "feature", "value"], n="count(*)")
+        placed = checkpoint(numbered(counts, [FIT, "feature"], ["value"], "place"))
+        outlines = summarize(placed, [FIT, "feature"], size="count(*)", mode="min(struct(-n, value)).value")
+        sizes, modes = {}, {}
+        for fit, name, size, mode in collect_bounded(outlines, "categorical columns"):
+            sizes[fit, name], modes[fit, name] = size, mode if fill_nulls else None
+        levels = project(placed, levels_key=FIT, feature="feature", level="value", position="int(place - 1)")
+        return [
+            cls(
+                {name: sizes.get((fit, name), 0) for name in columns},
+                {name: modes.get((fit, name)) for name in columns},
+                levels,
+                fit,
+            )
+            for fit in range(n_fits)
+        ]
 
     @classmethod
     def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        flags, active, unseen = [], [], []
-        for name in stages[0].levels:
-            levels = per_fit(f"CAST({array(map(literal, stage.levels[name]))} AS ARRAY<STRING>)" for stage in stages)
-            value = f"coalesce({quote(name)}, {per_fit(literal(stage.fills[name]) for stage in stages)})"
-            flags.append(f"transform({levels}, _level -> int(_level <=> {value}))")
-            active.append(f"IF(array_contains({levels}, {value}), {literal(name + '_')} || {value}, NULL)")
-            unseen.append(f"NOT array_contains({levels}, {quote(name)})")
-        return derive(
-            rows,
+        join = broadcast_join if stages[0]._has_few_levels else salted_join
+        placed = derive(rows, _key=per_fit(str(stage.levels_key) for stage in stages))
+        flags, active, unseen, positions = [], [], [], []
+        for name in stages[0].sizes:
+            position, size = f"_position_{len(positions)}", per_fit(str(stage.sizes[name]) for stage in stages)
+            value = f"coalesce(string({quote(name)}), {per_fit(literal(stage.fills[name]) for stage in stages)})"
+            own = stages[0].levels.where(f"feature = {literal(name)}").drop("feature").toDF("_key", "_level", position)
+            placed = join(derive(placed, _level=value), own, ["_key", "_level"], "left")
+            zeros_before = f"array_repeat(0, coalesce({position}, {size}))"
+            flags.append(f"IF({position} IS NULL, {zeros_before}, {zeros_before} || {_one_then_zeros(size, position)})")
+            active.append(f"IF({position} IS NULL, NULL, {literal(name + '_')} || {value})")
+            unseen.append(f"{quote(name)} IS NOT NULL AND {position} IS NULL")
+            positions.append(position)
+        encoded = derive(
+            placed,
             all_levels=" || ".join(flags),
-            drop_first=" || ".join(f"slice({column}, 2, {MAX_LEVELS})" for column in flags),
+            drop_first=" || ".join(
+                f"slice({column}, 2, {max(stage.sizes[name] for stage in stages)})"
+                for name, column in zip(stages[0].sizes, flags)
+            ),
             active_names=f"array_compact({array(active)})",
             n_unseen=count_true(unseen),
         )
+        return encoded.drop("_key", "_level", *positions)
+
+    def width(self, drop_first: bool = False) -> int:
+        return sum(max(size - drop_first, 0) for size in self.sizes.values())
+
+    def positions(self, drop_first: bool = False) -> DataFrame:
+        """Each indicator's ``position``, from 0, and its ``name``."""
+        offsets, before = {}, 0
+        for name, size in self.sizes.items():
+            offsets[name], before = before - drop_first, before + max(size - drop_first, 0)
+        kept = self._own_levels.where(f"position >= {int(drop_first)}")
+        return project(kept, position=f"position + {lookup('feature', offsets)}", name="feature || '_' || level")
+
+    def names(self, drop_first: bool = False) -> list[str]:
+        """The names of ``positions`` as a list, for a model that has a parameter for each anyway."""
+        return [name for _, name in sorted(self.positions(drop_first).collect())]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        replace_table(spark, f"{folder}/levels", self._own_levels.write.parquet)
+        outline = {"sizes": self.sizes, "fills": self.fills, "levels_key": self.levels_key}
+        write_document(spark, self._document(folder), outline)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        outline = read_document(spark, cls._document(folder))
+        return cls(levels=spark.read.schema(_LEVELS_SCHEMA).parquet(recovered(spark, f"{folder}/levels")), **outline)
+
+    @property
+    def _own_levels(self) -> DataFrame:
+        return self.levels.where(f"levels_key = {self.levels_key}")
+
+    @cached_property
+    def _has_few_levels(self) -> bool:
+        return is_small(self.levels)
+
+
+def _one_then_zeros(size: str, position: str) -> str:
+    return f"array(1) || array_repeat(0, {size} - {position} - 1)"

@@ -14,7 +14,7 @@ from cohortwise.operators.ordering import PERCENTILE, Ordered
 from cohortwise.operators.ranges import RangeTable
 from cohortwise.operators.stage import FIT, Stage, column_moments, moments_each, number_per_fit, per_fit
 from cohortwise.protocol import ENGINEERED
-from cohortwise.sources.storage import checkpoint, read_document, replace_table, write_document
+from cohortwise.sources.storage import checkpoint, read_document, recovered, replace_table, write_document
 
 # The composite cardiovascular risk: weights of the z-scores and of the smoking level.
 CVD_WEIGHTS = {"age": 0.20, "sbp": 0.25, "filled_ldl": 0.15, "smoking": 0.20, "bmi": 0.10, "hba1c": 0.10}
@@ -91,7 +91,7 @@ class FeatureEngineer(Stage):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         statistics = read_document(spark, cls._document(folder))
-        ranks = spark.read.schema(_RANKS_SCHEMA).parquet(f"{folder}/score_ranks")
+        ranks = spark.read.schema(_RANKS_SCHEMA).parquet(recovered(spark, f"{folder}/score_ranks"))
         return cls(score_ranks=_rank_table(ranks), **statistics)
 
 

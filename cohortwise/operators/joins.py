@@ -33,15 +33,30 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is stored and measured. A small one is broadcast, and any other is joined by ``salted_join``.
     """
     table = checkpoint(table)
-    row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in table.schema)
-    n_rows, n_bytes = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    if fits_broadcast(rows.sparkSession, n_rows) and n_bytes <= BROADCAST_BYTES:
-        return _join(rows, table.hint("broadcast"), keys, how)
-    return salted_join(rows, table, keys, how)
+    return (broadcast_join if is_small(table) else salted_join)(rows, table, keys, how)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table has few enough rows and bytes to be broadcast."""
+    row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in stored.schema)
+    n_rows, n_bytes = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return fits_broadcast(stored.sparkSession, n_rows) and n_bytes <= BROADCAST_BYTES
+
+
+def broadcast_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """Join a table that is known to be small, on the keys and a further condition."""
+    return _join(rows, table.hint("broadcast"), keys, how, also)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: str = "true",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle that deals each hot key of ``rows`` out to several tasks.
 
@@ -55,22 +70,22 @@ def salted_join(
     sizes = summarize(rows if counted is None else counted, keys, **{ways: n_tasks})
     hot = checkpoint(sizes.where(f"{ways} > 1").orderBy(F.desc(ways)).limit(SALTED_KEYS))
     if hot.isEmpty():
-        return _join(rows, table, keys, how)
+        return _join(rows, table, keys, how, also)
 
     def salted(side: DataFrame, value: str) -> DataFrame:
-        return _join(side, hot.hint("broadcast"), keys, "left").withColumn(salt, F.expr(value)).drop(ways)
+        return broadcast_join(side, hot, keys, "left").withColumn(salt, F.expr(value)).drop(ways)
 
     # The partition number parts even identical rows, and a retried task gets the same one.
-    content = [quote(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "double", "string")]
+    content = [quote(name) for name, kind in rows.dtypes if kind in ("int", "bigint")]
     drawn = f"pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), coalesce({ways}, 1))"
     every = f"explode(sequence(0L, coalesce({ways}, 1) - 1))"
-    return _join(salted(rows, drawn), salted(table, every), [*keys, salt], how).drop(salt)
+    return _join(salted(rows, drawn), salted(table, every), [*keys, salt], how, also).drop(salt)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, also: str) -> DataFrame:
     theirs = {key: unused_name("key") for key in keys}
-    matches = [F.col(quote(key)).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    matches = " AND ".join([*(f"{quote(key)} <=> {other}" for key, other in theirs.items()), f"({also})"])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop(*theirs.values())
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

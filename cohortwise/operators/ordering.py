@@ -14,24 +14,18 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import column_list, cuts_at_or_below, over, quote
 from cohortwise.operators.frames import derive, project, summarize
+from cohortwise.operators.joins import look_up, task_rows
 from cohortwise.protocol import SEED
 from cohortwise.sources.storage import checkpoint
 
-TASK_ROWS_SETTING = "spark.cohortwise.taskRows"
-DEFAULT_TASK_ROWS = 250_000
 MAX_SLICES = 32_768
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
 
-def task_rows(rows: DataFrame) -> int:
-    """The most rows that may go through one task unsliced."""
-    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-
-
 def _size_and_slices(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
     """One slice if every group fits a task; otherwise several per task, so that hashing evens them out."""
-    limit, n_rows = task_rows(rows), rows.count()
+    limit, n_rows = task_rows(rows.sparkSession), rows.count()
     if n_rows <= limit or (by and summarize(rows, by, _n="count(*)").where(f"_n > {limit}").isEmpty()):
         return n_rows, 1
     return n_rows, min(MAX_SLICES, math.ceil(_SLICES_PER_TASK * n_rows / limit))
@@ -161,7 +155,7 @@ def percentile_rank(rows: DataFrame, value: str, /, **groupings: Sequence[str])
         keys = [*by, value]
         counts = summarize(rows.dropna(subset=keys), keys, n="count(*)")
         ranks = Ordered.by_value(counts, by, value).running_sums(n="n").rows
-        ranked = ranked.join(project(ranks, *keys, **{name: PERCENTILE}), keys, "left")
+        ranked = look_up(ranked, project(ranks, *keys, **{name: PERCENTILE}), keys, "left")
     return ranked
 
 

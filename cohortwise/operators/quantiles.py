@@ -42,15 +42,20 @@ class _Cell(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], per_octave: int = CELLS_PER_OCTAVE
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    probabilities: Sequence[float],
+    per_octave: int = CELLS_PER_OCTAVE,
+    weight: str = "1L",
 ) -> dict[tuple, list[float]]:
     """Each group's quantiles, interpolated linearly at rank 1 + q(n - 1).
 
     Groups must be few, such as features or outcomes, but may be of any size. Null values and null
     grouping keys are left out, and so is a group without values. More cells ``per_octave`` make the first
-    pass dearer, but can spare a column of few digits the second.
+    pass dearer, but can spare a column of few digits the second. A row counts ``weight`` times.
     """
-    values = project(rows.dropna(subset=list(by)), *by, value=f"double({value})")
+    values = project(rows.dropna(subset=list(by)), *by, value=f"double({value})", weight=weight)
     cells, sizes = _coarse_cells(values, by, probabilities, per_octave)
     positions = {group: [q * (size - 1) for q in probabilities] for group, size in sizes.items()}
     ranks = {
@@ -125,7 +130,7 @@ def _finer_cells(values: DataFrame, by: Sequence[str], unsettled: dict[_Cell, li
 
 
 def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    cells = summarize(values, [*by, "cell"], n="count(*)", low="min(value)", high="max(value)")
+    cells = summarize(values, [*by, "cell"], n="sum(weight)", low="min(value)", high="max(value)")
     present = cells.where("low IS NOT NULL AND NOT isnan(low)")
     return derive(present, below=f"sum(n) {over(by, 'cell', 'ROWS UNBOUNDED PRECEDING')} - n")
 

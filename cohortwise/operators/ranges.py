@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortwise.functions.expressions import column_list, quote
-from cohortwise.operators.frames import fits_broadcast, project, summarize
+from cohortwise.functions.expressions import quote
+from cohortwise.operators.frames import derive, fits_broadcast, project, summarize
+from cohortwise.operators.joins import broadcast_join, salted_join
 
 
 @dataclass(frozen=True)
@@ -26,18 +26,16 @@ class RangeTable:
 
     def attach(self, rows: DataFrame, value: str) -> DataFrame:
         """Add the payload of the range that holds ``value`` in the row's group, or nulls if none does."""
-        top, cells = self._cells
+        top, n_cells, cells = self._cells
         value = quote(value)
-        matches = [
-            *(f"{quote(name)} = _range.{quote(name)}" for name in self.by),
-            f"IF({value} IS NULL, NULL, least({self.cell(value)}, {top})) = _cell",
-            f"{value} >= _range.low AND coalesce({value} < _range.high, true)",
-        ]
-        return rows.join(cells, F.expr(" AND ".join(matches)), "left").drop("_range", "_cell")
+        placed = derive(rows, _cell=f"IF({value} IS NULL, NULL, least({self.cell(value)}, {top}))")
+        holds = f"{value} >= _range.low AND coalesce({value} < _range.high, true)"
+        join = broadcast_join if fits_broadcast(rows.sparkSession, n_cells) else salted_join
+        return join(placed, cells, [*self.by, "_cell"], "left", holds).drop("_range", "_cell")
 
     @cached_property
-    def _cells(self) -> tuple[int, DataFrame]:
-        """The highest cell, which also stands for all above it, and each range once per cell that it touches."""
+    def _cells(self) -> tuple[int, int, DataFrame]:
+        """The highest cell, which stands for all above it, and the count and table of ranges by cell they touch."""
         first, last = self.cell("low"), self.cell("coalesce(high, low)")
         size = summarize(
             self.ranges,
@@ -46,12 +44,10 @@ class RangeTable:
             bounded=f"coalesce(sum({last} - {first} + 1), 0)",
             open=f"coalesce(count_if(high IS NULL) * max({last}) - sum(IF(high IS NULL, {last}, 0)), 0)",
         ).first()
-        bounds = [*self.by, "low", "high"]
         cells = project(
             self.ranges,
-            *(name for name in self.ranges.columns if name not in bounds),
-            _range=f"struct({column_list(bounds)})",
+            *(name for name in self.ranges.columns if name not in ("low", "high")),
+            _range="struct(low, high)",
             _cell=f"explode(sequence({first}, IF(high IS NULL, {size.top}, {last})))",
         )
-        small = fits_broadcast(cells.sparkSession, size.bounded + size.open)
-        return size.top, cells.hint("broadcast") if small else cells
+        return size.top, size.bounded + size.open, cells

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import number, over, quote, uniform
-from cohortwise.operators.frames import broadcast_if_small, derive, project, summarize
+from cohortwise.operators.frames import derive, project, summarize
+from cohortwise.operators.joins import look_up
 from cohortwise.protocol import KEY, LABEL, SEED
 from cohortwise.session import parallelism
 
@@ -64,8 +65,9 @@ def sample_each_group(rows: DataFrame, by: Sequence[str], size: int, key: str =
     Groups with a null key are left out. Only rows whose draw is low enough to matter are shuffled: the
     margin is twelve standard deviations, so no group comes up short.
     """
-    sizes = broadcast_if_small(summarize(rows, by, group_size="count(*)"))
-    drawn = derive(rows.join(sizes, list(by)), _draw=uniform(seed, "group sample", quote(key)))
+    rows = rows.dropna(subset=list(by))
+    sized = look_up(rows, summarize(rows, by, group_size="count(*)"), by)
+    drawn = derive(sized, _draw=uniform(seed, "group sample", quote(key)))
     candidates = drawn.where(f"_draw * group_size < {number(size + 12 * size**0.5 + 100)}")
     placed = derive(candidates, _position=f"row_number() {over(by, f'_draw, {quote(key)}')}")
     return placed.where(f"_position <= {size}").drop(*_HELPERS)

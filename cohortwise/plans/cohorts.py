@@ -38,7 +38,7 @@ def sample_patients(spark: SparkSession, data_dir: str, size: int = 2000, seed:
 def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Split the labelled cohort 80/20 within each outcome, and save the membership for later jobs."""
     members = sampling.stratified_split(project(read_patients(spark, data_dir), KEY, LABEL), seed=seed)
-    return OutputFolder(spark, out_dir, "split").parquet("split_members.parquet", members)
+    return OutputFolder(spark, out_dir, "split", data_dir).parquet("split_members.parquet", members)
 
 
 def stratified_folds(

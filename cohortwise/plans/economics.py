@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.clinical import age_band
 from cohortwise.functions.expressions import array, literal, number
 from cohortwise.operators import economics
+from cohortwise.operators.bootstrap import REPLICATES
 from cohortwise.operators.economics import DEFAULTS, Assumptions
 from cohortwise.operators.frames import derive, project
 from cohortwise.operators.ordering import top_k
-from cohortwise.protocol import KEY, LABEL
+from cohortwise.protocol import KEY, LABEL, SEED
 from cohortwise.sources.outputs import OutputFolder
-from cohortwise.sources.saved_models import load_linear_model
+from cohortwise.sources.saved_models import load_linear_model, load_model
 from cohortwise.sources.storage import checkpoint
 from cohortwise.sources.tables import read_patients, read_scores, read_table
 
@@ -52,11 +53,33 @@ def write_economic_tables(scored: DataFrame, output: OutputFolder, assumptions:
 
 
 def cost_effectiveness_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, assumptions: Assumptions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    assumptions: Assumptions = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The economics job: score the cohort with the saved model and report each arm's cost per extra QALY."""
-    scored = load_linear_model(spark, data_dir).score(read_patients(spark, data_dir))
-    return write_economic_tables(scored, OutputFolder(spark, out_dir, "economics"), assumptions)
+    """The economics job: score the cohort with a saved model and report each arm's cost per extra QALY.
+
+    The model is the best that training saved in ``model_dir``, or else the saved linear model.
+    """
+    scored = load_model(spark, data_dir, model_dir).score(read_patients(spark, data_dir))
+    if model_dir:
+        scored = checkpoint(project(scored, "p", "treatment_cost", *_SEGMENT_INPUTS))
+    return write_economic_tables(scored, OutputFolder(spark, out_dir, "economics", data_dir), assumptions)
+
+
+def cost_effectiveness_uncertainty(
+    spark: SparkSession,
+    data_dir: str,
+    assumptions: Assumptions = DEFAULTS,
+    model_dir: str | None = None,
+    replicates: int = REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """How sure the economic verdict is: each arm's extra net benefit with its interval, at four prices of a QALY."""
+    scored = load_model(spark, data_dir, model_dir).score(read_patients(spark, data_dir))
+    return economics.benefit_uncertainty(scored, assumptions=assumptions, replicates=replicates, seed=seed)
 
 
 def patient_economics(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.clinical import audited_subgroups
 from cohortwise.functions.expressions import number, over
-from cohortwise.models.outcome_model import score_vectors
+from cohortwise.models.outcome_model import ModelStore, score_vectors
 from cohortwise.operators import metrics
 from cohortwise.operators.calibration import IsotonicMaps, calibration_verdicts
 from cohortwise.operators.frames import broadcast_if_small, derive, project, spread
@@ -30,17 +30,28 @@ def score_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     both = score_vectors(project(patients, KEY, "p", "features"), load_tree_model(spark, data_dir, linear), "p_trees")
     scores = both.selectExpr(KEY, "stack(2, 'linear', p, 'trees', p_trees) AS (model_name, p)")
     labelled = derive(scores, predicted=metrics.predicted(), decision=metrics.decision())
-    return OutputFolder(spark, out_dir, "score").parquet("scores", labelled)
+    return OutputFolder(spark, out_dir, "score", data_dir).parquet("scores", labelled)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The evaluation job: measure the saved linear model on both sides of the stored split and flag overfitting.
+def evaluate_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The evaluation job: measure a saved model on both sides of its split and flag overfitting.
 
-    It writes the test side's confusion matrix, ROC points and per-class report.
+    The model is the best that training saved in ``model_dir``, or else the saved linear model with the stored split.
     """
-    scored = load_linear_model(spark, data_dir).score(read_members(spark, data_dir).where(LABELLED))
+    if model_dir:
+        store = ModelStore(spark, model_dir)
+        model, members = store.load(), read_patients(spark, data_dir).join(store.split(), KEY)
+    else:
+        model, members = load_linear_model(spark, data_dir), read_members(spark, data_dir)
+    return write_evaluation_tables(model.score(members), OutputFolder(spark, out_dir, "evaluate", data_dir))
+
+
+def write_evaluation_tables(scored: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write and return each side's metrics, with the test side's confusion matrix, ROC points and class report."""
     side, held_out = ["split_name"], "split_name = 'test'"
-    counts = metrics.score_counts(scored, side)
+    counts = metrics.score_counts(scored.where(LABELLED), side)
     train_f1, test_f1 = (f"max(IF(split_name = '{name}', f1, NULL)) {over()}" for name in ("train", "test"))
     overfit = f"{train_f1} - {test_f1} > {number(metrics.OVERFIT_DROP)}"
     results = checkpoint(derive(metrics.metrics_from(counts, side), overfit=overfit))
@@ -50,7 +61,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None
         "roc_points": lambda: metrics.roc_from(counts.where(held_out), side),
         "class_report": lambda: metrics.classification_report(results.where(held_out), side),
     }
-    return OutputFolder(spark, out_dir, "evaluate").csv_tables(tables)["metrics"]
+    return output.csv_tables(tables)["metrics"]
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +140,7 @@ def calibrate_logged_scores(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     scores = checkpoint(project(_labelled_scores(spark, data_dir, side=None), *_MODEL, KEY, "split_name", LABEL, "p"))
     maps = IsotonicMaps.fit(scores.where("split_name = 'train'"), _MODEL)
-    maps.save(spark, OutputFolder(spark, out_dir, "calibrate").root)
+    maps.save(spark, OutputFolder(spark, out_dir, "calibrate", data_dir).root)
     mapped = maps.transform(scores.where("split_name = 'test'")).where("calibrated_p IS NOT NULL")
     verdicts = broadcast_if_small(calibration_verdicts(mapped, _MODEL))
     return project(mapped.join(verdicts, _MODEL), *_MODEL, KEY, "p", "calibrated_p", "kept")

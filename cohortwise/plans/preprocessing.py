@@ -26,9 +26,9 @@ from cohortwise.sources.tables import read_intake, read_members, read_patients
 _NUMERIC_INPUTS = (*MEASURES, "treatment_cost")
 
 
-def _saved[S: Stage](stage: S, spark: SparkSession, out_dir: str | None) -> S:
+def _saved[S: Stage](stage: S, spark: SparkSession, data_dir: str, out_dir: str | None) -> S:
     """Keep what a step has learned, so that ``load`` can apply it to later tables."""
-    stage.save(spark, OutputFolder(spark, out_dir, "fitted-step").root)
+    stage.save(spark, OutputFolder(spark, out_dir, type(stage).__name__, data_dir).root)
     return stage
 
 
@@ -54,27 +54,28 @@ def clip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorize_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save 1% and 99% limits on the baseline cohort, and clamp incoming records to them."""
-    winsorizer = _saved(Winsorizer.fit(read_patients(spark, data_dir), _NUMERIC_INPUTS), spark, out_dir)
+    winsorizer = _saved(Winsorizer.fit(read_patients(spark, data_dir), _NUMERIC_INPUTS), spark, data_dir, out_dir)
     return winsorizer.transform(read_intake(spark, data_dir, _NUMERIC_INPUTS))
 
 
 def standardize_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the ten measures on a scale with mean 0 and deviation 1, and save that scale."""
     patients = project(read_patients(spark, data_dir), KEY, *MEASURES)
-    return _saved(Standardizer.fit(patients, MEASURES), spark, out_dir).transform(patients)
+    return _saved(Standardizer.fit(patients, MEASURES), spark, data_dir, out_dir).transform(patients)
 
 
 def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save the baseline cohort's levels, and turn incoming records into indicators."""
-    encoder = _saved(CategoryEncoder.fit(read_patients(spark, data_dir), CATEGORICALS), spark, out_dir)
+    encoder = _saved(CategoryEncoder.fit(read_patients(spark, data_dir), CATEGORICALS), spark, data_dir, out_dir)
     return encoder.transform(read_intake(spark, data_dir, CATEGORICALS)).drop(*CATEGORICALS)
 
 
 def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature job: derive the eight clinical features, and write the engineered table and their screen."""
-    engineered = with_engineered_features(read_patients(spark, data_dir))
+    output = OutputFolder(spark, out_dir, "features", data_dir)
+    engineered = output.parquet("engineered.parquet", with_engineered_features(read_patients(spark, data_dir)))
     tables = {"engineered": lambda: engineered, "univariate_screen": lambda: screen(engineered, ENGINEERED)}
-    OutputFolder(spark, out_dir, "features").csv_tables(tables)
+    output.csv_tables(tables)
     return project(engineered, KEY, *ENGINEERED)
 
 
@@ -100,7 +101,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_intake_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the eight features for incoming records, from statistics frozen on the baseline and saved."""
-    engineer = _saved(FeatureEngineer.fit(read_patients(spark, data_dir)), spark, out_dir)
+    engineer = _saved(FeatureEngineer.fit(read_patients(spark, data_dir)), spark, data_dir, out_dir)
     records = read_intake(spark, data_dir, (*_NUMERIC_INPUTS, "smoking_status"))
     return project(engineer.transform(records), "record_id", *ENGINEERED)
 
@@ -110,7 +111,7 @@ def clean_and_engineer(spark: SparkSession, data_dir: str, out_dir: str | None =
     patients = read_patients(spark, data_dir)
     cleaned = checkpoint(clip(ChainedImputer.fit(patients, MEASURES).transform(patients)).drop("n_clipped"))
     processed = with_engineered_features(cleaned)
-    OutputFolder(spark, out_dir, "preprocess").csv("processed", processed)
+    OutputFolder(spark, out_dir, "preprocess", data_dir).csv("processed", processed)
     return project(processed, KEY, *MEASURES, "smoking_status", "treatment_cost", *ENGINEERED)
 
 
@@ -127,15 +128,14 @@ def model_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Each fitted preparation is saved under its preset's name, beside the names of its positions.
     """
-    output = OutputFolder(spark, out_dir, "model-matrix")
+    output = OutputFolder(spark, out_dir, "model-matrix", data_dir)
     members = project(read_members(spark, data_dir), KEY, "split_name", *_NUMERIC_INPUTS, *CATEGORICALS)
     members = as_one_fit(checkpoint(members))
 
     def prepare(preset: str) -> DataFrame:
         (preparation,), matrix = Preparation.fit_and_apply(members, 1, "split_name = 'train'", preset)
         preparation.save(spark, output.path(preset))
-        names = {"numbers": preparation.number_names, "indicators": preparation.indicator_names}
-        output.document(f"{preset}/positions.json", names)
+        output.csv(f"{preset}/positions", preparation.positions())
         return matrix.selectExpr(f"'{preset}' AS preset", KEY, "split_name", "numbers", "indicators")
 
     full, basic = run_together(spark, [partial(prepare, preset) for preset in PRESETS])

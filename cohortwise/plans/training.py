@@ -1,7 +1,7 @@
 """Training, tuning and checking outcome models."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.clinical import audited_subgroups
 from cohortwise.functions.expressions import array, literal
 from cohortwise.models import selection
-from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings, SizeLimit
-from cohortwise.models.estimator import OutcomeClassifier
+from cohortwise.models.budgets import FULL_TRIALS, SELECTION_BUDGET, TUNING_BUDGET, Budget
+from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings
 from cohortwise.models.logistic import fit_logistic_models
 from cohortwise.models.outcome_model import BEST, CalibratedModel, ModelStore, OutcomeModel
-from cohortwise.models.selection import FULL_TRIALS, REPEATS, WHOLE, Budget, Screen, Trial
+from cohortwise.models.selection import REPEATS, WHOLE, Trial
 from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, Task, TrainingSets
 from cohortwise.operators import metrics
 from cohortwise.operators.calibration import needs_calibration
@@ -30,20 +30,6 @@ from cohortwise.sources.tables import read_intake, read_members, read_patients
 
 SETTINGS_FILE = "best_settings.json"
 
-# Every trial at its drawn size on all five folds: over a thousand fits, for a cluster with hours to spare.
-FULL_BUDGET = Budget(FULL_TRIALS)
-# A few small candidates per family: minutes on one machine.
-QUICK_BUDGET = Budget(
-    trials={"boosted": 2, "leafwise": 2, "logistic": 30, "neural": 2},
-    size=SizeLimit(trees=8, depth=3, units=48, iterations=25),
-)
-# All the trials, screened with small stand-ins, so that only each family's two best get five folds.
-SCREENED_BUDGET = Budget(
-    trials={family: count for family, count in FULL_TRIALS.items() if family != Logistic.family},
-    size=SizeLimit(trees=15, depth=6, units=128, iterations=30),
-    screens=[Screen(SizeLimit(trees=4, depth=6, units=128, iterations=8), keep=2)],
-)
-
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = Logistic.c) -> DataFrame:
     """Refit the saved linear model's coefficients on the current training patients, keeping its preparation.
@@ -56,7 +42,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     n_train, n_good = summarize(training, [], n="count(*)", n_good=f"count_if({LABEL} = 1)").first()
     if 0 < n_good < n_train:
         (classifier,) = fit_logistic_models(training, [(0, len(model.names), c)])
-        output = OutputFolder(spark, out_dir, "fit-logistic")
+        output = OutputFolder(spark, out_dir, "fit-logistic", data_dir)
         terms = output.parquet("linear_terms.parquet", model.refitted(classifier).to_table(spark).coalesce(1))
     else:
         terms = model.to_table(spark).where("false")
@@ -64,10 +50,9 @@ def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> DataFrame:
-    sets = TrainingSets(selection.without_folds(read_members(spark, data_dir)), [WHOLE])
-    task = Task(WHOLE, settings)
-    model_store(OutputFolder(spark, out_dir, "fit")).save(settings.family, sets.model(task))
-    return project(sets.score([task], TEST), KEY, "p", predicted=metrics.predicted())
+    store = model_store(OutputFolder(spark, out_dir, f"fit-{settings.family}", data_dir))
+    sets = train_on_split(read_members(spark, data_dir), {settings.family: settings}, store)
+    return project(sets.score([Task(WHOLE, settings)], TEST), KEY, "p", predicted=metrics.predicted())
 
 
 def model_store(output: OutputFolder) -> ModelStore:
@@ -75,6 +60,27 @@ def model_store(output: OutputFolder) -> ModelStore:
     return ModelStore(output.spark, output.path("models"))
 
 
+def train_on_split(
+    members: DataFrame, candidates: Mapping[str, Settings], store: ModelStore, seed: int = SEED
+) -> TrainingSets:
+    """Train models on the training side of patients with a ``split_name``, and save each by name with that split."""
+    sets = TrainingSets(selection.without_folds(members), [WHOLE], seed=seed)
+    sets.train([Task(WHOLE, settings) for settings in candidates.values()])
+    models = {name: sets.model(Task(WHOLE, settings)) for name, settings in candidates.items()}
+    run_together(store.spark, [partial(store.save, name, model, members) for name, model in models.items()])
+    return sets
+
+
+def trained_store(
+    output: OutputFolder, data_dir: str, model_dir: str | None, otherwise: Mapping[str, Settings]
+) -> ModelStore:
+    """The models in ``model_dir`` or, without it, new ones trained on the stored split and kept with the output."""
+    if model_dir:
+        return ModelStore(output.spark, model_dir)
+    train_on_split(read_members(output.spark, data_dir), otherwise, model_store(output))
+    return model_store(output)
+
+
 def fit_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: BoostedTrees = BoostedTrees()
 ) -> DataFrame:
@@ -103,10 +109,8 @@ def score_intake(
 
     Without that folder, a logistic model is first trained on the stored split and saved as the best.
     """
-    output = OutputFolder(spark, out_dir, "score-intake")
-    store = ModelStore(spark, model_dir) if model_dir else model_store(output)
-    if model_dir is None:
-        store.save(BEST, OutcomeClassifier().fit(read_members(spark, data_dir, "train")).model)
+    output = OutputFolder(spark, out_dir, "score-intake", data_dir)
+    store = trained_store(output, data_dir, model_dir, {BEST: Logistic()})
     scored = store.load(BEST).score(read_intake(spark, data_dir, (KEY, *RAW_INPUTS)))
     return output.parquet("scores", project(scored, "record_id", KEY, "p", decision=metrics.decision()))
 
@@ -129,7 +133,7 @@ def training_size_curve(spark: SparkSession, data_dir: str, settings: Settings =
 def _tune(spark: SparkSession, data_dir: str, out_dir: str | None, budget: Budget) -> list[Trial]:
     trials = selection.search(TrainingSets(_training_folds(spark, data_dir), selection.fold_fits()), budget)
     chosen = {family: asdict(settings) for family, settings in selection.best_settings(trials).items()}
-    OutputFolder(spark, out_dir, "tune").document(SETTINGS_FILE, chosen)
+    OutputFolder(spark, out_dir, "tune", data_dir, budget).document(SETTINGS_FILE, chosen)
     return trials
 
 
@@ -137,8 +141,8 @@ def _trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     rows = []
     for trial in trials:
         settings = json.dumps(asdict(trial.settings))
-        rows.append((trial.settings.family, trial.trial_no, settings, trial.screen_f1, trial.mean_f1, trial.is_best))
-    schema = "model_name string, trial_no int, settings string, screen_f1 double, mean_f1 double, is_best boolean"
+        rows.append((trial.settings.family, trial.trial_no, settings, trial.mean_f1, trial.is_best))
+    schema = "model_name string, trial_no int, settings string, mean_f1 double, is_best boolean"
     return small_table(spark, rows, schema)
 
 
@@ -152,18 +156,17 @@ def tune_logistic(
 
 
 def tune_nonlinear_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = SCREENED_BUDGET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = TUNING_BUDGET
 ) -> DataFrame:
     """Search the settings of both kinds of trees and of the network for the best mean five-fold F1.
 
-    One row per trial; ``mean_f1`` is null for one that screening stopped. The best settings are written as JSON.
+    One row per trial, each fitted as drawn from the budget's ranges on all five folds. The best settings are
+    written as JSON.
     """
     return _trial_table(spark, _tune(spark, data_dir, out_dir, budget))
 
 
-def feature_ablation(
-    spark: SparkSession, data_dir: str, settings: Settings = BoostedTrees(trees=15, learning_rate=0.4, column_share=1)
-) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = BoostedTrees()) -> DataFrame:
     """What each engineered feature adds, from refitting the preparation and boosted trees without it."""
     sets = TrainingSets(selection.without_folds(read_members(spark, data_dir)), selection.ablation_fits())
     return selection.ablation(sets, settings)
@@ -173,10 +176,11 @@ def recalibrate_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Logistic()
 ) -> DataFrame:
     """Recalibrate a model across five folds, and save the result only if it was needed and helps; else the model."""
-    sets = TrainingSets(selection.with_folds(read_members(spark, data_dir)), [WHOLE, *selection.fold_fits()])
+    members = read_members(spark, data_dir)
+    sets = TrainingSets(selection.with_folds(members), [WHOLE, *selection.fold_fits()])
     result = selection.recalibrate(sets, settings)
-    kept_model = result.model if result.kept else sets.model(Task(WHOLE, settings))
-    model_store(OutputFolder(spark, out_dir, "recalibrate")).save(BEST, kept_model)
+    kept_model = result.model if result.kept else result.model.base
+    model_store(OutputFolder(spark, out_dir, "recalibrate", data_dir)).save(BEST, kept_model, members)
     return project(
         result.scores,
         KEY,
@@ -189,13 +193,13 @@ def recalibrate_model(
 
 
 def train_and_select(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = QUICK_BUDGET, seed: int = SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: Budget = SELECTION_BUDGET, seed: int = SEED
 ) -> DataFrame:
     """The training job: split the cohort, tune and fit each family, pick the best, audit it and save everything.
 
     It returns every labelled patient's side of the split and each model's probability before recalibration.
     """
-    output = OutputFolder(spark, out_dir, "train")
+    output = OutputFolder(spark, out_dir, "train", data_dir)
     patients = checkpoint(stratified_split(read_patients(spark, data_dir), seed=seed))
     output.parquet("split_members.parquet", project(patients, KEY, "split_name"))
     fits = [WHOLE, *selection.fold_fits(REPEATS), *selection.curve_fits(), *selection.ablation_fits()]
@@ -218,7 +222,7 @@ def train_and_select(
         "trials": lambda: _trial_table(spark, trials).coalesce(1),
     }
     models = {family: sets.model(Task(WHOLE, settings)) for family, settings in chosen.items()} | {BEST: champion.model}
-    saves = [partial(model_store(output).save, name, model) for name, model in models.items()]
+    saves = [partial(model_store(output).save, name, model, patients) for name, model in models.items()]
     run_together(spark, [partial(output.csv_tables, tables), partial(_audit, champion, patients, output), *saves])
     settings = {family: asdict(found) for family, found in chosen.items()}
     output.document(SETTINGS_FILE, champion.summary() | settings)

@@ -1,14 +1,20 @@
 """Result tables as headed CSV, nested JSON and Parquet, written so that they read back equal."""
 
+import hashlib
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortwise.session import run_together
-from cohortwise.sources.storage import new_folder, replace_table, write_document
+from cohortwise.sources.storage import folder_state, recovered, replace_table, shared_folder, write_document
+
+log = logging.getLogger(__name__)
+
+OUTPUT_ROOT_SETTING = "spark.cohortwise.outputRoot"
 
 # RFC 4180 quoting, with white space kept as part of the value.
 _CSV_FORMAT = {
@@ -25,22 +31,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_brea
     An empty cell or a NaN is null, while a quoted empty text stays empty. Turn ``line_breaks`` off if
     no cell spans lines, so that Spark can split large files.
     """
-    rows = spark.read.csv(
-        path, schema, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST", nullValue="\0", **_CSV_FORMAT
-    )
+    strictly = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+    rows = spark.read.csv(recovered(spark, path), schema, multiLine=line_breaks, **strictly, **_CSV_FORMAT)
     return rows.replace(float("nan"), None)
 
 
 class OutputFolder:
-    """Where a job puts its named tables. Writing a name again replaces that table and nothing else."""
+    """Where a job puts its named tables. Writing a name again replaces that table and nothing else.
+
+    Without a ``root`` the folder follows from the job, the tables now in ``data_dir`` and whatever else
+    ``depends_on`` lists. So the same call resumes or replaces its earlier run, and one on changed tables starts anew.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None, job: str):
+    def __init__(self, spark: SparkSession, root: str | None, job: str, data_dir: str = "", depends_on: Any = None):
         self.spark = spark
-        self.root = str(root) if root else new_folder(spark, job)
+        self.root = str(root) if root else _default_folder(spark, job, data_dir, depends_on)
+        log.info("The results of %s are in %s.", job, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def within(self, name: str) -> Self:
+        return type(self)(self.spark, self.path(name), name)
+
     def csv(self, name: str, rows: DataFrame) -> None:
         replace_table(self.spark, self.path(name), partial(rows.write.csv, **_CSV_FORMAT))
 
@@ -64,3 +77,9 @@ class OutputFolder:
 
     def document(self, name: str, content: Any) -> None:
         write_document(self.spark, self.path(name), content)
+
+
+def _default_folder(spark: SparkSession, job: str, data_dir: str, depends_on: Any) -> str:
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{shared_folder(spark).rpartition('/')[0]}/results"
+    inputs = repr((folder_state(spark, str(data_dir)) if data_dir else [], depends_on))
+    return f"{root}/{job}-{hashlib.sha256(inputs.encode()).hexdigest()[:12]}"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.models.linear import TermModel
+from cohortwise.models.outcome_model import CalibratedModel, ModelStore, OutcomeModel
 from cohortwise.models.trees import TreeEnsemble
-from cohortwise.sources.storage import exists
+from cohortwise.sources.storage import exists, recovered
 from cohortwise.sources.tables import read_table, table_path
 
 
@@ -18,6 +19,11 @@ def load_tree_model(spark: SparkSession, data_dir: str, terms: TermModel) -> Tre
 
 
 def _model_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if not exists(spark, table_path(data_dir, name)):
+    if not exists(spark, recovered(spark, table_path(data_dir, name))):
         raise FileNotFoundError(f"There is no saved model at {table_path(data_dir, name)}. Fit and save one first.")
     return read_table(spark, data_dir, name)
+
+
+def load_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> TermModel | OutcomeModel | CalibratedModel:
+    """The best model that training saved in ``model_dir`` or, without that folder, the saved linear model."""
+    return ModelStore(spark, model_dir).load() if model_dir else load_linear_model(spark, data_dir)

@@ -2,6 +2,7 @@
 
 import atexit
 import json
+import re
 import tempfile
 import threading
 import uuid
@@ -15,6 +16,7 @@ from cohortwise.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUPERSEDED = "_superseded"
+_VERSION_NAME = re.compile(r"v(\d{6})(\.done)?")
 _choosing_folder = threading.Lock()
 
 
@@ -77,13 +79,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def folder_state(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each entry of a folder. It differs once a table there is rewritten."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+
+
 def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` make the table at ``path``, without destroying one that is there.
 
     The old table stays readable until the new one is complete. It is then kept in a ``_superseded`` folder
-    beside it, so a failed or misdirected run loses nothing.
+    beside it, so a failed or misdirected run loses nothing. Readers pass the path through ``recovered``.
     """
-    if not exists(spark, path):
+    if not exists(spark, recovered(spark, path)):
         write(path)
         return
     parent, _, name = path.rpartition("/")
@@ -94,6 +103,34 @@ def replace_table(spark: SparkSession, path: str, write: Callable[[str], None])
     _rename(spark, staged, path)
 
 
+def recovered(spark: SparkSession, path: str) -> str:
+    """The path of a table, after finishing a replacement that stopped once the old table was set aside."""
+    if not exists(spark, path):
+        parent, _, name = path.rpartition("/")
+        set_aside = list_names(spark, f"{parent}/{SUPERSEDED}")
+        last = max((version for version in set_aside if version.rpartition("-")[0] == name), default=None)
+        if last and exists(spark, f"{parent}/_staging-{last}"):
+            _rename(spark, f"{parent}/_staging-{last}", path)
+    return path
+
+
+def publish_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new numbered folder, then make that the ``latest_version`` with one marker file.
+
+    Nothing is overwritten or renamed, so a stop at any moment leaves the version before it whole and current.
+    """
+    begun = filter(None, map(_VERSION_NAME.fullmatch, list_names(spark, folder)))
+    version = f"{folder}/v{max((int(found[1]) for found in begun), default=0) + 1:06d}"
+    write(version)
+    write_document(spark, f"{version}.done", {})
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last folder that ``publish_version`` completed, if any."""
+    published = [found[1] for found in map(_VERSION_NAME.fullmatch, list_names(spark, folder)) if found and found[2]]
+    return f"{folder}/v{max(published)}" if published else None
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a writer has just made the suffix of their format. Empty ones keep their names."""
     system, location = _locate(spark, folder)

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import array, literal, literal_list, struct
-from cohortwise.operators.frames import project, summarize
+from cohortwise.functions.expressions import array, column_list, literal, literal_list, struct
+from cohortwise.operators.frames import summarize
 from cohortwise.protocol import COHORT_TYPES, KEY
+from cohortwise.sources.storage import recovered
 
 PATIENT_TYPES = {"patient_id": "bigint", "site_id": "bigint", **COHORT_TYPES}
-GATHERED_MODELS = 12
 
 
 def _schema(types: dict[str, str]) -> str:
@@ -43,7 +43,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(recovered(spark, table_path(data_dir, name)))
 
 
 def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,21 +79,17 @@ def read_scores(
 ) -> DataFrame:
     """Each successfully logged score of some models, by default all, once: ``patient_id``, ``model_name``, ``p``.
 
-    While the models are few, a patient's scores are gathered into one row. That drops redeliveries before
-    the shuffle and leaves the scores partitioned by patient, so joining patients needs no second one.
+    A patient's scores are gathered into one row. That drops redeliveries before the shuffle and leaves the
+    scores partitioned by patient, so joining patients needs no second one.
     """
     scores, columns = read_table(spark, data_dir, "predictions").where("p IS NOT NULL"), ["p", *more_columns]
-    if models is None:
-        names = read_distinct(spark, data_dir, "predictions", ["model_name"]).take(GATHERED_MODELS + 1)
-        models = sorted(name for (name,) in names)
-    else:
-        scores = scores.where(f"model_name IN ({literal_list(models)})")
-    if not 0 < len(models) <= GATHERED_MODELS:
-        return project(scores, KEY, "model_name", *columns).distinct()
 
     def score_of(model: str) -> str:
         own = f"FILTER (WHERE model_name = {literal(model)})"
         return struct(model_name=literal(model), **{name: f"max({name}) {own}" for name in columns})
 
-    gathered = summarize(scores, [KEY], scores=array(map(score_of, models)))
-    return gathered.selectExpr(KEY, "inline_outer(scores)").where("p IS NOT NULL")
+    if models is None:
+        distinct = f"collect_set(struct(model_name, {column_list(columns)}))"
+    else:
+        scores, distinct = scores.where(f"model_name IN ({literal_list(models)})"), array(map(score_of, models))
+    return summarize(scores, [KEY], scores=distinct).selectExpr(KEY, "inline_outer(scores)").where("p IS NOT NULL")

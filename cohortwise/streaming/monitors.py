@@ -24,7 +24,7 @@ def stream_intake_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Count, per day and measure, the incoming records in which it is missing or implausible."""
-    output = OutputFolder(spark, out_dir, "intake-quality")
+    output = OutputFolder(spark, out_dir, "intake-quality", data_dir, landing_dir)
     records = read_deliveries(spark, data_dir, "intake_records", output, landing_dir)
     records = project(records, "record_id", *PLAUSIBLE_RANGES, record_date=utc_date("recorded_at"))
     features = array(
@@ -48,7 +48,7 @@ def stream_model_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Track each deployed model's failed scores, mistakes, F1 and Brier score per day."""
-    output = OutputFolder(spark, out_dir, "model-monitor")
+    output = OutputFolder(spark, out_dir, "model-monitor", data_dir, landing_dir)
     scores = read_deliveries(spark, data_dir, "predictions", output, landing_dir)
     scores = project(scores, KEY, "model_name", "p", score_date=utc_date("scored_at"))
     outcomes = project(read_patients(spark, data_dir).where(LABELLED), KEY, LABEL)
@@ -75,7 +75,7 @@ def stream_drift_monitor(
     The stream keeps a count per week, feature and value. After each batch only the weeks whose counts
     changed are tested again, from the counts alone.
     """
-    output = OutputFolder(spark, out_dir, "drift-monitor")
+    output = OutputFolder(spark, out_dir, "drift-monitor", data_dir, landing_dir)
     records = read_deliveries(spark, data_dir, "intake_records", output, landing_dir)
     records = project(records, "record_id", *DRIFT_FEATURES, week_start=week_start(utc_date("recorded_at")))
     counts = value_counts(without_redeliveries(records, ["record_id"]), DRIFT_FEATURES, ["week_start"])

@@ -22,7 +22,7 @@ def stream_patient_triage(
 
     The stream holds no state: the stored table prefers the latest record whatever order they come in.
     """
-    output = OutputFolder(spark, out_dir, "triage")
+    output = OutputFolder(spark, out_dir, "triage", data_dir, landing_dir)
     records = read_deliveries(spark, data_dir, "intake_records", output, landing_dir)
     entries = project(
         load_linear_model(spark, data_dir).score(records),

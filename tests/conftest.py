@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cohortwise.operators.frames import BROADCAST_ROWS_SETTING
-from cohortwise.operators.ordering import TASK_ROWS_SETTING
+from cohortwise.operators.joins import TASK_ROWS_SETTING
 from cohortwise.session import build_session
 from tests.support import Study, session_settings, write_awkward_tables
 
@@ -51,6 +51,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,8 +8,16 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from cohortwise.models.budgets import WIDE_RANGES
 from cohortwise.sources.tables import SCHEMAS
 
+TINY_RANGES = {
+    "boosted": {"trees": (2, 3, 4), "depth": (1, 2)},
+    "leafwise": {"trees": (1, 2, 3)},
+    "logistic": WIDE_RANGES["logistic"],
+    "neural": {"iterations": (4, 5)},
+}
+
 # Made up for the tests: each statement bends one table towards the worst that its promises allow.
 _AWKWARD = {
     "patients": """

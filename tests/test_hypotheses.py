@@ -10,8 +10,15 @@ import pytest
 
 from cohortwise.functions import distributions
 from cohortwise.operators import two_sample
-from cohortwise.operators.bootstrap import mean_difference_interval, resampled_means, statistic_intervals
-from cohortwise.operators.contingency import chi_square_tests
+from cohortwise.operators.bootstrap import (
+    COMMON_STATISTICS,
+    Statistic,
+    intervals,
+    mean_difference_interval,
+    resampled_means,
+    statistic_intervals,
+)
+from cohortwise.operators.contingency import chi_square_tests, pairwise_rates
 from cohortwise.operators.frames import project, small_table
 from cohortwise.operators.normality import shapiro_wilk
 from cohortwise.plans import hypotheses
@@ -239,6 +246,44 @@ def test_bootstrap_of_any_statistic(spark):
     assert_same(to_pandas(found), expected, atol=0.011)
 
 
+def test_bootstrap_statistics_match_resampling_the_rows(study):
+    found = study.run(hypotheses.bootstrap_statistics).set_index(["treatment_arm", "statistic"])
+    arms = study.patients.dropna(subset="total_cost").groupby("treatment_arm").total_cost
+    assert len(found) == 3 * arms.ngroups
+    for arm, costs in arms:
+        draws = pd.DataFrame(np.random.default_rng(0).choice(costs, (len(costs), 10_000)))
+        for name, statistic in {"mean": "mean", "median": "median", "sd": "std"}.items():
+            row, figures = found.loc[arm, name], getattr(draws, statistic)()
+            assert (row.n, row.estimate) == pytest.approx((len(costs), costs.agg(statistic)), nan_ok=True)
+            for bound, shares in ((row.ci_low, [0.015, 0.04]), (row.ci_high, [0.96, 0.985])):
+                assert bound == pytest.approx(np.clip(bound, *figures.quantile(shares)), nan_ok=True)
+
+
+def test_bootstrap_quantiles_span_blocks_and_ties(spark, either_size):
+    values = spark.range(3000).selectExpr("if(id < 1000, 2000D, double(id)) + 1e9 AS x")
+    wanted = COMMON_STATISTICS | {
+        "p90": Statistic("p90", quantiles={"p90": 0.9}),
+        "high": Statistic("high", means={"high": "x > 1e9 + 2500"}),
+    }
+    found, again = (to_pandas(intervals(rows, [], "x", wanted, 2000)) for rows in (values, values.repartition(3)))
+    assert_same(found, again, rtol=1e-13)
+    data = np.append([2000.0] * 1000, np.arange(1000, 3000))
+    draws = 1e9 + np.vstack([data, np.random.default_rng(0).choice(data, (2000, 3000))])
+    figures = {"mean": draws.mean(1), "sd": draws.std(1, ddof=1), "high": (draws > 1e9 + 2500).mean(1)}
+    figures |= {"median": np.median(draws, 1), "p90": np.quantile(draws, 0.9, 1)}
+    for row in found.itertuples():
+        own = figures[row.statistic]
+        assert row.estimate == pytest.approx(own[0], rel=1e-12)
+        assert [row.ci_low, row.ci_high] == pytest.approx(np.quantile(own, [0.025, 0.975]), abs=0.35 * own.std())
+
+
+def test_many_arms_are_paired_in_many_tasks(spark):
+    patients = spark.range(4000).selectExpr("string(id % 400) AS arm", "int(id % 7 < 3) AS outcome_binary")
+    tasks = pairwise_rates(patients, ["arm"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == math.comb(400, 2) and max(sizes) < sum(sizes) / 4
+
+
 def test_bootstrap_of_an_empty_group_has_no_interval(spark):
     found = mean_difference_interval(two_groups(spark, x=([1.0, 2.0], [])), "value").first()
     assert tuple(found) == (0, 2, None, 5000, None, None)
@@ -266,7 +311,12 @@ def test_battery(study, spark, tmp_path):
     written = spark.read.schema(hypotheses.RESULTS_SCHEMA).json(str(tmp_path / "results"), mode="FAILFAST")
     results = {row.hypothesis: row for row in written.collect()}
     assert all(0.05 <= row.power <= 1 for row in results.values())
-    assert [pair.comparison for pair in results["treatment_arm"].pairwise][0] == "Control vs Enhanced"
+    pairs = spark.read.schema(hypotheses.PAIRWISE_SCHEMA).json(str(tmp_path / "pairwise"), mode="FAILFAST")
+    assert pairs.count() == math.comb(labelled.treatment_arm.nunique(), 2)
+    assert_same(to_pandas(pairs), study.run(hypotheses.pairwise_arm_rates))
+    rates = spark.read.schema(hypotheses.RATES_SCHEMA).json(str(tmp_path / "rates"), mode="FAILFAST")
+    by_smoking = {row.category: row.outcome_rate for row in rates.where("hypothesis = 'smoking_status'").collect()}
+    assert by_smoking == pytest.approx(labelled.groupby("smoking_status").outcome_binary.mean().to_dict())
     assert results["hba1c"].ci_95[0] < poor.mean() - good.mean() < results["hba1c"].ci_95[1]
     assert results["hba1c"].checks.equal_variance_p == pytest.approx(brute_force.levene(good, poor)[1])
     assert results["metabolic_score"].trend.spearman_rho < 0

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortwise.jobs import JOBS
-from cohortwise.operators.ordering import TASK_ROWS_SETTING
+from cohortwise.operators.joins import TASK_ROWS_SETTING
 from cohortwise.statements import STATEMENT_FILES, plain_sql
 from tests.support import assert_same, session_settings
 

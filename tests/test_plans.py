@@ -31,12 +31,15 @@ def test_only_the_needed_columns_and_rows_are_read(plan_of):
 
 def test_the_score_log_is_combined_before_its_only_shuffle(plan_of):
     plan = plan_of("guided_savings")
-    assert "partial_max(p#" in plan
+    assert "partial_collect_set(" in plan
     assert len(re.findall(r"Exchange hashpartitioning\(patient_id", plan)) == 2
 
 
 @pytest.mark.parametrize("job", ["risk_percentiles", "model_leaderboard", "mann_whitney_tests"])
-def test_large_groups_are_ranked_in_slices(plan_of, job):
+def test_large_groups_are_ranked_in_slices(plan_of, spark, monkeypatch, job):
+    frame = type(spark.range(0))
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or store(rows))
     windows = re.findall(r"windowspecdefinition\(([^()]*)", plan_of(job))
     # Any other window runs over one row per slice or per model.
     over_values = [window for window in windows if re.search(r"(value|equal_weight_risk)#\d+ ASC", window)]

@@ -1,7 +1,5 @@
 """Imputation, features, the model matrix and oversampling."""
 
-import json
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,12 +13,13 @@ from cohortwise.operators.encoding import CategoryEncoder
 from cohortwise.operators.features import FeatureEngineer
 from cohortwise.operators.frames import derive, project, small_table
 from cohortwise.operators.imputation import ChainedImputer
+from cohortwise.operators.joins import TASK_ROWS_SETTING
 from cohortwise.plans import preprocessing
 from cohortwise.protocol import ENGINEERED, MEASURES, PLAUSIBLE_RANGES
 from cohortwise.sources.tables import read_members, read_patients
 from cohortwise.statements import plain_sql
 from tests import brute_force
-from tests.support import Study, assert_same, read_written_csv, to_pandas, write_tables
+from tests.support import Study, assert_same, read_written_csv, session_settings, to_pandas, write_tables
 
 
 def test_row_formulas(spark):
@@ -105,7 +104,6 @@ def test_categories_with_ties_nulls_and_unseen_levels(spark, tmp_path):
     CategoryEncoder.fit(known, ["kind", "void"], fill_nulls=True).save(spark, str(tmp_path))
     encoder = CategoryEncoder.load(spark, str(tmp_path))
     assert encoder.names(drop_first=True) == ["kind_b", "kind_c"]
-    assert CategoryEncoder.fit(known, ["kind"], commonest=2).levels == {"kind": ["b", "c"]}
     encoded = encoder.transform(small_table(spark, [("a", None), (None, None), ("z", "z")], schema)).collect()
     assert [(row.all_levels, row.drop_first, row.n_unseen) for row in encoded] == [
         ([1, 0, 0], [0, 0], 0),
@@ -114,6 +112,17 @@ def test_categories_with_ties_nulls_and_unseen_levels(spark, tmp_path):
     ]
 
 
+def test_every_value_is_a_level_however_many_there_are(spark, either_size):
+    remarks = spark.range(120_000).selectExpr("format_string('remark %06d', id) AS remark", "string(id % 2) AS side")
+    with session_settings(spark, {TASK_ROWS_SETTING: "50000"}):
+        encoder = CategoryEncoder.fit(remarks, ["remark", "side"])
+    (row,) = encoder.transform(remarks.where("remark = 'remark 110001'")).collect()
+    assert (len(row.all_levels), np.flatnonzero(row.all_levels).tolist()) == (120_002, [110_001, 120_001])
+    assert (len(row.drop_first), np.flatnonzero(row.drop_first).tolist()) == (120_000, [110_000, 119_999])
+    named = encoder.positions(drop_first=True).where("position IN (110000, 119999)")
+    assert [name for _, name in sorted(named.collect())] == row.active_names == ["remark_remark 110001", "side_1"]
+
+
 def test_feature_job_replaces_its_tables_on_a_rerun(study, tmp_path):
     study.run(preprocessing.engineer_features, tmp_path)
     features = study.run(preprocessing.engineer_features, tmp_path)
@@ -143,9 +152,10 @@ def test_model_matrix(study, spark, tmp_path):
     matrix = study.run(preprocessing.model_matrix, tmp_path)
     for preset, width in (("model", 19), ("basic", 10)):
         rows = matrix[matrix.preset == preset].merge(study.patients[["patient_id", "age"]])
-        numbers, names = np.stack(rows.numbers), json.loads((tmp_path / preset / "positions.json").read_text())
+        numbers, names = np.stack(rows.numbers), read_written_csv(tmp_path / preset / "positions")
         assert numbers.shape == (study.patients.split_name.count(), width) and np.isfinite(numbers).all()
-        assert (len(names["numbers"]), len(names["indicators"])) == (width, np.stack(rows.indicators).shape[1])
+        positions = {vector: list(range(len(rows[vector].iloc[0]))) for vector in ("numbers", "indicators")}
+        assert names.groupby("vector").position.agg(sorted).to_dict() == positions
         training = numbers[rows.split_name == "train"]
         np.testing.assert_allclose([training.mean(axis=0), training.std(axis=0) - 1], 0, atol=1e-9)
         assert (np.diff(numbers[rows.age.dropna().sort_values().index, 0]) >= 0).all()

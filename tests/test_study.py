@@ -7,18 +7,19 @@ import pytest
 
 from cohortwise.__main__ import main
 from cohortwise.jobs import JOBS
-from cohortwise.models.classifiers import FAMILIES, SizeLimit
+from cohortwise.models.budgets import Budget
+from cohortwise.models.classifiers import FAMILIES
 from cohortwise.models.outcome_model import ModelStore
-from cohortwise.models.selection import Budget
+from cohortwise.plans import deployment, training
 from cohortwise.plans import study as study_job
-from cohortwise.plans import training
 from cohortwise.protocol import COHORT_COLUMNS
+from cohortwise.sources.outputs import OUTPUT_ROOT_SETTING
 from cohortwise.sources.tables import read_patients
 from cohortwise.statements import plain_sql
 from tests import brute_force
-from tests.support import assert_same, read_written_csv, to_pandas
+from tests.support import TINY_RANGES, assert_same, read_written_csv, session_settings, to_pandas
 
-TINY_BUDGET = Budget(dict.fromkeys(FAMILIES, 1) | {"logistic": 4}, SizeLimit(trees=2, depth=2, units=32, iterations=5))
+TINY_BUDGET = Budget(dict.fromkeys(FAMILIES, 1) | {"logistic": 4}, TINY_RANGES)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,25 @@ def test_training_picks_audits_and_saves_the_best_model(study, spark, resumed):
         assert_same(to_pandas(models[family].score(patients, f"p_{family}")), scores[["patient_id", f"p_{family}"]])
 
 
+@pytest.mark.slow
+def test_later_jobs_use_the_models_and_the_split_that_training_saved(study, resumed, tmp_path):
+    folder, _, (scores,) = resumed
+    assert len(read_written_csv(folder / "explain" / "interactions")) == 5
+    explained = study.run(deployment.explain_trained_models, tmp_path, folder / "train" / "models")
+    log_odds = explained.pivot_table("log_odds", "patient_id", "model_name").add_prefix("p_")
+    assert_same(scores.query("split_name == 'test'"), brute_force.sigmoid(log_odds).reset_index())
+    assert len(log_odds.columns) == len(FAMILIES)
+
+
+def test_a_second_call_without_a_folder_resumes(study, spark, tmp_path, monkeypatch):
+    ran = []
+    for phase in study_job.PHASES:
+        monkeypatch.setattr(study_job.Study, phase, lambda _, folder: ran.append(folder) or 1.0)
+    with session_settings(spark, {OUTPUT_ROOT_SETTING: str(tmp_path)}):
+        assert_same(study.run(study_job.run_full_study), study.run(study_job.run_full_study))
+    assert len(ran) == len(study_job.PHASES) and all(folder.startswith(str(tmp_path)) for folder in ran)
+
+
 def test_command_line_runs_a_report_and_stores_it(study, tmp_path, capsys):
     main(["cost_per_success", study.folder, "--out", str(tmp_path)])
     assert "Enhanced" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Training: solvers against MLlib, held-out quality, freedom from leaks, and saved models."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,27 +12,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import TrainValidationSplit
 
 from cohortwise.models import selection
-from cohortwise.models.classifiers import (
-    FAMILIES,
-    BoostedTrees,
-    LeafLimitedTrees,
-    Logistic,
-    NeuralNetwork,
-    SizeLimit,
-    from_mllib,
-)
+from cohortwise.models.budgets import FULL_BUDGET, SELECTION_BUDGET, TUNING_BUDGET, Budget
+from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, from_mllib
 from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.logistic import fit_logistic_models
 from cohortwise.models.outcome_model import ModelStore
-from cohortwise.models.selection import WHOLE, Budget, Screen
+from cohortwise.models.selection import WHOLE
 from cohortwise.models.training_sets import SYNTHETIC, TEST, VALIDATION, Task, TrainingSets
+from cohortwise.operators.encoding import CategoryEncoder
 from cohortwise.operators.frames import derive, small_table
 from cohortwise.plans import training
-from cohortwise.protocol import ENGINEERED
+from cohortwise.protocol import CATEGORICALS, ENGINEERED
 from cohortwise.sources.saved_models import load_linear_model
+from cohortwise.sources.storage import shared_folder
 from cohortwise.sources.tables import read_members
 from tests import brute_force
-from tests.support import assert_same, to_pandas
+from tests.support import TINY_RANGES, assert_same, to_pandas
 
 FITTING_JOBS = ("fit_boosted_trees", "fit_leaf_limited_trees", "fit_neural_network")
 
@@ -75,11 +71,17 @@ def test_plain_parameters_score_as_mllib_does(examples, settings):
         assert all((tree.numNodes + 1) / 2 <= settings.leaves for tree in model.trees)
 
 
-def test_the_default_size_limit_cuts_nothing_off_the_search_ranges():
-    random = np.random.default_rng(0)
-    drawn = [family.draw(random) for family in FAMILIES.values() for _ in range(200)]
-    assert all(settings.within(SizeLimit()) == settings for settings in drawn)
-    assert BoostedTrees(trees=200, learning_rate=0.02).within(SizeLimit(trees=20)).learning_rate == pytest.approx(0.2)
+def test_the_leaf_limit_decides_the_size_of_the_trees(examples):
+    def leaves(limit):
+        model = LeafLimitedTrees(trees=1, leaves=limit, min_leaf_rows=5).estimator(4, 1).fit(for_mllib(examples, 1))
+        return (model.trees[0].numNodes + 1) / 2
+
+    assert leaves(15) <= 15 < leaves(127) <= 127
+
+
+@pytest.mark.parametrize("budget", [FULL_BUDGET, TUNING_BUDGET, SELECTION_BUDGET])
+def test_budgets_draw_all_their_trials_and_no_two_alike(budget):
+    assert {family: len(set(budget.draw(family, 42))) for family in budget.trials} == budget.trials
 
 
 @pytest.fixture(scope="module")
@@ -102,14 +104,55 @@ def test_test_outcomes_never_influence_the_scores(study, spark, sets):
     assert_same(to_pandas(found), to_pandas(sets.score(tasks, TEST).drop("outcome_binary")), atol=1e-5)
 
 
-def test_search_screens_trials_and_marks_one_best_per_family(sets):
-    small, smaller = SizeLimit(trees=2, depth=2), SizeLimit(trees=1, depth=1)
-    trials = selection.search(sets, Budget({"boosted": 3, "logistic": 5}, small, [Screen(smaller, keep=2)]))
-    for family in ("boosted", "logistic"):
+def test_search_scores_every_trial_and_marks_one_best_per_family(sets):
+    trials = selection.search(sets, Budget({"boosted": 3, "logistic": 5}, TINY_RANGES))
+    for family, count in (("boosted", 3), ("logistic", 5)):
         tried = [trial for trial in trials if trial.settings.family == family]
-        finalists = [trial for trial in tried if trial.mean_f1 is not None]
-        assert sorted(trial.screen_f1 for trial in finalists) == sorted(trial.screen_f1 for trial in tried)[-2:]
-        assert [trial for trial in tried if trial.is_best] == [max(finalists, key=lambda trial: trial.mean_f1)]
+        assert [trial.trial_no for trial in tried] == list(range(1, count + 1))
+        assert [trial for trial in tried if trial.is_best] == [max(tried, key=lambda trial: trial.mean_f1)]
+
+
+def test_an_ensemble_cut_from_a_larger_one_equals_its_own_fit(sets):
+    small, large = (Task(WHOLE, BoostedTrees(trees=trees, learning_rate=0.3)) for trees in (4, 7))
+    (own,) = sets.train([small])
+    cut, _ = sets.train([small, large])
+    assert cut == own and cut.trees[0] is not own.trees[0]
+
+
+def test_training_keeps_every_level_and_stores_each_fit_once(study, spark):
+    members = derive(read_members(spark, study.folder), sex="string(pmod(patient_id, 200))")
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before, fits = set(folder.iterdir()), [WHOLE, *selection.fold_fits()]
+    sets = TrainingSets(selection.with_folds(members), fits, oversample=False)
+    written = [file for entry in set(folder.iterdir()) - before for file in entry.rglob("part-*")]
+    assert sum(file.stat().st_size for file in written if file.exists()) < 150 * len(fits) * members.count()
+    learned = members.where("split_name = 'train' AND outcome_binary IN (0, 1)")
+    expected = CategoryEncoder.fit(learned, CATEGORICALS).names(drop_first=True)
+    assert sets.preparation(WHOLE).indicator_names == expected and len(expected) > 150
+
+
+def test_a_save_stopped_at_any_write_leaves_the_earlier_model(study, spark, sets, tmp_path, monkeypatch):
+    store, patients = ModelStore(spark, str(tmp_path)), read_members(spark, study.folder, "test")
+    old, new = (sets.model(Task(fit, Logistic())) for fit in (WHOLE, selection.fold_fits()[0]))
+    store.save("best", old, patients)
+    encode, documents = json.dumps, iter(())
+
+    def stop_at_last(content, **options):
+        if "indent" in options and next(documents, None) is None:
+            raise OSError("stopped")
+        return encode(content, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(json, "dumps", stop_at_last)
+        for allowed in range(8):
+            documents = iter(range(allowed))
+            with pytest.raises(OSError, match="stopped"):
+                store.save("best", new, patients.limit(1))
+            loaded = store.load()
+            assert (loaded.classifier, loaded.preparation.scaler) == (old.classifier, old.preparation.scaler)
+    assert_same(to_pandas(store.load().score(patients)), to_pandas(old.score(patients).select("patient_id", "p")))
+    store.save("best", new, patients.limit(1))
+    assert store.load().classifier == new.classifier and store.split().count() == 1
 
 
 def test_a_calibrated_model_scores_the_same_when_reloaded(study, spark, sets, tmp_path):
@@ -204,12 +247,15 @@ def test_logistic_search(trained, out_root):
 
 
 @pytest.mark.slow
-def test_nonlinear_search_reports_every_trial_and_writes_the_best(study, tmp_path):
-    size = SizeLimit(trees=1, depth=3, units=32, iterations=4)
-    budget = Budget({"leafwise": 3, "neural": 2}, size, [Screen(size, keep=1)])
+def test_nonlinear_search_reports_every_trial_and_writes_the_best(study, spark, tmp_path):
+    budget = Budget({"leafwise": 3, "neural": 2}, TINY_RANGES)
     trials = study.run(training.tune_nonlinear_models, tmp_path, budget=budget)
-    assert trials.groupby("model_name").trial_no.count().to_dict() == budget.trials
-    assert trials.screen_f1.notna().all() and (trials.is_best == trials.mean_f1.notna()).all()
+    assert trials.groupby("model_name").mean_f1.count().to_dict() == budget.trials
+    (trial,) = trials[trials.settings.str.contains('"trees": 2')].itertuples()
+    folds = TrainingSets(selection.with_folds(read_members(spark, study.folder, "train")), selection.fold_fits())
+    tasks = [Task(fit, LeafLimitedTrees(**json.loads(trial.settings))) for fit in selection.fold_fits()]
+    scored = to_pandas(folds.score(tasks, VALIDATION)).groupby("task_no")
+    assert trial.mean_f1 == pytest.approx(np.mean([brute_force.f1(fold.outcome_binary, fold.p) for _, fold in scored]))
     best = trials[trials.is_best].set_index("model_name").settings.map(json.loads).to_dict()
     assert json.loads((tmp_path / training.SETTINGS_FILE).read_text()) == best
 
