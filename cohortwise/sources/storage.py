@@ -51,6 +51,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_in_loop(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but without the planner's estimate of the rows' size.
+
+    Joins multiply estimates, so in a loop their digits would multiply too, until planning takes minutes.
+    """
+    stored, spark = checkpoint(rows)._jdf, rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 def scratch_table(rows: DataFrame, purpose: str, partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet that can be read one partition at a time. It goes when Spark exits."""
     spark = rows.sparkSession
