@@ -126,9 +126,10 @@ class TrainingSets:
 
     def _train_one(self, task: Task) -> Classifier:
         rows = self._select([task], FITTED, SYNTHETIC)
-        # MLlib starts thousands of jobs, so a fit that is small enough for one task should not take two.
-        rows = rows.coalesce(1) if self._shards == 1 else rows
         examples = rows.select(array_to_vector(F.expr("features")), LABEL).toDF("features", "label")
+        if self._shards == 1:
+            # A small fit's time goes into starting MLlib's hundreds of jobs, so give each one task and no lineage.
+            examples = checkpoint(examples.coalesce(1))
         return train_with_mllib(task.settings, examples, self._width(task.fit), self.seed)
 
     def score(self, tasks: Sequence[Task], *roles: str) -> DataFrame:
