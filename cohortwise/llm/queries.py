@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.batches import text_of
 from cohortwise.llm.embedding_dedup import near_duplicate_vectors
 from cohortwise.llm.language_id import LanguageIdentifier
 from cohortwise.llm.lm_scoring import HiddenMarkovLanguageModel, TokenizedCorpus
@@ -33,7 +34,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the rest joined by single spaces."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window)
-    spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.trim(F.regexp_replace(text_of("kept_text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

@@ -46,7 +46,8 @@ def test_the_whole_of_a_long_text_is_pooled(spark, identifier, documents):
         " ".join(row.text for row in documents.where(f"lang = '{lang}'").orderBy("doc_id").take(40))
         for lang in ("de", "fr")
     )
-    (row,) = identifier.transform(table(spark, [(1, german[:50_000] * 20 + french[:50_000] * 80)])).drop("text").collect()
+    mixed = table(spark, [(1, german[:50_000] * 20 + french[:50_000] * 80)])
+    (row,) = identifier.transform(mixed).drop("text").collect()
     assert row.lang_pred == "fr" and row.lang_share == pytest.approx(0.8, abs=0.08)
 
 
