@@ -1,10 +1,11 @@
-"""Connected components of a graph of links, in Spark joins and aggregates."""
+"""Connected components of a graph of links, in Spark joins and aggregates, and within one task."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortwise.operators.frames import project, summarize
-from cohortwise.operators.joins import look_up
-from cohortwise.sources.storage import checkpoint
+from cohortwise.operators.joins import broadcast_join, is_small, salted_join
+from cohortwise.sources.storage import checkpoint, checkpoint_in_loop
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,21 +18,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     links to the parents of their ends (Liu and Tarjan, 2019). Chains halve in each pass, the links never grow
     in number, and no step gathers the neighbours of a node.
     """
-    links = _ordered(links.toDF("one", "other").selectExpr("*", "true AS moved"))
-    while not links.where("moved").isEmpty():
-        parents = summarize(links, ["high"], parent="min(low)")
-        placed = look_up(look_up(links, parents, ["high"]), parents.toDF("low", "above"), ["low"], "left")
-        links = _ordered(
-            project(
-                placed,
-                one="if(low = parent, high, parent)",
-                other="coalesce(above, low)",
-                moved="low != parent OR above IS NOT NULL",
-            )
-        )
+    links = checkpoint_in_loop(_ordered(links.toDF("one", "other").selectExpr("*", "true AS moved")))
+    # Since the links never grow, their first size settles how every pass joins and how many tasks it needs.
+    is_few = is_small(links)
+    join = broadcast_join if is_few else salted_join
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism) if is_few else rows
+
+    while not sized(links).where("moved").isEmpty():
+        parents = checkpoint(sized(summarize(sized(links), ["high"], parent="min(low)")))
+        placed = join(join(sized(links), parents, ["high"]), parents.toDF("low", "above"), ["low"], "left")
+        ends = {"one": "if(low = parent, high, parent)", "other": "coalesce(above, low)"}
+        links = checkpoint_in_loop(sized(_ordered(project(placed, **ends, moved="low != parent OR above IS NOT NULL"))))
     return project(links, node="high", component="low")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
     ends = project(links.where("one != other"), "moved", high="greatest(one, other)", low="least(one, other)")
-    return checkpoint(summarize(ends, ["high", "low"], moved="bool_or(moved)"))
+    return summarize(ends, ["high", "low"], moved="bool_or(moved)")
+
+
+class Forest:
+    """The components of the nodes 0 to n - 1 that one task holds, as trees of parent pointers."""
+
+    def __init__(self, n_nodes: int):
+        self.parents = np.arange(n_nodes)
+
+    def unite(self, one: np.ndarray, other: np.ndarray) -> None:
+        while len(one):
+            one, other = self.roots(one), self.roots(other)
+            one, other = np.maximum(one, other)[one != other], np.minimum(one, other)[one != other]
+            np.minimum.at(self.parents, one, other)
+
+    def roots(self, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The roots of some nodes, by default all. The paths to them are shortened on the way."""
+        found = self.parents[nodes].copy()
+        while ((above := self.parents[found]) != found).any():
+            self.parents[found] = self.parents[above]
+            found = self.parents[found]
+        self.parents[nodes] = found
+        return found

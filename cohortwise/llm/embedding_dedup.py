@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.llm.batches import column
-from cohortwise.llm.components import connected_components
+from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import arrays
+from cohortwise.llm.tiles import in_tiles, panel_pairs
 from cohortwise.operators.blocks import to_matrix
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up
@@ -81,9 +82,7 @@ def _tiles(distinct: DataFrame, block_values: int) -> DataFrame:
     n_values = distinct.selectExpr("coalesce(sum(size(vector)), 0)").first()[0]
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_values / block_values), math.isqrt(4 * cores))
-    blocks = derive(distinct, length="size(vector)", block=f"int(pmod(key, {n_blocks}))")
-    paired = derive(blocks, partner=f"explode(sequence(0, {n_blocks - 1}))")
-    return derive(paired, low="least(block, partner)", high="greatest(block, partner)").drop("partner")
+    return in_tiles(derive(distinct, length="size(vector)", block=f"int(pmod(key, {n_blocks}))"), n_blocks)
 
 
 class Quantised(NamedTuple):
@@ -114,55 +113,27 @@ class Quantised(NamedTuple):
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The vectors that have links in a tile, each with their number and the id at the root of its tree."""
-    ids, copies, block = arrays(tile, "vec_id", "copies", "block")
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    vectors = to_matrix(tile["vector"].chunk(0))
-    n_links, roots = (copies - 1) * (low == high), np.arange(len(tile))
-    for one, other in _links(vectors, np.flatnonzero(block == low), np.flatnonzero(block == high), threshold):
+    ids, copies = arrays(tile, "vec_id", "copies")
+    n_links, forest = (copies - 1) * (tile["low"][0] == tile["high"][0]), Forest(len(tile))
+    for one, other in _links(tile, threshold):
         np.add.at(n_links, one, copies[other])
         np.add.at(n_links, other, copies[one])
-        _unite(roots, one, other)
-    found = {"key": tile["key"], "check": tile["check"], "vec_id": ids, "n_links": n_links}
-    return pa.table(found | {"root": ids[_find(roots, np.arange(len(tile)))]}).filter(n_links > 0)
-
+        forest.unite(one, other)
+    found = {"key": tile["key"], "check": tile["check"], "vec_id": ids, "n_links": n_links, "root": ids[forest.roots()]}
+    return pa.table(found).filter(n_links > 0)
 
-def _links(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple]:
-    """The linked pairs of positions between two blocks, or within one, a pair of panels at a time."""
 
-    def panels(positions: np.ndarray) -> list[tuple[np.ndarray, Quantised]]:
-        parts = (positions[first : first + PANEL] for first in range(0, len(positions), PANEL))
-        return [(part, Quantised.of(vectors[part].astype(np.float64))) for part in parts]
-
-    same_block, left_panels = np.array_equal(left, right), panels(left)
-    right_panels = left_panels if same_block else panels(right)
-    for number, (rows, own) in enumerate(left_panels):
-        for columns, others in right_panels[number if same_block else 0 :]:
-            possible = own.may_reach(others, threshold)
-            if own is others:
-                possible = np.triu(possible, 1)
-            one, other = np.divmod(np.flatnonzero(possible), len(columns))
-            if len(one):
-                linked = _cosines(own.units, others.units, one, other) >= threshold
-                yield rows[one[linked]], columns[other[linked]]
+def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs of positions in a tile, a pair of panels at a time."""
+    vectors = to_matrix(tile["vector"].chunk(0))
+    for rows, own, columns, others in panel_pairs(tile, PANEL, lambda some: Quantised.of(vectors[some].astype(float))):
+        possible = own.may_reach(others, threshold)
+        one, other = np.divmod(np.flatnonzero(np.triu(possible, 1) if own is others else possible), len(columns))
+        if len(one):
+            linked = _cosines(own.units, others.units, one, other) >= threshold
+            yield rows[one[linked]], columns[other[linked]]
 
 
 def _cosines(left: np.ndarray, right: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     parts = (slice(first, first + PANEL) for first in range(0, len(one), PANEL))
     return np.concatenate([np.vecdot(left[one[part]], right[other[part]]) for part in parts])
-
-
-def _find(roots: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The roots of nodes in a forest of parent pointers, which it shortens on the way."""
-    found = roots[nodes]
-    while ((above := roots[found]) != found).any():
-        roots[found] = roots[above]
-        found = roots[found]
-    roots[nodes] = found
-    return found
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    while len(one):
-        one, other = _find(roots, one), _find(roots, other)
-        one, other = np.maximum(one, other)[one != other], np.minimum(one, other)[one != other]
-        np.minimum.at(roots, one, other)

@@ -5,9 +5,12 @@
    set only, which joins a group of near copies of any size with a linear number of comparisons.
 3. A bucket that still spans several components may hide more links. Its members count the shingles that they
    share with any other component. That bounds their overlaps, and rules out those with only boilerplate in
-   common. Every pair from different components that the bound allows is then compared.
+   common.
+4. What remains are *families* of texts close to the threshold. Their overlaps are counted a block at a time by
+   matrix products, and a task reports only which components it joined.
 
-So the components are those that comparing all pairs in every bucket would give, with no cap on bucket size.
+So no link within any bucket is lost, with no cap on bucket size and no list of a bucket's pairs. Only the last
+step is more than linear: it grows with a family's size times the number of its members outside its largest group.
 """
 
 from collections.abc import Iterator
@@ -17,21 +20,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
 from cohortwise.llm.batches import column, map_chunks, text_of
-from cohortwise.llm.components import connected_components
+from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays
 from cohortwise.llm.sketching import ShingleSets, band_keys, banding, shingles, sketch
+from cohortwise.llm.tiles import in_tiles, panel_pairs
 from cohortwise.llm.words import scramble
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up, salted_join, unused_name
 from cohortwise.sources.storage import checkpoint
 
+BLOCK_SHINGLES = 1 << 20
+# A short document weighs this many shingles, which bounds the documents of a block.
+_LEAST_WEIGHT = 512
+_PANEL = 256
 _TEXT_BYTES_PER_SHINGLE = 6
+_IS_MIXED = "min(component) < max(component)"
 
 
 @dataclass(frozen=True)
@@ -78,8 +88,7 @@ def near_duplicate_groups(
     components = connected_components(_verified(pairs, candidates, similarity))
     undecided = _undecided_members(members, components)
     if not undecided.isEmpty():
-        links = _verified(_remaining_pairs(undecided, candidates, similarity), candidates, similarity)
-        components = components.union(links)
+        components = components.union(_remaining_links(undecided, candidates, similarity))
     components = connected_components(components.union(linkable.select("doc_id", "original")))
 
     labelled = look_up(sketches.select("doc_id", "n_shingles"), components.toDF("doc_id", "root"), ["doc_id"], "left")
@@ -152,64 +161,113 @@ def _undecided_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members other than pivots, with their ``component``, in the buckets where those differ."""
     others = look_up(members.where("doc_id != pivot"), components.toDF("doc_id", "root"), ["doc_id"], "left")
     others = project(others, "bucket", "doc_id", "n_shingles", component="coalesce(root, doc_id)")
-    mixed = summarize(others, ["bucket"], is_mixed="min(component) < max(component)").where("is_mixed")
+    mixed = summarize(others, ["bucket"], is_mixed=_IS_MIXED).where("is_mixed")
     return checkpoint(look_up(others, mixed.select("bucket"), ["bucket"], "left_semi"))
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of one bucket and different components that have enough foreign shingles to be linked."""
+def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components that share a bucket, found among the members with enough foreign shingles."""
     documents = members.select("doc_id", "component", "n_shingles").distinct()
     members = look_up(members, _foreign_shingles(documents, texts, similarity), ["doc_id"])
-    members = members.where(f"100 * n_foreign >= {similarity.percent} * n_shingles")
-    parties = summarize(members, ["bucket", "component"], n_members="count(*)", least="min(n_shingles)")
-    buckets = summarize(parties, ["bucket"], main="max(struct(n_members, component)).component", least="min(least)")
-    members = look_up(members, buckets, ["bucket"]).where(similarity.allows("n_foreign", "n_shingles", "least"))
-    members = checkpoint(members)
+    members = checkpoint(members.where(f"100 * n_foreign >= {similarity.percent} * n_shingles"))
+    buckets = summarize(members, ["bucket"], anchor="min(doc_id)", least="min(n_shingles)", is_mixed=_IS_MIXED)
+    members = look_up(members, buckets.where("is_mixed"), ["bucket"])
+    members = members.where(similarity.allows("n_foreign", "n_shingles", "least"))
 
-    # Each pair has a side outside its bucket's largest component, so that one is never joined with itself.
-    outsiders = members.where("component != main").select("bucket", "doc_id", "component", "n_shingles", "n_foreign")
-    outsiders = outsiders.toDF("bucket", "other", "other_component", "other_shingles", "other_foreign")
-    pairs = salted_join(members, outsiders, ["bucket"]).where("component = main OR component < other_component")
-    possible = similarity.allows("least(n_foreign, other_foreign)", "n_shingles", "other_shingles")
-    return pairs.where(possible).selectExpr("greatest(doc_id, other)", "least(doc_id, other)")
+    families = connected_components(members.select("doc_id", "anchor")).toDF("doc_id", "root")
+    documents = summarize(members, ["doc_id", "component"], weight=f"greatest(max(n_shingles), {_LEAST_WEIGHT})")
+    documents = checkpoint(derive(look_up(documents, families, ["doc_id"], "left"), family="coalesce(root, doc_id)"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile.combine_chunks(), similarity)
+
+    tiles = in_tiles(look_up(texts, _blocks(documents), ["doc_id"]), "n_partners")
+    return tiles.groupBy("family", "low", "high").applyInArrow(compare, "one bigint, other bigint")
+
+
+def _blocks(documents: DataFrame) -> DataFrame:
+    """Each document's ``block`` in its family, and the number of blocks from the first that it must meet.
+
+    A family's largest component has the last blocks, which need not meet each other.
+    """
+    parties = summarize(documents, ["family", "component"], weight="sum(weight)")
+    families = summarize(
+        parties,
+        ["family"],
+        main="max(struct(weight, component)).component",
+        n_main=f"ceil(max(weight) / {BLOCK_SHINGLES})",
+        n_other=f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES})",
+    )
+    return project(
+        look_up(documents, families.where("n_other > 0"), ["family"]),
+        "doc_id",
+        "component",
+        "family",
+        block="if(component = main, n_other + pmod(xxhash64(doc_id), n_main), pmod(xxhash64(doc_id), n_other))",
+        n_partners="if(component = main, n_other, n_other + n_main)",
+    )
+
+
+def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """A spanning forest of the links between the components in a tile."""
+    components, numbers = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    forest, texts = Forest(len(components)), tile["text"].chunk(0)
+
+    def shingle_sets(positions: np.ndarray) -> ShingleSets:
+        return ShingleSets.of(texts.take(positions), similarity.shingle_words)
+
+    for rows, own, columns, others in panel_pairs(tile, _PANEL, shingle_sets):
+        sizes = np.add.outer(np.diff(own.bounds), np.diff(others.bounds))
+        linked = (100 + similarity.percent) * own.overlaps(others) >= np.maximum(similarity.percent * sizes, 1)
+        one, other = np.nonzero(linked)
+        forest.unite(numbers[rows[one]], numbers[columns[other]])
+    roots = components[forest.roots()]
+    return pa.table({"one": components, "other": roots}).filter(components != roots)
 
 
 def _foreign_shingles(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document, how many of its shingles occur in another component too: ``n_foreign``."""
+    """For each document ``n_foreign``, at least the number of its shingles that occur in another component too.
+
+    It adds those seen to be foreign within the document's own chunk to those that the buckets find for its whole
+    component. So it is exact for a document that stands alone, and a chunk sends each shingle only once.
+    """
     n_shingles = documents.selectExpr("sum(n_shingles)").first()[0]
     buckets = Buckets.for_bytes(texts.sparkSession, n_shingles * _TEXT_BYTES_PER_SHINGLE)
-    texts = look_up(texts, documents.select("doc_id", "component").distinct(), ["doc_id"])
-    sent = map_chunks(texts, PARCEL_SCHEMA, partial(_send_shingles, width=similarity.shingle_words, buckets=buckets))
-    counts = buckets.reduce(sent, "doc_id bigint, n bigint", _count_foreign)
-    return summarize(counts, ["doc_id"], n_foreign="sum(n)")
+    documents = documents.select("doc_id", "component").distinct()
+    send = partial(_send_shingles, width=similarity.shingle_words, buckets=buckets)
+    sent = map_chunks(look_up(texts, documents, ["doc_id"]), PARCEL_SCHEMA, send)
+    counts = checkpoint(buckets.reduce(sent, "doc_id bigint, component bigint, n bigint", _count_foreign))
+    of_component = summarize(counts.where("doc_id IS NULL"), ["component"], n_more="sum(n)")
+    counts = look_up(counts.where("doc_id IS NOT NULL"), of_component, ["component"], "left")
+    return summarize(counts, ["doc_id"], n_foreign="max(n + coalesce(n_more, 0))")
 
 
 def _send_shingles(docs: pa.RecordBatch, width: int, buckets: Buckets) -> Iterator[pa.RecordBatch]:
-    """One record per distinct shingle of a chunk, and one per document for those ``settled`` within the chunk.
-
-    A shingle that several documents of the chunk have counts as foreign for them all. That can only loosen the
-    bound, and keeps a common shingle from filling a bucket.
-    """
+    """One record per distinct shingle, with ``n`` 1 if it is foreign already, and one per document with its count."""
     sets = ShingleSets.of(docs["text"], width)
     ids, components = arrays(docs, "doc_id", "component")
-    is_first, is_repeated = ragged.occurrences(sets.hashes)
-    owner = ragged.owners(sets.bounds)[is_first]
+    order = np.argsort(sets.hashes)
+    hashes, owners = sets.hashes[order], ragged.owners(sets.bounds)[order]
+    runs = ragged.run_bounds(hashes)
+    is_foreign = ragged.sums(ragged.run_starts(hashes, components[owners]), runs) > 1
     records = {
-        "hash": np.append(sets.hashes[is_first], ids.view(np.uint64)),
-        "doc_id": np.append(ids[owner], ids),
-        "component": np.append(components[owner], components),
-        "counted": np.append(is_repeated[is_first], np.ones(len(ids), bool)),
-        "settled": np.append(np.zeros(len(owner), np.int32), ragged.sums(is_repeated, sets.bounds).astype(np.int32)),
+        "key": np.append(hashes[runs[:-1]].view(np.int64), ids),
+        "is_document": np.repeat([False, True], [len(is_foreign), len(ids)]),
+        "component": np.append(components[owners[runs[:-1]]], components),
+        "n": np.append(is_foreign, np.bincount(owners[np.repeat(is_foreign, np.diff(runs))], minlength=len(ids))),
     }
-    yield buckets.send(scramble(records["hash"]), records)
+    yield buckets.send(scramble(records["key"].view(np.uint64)), records)
 
 
 def _count_foreign(records: pa.Table) -> pa.Table:
-    records = records.take(np.argsort(records["hash"].to_numpy()))
-    hashes, ids, components, counted, settled = arrays(records, *records.column_names)
-    runs = ragged.run_bounds(hashes)
-    differs = ragged.run_starts(components) & ~ragged.run_starts(hashes)
-    is_foreign = np.repeat(ragged.sums(differs | counted, runs) > 0, np.diff(runs))
-    found = settled + (is_foreign & ~counted)
-    counts = pa.table({"doc_id": ids[found > 0], "n": found[found > 0]})
-    return counts.group_by("doc_id", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    """The documents' own counts, and without an id each component's number of further foreign shingles."""
+    documents = records.filter(records["is_document"]).drop_columns("is_document").rename_columns({"key": "doc_id"})
+    found = records.filter(pc.invert(records["is_document"]))
+    hashes, components, counted = arrays(found, "key", "component", "n")
+    order = np.lexsort((counted, components, hashes))
+    hashes, components, counted = hashes[order], components[order], counted[order]
+    runs, is_first = ragged.run_bounds(hashes), ragged.run_starts(hashes, components)
+    is_foreign = np.repeat(ragged.sums(is_first + counted, runs) > 1, np.diff(runs))
+    components, counts = np.unique(components[is_foreign & is_first & (counted == 0)], return_counts=True)
+    further = pa.table({"doc_id": pa.nulls(len(counts), pa.int64()), "component": components, "n": counts})
+    return pa.concat_tables([documents, further])

@@ -1,7 +1,9 @@
 """Shingle sets, their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017) and the sketches' bands."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,11 @@ from cohortwise.llm.words import Words, run_hashes, scramble
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _VALUE_BITS = np.uint64(40)
+_SHINGLES_AT_ONCE = 8192
 
 
-class ShingleSets(NamedTuple):
+@dataclass(frozen=True)
+class ShingleSets:
     """Each text's distinct shingles, as sorted 64-bit hashes."""
 
     hashes: np.ndarray
@@ -32,6 +36,30 @@ class ShingleSets(NamedTuple):
         distinct = ragged.run_starts(text, hashes)
         return cls(hashes[distinct], ragged.bounds_of(distinct)[bounds])
 
+    def overlaps(self, other: Self) -> np.ndarray:
+        """The size of the intersection by (own set, other set), from products of matrices of 0 and 1."""
+        _, ours, theirs = np.intersect1d(self._index[0], other._index[0], assume_unique=True, return_indices=True)
+        counts = np.zeros((len(self.bounds) - 1, len(other.bounds) - 1), np.int64)
+        for first in range(0, len(ours), _SHINGLES_AT_ONCE):
+            some = slice(first, first + _SHINGLES_AT_ONCE)
+            counts += (self._holding(ours[some]).T @ other._holding(theirs[some])).astype(np.int64)
+        return counts
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles of all the sets, and the bounds and numbers of the sets that hold each."""
+        order = np.argsort(self.hashes)
+        runs = ragged.run_bounds(self.hashes[order])
+        return self.hashes[order[runs[:-1]]], runs, ragged.owners(self.bounds)[order]
+
+    def _holding(self, chosen: np.ndarray) -> np.ndarray:
+        """By (chosen entry of the index, set): 1 if the set holds that shingle."""
+        _, runs, holders = self._index
+        taken = ragged.bounds_of(runs[chosen + 1] - runs[chosen])
+        rows, matrix = ragged.owners(taken), np.zeros((len(chosen), len(self.bounds) - 1), np.float32)
+        matrix[rows, holders[runs[chosen][rows] + ragged.positions(taken)]] = 1
+        return matrix
+
 
 def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The shingles of one text as the words themselves."""

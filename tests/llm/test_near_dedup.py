@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortwise.llm import near_dedup
 from cohortwise.llm.components import connected_components
 from cohortwise.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from cohortwise.llm.sketching import ShingleSets, banding, sketch
@@ -38,7 +39,8 @@ def test_the_corpus_has_the_groups_of_an_exact_join(documents):
     assert 50 < sum(not row.kept for row in groups) < 400
 
 
-def test_crowded_buckets_lose_no_link(spark, either_size):
+def test_crowded_buckets_lose_no_link(spark, either_size, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 10_000)
     base, chain, boilerplate, edge = (made_up_words(n, seed) for seed, n in enumerate((150, 400, 60, 14)))
     texts = [
         *ODD_TEXTS,
@@ -55,6 +57,16 @@ def test_crowded_buckets_lose_no_link(spark, either_size):
     assert sorted(near_duplicate_groups(table(spark, rows)).collect()) == expected_groups(rows, 5)
 
 
+def test_links_that_no_pivot_has_are_found(spark):
+    # Each pair shares a tail. The bare base is the smallest set of most buckets, but is linked with nothing.
+    base = made_up_words(100, 0)
+    tails = [made_up_words(14, 1 + n // 2) + made_up_words(13, 1000 + n) for n in range(300)]
+    rows = list(enumerate(" ".join(base + tail) for tail in [*tails, []]))
+    expected = expected_groups(rows, 5)
+    assert sum(not kept for *_, kept in expected) == 150
+    assert sorted(near_duplicate_groups(table(spark, rows, partitions=8)).collect()) == expected
+
+
 def test_repeated_and_missing_ids_and_long_texts(spark):
     long = made_up_words(200_000, 5)
     texts = {"long": " ".join(long), "near": edited(long, 100, 1), "half": " ".join(long[:100_000])}
@@ -88,7 +100,7 @@ def test_bands_meet_the_chance_of_a_miss(similarity):
 
 
 def test_components_of_chains_stars_and_loops(spark):
-    chain = random.Random(3).sample(range(1000), 120)
+    chain = random.Random(3).sample(range(1500), 1500)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2300)), (7000, 7000), (-1, -2), (-2, -1)]
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(table(spark, [*links, (None, 3)], "a bigint, b bigint")).collect()
