@@ -1,6 +1,6 @@
 """Hand texts to NumPy inside tasks a few megabytes at a time, so memory does not depend on partition size."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -55,7 +55,7 @@ def binary_values(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
+def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Iterable]) -> DataFrame:
     """Append the columns of ``schema``, which ``compute`` derives from each chunk of one column.
 
     Only that column goes to Python. Nothing is shuffled, and the rows keep their partitioning and order.

@@ -9,7 +9,7 @@ time is linear in the text.
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import ahocorasick
@@ -27,22 +27,28 @@ _ID = np.dtype("<u4")
 _NO_PIECE = -1
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: PieceModel, text_col: str = "text", packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """Append ``token_ids``, between the begin and end ids, and their number ``n_tokens``. Nothing is shuffled.
 
-    The ids are an array or, if ``packed``, one binary value of little-endian unsigned 32-bit integers.
+    The ids are an array or, if ``packed``, one binary value of little-endian unsigned 32-bit integers. With
+    ``decoded``, the same pass appends the ``decoded_text`` that ``decode_ids`` would.
     A null or empty text gives just the begin and end ids. Every row is encoded whole and on its own.
     """
-    encoder = _once_per_worker(docs.sparkSession, BacktrackingEncoder, model)
+    encoder, decoder = (_once_per_worker(docs.sparkSession, kind, model) for kind in (BacktrackingEncoder, Decoder))
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def encode(texts: pa.Array) -> Iterator[pa.Array | np.ndarray]:
         encoded = pa.array(map(encoder().encode, texts.cast(pa.binary()).to_pylist()), pa.binary())
         data, bounds = flat_bytes(encoded)
-        bounds //= _ID.itemsize
-        return encoded if packed else pa.ListArray.from_arrays(bounds, data.view(_ID)), np.diff(bounds)
+        ids, bounds = data.view(_ID), bounds // _ID.itemsize
+        yield encoded if packed else pa.ListArray.from_arrays(bounds, ids)
+        yield np.diff(bounds)
+        if decoded:
+            yield decoder().decode(ids, bounds)
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, text_of(text_col), schema, encode)
+    return with_computed(docs, text_of(text_col), f"{schema}, decoded_text string" if decoded else schema, encode)
 
 
 def decode_ids(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids") -> DataFrame:

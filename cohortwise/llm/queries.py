@@ -9,7 +9,7 @@ from cohortwise.llm.language_id import LanguageIdentifier
 from cohortwise.llm.lm_scoring import HiddenMarkovLanguageModel, TokenizedCorpus
 from cohortwise.llm.mixing import Mixture, mixing_schedule
 from cohortwise.llm.near_dedup import Similarity, near_duplicate_groups
-from cohortwise.llm.piece_codec import decode_ids, encode_texts
+from cohortwise.llm.piece_codec import encode_texts
 from cohortwise.llm.piece_model import PieceModel
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.tables import read_corpus_table
@@ -54,8 +54,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float =
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    model = PieceModel.load(model_path)
-    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents"), model, packed=True), model)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    decoded = encode_texts(docs, PieceModel.load(model_path), packed=True, decoded=True)
     digests = {"ids_sha256": "sha2(token_ids, 256)", "decoded_sha256": "sha2(decoded_text, 256)"}
     return project(decoded, "doc_id", "n_tokens", **digests)
 

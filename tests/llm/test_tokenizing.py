@@ -42,8 +42,9 @@ def test_any_ids_decode_as_in_the_library(piece_model, library):
 def test_documents_round_trip(spark, documents, piece_model, library, packed):
     odd = table(spark, [(None, text, "stale") for text in ODD_TEXTS * 2], "doc_id bigint, text string, n_tokens string")
     docs = documents.limit(200).selectExpr("doc_id", "text", "'stale' AS n_tokens").union(odd)
-    rows = decode_ids(encode_texts(docs, piece_model, packed=packed), piece_model).collect()
-    assert len(rows) == 200 + 2 * len(ODD_TEXTS)
+    encoded = encode_texts(docs, piece_model, packed=packed, decoded=True).withColumnRenamed("decoded_text", "at_once")
+    rows = decode_ids(encoded, piece_model).collect()
+    assert len(rows) == 200 + 2 * len(ODD_TEXTS) and all(row.at_once == row.decoded_text for row in rows)
     for row in rows:
         expected = library.encode(row.text or "", add_bos=True, add_eos=True)
         assert (np.frombuffer(row.token_ids, "<u4").tolist() if packed else row.token_ids) == expected
