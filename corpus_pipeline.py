@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm.language_id import UNDETERMINED, LanguageIdentifier
 from cohortwise.llm.mixing import mix_documents
 from cohortwise.llm.near_dedup import drop_near_duplicates
-from cohortwise.llm.piece_codec import decode_ids, encode_texts
+from cohortwise.llm.piece_codec import encode_texts
 from cohortwise.llm.piece_model import PieceModel
 from cohortwise.llm.substring_dedup import remove_repeated_passages
 from cohortwise.llm.tables import read_corpus_table
@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, and whether decoding them gives back its exact text."""
-    model = PieceModel.load()
-    decoded = decode_ids(encode_texts(docs, model), model)
+    decoded = encode_texts(docs, PieceModel.load(), decoded=True)
     kept = ("doc_id", "lang", "source", "n_tokens", "token_ids")
     return project(decoded, *kept, round_trips="decoded_text = coalesce(text, '')")
 
