@@ -8,6 +8,7 @@ time is linear in the text.
 """
 
 import re
+import weakref
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
@@ -81,16 +82,19 @@ def _once_per_worker[T](spark: SparkSession, build: Callable[[PieceModel], T], m
 
 
 class _Memo(dict):
-    """A function's results by argument. When it is full it keeps the older half, which has the frequent ones."""
+    """A method's results by argument. When it is full it keeps the older half, which has the frequent ones.
 
-    def __init__(self, function: Callable, capacity: int):
-        self.function, self.capacity = function, capacity
+    It refers to the method's owner weakly, so that a worker frees both as soon as their job is over.
+    """
+
+    def __init__(self, method: Callable, capacity: int):
+        self.method, self.capacity = weakref.WeakMethod(method), capacity
 
     def __missing__(self, argument):
         if len(self) >= self.capacity:
             for _ in range(self.capacity // 2):
                 self.popitem()
-        result = self[argument] = self.function(argument)
+        result = self[argument] = self.method()(argument)
         return result
 
 
@@ -100,7 +104,7 @@ class _WordMemo(_Memo):
     LONGEST = 32
 
     def __missing__(self, word: str):
-        return self.function(word) if len(word) > self.LONGEST else _Memo.__missing__(self, word)
+        return self.method()(word) if len(word) > self.LONGEST else _Memo.__missing__(self, word)
 
 
 class BacktrackingEncoder:
