@@ -36,11 +36,17 @@ def limit_batches(spark: SparkSession) -> None:
 
 def chunk_slices(values: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold about ``CHUNK_BYTES`` of text or list items. A row is never divided."""
-    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    starts = ragged.bounds_of(sizes.fill_null(0).to_numpy())[:-1]
+    starts = ragged.bounds_of(_sizes(values))[:-1]
     return (slice(*pair) for pair in pairwise(ragged.run_bounds(starts // CHUNK_BYTES).tolist()))
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    return sizes.fill_null(0).to_numpy()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values without nulls, end to end, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -6,6 +6,7 @@ the same sample with a probability equal to their generalised Jaccard similarity
 smaller weight, divided by the sum of the larger.
 """
 
+from collections.abc import Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.expressions import quote
 from cohortwise.llm import ragged
 from cohortwise.llm.batches import text_of, with_computed
 from cohortwise.llm.words import Words, hash_each, scramble
@@ -25,21 +27,26 @@ _TERMS_AT_ONCE = 1024
 
 
 def fingerprint_texts(
-    docs: DataFrame, text_col: str = "text", output_col: str = "fingerprint", samples: int = 64, seed: int = 42
+    docs: DataFrame, columns: Mapping[str, str] | None = None, samples: int = 64, seed: int = 42
 ) -> DataFrame:
-    """Append a fingerprint of ``samples`` samples, each as eight hexadecimal digits. Nothing is shuffled.
+    """Append fingerprints of ``samples`` samples, each as eight hexadecimal digits. Nothing is shuffled.
 
-    It depends only on the text's word counts and the seed, so equal texts have equal fingerprints in any table.
+    ``columns`` names the fingerprint of each text column, by default ``fingerprint`` for ``text``. One depends only
+    on its text's word counts and the seed, so equal texts have equal fingerprints in any table.
     Null texts and texts without words all get the fingerprint of zeros, which is unlike any other.
     """
     if samples < 1:
         raise ValueError("A fingerprint needs at least one sample.")
+    columns = columns or {"text": "fingerprint"}
 
-    def compute(texts: pa.Array) -> tuple[list[str]]:
-        signatures = weighted_samples(Words.of(texts, lower=True), samples, seed)
-        return ([signature.tobytes().hex() for signature in signatures.astype("<u4")],)
+    def compute(rows: pa.StructArray) -> list[pa.Array]:
+        texts = pa.concat_arrays(rows.flatten()).dictionary_encode()
+        signatures = weighted_samples(Words.of(texts.dictionary, lower=True), samples, seed)
+        distinct = pa.array([signature.tobytes().hex() for signature in signatures.astype("<u4")])
+        return [distinct.take(own) for own in np.split(texts.indices.to_numpy(), len(columns))]
 
-    return with_computed(docs, text_of(text_col), f"`{output_col}` string", compute)
+    schema = ", ".join(f"{quote(name)} string" for name in columns.values())
+    return with_computed(docs, F.struct(*map(text_of, columns)), schema, compute)
 
 
 def likeness(one: Column, other: Column) -> Column:

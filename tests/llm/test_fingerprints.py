@@ -33,7 +33,7 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(one, other):
 
 def test_likeness_is_unbiased_and_as_tight_as_independent_samples(documents):
     docs = documents.where("n_chars > 500").selectExpr("text", "left(text, int(n_chars * 0.6)) AS start")
-    docs = fingerprint_texts(fingerprint_texts(docs), "start", "other")
+    docs = fingerprint_texts(docs, {"text": "fingerprint", "start": "other"})
     rows = docs.withColumn("likeness", likeness(F.col("fingerprint"), F.col("other"))).collect()
     errors = np.array([row.likeness - generalised_jaccard(row.text, row.start) for row in rows])
     assert abs(errors.mean()) < 0.02 and errors.std() < 1.15 * np.sqrt(0.25 / 64)
