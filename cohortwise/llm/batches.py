@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.functions.expressions import quote
 from cohortwise.llm import ragged
 from cohortwise.operators.joins import unused_name
 
@@ -19,15 +18,6 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_BYTES = 4 << 20
 
 
-def column(name: str) -> Column:
-    """A column by its exact name, which may hold dots."""
-    return F.col(quote(name))
-
-
-def text_of(name: str) -> Column:
-    return F.coalesce(column(name).cast("string"), F.lit(""))
-
-
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send Python batches of about one chunk, unless the session has chosen a size of its own."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.llm.batches import column
+from cohortwise.llm.columns import column
 from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import arrays
 from cohortwise.llm.tiles import in_tiles, panel_pairs

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.expressions import quote
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import text_of, with_computed
+from cohortwise.llm.batches import with_computed
+from cohortwise.llm.columns import text_of
 from cohortwise.llm.words import Words, hash_each, scramble
 
 SAMPLE_DIGITS = 8

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import column, flat_bytes, text_of, with_computed
+from cohortwise.llm.batches import flat_bytes, with_computed
+from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.gru import PADDING, BiGru, train
 from cohortwise.operators.frames import collect_bounded, derive, project, small_table, summarize
 from cohortwise.sources.storage import read_document, write_document

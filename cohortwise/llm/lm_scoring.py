@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from cohortwise.functions.expressions import quote
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import column, map_chunks, text_of
+from cohortwise.llm.batches import map_chunks
+from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.hmm import Hmm
 from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays, pack, unpack
 from cohortwise.llm.words import Words, hash_each

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwise.functions.expressions import literal
-from cohortwise.llm.batches import column, text_of
-from cohortwise.llm.words import WORD_PATTERN
+from cohortwise.llm.columns import WORD_PATTERN, column, text_of
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up, unused_name
 from cohortwise.sources.storage import checkpoint

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import column, map_chunks, text_of
+from cohortwise.llm.batches import map_chunks
+from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays
 from cohortwise.llm.sketching import ShingleSets, band_keys, banding, shingles, sketch

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import binary_values, column, flat_bytes, text_of, with_computed
+from cohortwise.llm.batches import binary_values, flat_bytes, with_computed
+from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.piece_model import CONTROL, NORMAL, UNKNOWN, PieceModel, valid_text
 
 REMEMBERED_WORDS = 600_000

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm.batches import text_of
+from cohortwise.llm.columns import text_of
 from cohortwise.llm.embedding_dedup import near_duplicate_vectors
 from cohortwise.llm.language_id import LanguageIdentifier
 from cohortwise.llm.lm_scoring import HiddenMarkovLanguageModel, TokenizedCorpus
@@ -17,11 +17,12 @@ from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.warc import read_archives, write_archives
 from cohortwise.operators.frames import project
 from cohortwise.sources.storage import new_folder
+from cohortwise.sources.tables import table_path
 
 
 def source_mixture(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
     """The training order of the documents when their sources are mixed at a temperature."""
-    return mixing_schedule(read_corpus_table(spark, data_dir, "documents"), mixture).drop("doc_key")
+    return mixing_schedule(spark.read.parquet(table_path(data_dir, "documents")), mixture).drop("doc_key")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import binary_values, chunk_slices, column, flat_bytes, map_chunks, text_of
+from cohortwise.llm.batches import binary_values, chunk_slices, flat_bytes, map_chunks
+from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays
 from cohortwise.llm.words import Words, run_hashes, scramble
 from cohortwise.operators.joins import look_up, unused_name

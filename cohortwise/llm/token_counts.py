@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import binary_values, flat_bytes, text_of, with_computed
+from cohortwise.llm.batches import binary_values, flat_bytes, with_computed
+from cohortwise.llm.columns import text_of
 from cohortwise.llm.piece_model import PieceModel
 
 # Pre-tokens merged together, few enough for their arrays to stay in the processor's cache.

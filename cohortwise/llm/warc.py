@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortwise.llm import warc_format
-from cohortwise.llm.batches import CHUNK_BYTES, column, limit_batches, text_of
+from cohortwise.llm.batches import CHUNK_BYTES, limit_batches
+from cohortwise.llm.columns import column, text_of
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up
 from cohortwise.sources.storage import change_suffixes

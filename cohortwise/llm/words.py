@@ -9,7 +9,6 @@ import xxhash
 
 from cohortwise.llm import ragged
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # An odd base has an inverse modulo 2^64.
 HASH_BASE = 0x9E3779B97F4A7C15
 
