@@ -207,6 +207,8 @@ def train_and_select(
 
     trials = selection.search(sets, budget)
     chosen = selection.best_settings(trials)
+    # Training the refits and the repeated folds in one go keeps every core busy.
+    sets.train([Task(fit, settings) for settings in chosen.values() for fit in (WHOLE, *selection.fold_fits(REPEATS))])
     scored = _final_scores(sets, chosen)
     held_out = scored.where("split_name = 'test'")
     board = checkpoint(metrics.leaderboard(held_out))

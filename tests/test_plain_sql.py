@@ -5,7 +5,7 @@ import pytest
 from cohortwise.jobs import JOBS
 from cohortwise.operators.joins import TASK_ROWS_SETTING
 from cohortwise.statements import STATEMENT_FILES, plain_sql
-from tests.support import assert_same, session_settings
+from tests.support import Study, assert_same, session_settings, write_tables
 
 SIZE_DEPENDENT = (
     "actionable_segments",
@@ -44,6 +44,7 @@ def test_large_table_path_matches_too(study, spark, as_if_large, name):
         check(study.run(JOBS[name]), study.sql(plain_sql(name)))
 
 
-def test_a_score_log_with_too_many_models_to_gather_gives_the_same(study, monkeypatch):
-    monkeypatch.setattr("cohortwise.sources.tables.GATHERED_MODELS", 2)
-    check(study.run(JOBS["confusion_matrix"]), study.sql(plain_sql("confusion_matrix")))
+def test_a_score_log_with_many_models_gives_the_same(study, spark, tmp_path):
+    renamed = {"predictions": "SELECT * REPLACE (model_name || patient_id % 20 AS model_name) FROM source"}
+    many = Study(spark, write_tables(study.folder, tmp_path, renamed))
+    check(many.run(JOBS["confusion_matrix"]), many.sql(plain_sql("confusion_matrix")))
