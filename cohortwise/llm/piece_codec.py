@@ -23,8 +23,8 @@ from cohortwise.llm.batches import binary_values, flat_bytes, with_computed
 from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.piece_model import CONTROL, NORMAL, UNKNOWN, PieceModel, valid_text
 
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 150_000
 _ID = np.dtype("<u4")
 _NO_PIECE = -1
 
@@ -89,13 +89,13 @@ class _Memo(dict):
     """
 
     def __init__(self, method: Callable, capacity: int):
-        self.method, self.capacity = weakref.WeakMethod(method), capacity
+        self.function, self.owner, self.capacity = method.__func__, weakref.ref(method.__self__), capacity
 
     def __missing__(self, argument):
         if len(self) >= self.capacity:
             for _ in range(self.capacity // 2):
                 self.popitem()
-        result = self[argument] = self.method()(argument)
+        result = self[argument] = self.function(self.owner(), argument)
         return result
 
 
@@ -105,7 +105,7 @@ class _WordMemo(_Memo):
     LONGEST = 32
 
     def __missing__(self, word: str):
-        return self.method()(word) if len(word) > self.LONGEST else _Memo.__missing__(self, word)
+        return self.function(self.owner(), word) if len(word) > self.LONGEST else _Memo.__missing__(self, word)
 
 
 class BacktrackingEncoder:

@@ -1,5 +1,6 @@
 """SentencePiece encoding, decoding and counting, held to the sentencepiece library."""
 
+import gc
 import os
 import random
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from cohortwise.llm import ragged
 from cohortwise.llm.piece_codec import BacktrackingEncoder, Decoder, decode_ids, encode_texts
@@ -23,6 +25,15 @@ def test_backtracking_gives_the_merge_encoding(piece_model, library):
         assert ids == library.encode(text, add_bos=True, add_eos=True), text
 
 
+def test_a_kept_encoder_outlives_the_methods_it_was_built_with(piece_model, library):
+    # Each task brings a fresh copy of the class's methods to a worker that keeps its encoder.
+    fresh = cloudpickle.loads(cloudpickle.dumps(BacktrackingEncoder))
+    encoder = fresh(piece_model)
+    cloudpickle.loads(cloudpickle.dumps(fresh))
+    gc.collect()
+    assert np.frombuffer(encoder.encode(b"new words"), "<u4")[1:-1].tolist() == library.encode("new words")
+
+
 def test_invalid_utf8_is_encoded_as_the_library_does(piece_model, library):
     # Deliberately corrupted bytes, made up for the test.
     broken = b"caf\xc3 \xe2\x96 ok \xff\xfe"
