@@ -1,29 +1,34 @@
 """Group near-duplicate embeddings by cosine, screening with int8 products and confirming in double precision.
 
-Distinct vectors are hashed into blocks, and each pair of blocks is a *tile* for one task. There a unit vector
-``x`` is written as ``s q + e``, with int8 codes ``q`` and a residual whose length is known. By Cauchy-Schwarz
+A unit vector ``x`` is written as ``s q + e``, with int8 codes ``q`` and a residual of known length. By
+Cauchy-Schwarz
 
     |x . y - s t (q . r)| <= |e| + |f| + |e| |f|
 
-for another vector ``y = t r + f``. Only pairs whose product plus this bound reaches the threshold are recomputed,
-so no link is lost and none is false. A tile reports counts and a spanning forest, never its pairs.
+for another vector ``y = t r + f``. Distinct vectors are hashed into blocks, and each pair of blocks is a *tile* for
+one task, which gets only their codes. It names the vectors for which some product plus this bound reaches the
+threshold. Only those are then sent to the tile in full, and only those pairs are recomputed. So no link is lost and
+none is false. A tile reports counts and a spanning forest, never its pairs.
 
 The search is exhaustive, so its work grows with the square of the number of distinct vectors.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple, Self
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortwise.llm import ragged
+from cohortwise.llm.batches import binary_values, flat_bytes, with_computed
 from cohortwise.llm.columns import column
 from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import arrays
 from cohortwise.llm.tiles import in_tiles, panel_pairs
-from cohortwise.operators.blocks import to_matrix
+from cohortwise.operators.blocks import group_positions, to_matrix
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up
 from cohortwise.sources.storage import checkpoint
@@ -33,6 +38,9 @@ PANEL = 512
 _EXACT_DIMENSIONS = 2**24 // 127**2
 # Covers the rounding of scaling and comparing in single precision, which is below 1e-6 relative to the values.
 _ROUNDING = 1e-5
+# Two hashes stand for a vector.
+_KEY = ["key", "check"]
+_TILE = ["length", "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -56,10 +64,9 @@ def near_duplicate_vectors(
     rows = vectors.select(column(id_col).cast("bigint").alias("vec_id"), column(vector_col).alias("vector"))
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)"
-    key = ["key", "check"]
     rows = derive(rows, key=f"if({usable}, xxhash64(vector), NULL)", check="xxhash64(size(vector), vector)")
     distinct = summarize(
-        rows.where("key IS NOT NULL"), key, vec_id="min(vec_id)", copies="count(*)", vector="any_value(vector)"
+        rows.where("key IS NOT NULL"), _KEY, vec_id="min(vec_id)", copies="count(*)", vector="any_value(vector)"
     )
     distinct = checkpoint(distinct)
 
@@ -67,9 +74,10 @@ def near_duplicate_vectors(
         return _compare_tile(tile.combine_chunks(), threshold)
 
     schema = "key bigint, check bigint, vec_id bigint, n_links bigint, root bigint"
-    found = checkpoint(_tiles(distinct, block_values).groupBy("length", "low", "high").applyInArrow(compare, schema))
-    totals = summarize(found, key, original="min(vec_id)", n_links="sum(n_links)")
-    counted = checkpoint(look_up(rows.drop("vector"), totals, key, "left").drop(*key))
+    suspects = _screened(distinct, threshold, block_values).join(distinct, _KEY)
+    found = checkpoint(suspects.groupBy(*_TILE).applyInArrow(compare, schema))
+    totals = summarize(found, _KEY, original="min(vec_id)", n_links="sum(n_links)")
+    counted = checkpoint(look_up(rows.drop("vector"), totals, _KEY, "left").drop(*_KEY))
     components = connected_components(found.select("vec_id", "root").union(counted.select("vec_id", "original")))
     labelled = look_up(counted, components.toDF("vec_id", "root"), ["vec_id"], "left")
     return project(
@@ -77,30 +85,29 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(distinct: DataFrame, block_values: int) -> DataFrame:
-    """Repeat each vector for the tiles (``low``, ``high``) of its ``block``. There is a tile for every core."""
+def _screened(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """The keys of the vectors that may have links, with the tiles in which they may. There is a tile for every core."""
     n_values = distinct.selectExpr("coalesce(sum(size(vector)), 0)").first()[0]
     cores = distinct.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_values / block_values), math.isqrt(4 * cores))
-    return in_tiles(derive(distinct, length="size(vector)", block=f"int(pmod(key, {n_blocks}))"), n_blocks)
+    coded = with_computed(distinct, column("vector"), "codes binary, scale double, error double", _quantise)
+    blocks = derive(coded, length="size(vector)", block=f"int(pmod(key, {n_blocks}))").drop("vector", "vec_id")
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.select([*_KEY, *_TILE, "block"]).filter(_may_link(tile.combine_chunks(), threshold))
 
-class Quantised(NamedTuple):
-    """Unit vectors with their int8 ``codes``, each one's ``scale`` and the length of what that leaves, ``error``."""
+    schema = "key bigint, check bigint, length int, low int, high int, block int"
+    return in_tiles(blocks, n_blocks).groupBy(*_TILE).applyInArrow(screen, schema)
+
+
+@dataclass(frozen=True)
+class Codes:
+    """The int8 ``codes`` of unit vectors, each one's ``scale`` and the length of what that leaves, ``error``."""
 
-    units: np.ndarray
     codes: np.ndarray
     scale: np.ndarray
     error: np.ndarray
 
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> Self:
-        # Dividing by the largest component first keeps the squares of very large or small ones finite.
-        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        units, codes, scale = vectors / norms, np.rint(vectors * 127).astype(np.int8), 1 / (127 * norms)
-        return cls(units, codes, scale.ravel(), np.linalg.norm(units - scale * codes, axis=1))
-
     def may_reach(self, other: Self, threshold: float) -> np.ndarray:
         """By (own vector, other vector): whether the cosine can be at the threshold or above."""
         exact = np.float32 if self.codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
@@ -111,6 +118,47 @@ class Quantised(NamedTuple):
         return highest >= (threshold - self.error - _ROUNDING).astype(exact)[:, None]
 
 
+@dataclass(frozen=True)
+class Quantised(Codes):
+    """Codes together with the ``units`` they stand for."""
+
+    units: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> Self:
+        # Dividing by the largest component first keeps the squares of very large or small ones finite.
+        vectors = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        units, codes, scale = vectors / norms, np.rint(vectors * 127).astype(np.int8), 1 / (127 * norms)
+        return cls(codes, scale.ravel(), np.linalg.norm(units - scale * codes, axis=1), units)
+
+
+def _quantise(vectors: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    lengths = vectors.value_lengths().to_numpy()
+    bounds = ragged.bounds_of(lengths)
+    codes, (scale, error) = np.empty(bounds[-1], np.int8), np.empty((2, len(vectors)))
+    for length, rows in group_positions(lengths):
+        part = Quantised.of(to_matrix(vectors.take(rows)))
+        codes[bounds[rows, None] + np.arange(length)], scale[rows], error[rows] = part.codes, part.scale, part.error
+    return binary_values(codes, bounds), scale, error
+
+
+def _may_link(tile: pa.Table, threshold: float) -> np.ndarray:
+    """Whether each vector of a tile of codes has a possible link there. Its copies count in its block's own tile."""
+    copies, scale, error = arrays(tile, "copies", "scale", "error")
+    codes = flat_bytes(tile["codes"].chunk(0))[0].view(np.int8).reshape(len(tile), -1)
+    marked = (copies > 1) & (tile["low"][0] == tile["high"][0])
+    for rows, own, columns, others in panel_pairs(tile, PANEL, lambda at: Codes(codes[at], scale[at], error[at])):
+        one, other = _possible_pairs(own, others, threshold)
+        marked[rows[one]] = marked[columns[other]] = True
+    return marked
+
+
+def _possible_pairs(own: Codes, others: Codes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    possible = own.may_reach(others, threshold)
+    return np.divmod(np.flatnonzero(np.triu(possible, 1) if own is others else possible), possible.shape[1])
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The vectors that have links in a tile, each with their number and the id at the root of its tree."""
     ids, copies = arrays(tile, "vec_id", "copies")
@@ -126,9 +174,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of positions in a tile, a pair of panels at a time."""
     vectors = to_matrix(tile["vector"].chunk(0))
-    for rows, own, columns, others in panel_pairs(tile, PANEL, lambda some: Quantised.of(vectors[some].astype(float))):
-        possible = own.may_reach(others, threshold)
-        one, other = np.divmod(np.flatnonzero(np.triu(possible, 1) if own is others else possible), len(columns))
+    for rows, own, columns, others in panel_pairs(tile, PANEL, lambda at: Quantised.of(vectors[at])):
+        one, other = _possible_pairs(own, others, threshold)
         if len(one):
             linked = _cosines(own.units, others.units, one, other) >= threshold
             yield rows[one[linked]], columns[other[linked]]
