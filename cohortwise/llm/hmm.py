@@ -1,4 +1,9 @@
-"""A hidden Markov model over integer symbols: scaled forward and backward recursions for many sequences at once."""
+"""A hidden Markov model over integer symbols: scaled forward and backward recursions for many sequences at once.
+
+A long sequence is cut into *stretches* that advance side by side. Each stretch is first reduced to one matrix
+from its first state to the state after it, and those matrices carry the recursions across the cuts. So the results
+are those of the whole sequence, while the number of steps does not depend on its length.
+"""
 
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -9,6 +14,38 @@ from cohortwise.llm import ragged
 
 # Added to every expected count, so that no sequence is impossible.
 PSEUDOCOUNT = 0.05
+STRETCH_SYMBOLS = 1024
+# A product of this many smoothed probabilities is still far above the smallest double.
+_STEPS_PER_SCALING = 8
+
+
+class _Stretches(NamedTuple):
+    """Stretches laid out ``by_step``: all their first symbols, then all second ones and so on.
+
+    Within each of the ``steps`` they are in the ``order``: those that are ``continued`` by another, then the rest
+    from the longest down. ``edges`` bounds them in the ``symbols``, and ``slots`` says where each symbol went.
+    """
+
+    symbols: np.ndarray
+    edges: np.ndarray
+    continued: np.ndarray
+    order: np.ndarray
+    slots: np.ndarray
+    by_step: np.ndarray
+    steps: list[slice]
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, bounds: np.ndarray, longest: int) -> Self:
+        edges, sequence = ragged.cut(bounds, longest)
+        goes_on = edges[1:] < bounds[sequence + 1]
+        order = np.argsort(-(np.diff(edges) + goes_on), kind="stable")
+        positions = ragged.positions(edges)
+        step_bounds = ragged.bounds_of(np.bincount(positions))
+        slots = step_bounds[positions] + np.repeat(np.argsort(order), np.diff(edges))
+        by_step = np.empty(len(symbols), np.intp)
+        by_step[slots] = symbols
+        steps = [slice(*pair) for pair in pairwise(step_bounds.tolist())]
+        return cls(symbols, edges, np.flatnonzero(goes_on), order, slots, by_step, steps)
 
 
 class Hmm(NamedTuple):
@@ -30,34 +67,39 @@ class Hmm(NamedTuple):
         smoothed = (counts + PSEUDOCOUNT for counts in self)
         return type(self)(*(counts / counts.sum(axis=-1, keepdims=True) for counts in smoothed))
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray, stretch: int = STRETCH_SYMBOLS) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        slots, by_step, steps = _by_step(symbols, bounds)
-        scales = self._forward(self.emission.take(by_step, axis=1), steps)
-        return ragged.sums(np.log10(scales)[slots], bounds)
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[Self, float]:
+        cut = _Stretches.of(symbols, bounds, stretch)
+        priors, _ = self._across_cuts(cut)
+        scales = self._forward(self.emission.take(cut.by_step, axis=1), cut.steps, priors)
+        return ragged.sums(np.log10(scales)[cut.slots], bounds)
+
+    def expected_counts(
+        self, symbols: np.ndarray, bounds: np.ndarray, stretch: int = STRETCH_SYMBOLS
+    ) -> tuple[Self, float]:
         """The expectation step of Baum-Welch for non-empty sequences, and their total log10 likelihood."""
-        _, by_step, steps = _by_step(symbols, bounds)
-        beliefs = self.emission.take(by_step, axis=1)
-        scales = self._forward(beliefs, steps)
-        moves, ahead = np.zeros_like(self.transition), np.empty((len(self.start), 0))
-        for step in reversed(steps):
+        cut = _Stretches.of(symbols, bounds, stretch)
+        priors, ahead = self._across_cuts(cut)
+        beliefs = self.emission.take(cut.by_step, axis=1)
+        scales = self._forward(beliefs, cut.steps, priors)
+        moves = np.zeros_like(self.transition)
+        for step in reversed(cut.steps):
             belief, going_on = beliefs[:, step], ahead.shape[1]
             moves += belief[:, :going_on] @ ahead.T
             backward = np.ones_like(belief)
             backward[:, :going_on] = self.transition @ ahead
-            ahead = self.emission.take(by_step[step], axis=1) * backward / scales[step]
+            ahead = self.emission.take(cut.by_step[step], axis=1) * backward / scales[step]
             belief *= backward
-        emitted = np.stack([np.bincount(by_step, belief, self.emission.shape[1]) for belief in beliefs])
-        return type(self)(beliefs[:, steps[0]].sum(axis=1), moves * self.transition, emitted), np.log10(scales).sum()
+        started = beliefs[:, cut.steps[0]] @ ~np.isin(cut.order, cut.continued + 1)
+        emitted = np.stack([np.bincount(cut.by_step, belief, self.emission.shape[1]) for belief in beliefs])
+        return type(self)(started, moves * self.transition, emitted), np.log10(scales).sum()
 
-    def _forward(self, beliefs: np.ndarray, steps: list[slice]) -> np.ndarray:
+    def _forward(self, beliefs: np.ndarray, steps: list[slice], prior: np.ndarray) -> np.ndarray:
         """Turn emission probabilities into scaled forward probabilities in place, and return the scales.
 
         A scale is the probability of a symbol given those before it.
         """
-        scales, prior = np.empty(beliefs.shape[1]), self.start[:, None]
+        scales = np.empty(beliefs.shape[1])
         for step in steps:
             belief = beliefs[:, step]
             belief *= prior[:, : belief.shape[1]]
@@ -65,16 +107,37 @@ class Hmm(NamedTuple):
             prior = self.transition.T @ belief
         return scales
 
+    def _across_cuts(self, cut: _Stretches) -> tuple[np.ndarray, np.ndarray]:
+        """What each stretch needs from the rest of its sequence, by (state, stretch in order).
 
-def _by_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """Lay out all first symbols, then all second ones and so on, with the longest sequences first in each step.
-
-    Returns where each symbol went, the symbols in that order and each step's slice of them.
-    """
-    ranks = np.argsort(np.argsort(-np.diff(bounds), kind="stable"))
-    positions = ragged.positions(bounds)
-    edges = ragged.bounds_of(np.bincount(positions))
-    slots = edges[positions] + np.repeat(ranks, np.diff(bounds))
-    by_step = np.empty(len(symbols), np.intp)
-    by_step[slots] = symbols
-    return slots, by_step, [slice(*pair) for pair in pairwise(edges.tolist())]
+        That is the distribution of its first state given all earlier symbols and, if it is continued, the scaled
+        probability of all later symbols given the state after it.
+        """
+        linked = np.union1d(cut.continued, cut.continued + 1)
+        transfers = dict(zip(linked.tolist(), self._transfers(cut.symbols, cut.edges[linked], cut.edges[linked + 1])))
+        priors = np.tile(self.start, (len(cut.order), 1))
+        later = np.ones_like(priors)
+        for number in cut.continued.tolist():
+            reached = priors[number] @ transfers[number]
+            priors[number + 1] = reached / reached.sum()
+        for number in reversed(cut.continued.tolist()):
+            rest = transfers[number + 1] @ later[number + 1]
+            later[number] = rest / (priors[number + 1] @ rest)
+        return priors[cut.order].T, later[cut.continued].T
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """By (stretch, first state, state after it): the probability of its symbols, up to a factor per stretch.
+
+        A short stretch is padded with certain emissions. It ends a sequence, so the state after it is summed out.
+        """
+        n_states = len(self.start)
+        carried = np.repeat(np.eye(n_states)[:, :, None], len(starts), axis=2)
+        moved, emission = np.empty_like(carried), np.column_stack([self.emission, np.ones(n_states)])
+        at = starts + np.arange((ends - starts).max(initial=0))[:, None]
+        for step, read in enumerate(np.where(at < ends, symbols.take(at, mode="clip"), -1)):
+            if step % _STEPS_PER_SCALING == 0:
+                carried /= carried.sum(axis=(0, 1))
+            carried *= emission.take(read, axis=1)[:, None]
+            np.matmul(self.transition.T, carried.reshape(n_states, -1), out=moved.reshape(n_states, -1))
+            carried, moved = moved, carried
+        return carried.T

@@ -105,18 +105,11 @@ class HiddenMarkovLanguageModel:
 
     @classmethod
     def fit(
-        cls,
-        corpus: TokenizedCorpus,
-        states: int = 8,
-        passes: int = 5,
-        own_symbols: int = 50_000,
-        stretch_tokens: int = 1024,
-        seed: int = 42,
+        cls, corpus: TokenizedCorpus, states: int = 8, passes: int = 5, own_symbols: int = 50_000, seed: int = 42
     ) -> Self:
-        """Count every training word, then run ``passes`` of Baum-Welch, each over all training tokens.
+        """Count every training word, then run ``passes`` of Baum-Welch, each over all whole training texts.
 
         A word with at least one in ``own_symbols`` of the tokens is its own symbol, which bounds their number.
-        In training, and only there, a long document starts afresh after each ``stretch_tokens``.
         """
         counted = corpus.chunks.select("words").mapInArrow(partial(_send_counts, buckets=corpus.buckets), PARCEL_SCHEMA)
         schema = "word binary, ending smallint, n bigint, bucket bigint"
@@ -127,7 +120,7 @@ class HiddenMarkovLanguageModel:
         hmm, history = Hmm.initial(states, symbol_counts, seed), []
         learned = corpus.chunks.where("array_contains(learned, true)").select("learned", "lengths", "words", "tokens")
         for _ in range(passes if n_tokens else 0):
-            totals = sum_blocks(learned, partial(_expected_counts, hmm=hmm, symbols=symbols, stretch=stretch_tokens))
+            totals = sum_blocks(learned, partial(_expected_counts, hmm=hmm, symbols=symbols))
             by_state = np.stack([totals[(state,)] for state in range(states)])
             hmm = Hmm(by_state[:, 0], by_state[:, 1 : 1 + states], by_state[:, 1 + states :]).normalized()
             history.append(totals[(states,)].item())
@@ -210,13 +203,13 @@ def _choose_symbols(counts: DataFrame, least: int) -> tuple[Symbols, np.ndarray]
     return Symbols(pa.array(list(frequent)), tokens, singles), np.append(tokens, list(frequent.values()))
 
 
-def _expected_counts(chunks: pa.RecordBatch, hmm: Hmm, symbols: Symbols, stretch: int) -> Partials:
+def _expected_counts(chunks: pa.RecordBatch, hmm: Hmm, symbols: Symbols) -> Partials:
     """Under each state's number its start, transition and emission counts, and after the last the likelihood."""
     for chunk in pa.table(chunks).to_batches(1):
         learned, lengths = (chunk[name].flatten().to_numpy(zero_copy_only=False) for name in ("learned", "lengths"))
         codes = unpack(chunk["tokens"])["code"].to_numpy()[np.repeat(learned, lengths)]
-        stretches, _ = ragged.cut(ragged.bounds_of(lengths[learned]), stretch)
-        counts, likelihood = hmm.expected_counts(symbols.of(unpack(chunk["words"]))[codes], stretches)
+        bounds = ragged.bounds_of(lengths[learned])
+        counts, likelihood = hmm.expected_counts(symbols.of(unpack(chunk["words"]))[codes], bounds)
         yield from (((state,), values) for state, values in enumerate([*np.column_stack(counts), likelihood]))
 
 

@@ -23,7 +23,8 @@ def assert_base_scores(rows, texts, learned):
         assert -math.inf < row.score < 0
 
 
-def test_the_recursions_equal_a_sum_over_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 5, 1024])
+def test_the_recursions_equal_a_sum_over_all_paths(stretch):
     rng = np.random.default_rng(0)
     hmm = Hmm(rng.random(3), rng.random((3, 3)), rng.random((3, 4))).normalized()
     sequences = [[2], [0, 3, 3, 1, 2], [1, 1], [3, 0, 2, 2, 1]]
@@ -39,12 +40,23 @@ def test_the_recursions_equal_a_sum_over_all_paths():
             np.add.at(expected.transition, (path[:-1], path[1:]), probability / likelihoods[-1])
             np.add.at(expected.emission, (path, symbols), probability / likelihoods[-1])
     flat = np.concatenate(sequences), ragged.bounds_of([len(symbols) for symbols in sequences])
-    counts, total = hmm.expected_counts(*flat)
-    assert hmm.log10_likelihoods(*flat) == pytest.approx(np.log10(likelihoods))
+    counts, total = hmm.expected_counts(*flat, stretch)
+    assert hmm.log10_likelihoods(*flat, stretch) == pytest.approx(np.log10(likelihoods))
     assert total == pytest.approx(np.log10(likelihoods).sum())
     assert all(np.allclose(*pair) for pair in zip(counts, expected))
 
 
+def test_cutting_long_sequences_changes_nothing_even_if_states_never_forget():
+    rng = np.random.default_rng(1)
+    hmm = Hmm(rng.random(4), 1e12 * np.eye(4), rng.random((4, 3000)) * 1e6).normalized()
+    bounds = ragged.bounds_of([9000, 1, 1024, 1025, 2048, 300])
+    symbols = rng.integers(3000, size=bounds[-1])
+    (counts, total), (whole, whole_total) = (hmm.expected_counts(symbols, bounds, n) for n in (1024, 9000))
+    assert total == pytest.approx(whole_total, rel=1e-12)
+    assert all(np.allclose(*pair, rtol=1e-9) for pair in zip(counts, whole))
+    assert [part.sum() for part in counts] == pytest.approx([6, len(symbols) - 6, len(symbols)])
+
+
 def test_training_raises_the_likelihood_and_beats_unigrams_on_held_out_text(documents):
     corpus = TokenizedCorpus.of(documents, learn=F.col("doc_id") % 7 != 0)
     model = HiddenMarkovLanguageModel.fit(corpus)
