@@ -29,7 +29,7 @@ from cohortwise.llm import ragged
 from cohortwise.llm.batches import map_chunks
 from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.components import Forest, connected_components
-from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays
+from cohortwise.llm.parcels import Buckets, arrays, parcels_of
 from cohortwise.llm.sketching import ShingleSets, band_keys, banding, shingles, sketch
 from cohortwise.llm.tiles import in_tiles, panel_pairs
 from cohortwise.llm.words import scramble
@@ -236,7 +236,7 @@ def _foreign_shingles(documents: DataFrame, texts: DataFrame, similarity: Simila
     buckets = Buckets.for_bytes(texts.sparkSession, n_shingles * _TEXT_BYTES_PER_SHINGLE)
     documents = documents.select("doc_id", "component").distinct()
     send = partial(_send_shingles, width=similarity.shingle_words, buckets=buckets)
-    sent = map_chunks(look_up(texts, documents, ["doc_id"]), PARCEL_SCHEMA, send)
+    sent = parcels_of(look_up(texts, documents, ["doc_id"]), send)
     counts = checkpoint(buckets.reduce(sent, "doc_id bigint, component bigint, n bigint", _count_foreign))
     of_component = summarize(counts.where("doc_id IS NULL"), ["component"], n_more="sum(n)")
     counts = look_up(counts.where("doc_id IS NOT NULL"), of_component, ["component"], "left")

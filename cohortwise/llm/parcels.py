@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortwise.llm import ragged
+from cohortwise.llm.batches import map_chunks
 
 PARCEL_SCHEMA = "bucket bigint, parcel binary"
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -40,6 +41,17 @@ def arrays(records: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [records[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def parcels_of(texts: DataFrame, send: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> DataFrame:
+    """The parcels that ``send`` makes of each chunk of rows with a ``text``.
+
+    What a chunk sends to one bucket depends on which rows it holds. After an executor is lost, some buckets have
+    read a task's first attempt and others read its second, so both must form the same chunks. Rows that come out
+    of a shuffle have no fixed order, and are therefore sorted within their partition.
+    """
+    keys = [name for name in texts.columns if name != "text"]
+    return map_chunks(texts.sortWithinPartitions(*keys, "text"), PARCEL_SCHEMA, send)
+
+
 class Buckets(NamedTuple):
     """A division of hashed keys into ``count`` buckets.
 

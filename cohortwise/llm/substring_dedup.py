@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import binary_values, chunk_slices, flat_bytes, map_chunks
+from cohortwise.llm.batches import binary_values, chunk_slices, flat_bytes
 from cohortwise.llm.columns import column, text_of
-from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays
+from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays, parcels_of
 from cohortwise.llm.words import Words, run_hashes, scramble
 from cohortwise.operators.joins import look_up, unused_name
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(
 
 def repeated_spans(texts: DataFrame, window: int, buckets: Buckets) -> DataFrame:
     """For rows of ``key`` and ``text``: each key that has repeated windows, and the ``spans`` they cover."""
-    windows = map_chunks(texts, PARCEL_SCHEMA, partial(_distinct_windows, window=window, buckets=buckets))
+    windows = parcels_of(texts, partial(_distinct_windows, window=window, buckets=buckets))
     marks = buckets.reduce(windows, PARCEL_SCHEMA, partial(_mark_repeats, window=window, buckets=buckets))
     return buckets.reduce(marks, f"key bigint, spans {SPANS_TYPE}", _gather_spans)
 
