@@ -22,7 +22,6 @@ from cohortwise.sources.storage import read_document, write_document
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
-EXCERPT_BYTES = 1024
 _TRAINING_WINDOWS = 128
 _LABELLED_WINDOWS = 512
 
@@ -40,6 +39,7 @@ class LanguageIdentifier:
         text_col: str = "text",
         label_col: str = "lang",
         sample_docs: int = 8000,
+        excerpt_bytes: int = 1024,
         units: int = 8,
         window: int = 64,
         steps: int = 200,
@@ -47,12 +47,13 @@ class LanguageIdentifier:
     ) -> Self:
         """Train on a hashed sample of at most ``sample_docs`` distinct texts, shared equally among the languages.
 
-        Each gives ``EXCERPT_BYTES`` from anywhere in it. Rows without a label or a letter are left out, and if
-        none remain the model knows no language. ``units`` per direction and ``steps`` suit a few languages; raise
-        both for many.
+        Each gives ``excerpt_bytes`` from anywhere in it, so the product of the two bounds what is collected. Rows
+        without a label or a letter are left out, and if none remain the model knows no language. ``units`` per
+        direction and ``steps`` suit a few languages; raise both for many. More than ``MOST_LANGUAGES`` labels
+        raise ``TooManyRows``.
         """
         labelled = labelled.select(_readable(text_col).alias("text"), column(label_col).cast("string").alias("label"))
-        sample = _excerpts(labelled.where("label IS NOT NULL AND text != ''"), sample_docs, seed)
+        sample = _excerpts(labelled.where("label IS NOT NULL AND text != ''"), sample_docs, excerpt_bytes, seed)
         languages = tuple(sorted({row.label for row in sample}))
         rng = np.random.default_rng(seed)
         network = BiGru.random(units, len(languages), rng)
@@ -101,15 +102,15 @@ def _readable(text_col: str) -> Column:
     return F.when(text_of(text_col).rlike(r"\p{L}"), text_of(text_col)).otherwise("")
 
 
-def _excerpts(labelled: DataFrame, size: int, seed: int) -> list[Row]:
+def _excerpts(labelled: DataFrame, size: int, n_bytes: int, seed: int) -> list[Row]:
     counted = summarize(labelled, ["label"], n_texts="approx_count_distinct(text)")
     counts = collect_bounded(counted, "languages", MOST_LANGUAGES)
     shares = [(label, size / len(counts) / n_texts) for label, n_texts in counts]
     shares = small_table(labelled.sparkSession, shares, "label string, share double").hint("broadcast")
     drawn = derive(labelled.join(shares, "label"), lot=f"xxhash64(text, {seed})")
     drawn = drawn.where("pmod(lot, 1000000000000) / 1e12 < share")
-    start = f"1 + int(pmod(hash(lot), greatest(octet_length(text) - {EXCERPT_BYTES - 1}, 1)))"
-    excerpts = project(drawn, "label", excerpt=f"substring(binary(text), {start}, {EXCERPT_BYTES})").distinct()
+    start = f"1 + int(pmod(hash(lot), greatest(octet_length(text) - {n_bytes - 1}, 1)))"
+    excerpts = project(drawn, "label", excerpt=f"substring(binary(text), {start}, {n_bytes})").distinct()
     return excerpts.orderBy(F.xxhash64("excerpt"), "label").limit(size).collect()
 
 

@@ -62,7 +62,7 @@ def test_texts_without_letters_are_undetermined(spark, identifier, tmp_path):
 
 
 def test_the_sample_is_bounded_and_independent_of_partitions(documents):
-    few = {"sample_docs": 40, "steps": 3}
+    few = {"sample_docs": 40, "excerpt_bytes": 100, "steps": 3}
     one, other = (LanguageIdentifier.fit(documents.repartition(n), **few) for n in (2, 5))
     assert one.languages == ("de", "en", "es", "fr")
     assert all(np.array_equal(*weights) for weights in zip(one.network, other.network))
