@@ -24,6 +24,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_BYTES * 15 // 16))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker outlives its task, and NumPy could not reuse that memory later."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunk_slices(values: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold about ``CHUNK_BYTES`` of text or list items. A row is never divided."""
     starts = ragged.bounds_of(_sizes(values))[:-1]
@@ -61,9 +66,11 @@ def with_computed(rows: DataFrame, source: Column, schema: str, compute: Callabl
     layout = to_arrow_schema(fields)
 
     def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for values in batches:
             for chunk in chunk_slices(values):
                 yield pa.record_batch(list(compute(values[chunk])), names=layout.names).cast(layout).to_struct_array()
+        release_memory()
 
     # Marked so that the optimizer does not copy the call into a later filter and run it twice.
     computed, name = F.arrow_udf(compute_chunks, fields).asNondeterministic(), unused_name("computed")
@@ -80,5 +87,6 @@ def map_chunks(rows: DataFrame, schema: str, work: Callable[[pa.RecordBatch], It
         for batch in batches:
             for chunk in chunk_slices(batch["text"]):
                 yield from (result.cast(layout) for result in work(batch[chunk]))
+        release_memory()
 
     return rows.mapInArrow(work_on_chunks, schema)
