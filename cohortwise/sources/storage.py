@@ -10,6 +10,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.session import is_local
@@ -60,6 +61,13 @@ def checkpoint_in_loop(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
 
 
+def drop_checkpoint(spark: SparkSession, stored: RDD) -> None:
+    """Remove the files that checkpointing this RDD wrote, if any. A long loop would otherwise keep every state."""
+    if written := stored.getCheckpointFile():
+        system, location = _locate(spark, written)
+        system.delete(location, True)
+
+
 def scratch_table(rows: DataFrame, purpose: str, partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet that can be read one partition at a time. It goes when Spark exits."""
     spark = rows.sparkSession
