@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.columns import text_of
 from cohortwise.llm.embedding_dedup import near_duplicate_vectors
+from cohortwise.llm.html_extraction import MainTextExtractor, restyled_pages
 from cohortwise.llm.language_id import LanguageIdentifier
 from cohortwise.llm.lm_scoring import HiddenMarkovLanguageModel, TokenizedCorpus
 from cohortwise.llm.mixing import Mixture, mixing_schedule
@@ -82,6 +83,13 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article as plain text, by an extractor trained on restyled copies of a sample of them."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = MainTextExtractor.fit(restyled_pages(pages)).transform(pages)
+    return project(extracted, "page_id", "url", "text", n_chars="bigint(length(text))")
+
+
 def _held_out(folds: int) -> Column:
     """One of several folds by a checksum of the id. A document without an id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)

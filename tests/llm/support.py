@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 import sentencepiece
@@ -64,3 +65,37 @@ def hard_texts(pieces: list[str], n: int) -> list[str]:
     runs = [unit * length + end for unit in (" ", "a", "-", "ab") for length in range(1, 70) for end in ("", "x")]
     long = [" " * 20_001 + "x", "a" * 30_000, "abc" * 5000, "=" * 3001, "".join(rng.choices("etaoinshr", k=20_000))]
     return [*glued, *narrow, *runs, *long]
+
+
+def plain_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Each run's start, length and period, by trying every period from the smallest."""
+    found = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        matches = "".join("=" if one == other else " " for one, other in zip(words, words[period:]))
+        for stretch in re.finditer("=+", matches):
+            if (length := len(stretch[0]) + period) >= max(min_words, min_repeats * period):
+                found.setdefault((stretch.start(), length), period)
+    return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda run: run[::2])
+
+
+def plain_collapse(words: list[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {no for start, length, period in runs for no in range(start + period, start + length)}
+    return " ".join(word for no, word in enumerate(words) if no not in dropped)
+
+
+def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Each node's conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and ending ids."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    n_children = Counter(node[:-1] for node in members if node)
+    rows = []
+    for node, own in members.items():
+        subtree = [other for other in members if other[: len(node)] == node]
+        n_leaves = sum(not n_children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(words_of(other[-1][1])) for other in subtree if other)
+        ending = [conv_id for conv_id in own if len(conversations[conv_id]) == len(node)]
+        parent = members[node[:-1]][0] if node else None
+        rows.append((own[0], len(node), parent, len(own), n_children[node], n_leaves, saved, ending))
+    return sorted(rows)
