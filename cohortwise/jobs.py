@@ -4,6 +4,7 @@ import inspect
 
 from cohortwise.plans import (
     cohorts,
+    costs,
     deployment,
     drift,
     economics,
@@ -13,6 +14,7 @@ from cohortwise.plans import (
     ingestion,
     interpretation,
     preprocessing,
+    refitting,
     study,
     training,
 )
@@ -25,10 +27,12 @@ _MODULES = (
     preprocessing,
     hypotheses,
     training,
+    refitting,
     evaluation,
     interpretation,
     drift,
     economics,
+    costs,
     deployment,
     triage,
     monitors,

@@ -16,9 +16,10 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
-from cohortwise.models.classifiers import FAMILIES, Logistic
 from cohortwise.models.outcome_model import OutcomeModel
-from cohortwise.models.training_sets import Fit, Task, TrainingSets
+from cohortwise.models.settings import FAMILIES, Logistic
+from cohortwise.models.stored_cohort import Fit
+from cohortwise.models.training_sets import Task, TrainingSets
 from cohortwise.operators.frames import derive
 from cohortwise.operators.metrics import predicted
 from cohortwise.protocol import SEED

@@ -7,6 +7,8 @@ import numpy as np
 
 MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
+# After a step that promised this share of the objective, a preconditioner knows the curvature better than past steps.
+_LONG_STEP = 1e-2
 
 # Multiplies a vector by a rough inverse of the Hessian.
 Preconditioner = Callable[[np.ndarray], np.ndarray]
@@ -35,6 +37,8 @@ class Descent:
                 return
             if (curvature := step @ change) > 0:
                 self._history.append((step, change, curvature))
+            if precondition and promised > _LONG_STEP * value:
+                self._history.clear()
         self._accepted = self.point, value, gradient
         direction = self._divided_by_hessian(gradient, precondition or self._scaled)
         self.point, self.settled = self.point - direction, gradient @ direction <= self._tolerance * value

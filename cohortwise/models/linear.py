@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.clinical import exact_bmi
 from cohortwise.functions.expressions import array, literal, number, quote, sigmoid
+from cohortwise.models.examples import Vectors
 from cohortwise.operators.frames import collect_bounded, derive, small_table
 from cohortwise.sources.tables import SCHEMAS
 
@@ -21,6 +22,10 @@ class LinearClassifier:
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.intercept
 
+    def margins(self, vectors: Vectors) -> np.ndarray:
+        products = [matrix @ np.take(self.weights, columns) for _, columns, matrix in vectors.pieces()]
+        return np.concatenate(products) + self.intercept
+
 
 @dataclass(frozen=True)
 class Term:

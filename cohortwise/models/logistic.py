@@ -1,87 +1,78 @@
-"""L2-regularized logistic regression for many fits and penalties in the same passes over the data.
+"""L2-regularized linear models, logistic by default, for many fits and penalties in the same passes.
 
-Tuning and cross-validation need hundreds of small models. Fitted one at a time, each would read its rows
-about a hundred times; with Newton's method, about ten passes settle all of them together.
+Every model takes its own L-BFGS steps, and one pass gives the loss and gradient of all. The pass also sums the
+Hessian of a few leading inputs and the diagonal of the rest. With that as a preconditioner, collinear measures and
+rare levels cost few extra passes, and nothing grows with the square of the number of levels.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from cohortwise.functions.expressions import literal_list
+from cohortwise.models.examples import Examples, ExampleSets
+from cohortwise.models.lbfgs import Descent
 from cohortwise.models.linear import LinearClassifier
-from cohortwise.operators.blocks import Partials, group_positions, sum_blocks, to_matrix
-from cohortwise.operators.frames import project
-from cohortwise.operators.stage import FIT
-from cohortwise.protocol import LABEL
+from cohortwise.models.losses import LOG_LOSS, Loss
+from cohortwise.models.settings import Logistic
+from cohortwise.operators.shards import Kernel, Sums
 
-MAX_PASSES = 100
-# Once a step promises less than this share of the objective, taking it leaves about its square.
-TOLERANCE = 1e-5
+MAX_PASSES = 2000
+TOLERANCE = 1e-9
+LEADING_INPUTS = 48
 
 
-@dataclass
-class _Descent:
-    """One model's progress. The last weight is the intercept, which is not penalized."""
+def fit_linear_models(
+    sets: ExampleSets, models: Sequence[tuple[int, Logistic]], loss: Loss = LOG_LOSS
+) -> Iterator[tuple[int, LinearClassifier]]:
+    """Yield the number and the result of each ``(fit, settings)`` as it settles. A classifier needs both outcomes.
 
-    fit: int
-    c: float
-    weights: np.ndarray
-    accepted: np.ndarray | None = None
-    objective: float = np.inf
-    settled: bool = False
-
-    def advance(self, sums: np.ndarray) -> None:
-        size = len(self.weights)
-        penalized = np.append(np.ones(size - 1), 0.0)
-        objective = self.c * sums[0] + penalized @ self.weights**2 / 2
-        if objective > self.objective:
-            self.weights = (self.weights + self.accepted) / 2
-            return
-        gradient = self.c * sums[1 : size + 1] + penalized * self.weights
-        hessian = self.c * sums[size + 1 :].reshape(size, size) + np.diag(penalized)
-        step = np.linalg.lstsq(hessian, gradient)[0]
-        self.accepted, self.objective, self.weights = self.weights, objective, self.weights - step
-        self.settled = gradient @ step / 2 <= TOLERANCE * objective
-
-
-def probability(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))
-
-
-def fit_logistic_models(
-    rows: DataFrame, models: Sequence[tuple[int, int, float]], label: str = LABEL
-) -> list[LinearClassifier]:
-    """Fit one model per ``(fit_id, width of its features, C)``. Each fit needs rows of both outcomes.
-
-    The weights minimize C times the summed log-loss plus half the sum of their squares.
+    The weights minimize C times the summed loss plus half the sum of their squares. The intercept is free.
     """
-    descents = [_Descent(fit, c, np.zeros(width + 1)) for fit, width, c in models]
-    vectors = project(rows, FIT, "features", outcome=f"double({label})")
+    # A point is the intercept followed by the weights.
+    descents = {no: Descent(np.zeros(1 + sets.widths[fit]), TOLERANCE) for no, (fit, _) in enumerate(models)}
+    evaluate = Kernel(_loss_and_derivatives, loss)
     for _ in range(MAX_PASSES):
-        active: dict[int, dict[int, np.ndarray]] = {}
-        for model_no, descent in enumerate(descents):
-            if not descent.settled:
-                active.setdefault(descent.fit, {})[model_no] = descent.weights
-        if not active:
-            return [LinearClassifier(done.weights[:-1].tolist(), float(done.weights[-1])) for done in descents]
-        needed = vectors.where(f"{FIT} IN ({literal_list(active)})")
-        for (model_no,), sums in sum_blocks(needed, partial(_loss_and_derivatives, active)).items():
-            descents[model_no].advance(sums)
-    raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
-
-
-def _loss_and_derivatives(active: dict[int, dict[int, np.ndarray]], batch: pa.RecordBatch) -> Partials:
-    for fit, positions in group_positions(batch[FIT].to_numpy()):
-        inputs = np.column_stack([to_matrix(batch["features"].take(positions)), np.ones(len(positions))])
-        outcomes = batch["outcome"].to_numpy()[positions]
-        for model_no, weights in active[fit].items():
-            log_odds = inputs @ weights
-            p = probability(log_odds)
-            weighted = inputs * np.sqrt(p * (1 - p))[:, None]
-            loss = np.logaddexp(0, log_odds).sum() - outcomes @ log_odds
-            yield (model_no,), np.concatenate([[loss], (p - outcomes) @ inputs, (weighted.T @ weighted).ravel()])
+        if not descents:
+            return
+        points: dict[int, dict[int, np.ndarray]] = {}
+        for no, descent in descents.items():
+            points.setdefault(models[no][0], {})[no] = descent.point
+        for no, sums in sets.shards.sum(evaluate.given(points)).items():
+            _advance(descents[no], models[no][1].c * sums)
+            if descents[no].settled:
+                intercept, *weights = descents.pop(no).point.tolist()
+                yield no, LinearClassifier(weights, intercept)
+    raise ArithmeticError(f"A linear model did not converge in {MAX_PASSES} passes.")
+
+
+def _advance(descent: Descent, sums: np.ndarray) -> None:
+    size, n_leading = len(descent.point), min(len(descent.point), LEADING_INPUTS)
+    (loss,), gradient, diagonal, leading = np.split(sums, [1, 1 + size, 1 + 2 * size])
+    is_penalized = np.arange(size) > 0
+    inverse = np.linalg.pinv(leading.reshape(n_leading, -1) + np.diag(is_penalized[:n_leading]), hermitian=True)
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        return np.append(inverse @ vector[:n_leading], vector[n_leading:] / (diagonal[n_leading:] + 1))
+
+    weights = descent.point * is_penalized
+    descent.advance(loss + weights @ weights / 2, gradient + weights, precondition)
+
+
+def _loss_and_derivatives(
+    loss: Loss, points: dict[int, dict[int, np.ndarray]], examples_of: Callable[[int], Examples]
+) -> Sums:
+    """Per model: the loss, its gradient, its Hessian's diagonal, and the Hessian of the leading inputs."""
+    for fit, own in points.items():
+        examples, stacked = examples_of(fit), np.array(list(own.values()))
+        for rows, columns, matrix in examples.features.pieces():
+            inputs, used = np.column_stack([np.ones(len(matrix)), matrix]), np.append(0, 1 + columns)
+            margins, targets = stacked[:, used] @ inputs.T, examples.targets[rows]
+            residuals, curvatures = loss.derivatives(margins, targets)
+            gradients, diagonals = np.zeros((2, *stacked.shape))
+            gradients[:, used], diagonals[:, used] = -residuals @ inputs, curvatures @ inputs**2
+            sums = np.column_stack([loss.values(margins, targets).sum(axis=1), gradients, diagonals])
+            leading, hessian = used[used < LEADING_INPUTS], np.zeros((min(stacked.shape[1], LEADING_INPUTS),) * 2)
+            for no, own_sums, roots in zip(own, sums, np.sqrt(curvatures)):
+                weighted = inputs[:, : len(leading)] * roots[:, None]
+                hessian[np.ix_(leading, leading)] = weighted.T @ weighted
+                yield no, np.append(own_sums, hessian)

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.expressions import column_list
-from cohortwise.models.classifiers import CLASSIFIERS, FAMILIES, Classifier, Settings
-from cohortwise.models.logistic import probability
+from cohortwise.models.linear import LinearClassifier
+from cohortwise.models.losses import probability
+from cohortwise.models.network import Network
 from cohortwise.models.preparation import FEATURES, Preparation
+from cohortwise.models.settings import FAMILIES, Settings
+from cohortwise.models.trees import TreeEnsemble
 from cohortwise.operators.blocks import to_matrix
 from cohortwise.operators.calibration import IsotonicMaps
 from cohortwise.operators.frames import derive, project
@@ -25,6 +28,9 @@ from cohortwise.sources.tables import read_split, table_path
 BEST = "best"
 _OUTLINE = "model.json"
 
+Classifier = LinearClassifier | TreeEnsemble | Network
+CLASSIFIERS = {kind.__name__: kind for kind in (LinearClassifier, TreeEnsemble, Network)}
+
 
 def with_log_odds(rows: DataFrame, classifier: Classifier, name: str = "log_odds") -> DataFrame:
     """Add the log-odds of a good outcome for the vector ``features``."""

@@ -1,144 +1,97 @@
-"""Synthetic minority oversampling (SMOTE; Chawla et al. 2002) without comparing all pairs of rows.
+"""Synthetic minority oversampling (SMOTE; Chawla et al. 2002), for any number of fits at once."""
 
-Minority rows are ordered along a Z-order curve, which keeps near rows together, and cut into blocks of a
-few thousand. Neighbours are searched inside each block, so they are exact while the minority fits one
-block and close to exact beyond. Blocks are cut by position, so no cluster of equal rows can swell one.
-"""
-
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortwise.functions.expressions import lookup, quote
-from cohortwise.operators.blocks import Partials, group_positions, sum_blocks, to_matrix, to_vectors
-from cohortwise.operators.frames import derive, project
-from cohortwise.operators.ordering import numbered
-from cohortwise.operators.stage import FIT, as_one_fit
+from cohortwise.functions.expressions import quote
+from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.neighbours import BlockKey, Neighbourhood, Search, nearest_neighbours
+from cohortwise.operators.blocks import to_vectors
+from cohortwise.operators.shards import Shards
 from cohortwise.protocol import KEY, LABEL, SEED
-from cohortwise.session import parallelism
 
-NEIGHBOURS = 5
-BLOCK_ROWS = 3072
-_CURVE_BITS = 48
-_SEARCH_ROWS = 256
+MOST_BLOCKS = 10_000_000
 _EMITTED_ROWS = 16_384
 
 
-@dataclass(frozen=True)
-class _Minority:
-    """A fit's rarer outcome: how many rows it has and lacks, and where they lie."""
-
-    outcome: int
-    n: int
-    shortfall: int
-    centre: np.ndarray
-    spread: np.ndarray
+class Synthetic(NamedTuple):
+    """Some of a fit's new rows, under the keys of their bases. ``places`` spreads all of a fit's evenly over [0, 1)."""
 
-    def curve_position(self, features: np.ndarray) -> np.ndarray:
-        """Interleave the bits of each axis's rough percentile, always halving the axis that is widest."""
-        shares = (1 + np.tanh(0.85 * (features - self.centre) / np.where(self.spread > 0, self.spread, 1))) / 2
-        widths, position = self.spread.copy(), np.zeros(len(features), dtype=np.int64)
-        for _ in range(_CURVE_BITS):
-            axis = widths.argmax()
-            upper = shares[:, axis] >= 0.5
-            position, shares[:, axis] = 2 * position + upper, 2 * shares[:, axis] - upper
-            widths[axis] /= 2
-        return position
+    fit: int
+    examples: Examples
+    neighbour_keys: np.ndarray
+    gaps: np.ndarray
+    places: np.ndarray
 
 
-def smote(rows: DataFrame, label: str = LABEL, key: str = KEY, seed: int = SEED, **options: int) -> DataFrame:
+def smote(rows: DataFrame, label: str = LABEL, key: str = KEY, seed: int = SEED, search: Search = Search()) -> DataFrame:
     """Synthetic rows that bring the rarer outcome level with the other; none if it has fewer than six rows.
 
     Each has ``features`` = base + ``gap`` * (neighbour - base), where ``base_id`` is a random minority row
     and ``neighbour_id`` one of its five nearest. The key must be a unique integer.
     """
-    return smote_each(as_one_fit(rows), label, key, seed, **options).drop(FIT)
-
-
-def smote_each(
-    rows: DataFrame, label: str = LABEL, key: str = KEY, seed: int = SEED, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """``smote`` within each ``fit_id``."""
-    vectors = project(rows, FIT, "features", key=f"bigint({quote(key)})", outcome=quote(label))
-    vectors = vectors.where("outcome IN (0, 1)")
-    minorities = _minorities(vectors)
-
-    @F.arrow_udf("bigint")
-    def curve_position(fits: pa.Array, features: pa.Array) -> pa.Array:
-        found = np.zeros(len(fits), dtype=np.int64)
-        for fit, positions in group_positions(fits.to_numpy()):
-            found[positions] = minorities[fit].curve_position(to_matrix(features.take(positions)))
-        return pa.array(found)
-
-    def synthesize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.Table.from_batches(list(batches)).sort_by("place")
-        yield from _synthesize(block, minorities[block[FIT][0].as_py()], seed)
-
-    rarer = lookup(FIT, {fit: minority.outcome for fit, minority in minorities.items()})
-    last_block = lookup(FIT, {fit: max(minority.n // block_rows - 1, 0) for fit, minority in minorities.items()})
-    located = vectors.where(f"outcome = {rarer}").withColumn("curve", curve_position(FIT, "features"))
-    placed = numbered(located, [FIT], ["curve", "key"], "place")
-    blocks = derive(placed, block=f"least((place - 1) DIV {block_rows}, {last_block})")
-    blocks = blocks.repartition(parallelism(rows.sparkSession), FIT, "block").groupBy(FIT, "block")
-    schema = f"{FIT} int, base_id bigint, neighbour_id bigint, gap double, outcome int, features array<double>"
-    return blocks.applyInArrow(synthesize, schema).withColumnRenamed("outcome", label)
-
-
-def _minorities(vectors: DataFrame) -> dict[int, _Minority]:
-    def power_sums(batch: pa.RecordBatch) -> Partials:
-        for group, positions in group_positions(2 * batch[FIT].to_numpy() + batch["outcome"].to_numpy()):
-            features = to_matrix(batch["features"].take(positions))
-            yield divmod(group, 2), np.stack([(features**power).sum(axis=0) for power in range(3)])
-
-    sums = {group: total.reshape(3, -1) for group, total in sum_blocks(vectors.drop("key"), power_sums).items()}
-    sizes = {group: int(total[0, 0]) for group, total in sums.items()}
-    minorities = {}
-    for (fit, outcome), n in sizes.items():
-        shortfall = sizes.get((fit, 1 - outcome), 0) - n
-        if shortfall > 0 and n > NEIGHBOURS:
-            _, mean, mean_square = sums[fit, outcome] / n
-            spread = np.sqrt(np.maximum(mean_square - mean**2, 0))
-            # Rounding hides the order in which Spark happened to add the sums up.
-            minorities[fit] = _Minority(outcome, n, shortfall, mean.round(4), spread.round(4))
-    return minorities
-
-
-def _synthesize(block: pa.Table, minority: _Minority, seed: int) -> Iterator[pa.RecordBatch]:
-    features, keys = to_matrix(block["features"].combine_chunks()), block["key"].to_numpy()
-    before, through = block["place"][0].as_py() - 1, block["place"][-1].as_py()
-    quota = minority.shortfall * through // minority.n - minority.shortfall * before // minority.n
-    nearest = _nearest(features)
-    random = np.random.default_rng((seed, before))
-    for done in range(0, quota, _EMITTED_ROWS):
-        size = min(_EMITTED_ROWS, quota - done)
-        bases = random.integers(len(keys), size=size)
-        neighbours = nearest[bases, random.integers(NEIGHBOURS, size=size)]
-        gaps = random.random(size)
-        yield pa.record_batch(
-            {
-                FIT: pa.repeat(block[FIT][0], size),
-                "base_id": keys[bases],
-                "neighbour_id": keys[neighbours],
-                "gap": gaps,
-                "outcome": np.full(size, minority.outcome, dtype=np.int32),
-                "features": to_vectors(features[bases] + gaps[:, None] * (features[neighbours] - features[bases])),
-            }
-        )
-
-
-def _nearest(features: np.ndarray) -> np.ndarray:
-    """The positions of each row's nearest other rows."""
-    half_norms = (features**2).sum(axis=1) / 2
-    nearest = np.empty((len(features), NEIGHBOURS), dtype=np.intp)
-    for start in range(0, len(features), _SEARCH_ROWS):
-        remoteness = half_norms - features[start : start + _SEARCH_ROWS] @ features.T
-        searchers = np.arange(len(remoteness))
-        taken = start + searchers
-        for rank in range(NEIGHBOURS):
-            remoteness[searchers, taken] = np.inf
-            taken = nearest[start + searchers, rank] = remoteness.argmin(axis=1)
-    return nearest
+
+    def as_batch(new: Synthetic) -> pa.RecordBatch:
+        bases = new.examples
+        columns = [bases.keys, new.neighbour_keys, new.gaps, bases.targets, to_vectors(bases.features.dense)]
+        return pa.record_batch(columns, ["base_id", "neighbour_id", "gap", label, "features"])
+
+    synthetic = smote_each(ExampleSets.of(rows.where(f"{quote(label)} IN (0, 1)"), label, key, seed), search)
+    schema = f"base_id bigint, neighbour_id bigint, gap double, {quote(label)} int, features array<double>"
+    return synthetic.to_frame(partial(map, as_batch), schema)
+
+
+def smote_each(sets: ExampleSets, search: Search = Search()) -> Shards:
+    """``smote`` within each fit. The result's blocks yield ``Synthetic`` rows."""
+    found, shortfalls = minority_neighbours(sets, search)
+    sizes = found.sum(lambda blocks: ((block.key, len(block.nearest)) for block in blocks), MOST_BLOCKS)
+    quotas: dict[BlockKey, range] = {}
+    for fit, shortfall in shortfalls.items():
+        keys = sorted(key for key in sizes if key[0] == fit)
+        shares = np.array([sizes[key] for key in keys], float)
+        ends = np.random.default_rng(sets.seed).multinomial(shortfall, shares / shares.sum()).cumsum().tolist()
+        quotas.update(zip(keys, map(range, [0, *ends], ends)))
+    return found.map(partial(_synthesize, quotas, shortfalls, sets.seed))
+
+
+def minority_neighbours(sets: ExampleSets, search: Search = Search()) -> tuple[Shards, dict[int, int]]:
+    """The ``nearest_neighbours`` among each fit's rows of the rarer outcome, and how many rows that outcome lacks."""
+
+    def outcome_counts(examples_of: Callable[[int], Examples], fit: int) -> np.ndarray:
+        return np.bincount(examples_of(fit).targets.astype(int), minlength=2)
+
+    counts = sets.shards.reduce_each(range(len(sets.widths)), outcome_counts, np.add)
+    uneven = {fit: own for fit, own in counts.items() if search.k < own.min() < own.max()}
+
+    def minority(examples_of: Callable[[int], Examples], fit: int) -> Examples:
+        examples = examples_of(fit)
+        return examples.take(np.flatnonzero(examples.targets == uneven[fit].argmin()))
+
+    minorities = sets.shards.map(lambda examples_of: partial(minority, examples_of))
+    found = nearest_neighbours(minorities, {fit: int(own.min()) for fit, own in uneven.items()}, search)
+    return found, {fit: int(np.ptp(own)) for fit, own in uneven.items()}
+
+
+def _synthesize(
+    quotas: Mapping[BlockKey, range], shortfalls: Mapping[int, int], seed: int, blocks: Sequence[Neighbourhood]
+) -> Iterator[Synthetic]:
+    for (fit, block_no), rows, pool, nearest in blocks:
+        random, quota = np.random.default_rng((seed, block_no + 1)), quotas[fit, block_no]
+        for start in quota[::_EMITTED_ROWS]:
+            numbers = np.arange(start, min(start + _EMITTED_ROWS, quota.stop))
+            chosen, ranks = (random.integers(n, size=len(numbers)) for n in nearest.shape)
+            bases, neighbours, gaps = rows.take(chosen), pool.take(nearest[chosen, ranks]), random.random(len(numbers))
+            draws = random.integers(2**64, size=len(numbers), dtype=np.uint64)
+            new = bases._replace(features=_between(bases.features, neighbours.features, gaps[:, None]), draws=draws)
+            yield Synthetic(fit, new, neighbours.keys, gaps, numbers / shortfalls[fit])
+
+
+def _between(bases: Vectors, neighbours: Vectors, gaps: np.ndarray) -> Vectors:
+    values = np.hstack([(1 - gaps) * bases.values, gaps * neighbours.values], dtype=np.float32)
+    dense = bases.dense + gaps * (neighbours.dense - bases.dense)
+    return Vectors(dense, np.hstack([bases.positions, neighbours.positions]), values)

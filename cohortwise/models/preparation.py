@@ -1,19 +1,18 @@
 """From raw patient rows to the numeric vectors that models train and score on."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import array, literal
+from cohortwise.functions.expressions import array
 from cohortwise.operators.cleaning import Standardizer, Winsorizer
 from cohortwise.operators.encoding import CategoryEncoder
 from cohortwise.operators.features import FeatureEngineer
 from cohortwise.operators.frames import derive, project, small_table
 from cohortwise.operators.imputation import ChainedImputer
-from cohortwise.operators.stage import Stage, per_fit
+from cohortwise.operators.stage import Stage
 from cohortwise.protocol import CATEGORICALS, MEASURES, MODEL_NUMBERS
 from cohortwise.session import run_together
 from cohortwise.sources.storage import read_document, write_document
@@ -31,7 +30,7 @@ class Preparation(Stage):
     their 1% and 99% quantiles and scales them; categories take their most frequent level for a null and
     drop their first level. The preset 'basic' fills and scales the ten measures and keeps every level.
 
-    A number that a fit goes ``without`` is blanked after the features are derived. It then helps to fill
+    A number that it goes ``without`` is blanked after the features are derived. It then helps to fill
     nothing and comes out as a constant 0.
     """
 
@@ -43,67 +42,39 @@ class Preparation(Stage):
     without: str | None = None
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int, preset: str = "model") -> list[Self]:
-        return cls.fit_and_apply(rows, n_fits, "true", preset)[0]
-
-    @classmethod
-    def fit_and_apply(
-        cls,
-        rows: DataFrame,
-        n_fits: int,
-        learns: str,
-        preset: str = "model",
-        without: Sequence[str | None] = (),
-    ) -> tuple[list[Self], DataFrame]:
-        """Learn from the rows that meet the condition ``learns``, and prepare all rows along the way.
-
-        Nothing the size of the rows is stored. Each step's aggregates apply the steps before it as they read.
-        """
+    def fit(cls, rows: DataFrame, preset: str = "model") -> Self:
+        """Nothing the size of the rows is stored. Each step's aggregates apply the steps before it as they read."""
         if preset not in PRESETS:
             raise ValueError(f"Unknown preset {preset!r}; choose one of {PRESETS}.")
         full = preset == "model"
         numbers = MODEL_NUMBERS if full else MEASURES
-        without = without or [None] * n_fits
-
-        def learn_numbers() -> tuple[list, DataFrame]:
-            current, engineers, winsorizers = rows, [None] * n_fits, [None] * n_fits
-            if full:
-                engineers = FeatureEngineer.fit_each(current.where(learns), n_fits)
-                current = _blank(FeatureEngineer.transform_each(engineers, current), without)
-            imputers = ChainedImputer.fit_each(current.where(learns), n_fits, numbers)
-            current = ChainedImputer.transform_each(imputers, current)
-            if full:
-                winsorizers = Winsorizer.fit_each(current.where(learns), n_fits, numbers)
-                current = Winsorizer.transform_each(winsorizers, current)
-            scalers = Standardizer.fit_each(current.where(learns), n_fits, numbers)
-            return [engineers, imputers, winsorizers, scalers], current
-
-        def learn_categories() -> list[CategoryEncoder]:
-            return CategoryEncoder.fit_each(rows.where(learns), n_fits, CATEGORICALS, full)
-
-        (steps, cleaned), encoders = run_together(rows.sparkSession, [learn_numbers, learn_categories])
-        stages = [cls(*fitted) for fitted in zip(*steps, encoders, without, strict=True)]
-        return stages, cls._assemble(stages, cleaned)
 
-    @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        if stages[0].engineer:
-            rows = FeatureEngineer.transform_each([stage.engineer for stage in stages], rows)
-            rows = _blank(rows, [stage.without for stage in stages])
-        rows = ChainedImputer.transform_each([stage.imputer for stage in stages], rows)
-        if stages[0].winsorizer:
-            rows = Winsorizer.transform_each([stage.winsorizer for stage in stages], rows)
-        return cls._assemble(stages, rows)
-
-    @staticmethod
-    def _assemble(stages: Sequence["Preparation"], cleaned: DataFrame) -> DataFrame:
-        numbers = stages[0].number_names
-        scaled = Standardizer.transform_each([stage.scaler for stage in stages], cleaned)
+        def learn_numbers() -> tuple[Stage | None, ...]:
+            engineer = FeatureEngineer.fit(rows) if full else None
+            engineered = engineer.transform(rows) if full else rows
+            imputer = ChainedImputer.fit(engineered, numbers)
+            filled = imputer.transform(engineered)
+            winsorizer = Winsorizer.fit(filled, numbers) if full else None
+            clamped = winsorizer.transform(filled) if full else filled
+            return engineer, imputer, winsorizer, Standardizer.fit(clamped, numbers)
+
+        learn_categories = partial(CategoryEncoder.fit, rows, CATEGORICALS, full)
+        steps, encoder = run_together(rows.sparkSession, [learn_numbers, learn_categories])
+        return cls(*steps, encoder)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        if self.engineer:
+            rows = self.engineer.transform(rows)
+        if self.without:
+            rows = derive(rows, **{self.without: "double(NULL)"})
+        others = [name for name in rows.columns if name not in self.number_names]
+        for step in filter(None, (self.imputer, self.winsorizer, self.scaler, self.encoder)):
+            rows = step.transform(rows)
         return project(
-            CategoryEncoder.transform_each([stage.encoder for stage in stages], scaled),
-            *(name for name in cleaned.columns if name not in numbers),
-            numbers=array(f"coalesce({name}, 0D)" for name in numbers),
-            indicators="drop_first" if stages[0].preset == "model" else "all_levels",
+            rows,
+            *others,
+            numbers=array(f"coalesce({name}, 0D)" for name in self.number_names),
+            indicators="drop_first" if self.preset == "model" else "all_levels",
         )
 
     @property
@@ -114,10 +85,6 @@ class Preparation(Stage):
     def number_names(self) -> list[str]:
         return self.imputer.columns
 
-    @property
-    def width(self) -> int:
-        return len(self.number_names) + self.encoder.width(drop_first=self.preset == "model")
-
     def positions(self) -> DataFrame:
         """The ``name`` of each ``position``, from 0, of each ``vector``."""
         indicators = derive(self.encoder.positions(drop_first=self.preset == "model"), vector="'indicators'")
@@ -150,9 +117,3 @@ class Preparation(Stage):
             CategoryEncoder.load(spark, folder),
             outline["without"],
         )
-
-
-def _blank(rows: DataFrame, without: Sequence[str | None]) -> DataFrame:
-    dropped = per_fit(map(literal, without))
-    blanked = {name: f"IF({dropped} = {literal(name)}, NULL, {name})" for name in filter(None, without)}
-    return derive(rows, **blanked) if blanked else rows

@@ -4,22 +4,25 @@ Each analysis has a function that names the fits it needs. Prepare them once as
 models that several analyses share are then made only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import over
 from cohortwise.models.budgets import Budget
-from cohortwise.models.classifiers import Settings
 from cohortwise.models.outcome_model import CalibratedModel
-from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, VALIDATION, Fit, Task, TrainingSets
+from cohortwise.models.settings import Settings
+from cohortwise.models.stored_cohort import FITTED, TEST, VALIDATION, Fit
+from cohortwise.models.training_sets import Task, TrainingSets
 from cohortwise.operators.calibration import IsotonicMaps, calibration_verdicts
 from cohortwise.operators.frames import derive, project, small_table, summarize
 from cohortwise.operators.metrics import confusion, model_metrics
 from cohortwise.operators.sampling import stratified_folds
 from cohortwise.protocol import ENGINEERED, KEY, LABEL, LABELLED, MODEL_INPUTS, SEED
+from cohortwise.session import run_together
 from cohortwise.sources.storage import checkpoint
 
 FOLDS = 5
@@ -27,27 +30,26 @@ REPEATS = 3
 TRAINING_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 _IS_TEST = "split_name = 'test'"
-WHOLE = Fit(learns="split_name = 'train' AND repeat_no = 1", tests=_IS_TEST)
+WHOLE = Fit(learns="split_name = 'train'", tests=_IS_TEST)
 
 
-def without_folds(members: DataFrame) -> DataFrame:
-    """Patients with a ``split_name``, ready for the fits that use the whole training side."""
-    return project(members, KEY, LABEL, *RAW_INPUTS, "split_name", repeat_no="1")
+def with_folds(members: DataFrame, repeats: int = 1, seed: int = SEED, stratum: str = LABEL) -> DataFrame:
+    """Deal the training side of patients with a ``split_name`` to folds: ``fold_1`` in the first repeat, and so on.
 
-
-def with_folds(members: DataFrame, repeats: int = 1, seed: int = SEED) -> DataFrame:
-    """Patients with a ``split_name``, with the training side dealt to folds once per repeat."""
-    members = project(members, KEY, LABEL, *RAW_INPUTS, "split_name")
-    folded = stratified_folds(members.where("split_name = 'train'"), FOLDS, repeats, seed=seed)
-    return folded.unionByName(members.where(_IS_TEST), allowMissingColumns=True)
+    ``place`` is a patient's position in the first repeat's shuffle. Only patients whose ``stratum`` is 0 or 1 are dealt.
+    """
+    training = project(members.where(WHOLE.learns), KEY, stratum=stratum)
+    dealt = stratified_folds(training, FOLDS, repeats, "stratum", seed=seed)
+    folds = {f"fold_{repeat}": f"max(IF(repeat_no = {repeat}, fold_no, NULL))" for repeat in range(1, repeats + 1)}
+    return members.join(summarize(dealt, [KEY], place="max(IF(repeat_no = 1, place, NULL))", **folds), KEY, "left")
 
 
 def fold_fits(repeats: int = 1, share: float = 1.0) -> list[Fit]:
     """Per repeat and fold: learn from a share of the other folds and validate on the whole fold."""
     return [
         Fit(
-            learns=f"repeat_no = {repeat} AND fold_no != {fold} AND place < {share}",
-            validates=f"repeat_no = {repeat} AND fold_no = {fold}",
+            learns=f"fold_{repeat} != {fold} AND place < {share}",
+            validates=f"fold_{repeat} = {fold}",
             tests=_IS_TEST if repeat == 1 and share == 1 else "false",
         )
         for repeat in range(1, repeats + 1)
@@ -65,25 +67,31 @@ def ablation_fits(features: Sequence[str] = ENGINEERED) -> list[Fit]:
 
 @dataclass(frozen=True)
 class Trial:
+    """``merit`` is the mean over the folds."""
+
     trial_no: int
     settings: Settings
-    mean_f1: float
+    merit: float
     is_best: bool
 
 
-def search(sets: TrainingSets, budget: Budget) -> list[Trial]:
-    """Seeded random search for each family's best mean F1 over ``fold_fits()``; ties go to the earlier trial.
+def search(
+    sets: TrainingSets, budget: Budget, merits: Callable[[list[Task], str], Sequence[float]] | None = None
+) -> list[Trial]:
+    """Search for each family's best settings over ``fold_fits()``, by default by F1. Ties go to the earlier trial.
 
-    Every trial is fitted with exactly its drawn settings on every fold.
+    Every trial is fitted with exactly its own settings on every fold. The families are searched side by side.
     """
-    drawn = {family: budget.draw(family, sets.seed) for family in budget.trials}
-    candidates = [settings for own in drawn.values() for settings in own]
-    scores = sets.f1([Task(fit, settings) for settings in candidates for fit in fold_fits()], VALIDATION)
-    mean_f1 = dict(zip(candidates, map(fmean, _per_fold_group(scores))))
+
+    def evaluate(batch: Sequence[Settings]) -> list[float]:
+        tasks = [Task(fit, settings) for settings in batch for fit in fold_fits()]
+        return [fmean(folds) for folds in _per_fold_group((merits or sets.f1)(tasks, VALIDATION))]
+
+    searches = [partial(budget.spend, family, sets.seed, evaluate) for family in budget.trials]
     return [
-        Trial(trial_no, settings, mean_f1[settings], settings is max(own, key=mean_f1.get))
-        for own in drawn.values()
-        for trial_no, settings in enumerate(own, 1)
+        Trial(trial_no, settings, merit, settings is max(tried, key=tried.get))
+        for tried in run_together(sets.spark, searches)
+        for trial_no, (settings, merit) in enumerate(tried.items(), 1)
     ]
 
 

@@ -1,60 +1,56 @@
-"""Prepared and oversampled rows for many fits at once, and the training and scoring of models on them.
+"""The rows of many fits, and the training and scoring of any number of models on them.
 
-Every fold, share and ablation learns its own preparation and oversampling from its own rows, so nothing
-leaks from held-out rows. They all go through the same few passes, told apart by ``fit_id``.
-
-The cohort is stored once with each row's roles, and repeated per fit only inside the aggregates that learn.
-Each fit's prepared vectors are then written once, as Parquet, for the hundreds of passes that training takes.
+Every fold, share and ablation learns its own preparation and oversampling from its own rows, so nothing leaks from
+held-out rows. Only the synthetic rows are stored for each fit. All models of a family share their passes.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortwise.functions.expressions import array, literal_list
-from cohortwise.models.classifiers import BoostedTrees, Classifier, Logistic, Settings, train_with_mllib
+from cohortwise.functions.expressions import quote
+from cohortwise.models.boosting import GrownTrees, boost, grow_forests, with_covers
+from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.ledger import Entry, FitLedger, Trained
 from cohortwise.models.linear import LinearClassifier
-from cohortwise.models.logistic import fit_logistic_models, probability
+from cohortwise.models.logistic import fit_linear_models
+from cohortwise.models.losses import LOG_LOSS
+from cohortwise.models.network import train_networks
 from cohortwise.models.outcome_model import OutcomeModel
-from cohortwise.models.oversampling import smote_each
-from cohortwise.models.preparation import FEATURES, Preparation
-from cohortwise.models.trees import TreeEnsemble
-from cohortwise.operators.blocks import Partials, group_positions, sum_blocks, to_matrix
-from cohortwise.operators.frames import collect_bounded, project, spread, summarize
-from cohortwise.operators.metrics import confusion
-from cohortwise.operators.stage import FIT
-from cohortwise.protocol import CATEGORICALS, KEY, LABEL, LABELLED, MEASURES, SEED
-from cohortwise.session import parallelism, run_together
-from cohortwise.sources.storage import checkpoint, scratch_table
-
-RAW_INPUTS = (*MEASURES, "treatment_cost", *CATEGORICALS)
-FITTED, SYNTHETIC, VALIDATION, TEST = "fitted", "synthetic", "validation", "test"
-ROWS_PER_SHARD = 25_000
-
-
-@dataclass(frozen=True)
-class Fit:
-    """Which rows one fit learns from, validates on and is tested on, as SQL conditions."""
-
-    learns: str
-    validates: str = "false"
-    tests: str = "false"
-    without: str | None = None
-
-    @property
-    def role(self) -> str:
-        return (
-            f"CASE WHEN ({self.learns}) AND {LABELLED} THEN '{FITTED}'"
-            f" WHEN {self.validates} THEN '{VALIDATION}' WHEN {self.tests} THEN '{TEST}' END"
-        )
+from cohortwise.models.oversampling import Synthetic, smote_each
+from cohortwise.models.preparation import Preparation
+from cohortwise.models.settings import Settings
+from cohortwise.models.stored_cohort import FITTED, OUTCOME, CohortBlock, Fit, StoredCohort, Target
+from cohortwise.operators.blocks import group_positions
+from cohortwise.operators.shards import Shards
+from cohortwise.protocol import KEY, SEED
+from cohortwise.session import run_together
+
+SYNTHETIC = "synthetic"
+# Finished models wait this long for others to be recorded with.
+RECORD_SECONDS = 30
+
+_SOLVERS = {
+    "logistic": fit_linear_models,
+    "linear": fit_linear_models,
+    "boosted": boost,
+    "leafwise": boost,
+    "forest": grow_forests,
+    "neural": train_networks,
+}
+
+# What models are shown of some rows.
+Inputs = Callable[[Examples], Vectors]
+_AS_GIVEN: Inputs = attrgetter("features")
 
 
 class Task(NamedTuple):
@@ -65,134 +61,173 @@ class Task(NamedTuple):
 
 
 class TrainingSets:
-    """The rows of every fit, kept as a table in the shared folder, and the models trained on them so far."""
-
-    def __init__(self, patients: DataFrame, fits: Iterable[Fit], oversample: bool = True, seed: int = SEED):
+    """Patients with a unique key, stored for some fits, and the models trained on them so far.
+
+    With a ``ledger``, models are recorded as they finish, and those that an earlier run finished are not trained again.
+    """
+
+    def __init__(
+        self,
+        patients: DataFrame,
+        fits: Iterable[Fit],
+        oversample: bool = True,
+        seed: int = SEED,
+        ledger: FitLedger | None = None,
+        target: Target = OUTCOME,
+    ):
         self.spark, self.seed = patients.sparkSession, seed
-        self._fit_ids = {fit: fit_id for fit_id, fit in enumerate(dict.fromkeys(fits))}
-        self._trained: dict[Task, Classifier] = {}
-
-        roles = project(patients, KEY, LABEL, *RAW_INPUTS, roles=array(fit.role for fit in self._fit_ids))
-        assigned = spread(checkpoint(roles)).selectExpr("*", f"posexplode(roles) AS ({FIT}, role)")
-        assigned = assigned.where("role IS NOT NULL").drop("roles")
-        learns = f"role = '{FITTED}'"
-        sizes = collect_bounded(summarize(assigned.where(learns), [FIT, LABEL], n="count(*)"), "fits")
-        self._sizes = {(fit_id, outcome): n for fit_id, outcome, n in sizes}
-        most_rows = 2 * max(self._sizes.values(), default=1)
-        self._shards = min(math.ceil(most_rows / ROWS_PER_SHARD), parallelism(self.spark))
-
-        without = [fit.without for fit in self._fit_ids]
-        self._preparations, prepared = Preparation.fit_and_apply(assigned, len(without), learns, without=without)
-        self.rows = self._store(project(prepared, FIT, "role", KEY, LABEL, features=FEATURES))
+        self._oversample, self._ledger, self._target = oversample, ledger, target
+        self._target_type = patients.schema[target.column].dataType.simpleString()
+        self._fit_nos = {fit: fit_no for fit_no, fit in enumerate(dict.fromkeys(fits))}
+        self._trained: dict[Task, Trained] = {}
+        self._preparations: dict[Fit, Preparation] = {}
+
+        self._cohort = cohort = StoredCohort(patients, list(self._fit_nos), target, seed)
+        n_dense = len(cohort.number_names)
+        widths = [n_dense + int(recipe.indicators.max()) + 1 for recipe in cohort.recipes]
+        real = self._prepared(cohort.shards.map(lambda block: (block, [])))
+        self.examples = ExampleSets(real, widths, n_dense, cohort.n_rows, seed)
         if oversample:
-            synthetic = smote_each(self.rows.where(learns), seed=seed).withColumnRenamed("base_id", KEY)
-            synthetic = project(synthetic, FIT, KEY, LABEL, "features", role=f"'{SYNTHETIC}'")
-            self.rows = self.rows.unionByName(self._store(synthetic))
-
-    def _store(self, rows: DataFrame) -> DataFrame:
-        """Write each fit to its own folder in a fixed order, so that MLlib's row sampling is repeatable."""
-        shard = F.expr(f"int({FIT} * {self._shards} + pmod(xxhash64({KEY}), {self._shards}))")
-        laid_out = rows.repartitionById(self._shards * len(self._fit_ids), shard)
-        return scratch_table(laid_out.sortWithinPartitions(FIT, KEY, "role", "features"), "training-sets", FIT)
+            n_shards = cohort.shards.count
+            synthetic = smote_each(self.examples).exchange(partial(_deal_evenly, n_shards), n_shards)
+            self.examples = replace(self.examples, shards=self._prepared(cohort.shards.zip(synthetic).stored()))
+            cohort.shards.discard()
 
     def n_fitted(self, fit: Fit) -> int:
         """The number of real rows that a fit learns from."""
-        return sum(self._outcome_sizes(fit))
+        return self._cohort.sizes[self._fit_nos[fit]]
 
     def preparation(self, fit: Fit) -> Preparation:
-        return self._preparations[self._fit_ids[fit]]
-
-    def train(self, tasks: Sequence[Task]) -> list[Classifier]:
-        """Train whichever of the tasks are new: the logistic ones together, the others side by side.
-
-        Boosting adds one tree at a time, so a smaller ensemble is exactly the start of a larger one with the same
-        other settings. Of such tasks only the largest is trained.
-        """
-        sources = _largest_ensembles([*self._trained, *tasks])
-        logistic, others = [], []
-        for task in dict.fromkeys(sources[task] for task in tasks if sources[task] not in self._trained):
-            n_poor, n_good = self._outcome_sizes(task.fit)
-            if n_poor and n_good:
-                (logistic if isinstance(task.settings, Logistic) else others).append(task)
+        if fit not in self._preparations:
+            self._preparations[fit] = self._cohort.preparation(self._fit_nos[fit])
+        return self._preparations[fit]
+
+    def train(self, tasks: Sequence[Task]) -> list[Trained]:
+        """Train whichever of the tasks are new, the families side by side."""
+        new = {self._entry(task): task for task in tasks if task not in self._trained}
+        if self._ledger:
+            self._trained.update({new.pop(entry): model for entry, model in self._ledger.find(new).items()})
+        by_family = defaultdict(list)
+        for task in new.values():
+            if rate_only := self._rate_only(task.fit):
+                self._trained[task] = rate_only
             else:
-                # With one outcome there is nothing to learn but its rate.
-                flat = [0.0] * self._width(task.fit)
-                self._trained[task] = LinearClassifier(flat, math.log((n_good + 0.5) / (n_poor + 0.5)))
-        models = [(self._fit_ids[fit], self._width(fit), settings.c) for fit, settings in logistic]
-        together = partial(fit_logistic_models, self._select(logistic, FITTED, SYNTHETIC), models)
-        linear, *rest = run_together(self.spark, [together, *(partial(self._train_one, task) for task in others)])
-        self._trained.update(zip(logistic + others, linear + rest, strict=True))
-        return [_cut_to_size(self._trained[sources[task]], task.settings) for task in tasks]
-
-    def _train_one(self, task: Task) -> Classifier:
-        rows = self._select([task], FITTED, SYNTHETIC)
-        examples = rows.select(array_to_vector(F.expr("features")), LABEL).toDF("features", "label")
-        if self._shards == 1:
-            # A small fit's time goes into starting MLlib's hundreds of jobs, so give each one task and no lineage.
-            examples = checkpoint(examples.coalesce(1))
-        return train_with_mllib(task.settings, examples, self._width(task.fit), self.seed)
+                by_family[task.settings.family].append(task)
+        run_together(self.spark, [partial(self._train_family, own) for own in by_family.values()])
+        return [self._trained[task] for task in tasks]
 
     def score(self, tasks: Sequence[Task], *roles: str) -> DataFrame:
-        """Each task's ``p`` for its fit's rows in the given roles, in one pass. ``task_no`` counts from 0."""
-        by_fit: dict[int, list[tuple[int, Classifier]]] = {}
-        for task_no, (task, classifier) in enumerate(zip(tasks, self.train(tasks))):
-            by_fit.setdefault(self._fit_ids[task.fit], []).append((task_no, classifier))
-        schema = f"role string, {KEY} bigint, {LABEL} int, task_no int, p double"
-        return self._select(tasks, *roles).mapInArrow(partial(_score_batches, by_fit), schema)
-
-    def f1(self, tasks: Sequence[Task], role: str) -> list[float]:
-        """Each task's F1 on its labelled rows of one role."""
-        results = confusion(self.score(tasks, role).where(LABELLED), ["task_no"])
-        found = {row.task_no: row.f1 for row in collect_bounded(results, "trained models")}
-        return [found.get(task_no, 0.0) for task_no in range(len(tasks))]
-
-    def model(self, task: Task) -> OutcomeModel:
-        """A task's model, complete with its preparation and ready to save, score and explain."""
-        (classifier,) = self.train([task])
-        if isinstance(classifier, TreeEnsemble) and "cover" not in classifier.trees[-1]:
-            rows = project(self._select([task], FITTED, SYNTHETIC), "features")
-            covers = sum_blocks(rows, partial(_count_covers, classifier))[()]
-            for (node, _), cover in zip(classifier.visit(np.empty((0, self._width(task.fit)))), covers, strict=True):
-                node["cover"] = int(cover)
-        return OutcomeModel(self.preparation(task.fit), task.settings, classifier)
+        """Each task's prediction ``p`` for its fit's rows in the given roles, in one pass. ``task_no`` counts from 0."""
+        by_fit, predict = self._by_fit(tasks), self._target.loss.prediction
+        names = ["role", KEY, self._target.column, "task_no", "p"]
 
-    def _select(self, tasks: Sequence[Task], *roles: str) -> DataFrame:
-        fit_ids = sorted({self._fit_ids[task.fit] for task in tasks}) or [None]
-        return self.rows.where(f"{FIT} IN ({literal_list(fit_ids)}) AND role IN ({literal_list(roles)})")
+        def scores(examples_of: Callable[..., Examples]) -> Iterator[pa.RecordBatch]:
+            for role in roles:
+                for task_no, rows, margins in _margins(by_fit, role, examples_of):
+                    n, targets = len(margins), pa.array(rows.targets, from_pandas=True)
+                    columns = [pa.repeat(role, n), rows.keys, targets, np.full(n, task_no), predict(margins)]
+                    yield pa.record_batch(columns, names)
 
-    def _outcome_sizes(self, fit: Fit) -> list[int]:
-        return [self._sizes.get((self._fit_ids[fit], outcome), 0) for outcome in (0, 1)]
+        kinds = ["string", "bigint", self._target_type, "int", "double"]
+        return self.examples.shards.to_frame(scores, ", ".join(map("{} {}".format, map(quote, names), kinds)))
 
-    def _width(self, fit: Fit) -> int:
-        return self.preparation(fit).width
+    def totals(
+        self, tasks: Sequence[Task], role: str, sums: Callable[[np.ndarray, np.ndarray], tuple], inputs: Inputs = _AS_GIVEN
+    ) -> list[list[float]]:
+        """For each task, what ``sums`` makes of margins and targets, added up over its fit's rows of one role."""
+        by_fit = self._by_fit(tasks)
 
+        def partials(examples_of: Callable[..., Examples]) -> Iterator[tuple[int, np.ndarray]]:
+            for task_no, rows, margins in _margins(by_fit, role, examples_of, inputs):
+                yield task_no, np.array(sums(margins, rows.targets))
 
-def _largest_ensembles(tasks: Sequence[Task]) -> dict[Task, Task]:
-    """For each task, the one with most trees among those that differ from it in nothing else."""
+        found = self.examples.shards.sum(partials)
+        return [found[task_no].tolist() for task_no in range(len(tasks))]
 
-    def kind(task: Task) -> Task:
-        return Task(task.fit, replace(task.settings, trees=0)) if isinstance(task.settings, BoostedTrees) else task
-
-    largest = {kind(task): task for task in sorted(tasks, key=lambda task: getattr(task.settings, "trees", 0))}
-    return {task: largest[kind(task)] for task in tasks}
+    def f1(self, tasks: Sequence[Task], role: str) -> list[float]:
+        """Each task's F1 on its labelled rows of one role."""
 
+        def hits_and_mistakes(log_odds: np.ndarray, outcomes: np.ndarray) -> tuple[int, int]:
+            return ((log_odds >= 0) & (outcomes == 1)).sum(), ((log_odds < 0) == outcomes).sum()
 
-def _cut_to_size(classifier: Classifier, settings: Settings) -> Classifier:
-    return TreeEnsemble(classifier.trees[: settings.trees]) if isinstance(classifier, TreeEnsemble) else classifier
+        return [2 * hits / max(2 * hits + wrong, 1) for hits, wrong in self.totals(tasks, role, hits_and_mistakes)]
 
+    def squared_errors(self, tasks: Sequence[Task], role: str, inputs: Inputs = _AS_GIVEN) -> list[float]:
+        """Each task's mean squared error on its rows of one role that have a target, or 0 if none has."""
 
-def _score_batches(
-    by_fit: dict[int, list[tuple[int, Classifier]]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for fit_id, positions in group_positions(batch[FIT].to_numpy()):
-            rows = batch.take(positions)
-            features = to_matrix(rows["features"])
-            for task_no, classifier in by_fit[fit_id]:
-                p = probability(classifier.log_odds(features))
-                scores = {"task_no": np.full(len(rows), task_no, np.int32), "p": p}
-                yield pa.record_batch({name: rows[name] for name in ("role", KEY, LABEL)} | scores)
+        def total_and_count(estimates: np.ndarray, targets: np.ndarray) -> tuple[float, int]:
+            return np.nansum((targets - estimates) ** 2), np.isfinite(targets).sum()
 
+        return [total / max(n, 1) for total, n in self.totals(tasks, role, total_and_count, inputs)]
 
-def _count_covers(ensemble: TreeEnsemble, batch: pa.RecordBatch) -> Partials:
-    yield (), np.array([len(rows) for _, rows in ensemble.visit(to_matrix(batch["features"]))])
+    def model(self, task: Task) -> OutcomeModel:
+        """A task's model, complete with its preparation and ready to save, score and explain."""
+        (trained,) = self.train([task])
+        if isinstance(trained, GrownTrees):
+            trained = with_covers(self.examples, self._fit_nos[task.fit], trained)
+        return OutcomeModel(self.preparation(task.fit), task.settings, trained)
+
+    def _prepared(self, stored: Shards) -> Shards:
+        """From blocks of raw rows and of ``(fit, synthetic examples)`` to functions that prepare a fit's rows."""
+        recipes = self._cohort.recipes
+
+        def examples(block: CohortBlock, synthetic: list[tuple[int, Examples]], fit: int, role: str = "") -> Examples:
+            if role not in ("", SYNTHETIC):
+                return block.examples(fit, role, recipes[fit])
+            real = block.examples(fit, FITTED, recipes[fit])
+            return Examples.stack([real.take(slice(0)) if role else real, *(own for no, own in synthetic if no == fit)])
+
+        return stored.map(lambda parts: partial(examples, *parts))
+
+    def _entry(self, task: Task) -> Entry:
+        fit_no, fit = self._fit_nos[task.fit], task.fit
+        rows = f"{self._cohort.sizes[fit_no]} rows {self._cohort.digests[fit_no] % 2**64:016x}"
+        handling = f"{self._target.preset} preset, seed {self.seed}" + ", oversampled" * self._oversample
+        fold = f"{fit.learns}, without {fit.without}" if fit.without else fit.learns
+        return Entry.of(f"{rows}, {handling}", fold, task.settings)
+
+    def _rate_only(self, fit: Fit) -> LinearClassifier | None:
+        """Without rows, or with only one outcome, there is nothing to learn but a constant."""
+        fit_no = self._fit_nos[fit]
+        n, n_good = self._cohort.sizes[fit_no], self._cohort.target_sums[fit_no]
+        if n and (self._target.loss is not LOG_LOSS or 0 < n_good < n):
+            return None
+        return LinearClassifier([0.0] * self.examples.widths[fit_no], math.log((n_good + 0.5) / (n - n_good + 0.5)))
+
+    def _train_family(self, tasks: Sequence[Task]) -> None:
+        solve, models = _SOLVERS[tasks[0].settings.family], [(self._fit_nos[fit], settings) for fit, settings in tasks]
+        unrecorded, recorded_at = {}, time.monotonic()
+        try:
+            for task_no, model in solve(self.examples, models, self._target.loss):
+                self._trained[tasks[task_no]] = unrecorded[self._entry(tasks[task_no])] = model
+                if self._ledger and time.monotonic() - recorded_at >= RECORD_SECONDS:
+                    self._ledger.record(unrecorded)
+                    unrecorded, recorded_at = {}, time.monotonic()
+        finally:
+            if self._ledger:
+                self._ledger.record(unrecorded)
+
+    def _by_fit(self, tasks: Sequence[Task]) -> dict[int, dict[int, Trained]]:
+        by_fit = defaultdict(dict)
+        for task_no, (task, model) in enumerate(zip(tasks, self.train(tasks))):
+            by_fit[self._fit_nos[task.fit]][task_no] = model
+        return by_fit
+
+
+def _deal_evenly(n_shards: int, block: Iterable[Synthetic]) -> Iterator[tuple[int, tuple[int, Examples]]]:
+    for new in block:
+        for shard_no, rows in group_positions((new.places * n_shards).astype(np.int64)):
+            yield shard_no, (new.fit, new.examples.take(rows))
+
+
+def _margins(
+    by_fit: Mapping[int, Mapping[int, Trained]],
+    role: str,
+    examples_of: Callable[..., Examples],
+    inputs: Inputs = _AS_GIVEN,
+) -> Iterator[tuple[int, Examples, np.ndarray]]:
+    for fit, models in by_fit.items():
+        rows = examples_of(fit, role)
+        vectors = inputs(rows)
+        for task_no, model in models.items():
+            yield task_no, rows, model.margins(vectors)

@@ -15,6 +15,7 @@ MAX_NODES = 2_500_000
 
 # A split is {"feature", "threshold", "cover", "left", "right"}; values at or below the threshold go left.
 # A leaf is {"value", "cover"}. The cover is the number of training rows that reached the node.
+# Splits of trees that were grown here also have their "gain".
 Node = dict
 
 
@@ -38,6 +39,18 @@ class TreeEnsemble:
 
         return cls([build(tree_no, node_no) for tree_no, node_no in sorted(nodes) if node_no == 1])
 
+    def node_rows(self, names: Sequence[str]) -> Iterator[tuple]:
+        """The rows that ``from_table`` reads, each followed by the node's gain."""
+        pending = [(tree_no, 1, tree) for tree_no, tree in enumerate(self.trees, 1)]
+        while pending:
+            tree_no, node_no, node = pending.pop()
+            if "value" in node:
+                content = True, "", 0.0, node["value"]
+            else:
+                content = False, names[node["feature"]], node["threshold"], 0.0
+                pending += [(tree_no, 2 * node_no, node["left"]), (tree_no, 2 * node_no + 1, node["right"])]
+            yield f"{tree_no}-{node_no}", tree_no, node_no, *content, node["cover"], node.get("gain", 0.0)
+
     def visit(self, features: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
         """Every node, always in the same order, with the positions of the rows that reach it."""
         columns = np.ascontiguousarray(features.T)

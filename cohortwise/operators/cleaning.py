@@ -6,13 +6,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.expressions import clamp, count_true, literal, quote
+from cohortwise.functions.expressions import clamp, count_true, literal, number, quote
 from cohortwise.operators.frames import collect_bounded, derive, melt, summarize
 from cohortwise.operators.ordering import top_k
 from cohortwise.operators.quantiles import exact_quantiles
-from cohortwise.operators.stage import FIT, Stage, moments_each, number_per_fit, per_fit
+from cohortwise.operators.stage import Moments, Stage, column_moments
 from cohortwise.protocol import PLAUSIBLE_RANGES
 
+WINSOR_QUANTILES = (0.01, 0.99)
+
 Ranges = Mapping[str, tuple[float, float]]
 
 
@@ -23,12 +25,11 @@ def clip(rows: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> DataFrame:
     return derive(rows, n_clipped=changed, **{name: clamp(quote(name), *pair) for name, pair in limits.items()})
 
 
-def _quantiles_each(
-    rows: DataFrame, n_fits: int, columns: Sequence[str], *probabilities: float, **options: int
-) -> list[dict[str, list[float | None]]]:
-    found = exact_quantiles(melt(rows, columns, keep=[FIT]), [FIT, "feature"], "value", probabilities, **options)
-    nothing = [None] * len(probabilities)
-    return [{name: found.get((fit, name), nothing) for name in columns} for fit in range(n_fits)]
+def _quantiles(
+    rows: DataFrame, columns: Sequence[str], *probabilities: float, **options: int
+) -> dict[str, list[float | None]]:
+    found = exact_quantiles(melt(rows, columns), ["feature"], "value", probabilities, **options)
+    return {name: found.get((name,), [None] * len(probabilities)) for name in columns}
 
 
 @dataclass(frozen=True)
@@ -42,30 +43,20 @@ class MedianModeImputer(Stage):
     modes: dict[str, str | None]
 
     @classmethod
-    def fit_each(
-        cls, rows: DataFrame, n_fits: int, numbers: Sequence[str] = (), categories: Sequence[str] = ()
-    ) -> list[Self]:
-        medians = _quantiles_each(rows, n_fits, numbers, 0.5, per_octave=1024) if numbers else [{}] * n_fits
+    def fit(cls, rows: DataFrame, numbers: Sequence[str] = (), categories: Sequence[str] = ()) -> Self:
+        medians = _quantiles(rows, numbers, 0.5, per_octave=1024) if numbers else {}
         modes = cls._modes(rows, categories) if categories else {}
-        return [
-            cls(
-                {name: median for name, (median,) in medians[fit].items()},
-                {name: modes.get((fit, name)) for name in categories},
-            )
-            for fit in range(n_fits)
-        ]
+        return cls({name: median for name, (median,) in medians.items()}, dict.fromkeys(categories) | modes)
 
     @staticmethod
-    def _modes(rows: DataFrame, categories: Sequence[str]) -> dict[tuple[int, str], str]:
-        values = melt(rows, categories, keep=[FIT], kind="string").where("value IS NOT NULL")
-        counts = summarize(values, [FIT, "feature", "value"], n="count(*)")
-        leaders = top_k(counts, [FIT, "feature"], "n DESC, value", 1, "place")
-        return {(row[FIT], row.feature): row.value for row in collect_bounded(leaders, "modes")}
-
-    @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        fills = {name: number_per_fit(stage.medians[name] for stage in stages) for name in stages[0].medians}
-        fills |= {name: per_fit(literal(stage.modes[name]) for stage in stages) for name in stages[0].modes}
+    def _modes(rows: DataFrame, categories: Sequence[str]) -> dict[str, str]:
+        values = melt(rows, categories, kind="string").where("value IS NOT NULL")
+        leaders = top_k(summarize(values, ["feature", "value"], n="count(*)"), ["feature"], "n DESC, value", 1, "place")
+        return {row.feature: row.value for row in collect_bounded(leaders, "modes")}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        fills = {name: number(median) for name, median in self.medians.items()}
+        fills |= {name: literal(mode) for name, mode in self.modes.items()}
         return derive(
             rows,
             n_filled=count_true(f"{quote(name)} IS NULL AND {fill} IS NOT NULL" for name, fill in fills.items()),
@@ -80,18 +71,17 @@ class Winsorizer(Stage):
     limits: dict[str, list[float | None]]
 
     @classmethod
-    def fit_each(
-        cls, rows: DataFrame, n_fits: int, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99
-    ) -> list[Self]:
-        return [cls(limits) for limits in _quantiles_each(rows, n_fits, columns, lower, upper)]
+    def fit(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        lower: float = WINSOR_QUANTILES[0],
+        upper: float = WINSOR_QUANTILES[1],
+    ) -> Self:
+        return cls(_quantiles(rows, columns, lower, upper))
 
-    @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        def clamped(name: str) -> str:
-            lows, highs = zip(*(stage.limits[name] for stage in stages))
-            return clamp(quote(name), number_per_fit(lows), number_per_fit(highs))
-
-        return derive(rows, **{name: clamped(name) for name in stages[0].limits})
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **{name: clamp(quote(name), *map(number, own)) for name, own in self.limits.items()})
 
 
 @dataclass(frozen=True)
@@ -102,19 +92,18 @@ class Standardizer(Stage):
     deviations: dict[str, float]
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int, columns: Sequence[str]) -> list[Self]:
-        return [
-            cls(
-                {name: column.mean for name, column in moments.items()},
-                {name: column.population_std or 1.0 for name, column in moments.items()},
-            )
-            for moments in moments_each(rows, n_fits, columns)
-        ]
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        return cls.from_moments(column_moments(rows, columns))
 
     @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
+    def from_moments(cls, moments: Mapping[str, Moments]) -> Self:
+        return cls(
+            {name: column.mean for name, column in moments.items()},
+            {name: column.population_std or 1.0 for name, column in moments.items()},
+        )
+
+    def transform(self, rows: DataFrame) -> DataFrame:
         def scaled(name: str) -> str:
-            mean = number_per_fit(stage.means[name] for stage in stages)
-            return f"({quote(name)} - {mean}) / {number_per_fit(stage.deviations[name] for stage in stages)}"
+            return f"({quote(name)} - {number(self.means[name])}) / {number(self.deviations[name])}"
 
-        return derive(rows, **{name: scaled(name) for name in stages[0].means})
+        return derive(rows, **{name: scaled(name) for name in self.means})

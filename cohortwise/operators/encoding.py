@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.expressions import array, count_true, literal, lookup, quote
-from cohortwise.operators.frames import collect_bounded, derive, melt, project, summarize
+from cohortwise.operators.frames import TooManyRows, collect_bounded, derive, melt, project, small_table, summarize
 from cohortwise.operators.joins import broadcast_join, is_small, salted_join
 from cohortwise.operators.ordering import numbered
-from cohortwise.operators.stage import FIT, Stage, per_fit
+from cohortwise.operators.stage import Stage
 from cohortwise.sources.storage import checkpoint, read_document, recovered, replace_table, write_document
 
-_LEVELS_SCHEMA = "levels_key int, feature string, level string, position int"
+# A model has a parameter and a name for each level. Encoding alone has no such limit.
+MOST_MODEL_LEVELS = 1_000_000
+_LEVELS_SCHEMA = "feature string, level string, position int"
 
 
 @dataclass(frozen=True)
@@ -26,60 +30,79 @@ class CategoryEncoder(Stage):
     level; they give zeros. A null gives zeros too, unless ``fill_nulls`` made it the most frequent level.
 
     Every distinct value is a level. The ``levels`` stay a table, to which rows are joined for their position, and
-    ``sizes`` counts them. Fits made together share that table, each under its own ``levels_key``.
+    ``sizes`` counts them.
     """
 
     sizes: dict[str, int]
     fills: dict[str, str | None]
     levels: DataFrame
-    levels_key: int
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int, columns: Sequence[str], fill_nulls: bool = False) -> list[Self]:
-        values = melt(rows, columns, keep=[FIT], kind="string").where("value IS NOT NULL")
-        counts = summarize(values, [FIT, "feature", "value"], n="count(*)")
-        placed = checkpoint(numbered(counts, [FIT, "feature"], ["value"], "place"))
-        outlines = summarize(placed, [FIT, "feature"], size="count(*)", mode="min(struct(-n, value)).value")
-        sizes, modes = {}, {}
-        for fit, name, size, mode in collect_bounded(outlines, "categorical columns"):
-            sizes[fit, name], modes[fit, name] = size, mode if fill_nulls else None
-        levels = project(placed, levels_key=FIT, feature="feature", level="value", position="int(place - 1)")
-        return [
-            cls(
-                {name: sizes.get((fit, name), 0) for name in columns},
-                {name: modes.get((fit, name)) for name in columns},
-                levels,
-                fit,
-            )
-            for fit in range(n_fits)
-        ]
-
-    @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        join = broadcast_join if stages[0]._has_few_levels else salted_join
-        placed = derive(rows, _key=per_fit(str(stage.levels_key) for stage in stages))
-        flags, active, unseen, positions = [], [], [], []
-        for name in stages[0].sizes:
-            position, size = f"_position_{len(positions)}", per_fit(str(stage.sizes[name]) for stage in stages)
-            value = f"coalesce(string({quote(name)}), {per_fit(literal(stage.fills[name]) for stage in stages)})"
-            own = stages[0].levels.where(f"feature = {literal(name)}").drop("feature").toDF("_key", "_level", position)
-            placed = join(derive(placed, _level=value), own, ["_key", "_level"], "left")
+    def fit(cls, rows: DataFrame, columns: Sequence[str], fill_nulls: bool = False) -> Self:
+        values = melt(rows, columns, kind="string").where("value IS NOT NULL")
+        counts = summarize(values, ["feature", "value"], n="count(*)")
+        placed = checkpoint(numbered(counts, ["feature"], ["value"], "place"))
+        outlines = summarize(placed, ["feature"], size="count(*)", mode="min(struct(-n, value)).value")
+        sizes, fills = dict.fromkeys(columns, 0), dict.fromkeys(columns)
+        for name, size, mode in collect_bounded(outlines, "categorical columns"):
+            sizes[name], fills[name] = size, mode if fill_nulls else None
+        return cls(sizes, fills, project(placed, "feature", level="value", position="int(place - 1)"))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        placed, positions = self._with_positions(rows)
+        flags, active, unseen = [], [], []
+        for (name, size), position in zip(self.sizes.items(), positions):
             zeros_before = f"array_repeat(0, coalesce({position}, {size}))"
             flags.append(f"IF({position} IS NULL, {zeros_before}, {zeros_before} || {_one_then_zeros(size, position)})")
-            active.append(f"IF({position} IS NULL, NULL, {literal(name + '_')} || {value})")
+            active.append(f"IF({position} IS NULL, NULL, {literal(name + '_')} || {self._filled(name)})")
             unseen.append(f"{quote(name)} IS NOT NULL AND {position} IS NULL")
-            positions.append(position)
         encoded = derive(
             placed,
             all_levels=" || ".join(flags),
-            drop_first=" || ".join(
-                f"slice({column}, 2, {max(stage.sizes[name] for stage in stages)})"
-                for name, column in zip(stages[0].sizes, flags)
-            ),
+            drop_first=" || ".join(f"slice({column}, 2, {size})" for column, size in zip(flags, self.sizes.values())),
             active_names=f"array_compact({array(active)})",
             n_unseen=count_true(unseen),
         )
-        return encoded.drop("_key", "_level", *positions)
+        return encoded.drop(*positions)
+
+    def with_level_numbers(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the sparse form: one number for each column. A column's levels are followed by a number for none."""
+        placed, positions = self._with_positions(rows)
+        parts = zip(self._first_numbers, positions, self.sizes.values())
+        numbers = array(f"{first} + coalesce({position}, {size})" for first, position, size in parts)
+        return derive(placed, **{name: numbers}).drop(*positions)
+
+    @property
+    def n_level_numbers(self) -> int:
+        if self.width() > MOST_MODEL_LEVELS:
+            raise TooManyRows(f"Expected at most {MOST_MODEL_LEVELS} category levels in a model.")
+        return self._first_numbers[-1]
+
+    def indicators(self, counts: np.ndarray, for_model: bool) -> np.ndarray:
+        """The indicator that each level number would set, or -1, if fitted on only the rows with these counts.
+
+        ``for_model`` means with ``fill_nulls`` and ``drop_first``.
+        """
+        found, width = [], 0
+        for own in self._by_column(counts).values():
+            kept, positions = np.flatnonzero(own)[int(for_model) :], np.full(len(own) + 1, -1, np.int32)
+            positions[kept], width = width + np.arange(len(kept)), width + len(kept)
+            if for_model and own.any():
+                positions[-1] = positions[own.argmax()]
+            found.append(positions)
+        return np.concatenate(found)
+
+    def restricted(self, counts: np.ndarray, fill_nulls: bool) -> Self:
+        """The encoder of only the rows that have these counts of each level number, without reading them again."""
+        by_column = self._by_column(counts)
+        modes = {name: int(own.argmax()) for name, own in by_column.items() if fill_nulls and own.any()}
+        is_mode = f"position = {lookup('feature', modes)}"
+        fills = dict(collect_bounded(self.levels.where(is_mode).select("feature", "level"), "categorical columns"))
+        kept = [(name, int(old), new) for name, own in by_column.items() for new, old in enumerate(np.flatnonzero(own))]
+        renumbering = small_table(self.levels.sparkSession, kept, "feature string, position int, renumbered int")
+        levels = project(self.levels.join(renumbering, ["feature", "position"]), "feature", "level", position="renumbered")
+        sizes = {name: int(np.count_nonzero(own)) for name, own in by_column.items()}
+        return type(self)(sizes, dict.fromkeys(sizes) | fills, levels)
 
     def width(self, drop_first: bool = False) -> int:
         return sum(max(size - drop_first, 0) for size in self.sizes.values())
@@ -89,31 +112,47 @@ class CategoryEncoder(Stage):
         offsets, before = {}, 0
         for name, size in self.sizes.items():
             offsets[name], before = before - drop_first, before + max(size - drop_first, 0)
-        kept = self._own_levels.where(f"position >= {int(drop_first)}")
+        kept = self.levels.where(f"position >= {int(drop_first)}")
         return project(kept, position=f"position + {lookup('feature', offsets)}", name="feature || '_' || level")
 
     def names(self, drop_first: bool = False) -> list[str]:
         """The names of ``positions`` as a list, for a model that has a parameter for each anyway."""
-        return [name for _, name in sorted(self.positions(drop_first).collect())]
+        named = collect_bounded(self.positions(drop_first), "category levels in a model", MOST_MODEL_LEVELS)
+        return [name for _, name in sorted(named)]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        replace_table(spark, f"{folder}/levels", self._own_levels.write.parquet)
-        outline = {"sizes": self.sizes, "fills": self.fills, "levels_key": self.levels_key}
-        write_document(spark, self._document(folder), outline)
+        replace_table(spark, f"{folder}/levels", self.levels.write.parquet)
+        write_document(spark, self._document(folder), {"sizes": self.sizes, "fills": self.fills})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         outline = read_document(spark, cls._document(folder))
-        return cls(levels=spark.read.schema(_LEVELS_SCHEMA).parquet(recovered(spark, f"{folder}/levels")), **outline)
+        levels = spark.read.schema(_LEVELS_SCHEMA).parquet(recovered(spark, f"{folder}/levels"))
+        return cls(outline["sizes"], outline["fills"], levels)
+
+    def _with_positions(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add each value's position among its column's levels, under the names returned."""
+        join = broadcast_join if self._has_few_levels else salted_join
+        positions = [f"_position_{column_no}" for column_no in range(len(self.sizes))]
+        for name, position in zip(self.sizes, positions):
+            own = self.levels.where(f"feature = {literal(name)}").drop("feature").toDF("_level", position)
+            rows = join(derive(rows, _level=self._filled(name)), own, ["_level"], "left")
+        return rows.drop("_level"), positions
+
+    def _filled(self, name: str) -> str:
+        return f"coalesce(string({quote(name)}), {literal(self.fills[name])})"
+
+    def _by_column(self, counts: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: counts[first:][:size] for (name, size), first in zip(self.sizes.items(), self._first_numbers)}
 
     @property
-    def _own_levels(self) -> DataFrame:
-        return self.levels.where(f"levels_key = {self.levels_key}")
+    def _first_numbers(self) -> list[int]:
+        return list(accumulate((size + 1 for size in self.sizes.values()), initial=0))
 
     @cached_property
     def _has_few_levels(self) -> bool:
         return is_small(self.levels)
 
 
-def _one_then_zeros(size: str, position: str) -> str:
+def _one_then_zeros(size: int, position: str) -> str:
     return f"array(1) || array_repeat(0, {size} - {position} - 1)"

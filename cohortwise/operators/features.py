@@ -1,9 +1,11 @@
 """The eight engineered clinical features, and the equal-weight cardiovascular risk."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions import clinical
@@ -12,7 +14,7 @@ from cohortwise.operators.cleaning import MedianModeImputer
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.ordering import PERCENTILE, Ordered
 from cohortwise.operators.ranges import RangeTable
-from cohortwise.operators.stage import FIT, Stage, column_moments, moments_each, number_per_fit, per_fit
+from cohortwise.operators.stage import Moments, Stage, column_moments
 from cohortwise.protocol import ENGINEERED
 from cohortwise.sources.storage import checkpoint, read_document, recovered, replace_table, write_document
 
@@ -22,9 +24,10 @@ CVD_SMOKING = {"Never": 0.0, "Former": 0.4, "Current": 1.0}
 EQUAL_WEIGHT_SMOKING = {"Former": 0.5, "Current": 1.0}
 ADVISED_EXERCISE_DAYS = 3
 HEALTHY_BMI = 25
+MEDIAN_FILLED = ["ldl", "exercise_freq"]
+STANDARDIZED = [name for name in CVD_WEIGHTS if name != "smoking"]
 
-_STANDARDIZED = [name for name in CVD_WEIGHTS if name != "smoking"]
-_RANKS_SCHEMA = "ranks_key int, low double, high double, risk_rank double"
+_RANKS_SCHEMA = "low double, high double, risk_rank double"
 
 # For each standardized input, its mean and its sample deviation; the latter is null if it is 0.
 ZScales = dict[str, list[float | None]]
@@ -36,85 +39,83 @@ class FeatureEngineer(Stage):
 
     ``treatment_intensity_ratio`` needs a patient's risk percentile. The baseline's distribution of risk
     scores is kept as a table, in which any score takes the percentile of the nearest one at or below it.
-    Fits made together share that table, each under its own ``ranks_key``.
     """
 
     medians: dict[str, float | None]
     scales: ZScales
     score_ranks: RangeTable
-    ranks_key: int
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int) -> list[Self]:
-        medians = [stage.medians for stage in MedianModeImputer.fit_each(rows, n_fits, ["ldl", "exercise_freq"])]
+    def fit(cls, rows: DataFrame) -> Self:
+        medians = MedianModeImputer.fit(rows, MEDIAN_FILLED).medians
         inputs = _with_risk_inputs(rows, medians)
-        scales = [
-            {name: [column.mean, column.sample_std or None] for name, column in moments.items()}
-            for moments in moments_each(inputs, n_fits, _STANDARDIZED)
-        ]
-        scores = project(inputs, ranks_key=FIT, low=_risk_score(scales))
-        counts = summarize(scores, ["ranks_key", "low"], n="count(low)").where("n > 0")
-        ranks = Ordered.by_value(counts, ["ranks_key"], "low").running_sums(n="n")
+        scales = z_scales(column_moments(inputs, STANDARDIZED))
+        counts = summarize(project(inputs, low=_risk_score(scales)), ["low"], n="count(low)").where("n > 0")
+        ranks = Ordered.by_value(counts, [], "low").running_sums(n="n")
         ranks = ranks.running_min("high", "low", descending=True, inclusive=False).rows
-        table = _rank_table(checkpoint(project(ranks, "ranks_key", "low", "high", risk_rank=PERCENTILE)))
-        return [cls(medians[fit], scales[fit], table, fit) for fit in range(n_fits)]
+        return cls(medians, scales, _rank_table(checkpoint(project(ranks, "low", "high", risk_rank=PERCENTILE))))
 
     @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        medians, scales = [stage.medians for stage in stages], [stage.scales for stage in stages]
-        scored = derive(
-            _with_risk_inputs(rows, medians),
-            cvd_risk_score=_risk_score(scales),
-            ranks_key=per_fit(str(stage.ranks_key) for stage in stages),
-        )
+    def from_ranks(
+        cls, spark: SparkSession, medians: dict[str, float | None], scales: ZScales, scores: np.ndarray, ranks: np.ndarray
+    ) -> Self:
+        """From statistics that are already known, with the percentile of each distinct score in ascending order."""
+        highs = pa.array(np.append(scores, np.nan)[1:], from_pandas=True)
+        table = spark.createDataFrame(pa.table({"low": scores, "high": highs, "risk_rank": ranks}), _RANKS_SCHEMA)
+        return cls(medians, scales, _rank_table(table.coalesce(1)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        scored = derive(_with_risk_inputs(rows, self.medians), cvd_risk_score=_risk_score(self.scales))
         percentile = "IF(cvd_risk_score IS NULL, NULL, coalesce(risk_rank, 0D))"
-        shortfall = f"{ADVISED_EXERCISE_DAYS} - {_filled('exercise_freq', medians)}"
+        shortfall = f"{ADVISED_EXERCISE_DAYS} - {_filled('exercise_freq', self.medians)}"
         return project(
-            stages[0].score_ranks.attach(scored, "cvd_risk_score"),
+            self.score_ranks.attach(scored, "cvd_risk_score"),
             *(name for name in rows.columns if name not in ENGINEERED),
             "bmi",
             map_pressure=clinical.mean_arterial_pressure(),
             pulse_pressure=clinical.pulse_pressure(),
             metabolic_score=clinical.metabolic_score("bmi"),
-            age_hba1c_interaction=rounded(f"{_z('age', scales)} * {_z('hba1c', scales)}", 4),
+            age_hba1c_interaction=rounded(f"{_z('age', self.scales)} * {_z('hba1c', self.scales)}", 4),
             cvd_risk_score="cvd_risk_score",
             treatment_intensity_ratio=rounded(f"treatment_cost / (1 + {percentile})", 2),
             exercise_deficit=rounded(f"IF({shortfall} < 0, 0D, {shortfall}) * (bmi / {HEALTHY_BMI})", 2),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        own_ranks = self.score_ranks.ranges.where(f"ranks_key = {self.ranks_key}")
-        replace_table(spark, f"{folder}/score_ranks", own_ranks.write.parquet)
-        statistics = {"medians": self.medians, "scales": self.scales, "ranks_key": self.ranks_key}
-        write_document(spark, self._document(folder), statistics)
+        replace_table(spark, f"{folder}/score_ranks", self.score_ranks.ranges.write.parquet)
+        write_document(spark, self._document(folder), {"medians": self.medians, "scales": self.scales})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         statistics = read_document(spark, cls._document(folder))
         ranks = spark.read.schema(_RANKS_SCHEMA).parquet(recovered(spark, f"{folder}/score_ranks"))
-        return cls(score_ranks=_rank_table(ranks), **statistics)
+        return cls(statistics["medians"], statistics["scales"], _rank_table(ranks))
+
+
+def z_scales(moments: Mapping[str, Moments]) -> ZScales:
+    return {name: [column.mean, column.sample_std or None] for name, column in moments.items()}
 
 
 def _rank_table(ranks: DataFrame) -> RangeTable:
     # Scores have four decimals and lie near 0, where a cell holds ten of them. Cells widen in the sparse tails.
-    return RangeTable(ranks, ["ranks_key"], lambda score: f"floor(signum({score}) * log1p(abs({score})) * 1000)")
+    return RangeTable(ranks, [], lambda score: f"floor(signum({score}) * log1p(abs({score})) * 1000)")
 
 
-def _filled(name: str, medians: Sequence[dict]) -> str:
-    return f"coalesce({name}, {number_per_fit(found[name] for found in medians)})"
+def _filled(name: str, medians: Mapping[str, float | None]) -> str:
+    return f"coalesce({name}, {number(medians[name])})"
 
 
-def _with_risk_inputs(rows: DataFrame, medians: Sequence[dict]) -> DataFrame:
+def _with_risk_inputs(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     return derive(rows, bmi=clinical.bmi(), filled_ldl=_filled("ldl", medians))
 
 
-def _z(name: str, scales: Sequence[ZScales]) -> str:
-    means, deviations = zip(*(found[name] for found in scales))
-    return f"(({name} - {number_per_fit(means)}) / {number_per_fit(deviations)})"
+def _z(name: str, scales: ZScales) -> str:
+    mean, deviation = scales[name]
+    return f"(({name} - {number(mean)}) / {number(deviation)})"
 
 
-def _risk_score(scales: Sequence[ZScales]) -> str:
-    terms = {name: _z(name, scales) for name in _STANDARDIZED} | {"smoking": lookup("smoking_status", CVD_SMOKING)}
+def _risk_score(scales: ZScales) -> str:
+    terms = {name: _z(name, scales) for name in STANDARDIZED} | {"smoking": lookup("smoking_status", CVD_SMOKING)}
     return rounded(" + ".join(f"{number(weight)} * {terms[name]}" for name, weight in CVD_WEIGHTS.items()), 4)
 
 

@@ -5,11 +5,11 @@ matrix of cross-products per pattern therefore holds all that any regression in
 can be updated for a new set of fills without reading the rows again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
-from typing import Self
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.expressions import array, quote
 from cohortwise.operators.blocks import Partials, group_positions, sum_blocks, to_matrix
 from cohortwise.operators.frames import TooManyRows, derive, project
-from cohortwise.operators.stage import FIT, Stage, moments_each
+from cohortwise.operators.stage import Moments, Stage, column_moments
 
 MAX_SWEEPS = 10
 TOLERANCE = 1e-3
@@ -36,6 +36,13 @@ JointStep = tuple[np.ndarray, np.ndarray]
 CrossProducts = Callable[[np.ndarray, list[JointStep]], np.ndarray]
 
 
+class AddUp(Protocol):
+    """One pass that sums, under at most ``limit`` keys, what ``partials`` makes of a fit and a matrix of its rows."""
+
+    def __call__(self, partials: Callable[[int, np.ndarray], Partials], limit: int, gapped_only: bool = False) -> dict:
+        """With ``gapped_only``, complete rows may be left out."""
+
+
 @dataclass(frozen=True)
 class ChainedImputer(Stage):
     """Fills each column's gaps from the row's other columns, which keeps their correlations.
@@ -50,52 +57,67 @@ class ChainedImputer(Stage):
     means: list[float | None]
     sweeps: list[list[Step]]
 
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str], pattern_bytes: int = PATTERN_BYTES) -> Self:
+        def add_up(partials: Callable[[int, np.ndarray], Partials], limit: int, gapped_only: bool = False) -> dict:
+            vectors = project(rows.where(_has_gap(columns) if gapped_only else "true"), vector=_vector(columns))
+            return sum_blocks(vectors, lambda batch: partials(0, to_matrix(batch["vector"])), limit)
+
+        return cls.fit_each(columns, [list(column_moments(rows, columns).values())], add_up, pattern_bytes)[0]
+
     @classmethod
     def fit_each(
-        cls, rows: DataFrame, n_fits: int, columns: Sequence[str], pattern_bytes: int = PATTERN_BYTES
+        cls, columns: Sequence[str], moments: Sequence[list[Moments]], add_up: AddUp, pattern_bytes: int = PATTERN_BYTES
     ) -> list[Self]:
-        """If the patterns' matrices would exceed ``pattern_bytes``, each regression takes its own pass."""
-        moments = [list(found.values()) for found in moments_each(rows, n_fits, columns)]
+        """Learn for several fits in the same passes, given the moments of each one's columns.
+
+        If the patterns' matrices would exceed ``pattern_bytes``, each regression takes its own pass.
+        """
         started = [cls(list(columns), [column.mean for column in found], []) for found in moments]
-        vectors = project(rows, FIT, vector=_vector(columns), has_gap=_has_gap(columns))
+        means = np.array([stage.means for stage in started], dtype=float)
         try:
-            products = _PatternProducts(vectors, started, pattern_bytes)
+            products = _PatternProducts(add_up, means, pattern_bytes)
         except TooManyRows:
-            products = partial(_scan_products, vectors, started)
-        observed = np.array([[column.n for column in found] for found in moments])
-        stages = [replace(stage, sweeps=sweeps) for stage, sweeps in zip(started, _learn_sweeps(observed, products))]
+            products = partial(_scan_products, add_up, means)
+        sweeps = _learn_sweeps(np.array([[column.n for column in found] for found in moments]), products)
         tolerances = [TOLERANCE * max(column.magnitude or 0.0 for column in found) for found in moments]
-        return _stop_when_settled(vectors.where("has_gap"), stages, tolerances)
+        needed = _sweeps_until_settled(add_up, means, sweeps, tolerances)
+        return [replace(stage, sweeps=own[:count]) for stage, own, count in zip(started, sweeps, needed)]
 
-    @classmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        columns = stages[0].columns
+    def transform(self, rows: DataFrame) -> DataFrame:
+        width, arrays = len(self.columns), self.as_arrays()
 
         @F.arrow_udf("array<double>")
-        def fill(fits: pa.Array, vectors: pa.Array) -> pa.Array:
-            lengths = vectors.value_lengths().to_numpy()
-            values = to_matrix(vectors, len(columns)).copy()
-            for fit, positions in group_positions(fits.to_numpy()[lengths > 0]):
-                values[positions] = stages[fit]._filled(values[positions])
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        def fill(vectors: pa.Array) -> pa.Array:
+            values = fill_gaps(to_matrix(vectors, width), *arrays)
+            offsets = np.concatenate([[0], np.cumsum(vectors.value_lengths().to_numpy())]).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
 
         # Complete rows send an empty array, so only rows with gaps cross to Python.
-        gapped = F.expr(f"IF({_has_gap(columns)}, {_vector(columns)}, array())")
-        filled = rows.withColumn("_fills", fill(F.expr(FIT if len(stages) > 1 else "0"), gapped))
-        fills = {name: f"coalesce({quote(name)}, get(_fills, {place}))" for place, name in enumerate(columns)}
+        gapped = F.expr(f"IF({_has_gap(self.columns)}, {_vector(self.columns)}, array())")
+        filled = rows.withColumn("_fills", fill(gapped))
+        fills = {name: f"coalesce({quote(name)}, get(_fills, {place}))" for place, name in enumerate(self.columns)}
         return derive(filled, **fills).drop("_fills")
 
-    def _start(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Centred values, with gaps at 0 and a last column of ones; and where the gaps are."""
-        centred = values - np.array(self.means, dtype=float)
-        gaps = np.isnan(centred)
-        return np.column_stack([np.where(gaps, 0.0, centred), np.ones(len(values))]), gaps
+    def as_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What ``fill_gaps`` takes: the means, and the column and the weights of each step."""
+        columns, weights = zip(*(step for sweep in self.sweeps for step in sweep))
+        return np.array(self.means, dtype=float), np.array(columns), np.array(weights)
 
-    def _filled(self, values: np.ndarray) -> np.ndarray:
-        state, gaps = self._start(values)
-        _replay(state, gaps, [step for sweep in self.sweeps for step in sweep])
-        return state[:, :-1] + np.array(self.means, dtype=float)
+
+def fill_gaps(values: np.ndarray, means: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    state, gaps = _start(values, means)
+    _replay(state, gaps, zip(columns.tolist(), weights))
+    return np.where(np.isnan(values), state[:, :-1] + means, values)
+
+
+def _start(values: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centred values, with gaps at 0 and a last column of ones; and where the gaps are."""
+    centred = values - means
+    gaps = np.isnan(centred)
+    state = np.ones((len(values), len(means) + 1))
+    state[:, :-1] = np.where(gaps, 0.0, centred)
+    return state, gaps
 
 
 def _vector(columns: Sequence[str]) -> str:
@@ -106,11 +128,11 @@ def _has_gap(columns: Sequence[str]) -> str:
     return " OR ".join(f"{quote(name)} IS NULL" for name in columns)
 
 
-def _replay(state: np.ndarray, gaps: np.ndarray, steps: Sequence[Step]) -> None:
-    missing = [np.flatnonzero(column) for column in gaps.T]
+def _replay(state: np.ndarray, gaps: np.ndarray, steps: Iterable[Step]) -> None:
+    missing, columns = [np.flatnonzero(column) for column in gaps.T], list(state.T)
     for column, weights in steps:
-        if missing[column].size:
-            state[missing[column], column] = state[missing[column]] @ weights
+        if (rows := missing[column]).size:
+            columns[column][rows] = state.take(rows, 0).dot(weights)
 
 
 def _learn_sweeps(observed: np.ndarray, products: CrossProducts) -> list[list[list[Step]]]:
@@ -159,11 +181,10 @@ def _bayesian_ridge(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
 class _PatternProducts:
     """Cross-products per fit and pattern of gaps, gathered in one pass and then kept in step with the fills."""
 
-    def __init__(self, vectors: DataFrame, stages: Sequence[ChainedImputer], most_bytes: int):
-        width = len(stages[0].columns)
-        totals = sum_blocks(vectors, partial(_products_by_pattern, stages), most_bytes // (8 * (width + 1) ** 2))
+    def __init__(self, add_up: AddUp, means: np.ndarray, most_bytes: int):
+        (self.n_fits, width), self.applied = means.shape, 0
+        totals = add_up(partial(_products_by_pattern, means), most_bytes // (8 * (width + 1) ** 2))
         keys = sorted(totals)
-        self.n_fits, self.applied = len(stages), 0
         self.fits = np.array([key[0] for key in keys], dtype=int)
         self.gaps = np.array([key[1:] for key in keys], dtype=bool).reshape(-1, width)
         self.products = np.array([totals[key] for key in keys]).reshape(-1, width + 1, width + 1)
@@ -184,57 +205,42 @@ class _PatternProducts:
         return self.gaps[np.arange(len(self.fits)), columns[self.fits]]
 
 
-def _products_by_pattern(stages: Sequence[ChainedImputer], batch: pa.RecordBatch) -> Partials:
-    for fit, state, gaps in _started_fits(stages, batch):
-        packed = np.packbits(gaps, axis=1)
-        _, pattern_nos = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True)
-        for _, members in group_positions(pattern_nos):
-            yield (fit, *map(int, gaps[members[0]])), state[members].T @ state[members]
+def _products_by_pattern(means: np.ndarray, fit: int, values: np.ndarray) -> Partials:
+    state, gaps = _start(values, means[fit])
+    packed = np.ascontiguousarray(np.packbits(gaps, axis=1))
+    _, pattern_nos = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True)
+    for _, members in group_positions(pattern_nos):
+        yield (fit, *map(int, gaps[members[0]])), state[members].T @ state[members]
 
 
-def _scan_products(
-    vectors: DataFrame, stages: Sequence[ChainedImputer], targets: np.ndarray, steps: list[JointStep]
-) -> np.ndarray:
-    def where_observed(batch: pa.RecordBatch) -> Partials:
-        for fit, state, gaps in _started_fits(stages, batch):
-            _replay(state, gaps, _own_steps(steps, fit))
-            observed = state[~gaps[:, targets[fit]]]
-            yield (fit,), observed.T @ observed
+def _scan_products(add_up: AddUp, means: np.ndarray, targets: np.ndarray, steps: list[JointStep]) -> np.ndarray:
+    def where_observed(fit: int, values: np.ndarray) -> Partials:
+        state, gaps = _start(values, means[fit])
+        _replay(state, gaps, _own_steps(steps, fit))
+        observed = state[~gaps[:, targets[fit]]]
+        yield (fit,), observed.T @ observed
 
-    size = len(stages[0].columns) + 1
-    products = np.zeros((len(stages), size, size))
-    for (fit,), total in sum_blocks(vectors, where_observed).items():
+    size = means.shape[1] + 1
+    products = np.zeros((len(means), size, size))
+    for (fit,), total in add_up(where_observed, len(means)).items():
         products[fit] = total.reshape(size, size)
     return products
 
 
-def _started_fits(
-    stages: Sequence[ChainedImputer], batch: pa.RecordBatch
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each fit in a batch, with the starting state and the gaps of its rows."""
-    values = to_matrix(batch["vector"])
-    for fit, positions in group_positions(batch[FIT].to_numpy()):
-        yield fit, *stages[fit]._start(values[positions])
-
-
-def _stop_when_settled(
-    gapped: DataFrame, stages: Sequence[ChainedImputer], tolerances: Sequence[float]
-) -> list[ChainedImputer]:
-    """Cut each fit's sweeps after the first in which no row moved by its tolerance."""
-
-    def rows_moved(batch: pa.RecordBatch) -> Partials:
-        for fit, state, gaps in _started_fits(stages, batch):
-            moved = []
-            for sweep in stages[fit].sweeps:
-                before = state.copy()
-                _replay(state, gaps, sweep)
-                moved.append((np.abs(state - before).sum(axis=1) >= tolerances[fit]).sum())
-            yield (fit,), np.array(moved)
-
-    moved = sum_blocks(gapped, rows_moved)
+def _sweeps_until_settled(
+    add_up: AddUp, means: np.ndarray, sweeps: Sequence[list[list[Step]]], tolerances: Sequence[float]
+) -> list[int]:
+    """For each fit, the number of the first sweep in which no row moved by its tolerance."""
 
-    def sweeps_needed(fit: int) -> int:
-        settled = np.flatnonzero(moved.get((fit,), np.zeros(1)) == 0)
-        return int(settled[0]) + 1 if settled.size else MAX_SWEEPS
+    def rows_moved(fit: int, values: np.ndarray) -> Partials:
+        state, gaps = _start(values[np.isnan(values).any(axis=1)], means[fit])
+        moved = []
+        for sweep in sweeps[fit]:
+            before = state.copy()
+            _replay(state, gaps, sweep)
+            moved.append((np.abs(state - before).sum(axis=1) >= tolerances[fit]).sum())
+        yield (fit,), np.array(moved)
 
-    return [replace(stage, sweeps=stage.sweeps[: sweeps_needed(fit)]) for fit, stage in enumerate(stages)]
+    moved = add_up(rows_moved, len(means), gapped_only=True)
+    settled = (np.flatnonzero(moved.get((fit,), np.zeros(1)) == 0) for fit in range(len(means)))
+    return [int(own[0]) + 1 if own.size else MAX_SWEEPS for own in settled]

@@ -7,7 +7,8 @@ every block gives a small summary and Spark merges those.
 
 import gc
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -19,6 +20,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortwise.functions.expressions import quote
 from cohortwise.operators.frames import TooManyRows
@@ -28,6 +30,7 @@ MOST_SHARD_ROWS = 131_072
 MOST_KEYS = 50_000
 # How many summaries one task, or the driver, merges.
 FAN_IN = 16
+UPDATES_PER_CHECKPOINT = 16
 _LONG_LIVED_OBJECTS = 20_000
 
 Sums = Iterable[tuple[Hashable, np.ndarray]]
@@ -42,6 +45,21 @@ def shard_count(n_rows: int) -> int:
     return max(balanced, math.ceil(n_rows / MOST_SHARD_ROWS))
 
 
+class Kernel:
+    """A function with its fixed arguments, pickled once for all the passes that use it.
+
+    This package's code travels by value, and pickling it anew would take a third of a short pass.
+    """
+
+    def __init__(self, function: Callable, *fixed: Any):
+        self._pickled = cloudpickle.dumps(partial(function, *fixed))
+
+    def given(self, *arguments: Any) -> Callable[[Any], Any]:
+        """The function of a block for one pass. Its further arguments should be plain data."""
+        pickled = self._pickled
+        return lambda block: pickle.loads(pickled)(*arguments, block)
+
+
 @dataclass(frozen=True)
 class Shards:
     """``count`` blocks of any type. Functions of a block must be repeatable, since a lost block is computed again."""
@@ -56,23 +74,34 @@ class Shards:
         schema = to_arrow_schema(rows.schema.toNullable())
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"rows": [batch.cast(schema).serialize().to_pybytes()]}) for batch in batches)
+            for batch in batches:
+                yield pa.record_batch({"rows": [pa.record_batch(batch.columns, schema).serialize().to_pybytes()]})
 
         def unpack(packed: Iterable[Row]) -> list:
             batches = [pa.ipc.read_record_batch(pa.py_buffer(row.rows), schema) for row in packed]
             return [build(pa.concat_batches([pa.RecordBatch.from_pylist([], schema), *batches]))]
 
         dealt = rows.repartitionById(count, F.expr(f"int(pmod(xxhash64({quote(key)}), {count}))"))
-        packed = dealt.sortWithinPartitions(quote(key)).mapInArrow(pack, "rows binary").rdd
+        ordered = dealt.sortWithinPartitions(quote(key)).toDF(*(f"_{place}" for place in range(len(schema))))
+        packed = ordered.mapInArrow(pack, "rows binary").rdd
         if packed.getNumPartitions() != count:
             # The planner drops the shuffle of a table that it knows to be empty.
             packed = packed.repartition(count)
         return cls(rows.sparkSession, packed.mapPartitions(unpack), count).stored()
 
+    @property
+    def n_cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
     def map(self, change: Callable[[Any], Any]) -> Self:
         """Blocks that are derived anew in every pass. The function is pickled and sent to each executor only once."""
         sent = self.spark.sparkContext.broadcast(cloudpickle.dumps(change))
-        return self._with(self.blocks.map(lambda block: cloudpickle.loads(sent.value)(block)))
+        return self._with(self.blocks.map(lambda block: pickle.loads(sent.value)(block)))
+
+    def map_each(self, changes: Sequence[Callable[[Any], Any]]) -> Self:
+        """A block for each present block and each of several functions."""
+        blocks = self.spark.sparkContext.union([self.map(change).blocks for change in changes])
+        return type(self)(self.spark, blocks, self.count * len(changes))
 
     def zip(self, other: Self) -> Self:
         """Each block paired with the other's block of the same number."""
@@ -120,6 +149,13 @@ class Shards:
 
         return self.blocks.map(summary).treeReduce(merge, max(math.ceil(math.log(self.count, FAN_IN)), 1))
 
+    def reduce_each[K, T](
+        self, keys: Sequence[K], summarize: Callable[[Any, K], T], merge: Callable[[T, T], T]
+    ) -> dict[K, T]:
+        """One pass with a summary for each key."""
+        found = self.reduce(lambda block: [summarize(block, key) for key in keys], lambda *two: list(map(merge, *two)))
+        return dict(zip(keys, found))
+
     def sum(self, partials: Callable[[Any], Sums], limit: int = MOST_KEYS) -> dict[Hashable, np.ndarray]:
         """One pass that adds up arrays by key. More than ``limit`` keys raise ``TooManyRows``."""
         totals = self.reduce(lambda block: _add_up({}, partials(block), limit), partial(_merge_totals, limit))
@@ -127,10 +163,51 @@ class Shards:
             raise TooManyRows(f"Expected at most {limit} partial sums.")
         return totals
 
+    def to_frame(self, rows_of: Callable[[Any], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that a function makes of each block."""
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+
+        def pack(block: Any) -> Iterator[tuple[bytes]]:
+            return ((batch.cast(layout).serialize().to_pybytes(),) for batch in rows_of(block) if len(batch))
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.ipc.read_record_batch(rows.as_buffer(), layout) for batch in batches for rows in batch["rows"])
+
+        return self.spark.createDataFrame(self.blocks.flatMap(pack), "rows binary").mapInArrow(unpack, schema)
+
     def _with(self, blocks: RDD) -> Self:
         return type(self)(self.spark, blocks, self.count)
 
 
+class EvolvingShards:
+    """A context for shards that a loop replaces, between passes, with a function of themselves.
+
+    Every few updates they are stored, which bounds the work that a lost executor costs. Earlier states are freed.
+    """
+
+    def __init__(self, first: Shards):
+        self.current, self._n_updates = first.cached(), 0
+        self._previous: Shards | None = None
+        self._stored: Shards | None = None
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        if self._previous:
+            self._previous.uncache()
+        self._previous, self.current = self.current, self.current.map(change).cached()
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            superseded, self._stored = self._stored, self.current.stored()
+            if superseded:
+                superseded.discard()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for state in filter(None, (self.current, self._previous, self._stored)):
+            state.discard()
+
+
 def _add_up(totals: dict, partials: Sums, limit: int) -> dict | None:
     for key, values in partials:
         totals[key] = totals[key] + values if key in totals else values

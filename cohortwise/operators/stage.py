@@ -1,43 +1,27 @@
-"""The common shape of steps that learn from one table and are applied to others.
-
-Cross-validation has to learn every step anew for each fold. To keep the number of passes independent of
-the number of folds, a step can be fitted for many *fits* at once: rows carry a ``fit_id`` from 0, and
-each fit's statistics come from its own rows only.
-"""
+"""The common shape of steps that learn from one table and are applied to others."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.expressions import array, number, number_array
-from cohortwise.operators.frames import collect_bounded, derive, melt, summarize
+from cohortwise.operators.frames import collect_bounded, melt, summarize
 from cohortwise.sources.storage import read_document, write_document
 
-FIT = "fit_id"
-
 
 class Stage(ABC):
     """A fitted step. Subclasses are dataclasses whose size depends on the columns, not on the rows."""
 
     @classmethod
     @abstractmethod
-    def fit_each(cls, rows: DataFrame, n_fits: int, *arguments, **options) -> list[Self]:
-        """Learn one step per ``fit_id``."""
-
-    @classmethod
-    @abstractmethod
-    def transform_each(cls, stages: Sequence[Self], rows: DataFrame) -> DataFrame:
-        """Apply to each row the step of its ``fit_id``. A single step needs no such column."""
-
-    @classmethod
     def fit(cls, rows: DataFrame, *arguments, **options) -> Self:
-        return cls.fit_each(as_one_fit(rows), 1, *arguments, **options)[0]
+        """Learn the step from these rows."""
 
+    @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.transform_each([self], rows)
+        """Apply the step to any rows."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         write_document(spark, self._document(folder), asdict(self))
@@ -51,23 +35,6 @@ class Stage(ABC):
         return f"{folder}/{cls.__name__}.json"
 
 
-def as_one_fit(rows: DataFrame) -> DataFrame:
-    return derive(rows, **{FIT: "0"})
-
-
-def per_fit(expressions: Iterable[str]) -> str:
-    """The expression that belongs to the row's fit."""
-    expressions = list(expressions)
-    return expressions[0] if len(set(expressions)) == 1 else f"get({array(expressions)}, {FIT})"
-
-
-def number_per_fit(values: Iterable[float | None]) -> str:
-    values = list(values)
-    if len(set(values)) == 1 or None in values:
-        return per_fit(map(number, values))
-    return f"get({number_array(values)}, {FIT})"
-
-
 class Moments(NamedTuple):
     """What is known of a column's non-null values. A constant column has deviations of exactly 0."""
 
@@ -78,20 +45,16 @@ class Moments(NamedTuple):
     magnitude: float | None = None
 
 
-def moments_each(rows: DataFrame, n_fits: int, columns: Sequence[str]) -> list[dict[str, Moments]]:
+def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     constant = "min(value) = max(value)"
     summary = summarize(
-        melt(rows, columns, keep=[FIT]),
-        [FIT, "feature"],
+        melt(rows, columns),
+        ["feature"],
         n="count(value)",
         mean=f"IF({constant}, min(value), avg(value))",
         sample_std=f"IF({constant}, 0, 1) * stddev_samp(value)",
         population_std=f"IF({constant}, 0D, stddev_samp(value) * sqrt(1 - try_divide(1, count(value))))",
         magnitude="greatest(-min(value), max(value))",
     )
-    found = {(fit, name): Moments(*values) for fit, name, *values in collect_bounded(summary, "column summaries")}
-    return [{name: found.get((fit, name), Moments()) for name in columns} for fit in range(n_fits)]
-
-
-def column_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    return moments_each(as_one_fit(rows), 1, columns)[0]
+    found = {name: Moments(*values) for name, *values in collect_bounded(summary, "column summaries")}
+    return {name: found.get(name, Moments()) for name in columns}

@@ -15,7 +15,7 @@ from cohortwise.operators.frames import derive, project
 from cohortwise.operators.imputation import ChainedImputer
 from cohortwise.operators.ordering import percentile_rank
 from cohortwise.operators.profiling import describe
-from cohortwise.operators.stage import Stage, as_one_fit
+from cohortwise.operators.stage import Stage
 from cohortwise.protocol import CATEGORICALS, ENGINEERED, KEY, LABEL, LABELLED, MEASURES, MODEL_INPUTS, PLAUSIBLE_RANGES
 from cohortwise.session import run_together
 from cohortwise.sources.outputs import OutputFolder
@@ -130,12 +130,13 @@ def model_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     output = OutputFolder(spark, out_dir, "model-matrix", data_dir)
     members = project(read_members(spark, data_dir), KEY, "split_name", *_NUMERIC_INPUTS, *CATEGORICALS)
-    members = as_one_fit(checkpoint(members))
+    members = checkpoint(members)
 
     def prepare(preset: str) -> DataFrame:
-        (preparation,), matrix = Preparation.fit_and_apply(members, 1, "split_name = 'train'", preset)
+        preparation = Preparation.fit(members.where("split_name = 'train'"), preset)
         preparation.save(spark, output.path(preset))
         output.csv(f"{preset}/positions", preparation.positions())
+        matrix = preparation.transform(members)
         return matrix.selectExpr(f"'{preset}' AS preset", KEY, "split_name", "numbers", "indicators")
 
     full, basic = run_together(spark, [partial(prepare, preset) for preset in PRESETS])

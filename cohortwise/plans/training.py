@@ -1,4 +1,7 @@
-"""Training, tuning and checking outcome models."""
+"""Training, tuning and checking outcome models.
+
+Jobs that fit many models record each in the table ``finished_fits``. Run again, they train only what is not there.
+"""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -11,44 +14,25 @@ from cohortwise.functions.clinical import audited_subgroups
 from cohortwise.functions.expressions import array, literal
 from cohortwise.models import selection
 from cohortwise.models.budgets import FULL_TRIALS, SELECTION_BUDGET, TUNING_BUDGET, Budget
-from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings
-from cohortwise.models.logistic import fit_logistic_models
+from cohortwise.models.ledger import FitLedger
 from cohortwise.models.outcome_model import BEST, CalibratedModel, ModelStore, OutcomeModel
 from cohortwise.models.selection import REPEATS, WHOLE, Trial
-from cohortwise.models.training_sets import FITTED, RAW_INPUTS, TEST, Task, TrainingSets
+from cohortwise.models.settings import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, Settings
+from cohortwise.models.stored_cohort import FITTED, TEST, Fit
+from cohortwise.models.training_sets import Task, TrainingSets
 from cohortwise.operators import metrics
 from cohortwise.operators.calibration import needs_calibration
 from cohortwise.operators.frames import derive, project, small_table, summarize
 from cohortwise.operators.sampling import stratified_split
-from cohortwise.operators.stage import as_one_fit
-from cohortwise.protocol import DECISION_THRESHOLD, KEY, LABEL, LABELLED, SEED
+from cohortwise.protocol import DECISION_THRESHOLD, KEY, LABEL, RAW_INPUTS, SEED
 from cohortwise.session import run_together
 from cohortwise.sources.outputs import OutputFolder
-from cohortwise.sources.saved_models import load_linear_model
 from cohortwise.sources.storage import checkpoint
 from cohortwise.sources.tables import read_intake, read_members, read_patients
 
 SETTINGS_FILE = "best_settings.json"
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = Logistic.c) -> DataFrame:
-    """Refit the saved linear model's coefficients on the current training patients, keeping its preparation.
-
-    The new model is written as ``linear_terms``, in the form that every job here loads.
-    """
-    model = load_linear_model(spark, data_dir)
-    training = model.with_features(read_members(spark, data_dir, "train").where(LABELLED))
-    training = as_one_fit(checkpoint(project(training, LABEL, "features")))
-    n_train, n_good = summarize(training, [], n="count(*)", n_good=f"count_if({LABEL} = 1)").first()
-    if 0 < n_good < n_train:
-        (classifier,) = fit_logistic_models(training, [(0, len(model.names), c)])
-        output = OutputFolder(spark, out_dir, "fit-logistic", data_dir)
-        terms = output.parquet("linear_terms.parquet", model.refitted(classifier).to_table(spark).coalesce(1))
-    else:
-        terms = model.to_table(spark).where("false")
-    return project(terms, "term", n_train=f"{n_train}L", coefficient="coefficient", odds_ratio="exp(coefficient)")
-
-
 def _fit_and_score(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> DataFrame:
     store = model_store(OutputFolder(spark, out_dir, f"fit-{settings.family}", data_dir))
     sets = train_on_split(read_members(spark, data_dir), {settings.family: settings}, store)
@@ -64,7 +48,7 @@ def train_on_split(
     members: DataFrame, candidates: Mapping[str, Settings], store: ModelStore, seed: int = SEED
 ) -> TrainingSets:
     """Train models on the training side of patients with a ``split_name``, and save each by name with that split."""
-    sets = TrainingSets(selection.without_folds(members), [WHOLE], seed=seed)
+    sets = TrainingSets(members, [WHOLE], seed=seed)
     sets.train([Task(WHOLE, settings) for settings in candidates.values()])
     models = {name: sets.model(Task(WHOLE, settings)) for name, settings in candidates.items()}
     run_together(store.spark, [partial(store.save, name, model, members) for name, model in models.items()])
@@ -115,35 +99,47 @@ def score_intake(
     return output.parquet("scores", project(scored, "record_id", KEY, "p", decision=metrics.decision()))
 
 
-def _training_folds(spark: SparkSession, data_dir: str, repeats: int = 1) -> DataFrame:
-    return selection.with_folds(read_members(spark, data_dir, "train"), repeats)
+def fit_ledger(output: OutputFolder) -> FitLedger:
+    """Where a job records its fits as they finish."""
+    return FitLedger(output.spark, output.path("finished_fits"))
+
 
+def _training_folds(output: OutputFolder, data_dir: str, fits: Sequence[Fit], repeats: int = 1) -> TrainingSets:
+    folded = selection.with_folds(read_members(output.spark, data_dir, "train"), repeats)
+    return TrainingSets(folded, fits, ledger=fit_ledger(output))
 
-def cross_validate_model(spark: SparkSession, data_dir: str, settings: Settings = Logistic()) -> DataFrame:
+
+def cross_validate_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Logistic()
+) -> DataFrame:
     """A model's quality and its spread, by five-fold cross-validation repeated three times."""
-    sets = TrainingSets(_training_folds(spark, data_dir, REPEATS), selection.fold_fits(REPEATS))
+    output = OutputFolder(spark, out_dir, "cross-validate", data_dir)
+    sets = _training_folds(output, data_dir, selection.fold_fits(REPEATS), REPEATS)
     return selection.cross_validate(sets, [settings]).drop("model_name")
 
 
-def training_size_curve(spark: SparkSession, data_dir: str, settings: Settings = Logistic()) -> DataFrame:
+def training_size_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Logistic()
+) -> DataFrame:
     """Whether more patients would improve a model, from training it on growing shares of the data."""
-    return selection.learning_curve(TrainingSets(_training_folds(spark, data_dir), selection.curve_fits()), settings)
+    output = OutputFolder(spark, out_dir, "size-curve", data_dir)
+    return selection.learning_curve(_training_folds(output, data_dir, selection.curve_fits()), settings)
 
 
 def _tune(spark: SparkSession, data_dir: str, out_dir: str | None, budget: Budget) -> list[Trial]:
-    trials = selection.search(TrainingSets(_training_folds(spark, data_dir), selection.fold_fits()), budget)
-    chosen = {family: asdict(settings) for family, settings in selection.best_settings(trials).items()}
-    OutputFolder(spark, out_dir, "tune", data_dir, budget).document(SETTINGS_FILE, chosen)
+    output = OutputFolder(spark, out_dir, "tune", data_dir, budget)
+    trials = selection.search(_training_folds(output, data_dir, selection.fold_fits()), budget)
+    output.document(SETTINGS_FILE, {family: asdict(own) for family, own in selection.best_settings(trials).items()})
     return trials
 
 
-def _trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+def trial_table(trials: Sequence[Trial], spark: SparkSession, merit: str = "mean_f1") -> DataFrame:
+    """One row per trial, with its settings as JSON."""
     rows = []
     for trial in trials:
         settings = json.dumps(asdict(trial.settings))
-        rows.append((trial.settings.family, trial.trial_no, settings, trial.mean_f1, trial.is_best))
-    schema = "model_name string, trial_no int, settings string, mean_f1 double, is_best boolean"
-    return small_table(spark, rows, schema)
+        rows.append((trial.settings.family, trial.trial_no, settings, trial.merit, trial.is_best))
+    return small_table(spark, rows, f"model_name string, trial_no int, settings string, {merit} double, is_best boolean")
 
 
 def tune_logistic(
@@ -151,7 +147,7 @@ def tune_logistic(
 ) -> DataFrame:
     """Search for the regularization strength with the best cross-validated F1, and write it as JSON."""
     tried = _tune(spark, data_dir, out_dir, Budget({Logistic.family: trials}))
-    rows = [(trial.trial_no, trial.settings.c, trial.mean_f1, trial.is_best) for trial in tried]
+    rows = [(trial.trial_no, trial.settings.c, trial.merit, trial.is_best) for trial in tried]
     return small_table(spark, rows, "trial_no int, c double, mean_f1 double, is_best boolean")
 
 
@@ -160,15 +156,18 @@ def tune_nonlinear_models(
 ) -> DataFrame:
     """Search the settings of both kinds of trees and of the network for the best mean five-fold F1.
 
-    One row per trial, each fitted as drawn from the budget's ranges on all five folds. The best settings are
-    written as JSON.
+    One row per trial, each fitted on all five folds. Later trials are proposed near the best of the earlier ones.
+    The best settings are written as JSON.
     """
-    return _trial_table(spark, _tune(spark, data_dir, out_dir, budget))
+    return trial_table(_tune(spark, data_dir, out_dir, budget), spark)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = BoostedTrees()) -> DataFrame:
+def feature_ablation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = BoostedTrees()
+) -> DataFrame:
     """What each engineered feature adds, from refitting the preparation and boosted trees without it."""
-    sets = TrainingSets(selection.without_folds(read_members(spark, data_dir)), selection.ablation_fits())
+    ledger = fit_ledger(OutputFolder(spark, out_dir, "ablation", data_dir))
+    sets = TrainingSets(read_members(spark, data_dir), selection.ablation_fits(), ledger=ledger)
     return selection.ablation(sets, settings)
 
 
@@ -203,12 +202,15 @@ def train_and_select(
     patients = checkpoint(stratified_split(read_patients(spark, data_dir), seed=seed))
     output.parquet("split_members.parquet", project(patients, KEY, "split_name"))
     fits = [WHOLE, *selection.fold_fits(REPEATS), *selection.curve_fits(), *selection.ablation_fits()]
-    sets = TrainingSets(selection.with_folds(patients, REPEATS, seed), fits, seed=seed)
+    sets = TrainingSets(selection.with_folds(patients, REPEATS, seed), fits, seed=seed, ledger=fit_ledger(output))
 
     trials = selection.search(sets, budget)
     chosen = selection.best_settings(trials)
-    # Training the refits and the repeated folds in one go keeps every core busy.
-    sets.train([Task(fit, settings) for settings in chosen.values() for fit in (WHOLE, *selection.fold_fits(REPEATS))])
+    # Trained in one go, a family's refit, repeated folds and ablations share their passes.
+    tasks = [Task(fit, settings) for settings in chosen.values() for fit in (WHOLE, *selection.fold_fits(REPEATS))]
+    if BoostedTrees.family in chosen:
+        tasks += [Task(fit, chosen[BoostedTrees.family]) for fit in selection.ablation_fits()]
+    sets.train(tasks)
     scored = _final_scores(sets, chosen)
     held_out = scored.where("split_name = 'test'")
     board = checkpoint(metrics.leaderboard(held_out))
@@ -221,7 +223,7 @@ def train_and_select(
         "holdout_metrics": lambda: board,
         "confusion_matrices": lambda: metrics.confusion(held_out, ["model_name"]),
         "calibration": lambda: metrics.calibration_curve(held_out, ["model_name"]),
-        "trials": lambda: _trial_table(spark, trials).coalesce(1),
+        "trials": lambda: trial_table(trials, spark).coalesce(1),
     }
     models = {family: sets.model(Task(WHOLE, settings)) for family, settings in chosen.items()} | {BEST: champion.model}
     saves = [partial(model_store(output).save, name, model, patients) for name, model in models.items()]

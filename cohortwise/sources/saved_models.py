@@ -1,13 +1,16 @@
-"""The linear and the tree model that come with the data, stored as tables."""
+"""Models whose inputs are the term values of a linear model's table, like those that come with the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.models.linear import TermModel
+from cohortwise.models.network import Network
 from cohortwise.models.outcome_model import CalibratedModel, ModelStore, OutcomeModel
 from cohortwise.models.trees import TreeEnsemble
-from cohortwise.sources.storage import exists, recovered
+from cohortwise.sources.storage import exists, read_document, recovered
 from cohortwise.sources.tables import read_table, table_path
 
+NETWORK_FILE = "network.json"
+
 
 def load_linear_model(spark: SparkSession, data_dir: str) -> TermModel:
     return TermModel.from_table(_model_table(spark, data_dir, "linear_terms"))
@@ -18,6 +21,11 @@ def load_tree_model(spark: SparkSession, data_dir: str, terms: TermModel) -> Tre
     return TreeEnsemble.from_table(_model_table(spark, data_dir, "tree_nodes"), terms.names)
 
 
+def load_network(spark: SparkSession, folder: str) -> Network:
+    """Its inputs are the term values of the linear model in the same folder."""
+    return Network(**read_document(spark, f"{folder}/{NETWORK_FILE}"))
+
+
 def _model_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not exists(spark, recovered(spark, table_path(data_dir, name))):
         raise FileNotFoundError(f"There is no saved model at {table_path(data_dir, name)}. Fit and save one first.")

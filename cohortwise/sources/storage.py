@@ -6,10 +6,11 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
+import numpy as np
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +69,6 @@ def drop_checkpoint(spark: SparkSession, stored: RDD) -> None:
         system.delete(location, True)
 
 
-def scratch_table(rows: DataFrame, purpose: str, partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet that can be read one partition at a time. It goes when Spark exits."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-    system, location = _locate(spark, folder)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -103,6 +94,12 @@ def folder_state(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]
     return sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
 
 
+def tables_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the path, size and time of change of every file of some tables, however they are partitioned."""
+    files = spark.read.load([recovered(spark, path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` make the table at ``path``, without destroying one that is there.
 
@@ -169,7 +166,7 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
     """Store settings or a model's few parameters as one JSON file."""
     system, location = _locate(spark, path)
-    encoded = json.dumps(content, indent=1).encode()
+    encoded = json.dumps(content, indent=1, default=np.ndarray.tolist).encode()
     stream = system.create(location, True)
     try:
         stream.write(encoded)

@@ -1,6 +1,7 @@
 """Input tables for tests, and comparison of results."""
 
 import inspect
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -9,13 +10,15 @@ import numpy as np
 import pandas as pd
 
 from cohortwise.models.budgets import WIDE_RANGES
+from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.operators.shards import Shards
 from cohortwise.sources.tables import SCHEMAS
 
 TINY_RANGES = {
     "boosted": {"trees": (2, 3, 4), "depth": (1, 2)},
     "leafwise": {"trees": (1, 2, 3)},
     "logistic": WIDE_RANGES["logistic"],
-    "neural": {"iterations": (4, 5)},
+    "neural": {"epochs": (2, 3)},
 }
 
 # Made up for the tests: each statement bends one table towards the worst that its promises allow.
@@ -100,6 +103,44 @@ class Study:
         return self.patients.query("outcome_binary in (0, 1)")
 
 
+def made_up_examples(n, n_dense=4, n_levels=5, seed=0):
+    """Rows with one category, whose outcome depends on it and on the first two numbers. The second has ties."""
+    random = np.random.default_rng(seed)
+    dense, levels = random.normal(size=(n, n_dense)), random.integers(-1, n_levels, size=(n, 1))
+    dense[:, 1] = dense[:, 1].round()
+    log_odds = 2 * dense[:, 0] - dense[:, 0] * dense[:, 1] + 2 * (levels[:, 0] % 3 - 1)
+    outcomes = (random.logistic(size=n) < log_odds).astype(float)
+    vectors = Vectors(dense, np.maximum(levels, 0).astype(np.int32), (levels >= 0).astype(np.float32))
+    draws = random.integers(2**64, size=n, dtype=np.uint64)
+    return Examples(vectors, np.arange(n), outcomes, draws, np.arange(n) % 10 == 0)
+
+
+def densified(examples, n_levels=5):
+    dense, positions, values = examples.features
+    return np.hstack([dense, (values[:, :, None] * (positions[:, :, None] == np.arange(n_levels))).sum(axis=1)])
+
+
+def example_sets(spark, fits, n_shards=3):
+    """Deal each fit's examples out to shards."""
+    blocks = [[fit.take(slice(start, None, n_shards)) for fit in fits].__getitem__ for start in range(n_shards)]
+    n_dense = fits[0].features.dense.shape[1]
+    widths = [n_dense + int(fit.features.positions.max(initial=-1)) + 1 for fit in fits]
+    shards = Shards(spark, spark.sparkContext.parallelize(blocks, n_shards), n_shards).stored()
+    return ExampleSets(shards, widths, n_dense, len(fits[0].keys), seed=1)
+
+
+def count_jobs(spark, action):
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def to_pandas(rows):
     return rows.toArrow().to_pandas()
 

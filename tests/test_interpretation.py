@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortwise.models.classifiers import Network
 from cohortwise.models.explanation import attribute
+from cohortwise.models.network import Network
 from cohortwise.models.trees import TreeEnsemble
 from cohortwise.operators.frames import small_table
 from cohortwise.plans import interpretation
@@ -105,8 +105,9 @@ def test_trees_with_a_lone_leaf_a_repeated_term_and_a_value_on_the_threshold(spa
 
 def test_network_attributions_add_up_and_ignore_unused_inputs(spark):
     random = np.random.default_rng(0)
-    weights = [(random.normal(size=(3, 4)) * [[1], [1], [0]]).tolist(), random.normal(size=(4, 2)).tolist()]
-    network, values = Network(weights, [[0.1] * 4, [0.0, 0.2]]), random.normal(size=(20, 3))
+    network, values = Network([3, 4, 1], "tanh", random.normal(size=21)), random.normal(size=(20, 3))
+    (first_weights, _), _ = network.layers()
+    first_weights[2] = 0
     found = attribute(small_table(spark, zip(values.tolist()), "features array<double>"), network, list("abc"))
     attributions = np.stack(to_pandas(found.rows).attributions)
     np.testing.assert_allclose(attributions.sum(axis=1) + found.base_value, network.log_odds(values))

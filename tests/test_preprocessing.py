@@ -6,6 +6,7 @@ import pytest
 
 from cohortwise.functions import clinical
 from cohortwise.functions.expressions import literal, rounded
+from cohortwise.models.neighbours import Search
 from cohortwise.models.oversampling import smote
 from cohortwise.models.preparation import Preparation
 from cohortwise.operators.cleaning import MedianModeImputer, Standardizer, Winsorizer
@@ -163,16 +164,6 @@ def test_model_matrix(study, spark, tmp_path):
         assert_same(to_pandas(reloaded), rows[["patient_id", "numbers", "indicators"]])
 
 
-def test_a_fit_among_many_learns_from_its_own_rows_only(study, spark):
-    patients = derive(read_members(spark, study.folder), fit_id="int(pmod(patient_id, 2))")
-    _, together = Preparation.fit_and_apply(patients, 2, "split_name = 'train'")
-    second = patients.where("fit_id = 1")
-    alone = Preparation.fit(second.where("split_name = 'train'")).transform(second)
-    found, expected = (to_pandas(rows).sort_values("patient_id") for rows in (together.where("fit_id = 1"), alone))
-    np.testing.assert_allclose(np.stack(found.numbers), np.stack(expected.numbers), atol=1e-5)
-    assert (np.stack(found.indicators) == np.stack(expected.indicators)).all()
-
-
 def neighbour_distances(synthetic, vectors):
     """Each synthetic row's distance to its neighbour, and from its base to the true fifth-nearest."""
     bases, neighbours = (vectors.loc[synthetic[name]].to_numpy() for name in ("base_id", "neighbour_id"))
@@ -197,7 +188,8 @@ def test_oversampling_across_blocks_with_a_cluster_of_equal_rows(spark, as_if_la
     vectors[:400] = 0.0
     rows = [(key, int(key >= 1200), vector) for key, vector in enumerate(vectors.to_numpy().tolist())]
     rows = small_table(spark, rows, "patient_id bigint, outcome_binary int, features array<double>")
-    synthetic, again = (to_pandas(smote(layout, block_rows=150)) for layout in (rows, rows.repartition(3)))
+    search = Search(block_rows=150)
+    synthetic, again = (to_pandas(smote(layout, search=search)) for layout in (rows, rows.repartition(3)))
     assert len(synthetic) == 600
     assert sorted(zip(synthetic.base_id, synthetic.gap)) == sorted(zip(again.base_id, again.gap))
     used, fifth = neighbour_distances(synthetic, vectors[:1200])

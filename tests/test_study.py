@@ -8,8 +8,8 @@ import pytest
 from cohortwise.__main__ import main
 from cohortwise.jobs import JOBS
 from cohortwise.models.budgets import Budget
-from cohortwise.models.classifiers import FAMILIES
 from cohortwise.models.outcome_model import ModelStore
+from cohortwise.models.settings import FAMILIES
 from cohortwise.plans import deployment, training
 from cohortwise.plans import study as study_job
 from cohortwise.protocol import COHORT_COLUMNS
@@ -46,7 +46,7 @@ def resumed(study, tmp_path_factory):
 def test_a_resumed_study_skips_finished_phases_and_reports_their_headlines(study, resumed):
     folder, headlines, trained = resumed
     assert len(trained) == 1
-    assert_same(study.run(study_job.run_full_study, folder), headlines)
+    assert_same(study.run(study_job.run_full_study, folder, budget=TINY_BUDGET), headlines)
     patients, by_phase = study.patients, headlines.set_index("phase")
     assert by_phase.figure.dropna().to_dict() == pytest.approx(
         {
@@ -102,6 +102,32 @@ def test_a_second_call_without_a_folder_resumes(study, spark, tmp_path, monkeypa
     assert len(ran) == len(study_job.PHASES) and all(folder.startswith(str(tmp_path)) for folder in ran)
 
 
+def test_phases_are_redone_when_a_table_or_the_budget_changes(study, spark, tmp_path, monkeypatch):
+    ran, tables = [], tmp_path / "tables"
+    for phase in study_job.PHASES:
+        monkeypatch.setattr(study_job.Study, phase, lambda *_, phase=phase: ran.append(phase) or 1.0)
+
+    def phases_run(**options):
+        ran.clear()
+        study_job.run_full_study(spark, str(tables), str(tmp_path / "out"), **options)
+        return tuple(ran)
+
+    partitioned = spark.range(1).selectExpr("id", "0 AS site").write.mode("append").partitionBy("site")
+    for name in study_job.INPUT_TABLES:
+        partitioned.parquet(f"{tables}/{name}.parquet")
+    assert (phases_run(), phases_run()) == (study_job.PHASES, ())
+    assert phases_run(budget=TINY_BUDGET) == study_job.MODEL_PHASES
+    (tables / "patients.parquet" / "site=0" / "late.parquet").write_text("more")
+    assert phases_run(budget=TINY_BUDGET) == study_job.PHASES
+
+
+@pytest.mark.slow
+def test_the_study_at_its_default_budget_meets_the_quality_targets(trainable_study, tmp_path):
+    assert len(trainable_study.run(study_job.run_full_study, tmp_path).dropna(thresh=3)) == len(study_job.PHASES)
+    board = read_written_csv(tmp_path / "train" / "holdout_metrics")
+    assert len(board) == len(FAMILIES) and board.f1.min() >= 0.80 and board.auc_roc.min() >= 0.90
+
+
 def test_command_line_runs_a_report_and_stores_it(study, tmp_path, capsys):
     main(["cost_per_success", study.folder, "--out", str(tmp_path)])
     assert "Enhanced" in capsys.readouterr().out

@@ -1,96 +1,72 @@
-"""Training: solvers against MLlib, held-out quality, freedom from leaks, and saved models."""
+"""Training: preparation of many fits, held-out quality, freedom from leaks, and saved models."""
 
 import json
-from pathlib import Path
+import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import TrainValidationSplit
 
-from cohortwise.models import selection
-from cohortwise.models.budgets import FULL_BUDGET, SELECTION_BUDGET, TUNING_BUDGET, Budget
-from cohortwise.models.classifiers import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork, from_mllib
+from cohortwise.models import selection, training_sets
+from cohortwise.models.budgets import Budget
 from cohortwise.models.estimator import OutcomeClassifier
-from cohortwise.models.logistic import fit_logistic_models
+from cohortwise.models.ledger import FitLedger
 from cohortwise.models.outcome_model import ModelStore
+from cohortwise.models.preparation import FEATURES, Preparation
 from cohortwise.models.selection import WHOLE
-from cohortwise.models.training_sets import SYNTHETIC, TEST, VALIDATION, Task, TrainingSets
+from cohortwise.models.settings import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork
+from cohortwise.models.stored_cohort import FITTED, OUTCOME, TEST, VALIDATION, StoredCohort
+from cohortwise.models.training_sets import SYNTHETIC, Task, TrainingSets
 from cohortwise.operators.encoding import CategoryEncoder
-from cohortwise.operators.frames import derive, small_table
-from cohortwise.plans import training
+from cohortwise.operators.frames import derive, project
+from cohortwise.plans import refitting, training
 from cohortwise.protocol import CATEGORICALS, ENGINEERED
 from cohortwise.sources.saved_models import load_linear_model
-from cohortwise.sources.storage import shared_folder
 from cohortwise.sources.tables import read_members
 from tests import brute_force
 from tests.support import TINY_RANGES, assert_same, to_pandas
 
 FITTING_JOBS = ("fit_boosted_trees", "fit_leaf_limited_trees", "fit_neural_network")
+WITHOUT_BMI = replace(WHOLE, without="bmi")
 
 
 @pytest.fixture(scope="module")
-def examples(spark):
-    """Two fits of different widths, each with an outcome that depends on its first two inputs."""
-    random, rows = np.random.default_rng(0), []
-    for fit, width in enumerate((3, 4)):
-        values = random.normal(size=(400, width))
-        labels = random.random(400) < brute_force.sigmoid(2 * values[:, 0] - values[:, 1] + fit)
-        rows += [(fit, int(label), vector) for label, vector in zip(labels, values.tolist())]
-    return small_table(spark, rows, "fit_id int, label int, features array<double>").coalesce(2)
-
-
-def for_mllib(examples, fit):
-    return examples.where(f"fit_id = {fit}").withColumn("features", array_to_vector("features")).coalesce(1)
-
-
-def test_logistic_models_fitted_together_match_mllib(examples):
-    models = [(0, 3, 0.01), (0, 3, 10.0), (1, 4, 1.0)]
-    for (fit, _, c), found in zip(models, fit_logistic_models(examples, models, label="label")):
-        estimator = LogisticRegression(regParam=1 / (400 * c), standardization=False, tol=1e-12)
-        model = estimator.fit(for_mllib(examples, fit))
-        np.testing.assert_allclose([*found.weights, found.intercept], [*model.coefficients, model.intercept], atol=1e-4)
-
-
-def test_logistic_fit_settles_on_separable_rows(examples):
-    (found,) = fit_logistic_models(derive(examples, label="int(features[0] > 0)"), [(0, 3, 100.0)], label="label")
-    assert found.weights[0] > 10 * max(map(abs, found.weights[1:]))
+def sets(study, spark):
+    fits = [WHOLE, WITHOUT_BMI, *selection.fold_fits()]
+    return TrainingSets(selection.with_folds(read_members(spark, study.folder)), fits)
 
 
-@pytest.mark.parametrize("settings", [LeafLimitedTrees(trees=4, depth=9, min_leaf_rows=5), NeuralNetwork(iterations=5)])
-def test_plain_parameters_score_as_mllib_does(examples, settings):
-    rows = for_mllib(examples, 1)
-    model = settings.estimator(width=4, seed=1).fit(rows)
-    expected = to_pandas(model.transform(rows).select(vector_to_array("features"), vector_to_array("probability")[1]))
-    found = brute_force.sigmoid(from_mllib(model).log_odds(np.stack(expected.iloc[:, 0])))
-    np.testing.assert_allclose(found, expected.iloc[:, 1], rtol=1e-12)
-    if isinstance(settings, LeafLimitedTrees):
-        assert all((tree.numNodes + 1) / 2 <= settings.leaves for tree in model.trees)
+def prepared(preparation, patients):
+    rows = project(preparation.transform(patients), "patient_id", features=FEATURES).collect()
+    return np.array([row.features for row in sorted(rows)])
 
 
-def test_the_leaf_limit_decides_the_size_of_the_trees(examples):
-    def leaves(limit):
-        model = LeafLimitedTrees(trees=1, leaves=limit, min_leaf_rows=5).estimator(4, 1).fit(for_mllib(examples, 1))
-        return (model.trees[0].numNodes + 1) / 2
+def vectors_in_training(sets, fit_no, role):
+    parts = sets.examples.shards.blocks.map(lambda examples_of: examples_of(fit_no, role)).collect()
+    levels = np.arange(sets.examples.widths[fit_no] - sets.examples.n_dense)
+    return np.vstack([part.features.matrix(levels) for part in parts])[np.hstack([p.keys for p in parts]).argsort()]
 
-    assert leaves(15) <= 15 < leaves(127) <= 127
 
+def test_a_fit_among_many_learns_from_its_own_rows_only(study, spark, sets):
+    patients, fit = selection.with_folds(read_members(spark, study.folder)).checkpoint(), selection.fold_fits()[1]
+    held_out = patients.where(fit.validates)
+    expected = prepared(Preparation.fit(patients.where(fit.learns)), held_out)
+    np.testing.assert_allclose(prepared(sets.preparation(fit), held_out), expected, atol=1e-5)
+    np.testing.assert_allclose(vectors_in_training(sets, 3, VALIDATION), expected, atol=1e-5)
 
-@pytest.mark.parametrize("budget", [FULL_BUDGET, TUNING_BUDGET, SELECTION_BUDGET])
-def test_budgets_draw_all_their_trials_and_no_two_alike(budget):
-    assert {family: len(set(budget.draw(family, 42))) for family in budget.trials} == budget.trials
 
-
-@pytest.fixture(scope="module")
-def sets(study, spark):
-    return TrainingSets(selection.with_folds(read_members(spark, study.folder)), [WHOLE, *selection.fold_fits()])
+def test_an_ablated_input_is_zero_in_training_and_in_scoring(study, spark, sets):
+    expected = prepared(sets.preparation(WITHOUT_BMI), read_members(spark, study.folder, "test"))
+    np.testing.assert_allclose(vectors_in_training(sets, 1, TEST), expected, atol=1e-10)
+    assert not expected[:, sets.preparation(WHOLE).feature_names.index("bmi")].any()
 
 
 def test_synthetic_rows_balance_each_fit_and_stem_from_its_own_rows(sets):
-    for _, rows in to_pandas(sets.rows.drop("features")).groupby("fit_id"):
+    tasks = [Task(fit, Logistic()) for fit in (WHOLE, *selection.fold_fits())]
+    for _, rows in to_pandas(sets.score(tasks, FITTED, SYNTHETIC, VALIDATION, TEST)).groupby("task_no"):
         held_out = rows.role.isin([VALIDATION, TEST])
         assert rows[~held_out].outcome_binary.mean() == 0.5
         assert not set(rows[held_out].patient_id) & set(rows[~held_out].patient_id)
@@ -100,7 +76,7 @@ def test_synthetic_rows_balance_each_fit_and_stem_from_its_own_rows(sets):
 def test_test_outcomes_never_influence_the_scores(study, spark, sets):
     flipped = derive(read_members(spark, study.folder), outcome_binary="IF(split_name = 'test', 1, outcome_binary)")
     tasks = [Task(WHOLE, Logistic()), Task(WHOLE, BoostedTrees(trees=3))]
-    found = TrainingSets(selection.without_folds(flipped), [WHOLE]).score(tasks, TEST)
+    found = TrainingSets(flipped, [WHOLE]).score(tasks, TEST)
     assert_same(to_pandas(found), to_pandas(sets.score(tasks, TEST).drop("outcome_binary")), atol=1e-5)
 
 
@@ -109,26 +85,52 @@ def test_search_scores_every_trial_and_marks_one_best_per_family(sets):
     for family, count in (("boosted", 3), ("logistic", 5)):
         tried = [trial for trial in trials if trial.settings.family == family]
         assert [trial.trial_no for trial in tried] == list(range(1, count + 1))
-        assert [trial for trial in tried if trial.is_best] == [max(tried, key=lambda trial: trial.mean_f1)]
-
+        assert [trial for trial in tried if trial.is_best] == [max(tried, key=lambda trial: trial.merit)]
 
-def test_an_ensemble_cut_from_a_larger_one_equals_its_own_fit(sets):
-    small, large = (Task(WHOLE, BoostedTrees(trees=trees, learning_rate=0.3)) for trees in (4, 7))
-    (own,) = sets.train([small])
-    cut, _ = sets.train([small, large])
-    assert cut == own and cut.trees[0] is not own.trees[0]
 
+def test_storage_grows_neither_with_the_levels_nor_with_the_fits(study, spark):
+    def store(members, fits):
+        cohort = StoredCohort(selection.with_folds(members, 3), fits, OUTCOME, seed=1)
+        return cohort, cohort.shards.blocks.map(lambda block: len(pickle.dumps(tuple(block)))).sum() / cohort.n_rows
 
-def test_training_keeps_every_level_and_stores_each_fit_once(study, spark):
     members = derive(read_members(spark, study.folder), sex="string(pmod(patient_id, 200))")
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    before, fits = set(folder.iterdir()), [WHOLE, *selection.fold_fits()]
-    sets = TrainingSets(selection.with_folds(members), fits, oversample=False)
-    written = [file for entry in set(folder.iterdir()) - before for file in entry.rglob("part-*")]
-    assert sum(file.stat().st_size for file in written if file.exists()) < 150 * len(fits) * members.count()
+    _, few_bytes = store(read_members(spark, study.folder), [WHOLE])
+    cohort, many_bytes = store(members, [WHOLE, *selection.fold_fits(3)])
+    assert cohort.n_rows == members.count() and few_bytes < 180 and many_bytes == pytest.approx(few_bytes + 15, abs=1)
     learned = members.where("split_name = 'train' AND outcome_binary IN (0, 1)")
     expected = CategoryEncoder.fit(learned, CATEGORICALS).names(drop_first=True)
-    assert sets.preparation(WHOLE).indicator_names == expected and len(expected) > 150
+    assert cohort.preparation(0).indicator_names == expected and len(expected) > 150
+
+
+def test_a_stopped_run_refits_only_what_is_unfinished(study, spark, tmp_path, monkeypatch):
+    members, ledger, started = read_members(spark, study.folder), FitLedger(spark, str(tmp_path / "fits")), []
+    candidates = [BoostedTrees(trees=2), BoostedTrees(trees=4), Logistic(), NeuralNetwork(epochs=2)]
+    tasks = [Task(WHOLE, settings) for settings in candidates]
+
+    def watched(solve):
+        def solve_or_stop(examples, models, loss):
+            started.extend(settings for _, settings in models)
+            for finished in solve(examples, models, loss):
+                yield finished
+                if len(models) > 1:
+                    raise OSError("stopped")
+
+        return solve_or_stop
+
+    def new_run(rows):
+        started.clear()
+        return TrainingSets(rows, [WHOLE], oversample=False, ledger=ledger)
+
+    expected = to_pandas(TrainingSets(members, [WHOLE], oversample=False).score(tasks, TEST))
+    monkeypatch.setattr(training_sets, "_SOLVERS", {name: watched(own) for name, own in training_sets._SOLVERS.items()})
+    with pytest.raises(OSError, match="stopped"):
+        new_run(members).train(tasks)
+    (tmp_path / "fits" / "cut-short" / "_temporary").mkdir(parents=True)
+    (tmp_path / "fits" / "cut-short" / "_temporary" / "part-0.parquet").write_text("half")
+    assert_same(to_pandas(new_run(members.repartition(3)).score(tasks, TEST)), expected)
+    assert started == [BoostedTrees(trees=4)] and ledger.table().count() == 4
+    new_run(derive(members, ldl="IF(patient_id % 100 = 0, ldl + 1, ldl)")).train(tasks[2:3])
+    assert started == [Logistic()]
 
 
 def test_a_save_stopped_at_any_write_leaves_the_earlier_model(study, spark, sets, tmp_path, monkeypatch):
@@ -168,7 +170,7 @@ def test_a_calibrated_model_scores_the_same_when_reloaded(study, spark, sets, tm
 
 
 def test_refitted_coefficients_minimize_the_objective(study, spark, tmp_path):
-    found = study.run(training.fit_logistic, tmp_path).set_index("term")
+    found = study.run(refitting.fit_logistic, tmp_path).set_index("term")
     patients = study.labelled.query("split_name == 'train'")
     values = brute_force.term_values(patients, study.sql("FROM linear_terms")).assign(intercept=1.0)
     weights = found.coefficient[values.columns]
