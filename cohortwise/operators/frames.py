@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortwise.functions.expressions import array, literal, quote, struct
+from cohortwise.protocol import KEY
 from cohortwise.sources.storage import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.cohortwise.broadcastRows"
@@ -74,13 +75,13 @@ def with_every_feature(results: DataFrame, features: Iterable[str], **defaults)
     return with_every(results, ["feature"], [(name,) for name in features], **defaults)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Deal a stored table that has fewer pieces than there are cores out to all of them.
+def spread(stored: DataFrame, key: str = KEY) -> DataFrame:
+    """Deal a stored table that has fewer pieces than there are cores out to all of them, by the hash of its key.
 
     That pays off before heavy per-row work, and never touches a large table.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, stored.columns[0]) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores, quote(key)) if stored.rdd.getNumPartitions() < cores else stored
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list[Row]:
