@@ -15,4 +15,4 @@ SCHEMAS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with at least the columns in ``SCHEMAS``. One with fewer pieces than cores is dealt out to them."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    return spread(spark.read.parquet(table_path(data_dir, name)), key=SCHEMAS[name].split()[0])
