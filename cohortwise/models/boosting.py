@@ -6,7 +6,7 @@ how many folds and trials there are. Rows and margins stay on the executors; onl
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import cache, partial
 from itertools import batched, islice
@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 
-from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.examples import ExampleSets, ExamplesOf, Vectors
 from cohortwise.models.histograms import (
     INDICATOR_THRESHOLD,
     BinnedTree,
@@ -58,7 +58,8 @@ class GrownTrees:
         return sum(self.values[own].take(leaves) for own, leaves in self._leaves(vectors))
 
     def leaf_sizes(self, vectors: Vectors) -> np.ndarray:
-        return np.concatenate([np.bincount(leaves, None, own.stop - own.start) for own, leaves in self._leaves(vectors)])
+        sizes = [np.bincount(leaves, minlength=own.stop - own.start) for own, leaves in self._leaves(vectors)]
+        return np.concatenate(sizes)
 
     def nested(self, covers: Sequence[int]) -> TreeEnsemble:
         """The same trees as linked nodes, given the number of training rows in each leaf."""
@@ -123,7 +124,7 @@ def grow_forests(
 def with_covers(sets: ExampleSets, fit: int, trees: GrownTrees) -> TreeEnsemble:
     """Count a fit's rows in every node of its trees, as explanations need."""
 
-    def leaf_sizes(examples_of: Callable[[int], Examples]) -> Sums:
+    def leaf_sizes(examples_of: ExamplesOf) -> Sums:
         yield (), trees.leaf_sizes(examples_of(fit).features)
 
     return trees.nested(sets.shards.sum(leaf_sizes)[()].tolist())

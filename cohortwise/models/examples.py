@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from cohortwise.protocol import KEY, LABEL, SEED
 PIECE_CELLS = 1 << 21
 
 RowChoice = np.ndarray | slice
+Batch = tuple[int, int]
+EVERY_ROW = (0, 1)
 
 
 class Vectors(NamedTuple):
@@ -94,9 +96,24 @@ class Examples(NamedTuple):
         return type(self)(self.features.take(rows), *(column[rows] for column in self[1:]))
 
 
+class ExamplesOf(Protocol):
+    """One shard's rows of a numbered fit. A ``batch`` (k, n) picks the k-th of n random parts of them."""
+
+    def __call__(self, fit: int, *, batch: Batch = EVERY_ROW) -> Examples: ...
+
+
+def in_batch(draws: np.ndarray, batch: Batch) -> RowChoice:
+    batch_no, n_batches = batch
+    return slice(None) if n_batches == 1 else np.flatnonzero((draws >> 32) % n_batches == batch_no)
+
+
+def ready_made(fits: Sequence[Examples]) -> ExamplesOf:
+    return lambda fit, batch=EVERY_ROW: fits[fit].take(in_batch(fits[fit].draws, batch))
+
+
 @dataclass(frozen=True)
 class ExampleSets:
-    """Shards in which each block is a function from the number of a fit to that fit's ``Examples`` in the shard.
+    """Shards whose blocks are ``ExamplesOf``.
 
     ``widths`` are the lengths of each fit's vectors, which all start with ``n_dense`` numbers.
     """
@@ -132,6 +149,6 @@ def identities(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return keys, targets, draws.view(np.uint64)
 
 
-def _only_fit(width: int, batch: pa.RecordBatch):
+def _only_fit(width: int, batch: pa.RecordBatch) -> ExamplesOf:
     is_spare = batch["_is_spare"].to_numpy(zero_copy_only=False)
-    return [Examples(Vectors.of(to_matrix(batch["features"], width)), *identities(batch), is_spare)].__getitem__
+    return ready_made([Examples(Vectors.of(to_matrix(batch["features"], width)), *identities(batch), is_spare)])

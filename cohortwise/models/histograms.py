@@ -3,12 +3,12 @@
 A tree is a list of splits. All rows start in leaf 0, and split k moves those of one leaf that go right to leaf k + 1.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortwise.models.examples import Examples, Vectors
+from cohortwise.models.examples import ExamplesOf, Vectors
 from cohortwise.models.losses import Loss
 from cohortwise.operators.shards import Sums
 
@@ -76,7 +76,7 @@ Request = tuple[Sample, list[tuple[int, int]], list[int]]
 
 
 def binned_rows(
-    cells: Cells, cuts: Mapping[int, np.ndarray], fits: Mapping[int, int], examples_of: Callable[[int], Examples]
+    cells: Cells, cuts: Mapping[int, np.ndarray], fits: Mapping[int, int], examples_of: ExamplesOf
 ) -> dict[int, ModelRows]:
     """The rows of each model, given its fit, before its first tree."""
     shared, real = {}, np.float32 if cells.precision <= _SINGLE_PRECISION else np.float64

@@ -5,11 +5,11 @@ Hessian of a few leading inputs and the diagonal of the rest. With that as a pre
 rare levels cost few extra passes, and nothing grows with the square of the number of levels.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from cohortwise.models.examples import Examples, ExampleSets
+from cohortwise.models.examples import ExampleSets, ExamplesOf
 from cohortwise.models.lbfgs import Descent
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.losses import LOG_LOSS, Loss
@@ -59,7 +59,7 @@ def _advance(descent: Descent, sums: np.ndarray) -> None:
 
 
 def _loss_and_derivatives(
-    loss: Loss, points: dict[int, dict[int, np.ndarray]], examples_of: Callable[[int], Examples]
+    loss: Loss, points: dict[int, dict[int, np.ndarray]], examples_of: ExamplesOf
 ) -> Sums:
     """Per model: the loss, its gradient, its Hessian's diagonal, and the Hessian of the leading inputs."""
     for fit, own in points.items():

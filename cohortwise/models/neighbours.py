@@ -10,14 +10,14 @@ have radius 0 and visit none, so no cluster can swell a task.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortwise.models.examples import Examples, Vectors
+from cohortwise.models.examples import Examples, ExamplesOf, Vectors
 from cohortwise.operators.blocks import group_positions
 from cohortwise.operators.shards import Shards
 from cohortwise.session import parallelism
@@ -122,11 +122,11 @@ def _find_centres(shards: Shards, sizes: Mapping[int, int], block_rows: int) ->
     if not wanted:
         return found
 
-    def drawn(rows_of: Callable[[int], Examples], group: int) -> np.ndarray:
+    def drawn(rows_of: ExamplesOf, group: int) -> np.ndarray:
         rows = rows_of(group)
         return rows.features.dense[rows.draws % sizes[group] < wanted[group]]
 
-    def totals(points: Mapping[int, np.ndarray], rows_of: Callable[[int], Examples], group: int) -> np.ndarray:
+    def totals(points: Mapping[int, np.ndarray], rows_of: ExamplesOf, group: int) -> np.ndarray:
         dense = rows_of(group).features.dense
         centres = _nearest_centres(dense, points[group])
         return np.column_stack([np.bincount(centres, column, len(points[group])) for column in (None, *dense.T)])
@@ -159,7 +159,7 @@ def _nearest_centres(dense: np.ndarray, points: np.ndarray) -> np.ndarray:
     return centres
 
 
-def _deal(centres: Mapping[int, _Centres], rows_of: Callable[[int], Examples]) -> Iterator[tuple[BlockKey, Examples]]:
+def _deal(centres: Mapping[int, _Centres], rows_of: ExamplesOf) -> Iterator[tuple[BlockKey, Examples]]:
     for group, own in centres.items():
         rows = rows_of(group)
         for block_no, places in group_positions(own.blocks_of(rows)):

@@ -4,13 +4,13 @@ A step takes the rows whose draw falls in its batch, from every shard, so the re
 on the same batches. Any number of networks share each pass.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 
-from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.examples import Examples, ExampleSets, ExamplesOf, Vectors
 from cohortwise.models.losses import LOG_LOSS, Loss
 from cohortwise.models.settings import NeuralNetwork
 from cohortwise.operators.shards import Kernel, Sums
@@ -103,18 +103,18 @@ def train_networks(
 
 
 def _gradients(
-    loss: Loss, steps: Mapping[tuple[int, int, int], Mapping[int, dict]], examples_of: Callable[[int], Examples]
+    loss: Loss, steps: Mapping[tuple[int, int, int], Mapping[int, dict]], examples_of: ExamplesOf
 ) -> Sums:
     """An epoch's first step also validates the weights that the epoch before it ended with."""
     for (fit, batch_no, n_batches), networks in steps.items():
-        examples = examples_of(fit)
-        batch = examples.take(np.flatnonzero(((examples.draws >> 32) % n_batches == batch_no) & ~examples.is_spare))
-        spare = examples.take(np.flatnonzero(examples.is_spare))
+        drawn = examples_of(fit, batch=(batch_no, n_batches))
+        batch, every_row = drawn.take(np.flatnonzero(~drawn.is_spare)), None if batch_no else examples_of(fit)
+        spare = every_row and every_row.take(np.flatnonzero(every_row.is_spare))
         for no, fields in networks.items():
             network = Network(**fields)
             yield (no, "gradient"), network.gradient(batch, loss)
             yield (no, "rows"), len(batch.keys)
-            if not batch_no:
+            if spare:
                 n_right = ((network.margins(spare.features) >= 0) == spare.targets).sum()
                 yield (no, "validation"), np.array([n_right, len(spare.keys)])
 

@@ -1,6 +1,6 @@
 """Synthetic minority oversampling (SMOTE; Chawla et al. 2002), for any number of fits at once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import quote
-from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.examples import Examples, ExampleSets, ExamplesOf, Vectors
 from cohortwise.models.neighbours import BlockKey, Neighbourhood, Search, nearest_neighbours
 from cohortwise.operators.blocks import to_vectors
 from cohortwise.operators.shards import Shards
@@ -29,11 +29,14 @@ class Synthetic(NamedTuple):
     places: np.ndarray
 
 
-def smote(rows: DataFrame, label: str = LABEL, key: str = KEY, seed: int = SEED, search: Search = Search()) -> DataFrame:
+def smote(
+    rows: DataFrame, label: str = LABEL, key: str = KEY, seed: int = SEED, search: Search = Search()
+) -> DataFrame:
     """Synthetic rows that bring the rarer outcome level with the other; none if it has fewer than six rows.
 
     Each has ``features`` = base + ``gap`` * (neighbour - base), where ``base_id`` is a random minority row
-    and ``neighbour_id`` one of its five nearest. The key must be a unique integer.
+    and ``neighbour_id`` one of its five nearest. The key must be a unique integer. Pass ``neighbours.EXACT`` as the
+    ``search`` to miss none of those.
     """
 
     def as_batch(new: Synthetic) -> pa.RecordBatch:
@@ -62,13 +65,13 @@ def smote_each(sets: ExampleSets, search: Search = Search()) -> Shards:
 def minority_neighbours(sets: ExampleSets, search: Search = Search()) -> tuple[Shards, dict[int, int]]:
     """The ``nearest_neighbours`` among each fit's rows of the rarer outcome, and how many rows that outcome lacks."""
 
-    def outcome_counts(examples_of: Callable[[int], Examples], fit: int) -> np.ndarray:
+    def outcome_counts(examples_of: ExamplesOf, fit: int) -> np.ndarray:
         return np.bincount(examples_of(fit).targets.astype(int), minlength=2)
 
     counts = sets.shards.reduce_each(range(len(sets.widths)), outcome_counts, np.add)
     uneven = {fit: own for fit, own in counts.items() if search.k < own.min() < own.max()}
 
-    def minority(examples_of: Callable[[int], Examples], fit: int) -> Examples:
+    def minority(examples_of: ExamplesOf, fit: int) -> Examples:
         examples = examples_of(fit)
         return examples.take(np.flatnonzero(examples.targets == uneven[fit].argmin()))
 

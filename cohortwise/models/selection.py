@@ -36,7 +36,7 @@ WHOLE = Fit(learns="split_name = 'train'", tests=_IS_TEST)
 def with_folds(members: DataFrame, repeats: int = 1, seed: int = SEED, stratum: str = LABEL) -> DataFrame:
     """Deal the training side of patients with a ``split_name`` to folds: ``fold_1`` in the first repeat, and so on.
 
-    ``place`` is a patient's position in the first repeat's shuffle. Only patients whose ``stratum`` is 0 or 1 are dealt.
+    ``place`` is a patient's position in the first repeat's shuffle. Only those whose ``stratum`` is 0 or 1 are dealt.
     """
     training = project(members.where(WHOLE.learns), KEY, stratum=stratum)
     dealt = stratified_folds(training, FOLDS, repeats, "stratum", seed=seed)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import array, quote
-from cohortwise.models.examples import Examples, identities, identity_columns
+from cohortwise.models.examples import Batch, Examples, identities, identity_columns, in_batch
 from cohortwise.models.losses import LOG_LOSS, Loss
 from cohortwise.models.preparation import Preparation
 from cohortwise.models.recipes import STORED_NUMBERS, Engineering, Recipe
@@ -74,8 +74,9 @@ class CohortBlock(NamedTuple):
     def fitted_numbers(self, fit: int) -> np.ndarray:
         return self.numbers.take(self.rows(fit), axis=0)
 
-    def examples(self, fit: int, role: str, recipe: Recipe) -> Examples:
+    def examples(self, fit: int, role: str, recipe: Recipe, batch: Batch) -> Examples:
         rows = self.rows(fit, role)
+        rows = rows[in_batch(self.draws[rows], batch)]
         vectors, draws = recipe.vectors(self.numbers.take(rows, 0), self.levels.take(rows, 0)), self.draws[rows]
         return Examples(vectors, self.keys[rows], self.targets[rows], draws, draws % _SPARE_EVERY == 0)
 
@@ -134,7 +135,7 @@ class StoredCohort:
             return recipes[fit].numbers(block.fitted_numbers(fit))
 
         def add_up(partials: Callable[[int, np.ndarray], Partials], limit: int, gapped_only: bool = False) -> dict:
-            return shards.sum(lambda block: (own for fit in fit_nos for own in partials(fit, so_far(block, fit))), limit)
+            return shards.sum(lambda block: (own for no in fit_nos for own in partials(no, so_far(block, no))), limit)
 
         def learn(step: str, values: Sequence) -> None:
             recipes[:] = [recipe._replace(**{step: own}) for recipe, own in zip(recipes, values, strict=True)]
@@ -171,7 +172,8 @@ def _learn_engineering(shards: Shards, fit_nos: range) -> list[Engineering]:
 
 def _role_code(fit: Fit, target: Target) -> str:
     conditions = {FITTED: f"({fit.learns}) AND {target.is_known}", VALIDATION: fit.validates, TEST: fit.tests}
-    return f"CASE {' '.join(f'WHEN {holds} THEN {_ROLE_CODES[role]}Y' for role, holds in conditions.items())} ELSE 0Y END"
+    cases = " ".join(f"WHEN {holds} THEN {_ROLE_CODES[role]}Y" for role, holds in conditions.items())
+    return f"CASE {cases} ELSE 0Y END"
 
 
 def _cohort_block(n_numbers: int, n_fits: int, batch: pa.RecordBatch) -> CohortBlock:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.expressions import quote
 from cohortwise.models.boosting import GrownTrees, boost, grow_forests, with_covers
-from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.examples import EVERY_ROW, Batch, Examples, ExampleSets, Vectors, in_batch
 from cohortwise.models.ledger import Entry, FitLedger, Trained
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.logistic import fit_linear_models
@@ -28,6 +28,7 @@ from cohortwise.models.network import train_networks
 from cohortwise.models.outcome_model import OutcomeModel
 from cohortwise.models.oversampling import Synthetic, smote_each
 from cohortwise.models.preparation import Preparation
+from cohortwise.models.recipes import Recipe
 from cohortwise.models.settings import Settings
 from cohortwise.models.stored_cohort import FITTED, OUTCOME, CohortBlock, Fit, StoredCohort, Target
 from cohortwise.operators.blocks import group_positions
@@ -117,7 +118,7 @@ class TrainingSets:
         return [self._trained[task] for task in tasks]
 
     def score(self, tasks: Sequence[Task], *roles: str) -> DataFrame:
-        """Each task's prediction ``p`` for its fit's rows in the given roles, in one pass. ``task_no`` counts from 0."""
+        """Each task's prediction ``p`` for its fit's rows in these roles, in one pass. ``task_no`` counts from 0."""
         by_fit, predict = self._by_fit(tasks), self._target.loss.prediction
         names = ["role", KEY, self._target.column, "task_no", "p"]
 
@@ -132,7 +133,7 @@ class TrainingSets:
         return self.examples.shards.to_frame(scores, ", ".join(map("{} {}".format, map(quote, names), kinds)))
 
     def totals(
-        self, tasks: Sequence[Task], role: str, sums: Callable[[np.ndarray, np.ndarray], tuple], inputs: Inputs = _AS_GIVEN
+        self, tasks: Sequence[Task], role: str, sums: Callable[..., tuple], inputs: Inputs = _AS_GIVEN
     ) -> list[list[float]]:
         """For each task, what ``sums`` makes of margins and targets, added up over its fit's rows of one role."""
         by_fit = self._by_fit(tasks)
@@ -168,16 +169,9 @@ class TrainingSets:
         return OutcomeModel(self.preparation(task.fit), task.settings, trained)
 
     def _prepared(self, stored: Shards) -> Shards:
-        """From blocks of raw rows and of ``(fit, synthetic examples)`` to functions that prepare a fit's rows."""
+        """From pairs of a raw block and its ``(fit, synthetic examples)`` to ``ExamplesOf`` that also take a role."""
         recipes = self._cohort.recipes
-
-        def examples(block: CohortBlock, synthetic: list[tuple[int, Examples]], fit: int, role: str = "") -> Examples:
-            if role not in ("", SYNTHETIC):
-                return block.examples(fit, role, recipes[fit])
-            real = block.examples(fit, FITTED, recipes[fit])
-            return Examples.stack([real.take(slice(0)) if role else real, *(own for no, own in synthetic if no == fit)])
-
-        return stored.map(lambda parts: partial(examples, *parts))
+        return stored.map(lambda parts: partial(_prepare, recipes, *parts))
 
     def _entry(self, task: Task) -> Entry:
         fit_no, fit = self._fit_nos[task.fit], task.fit
@@ -214,6 +208,22 @@ class TrainingSets:
         return by_fit
 
 
+def _prepare(
+    recipes: Sequence[Recipe],
+    block: CohortBlock,
+    synthetic: Sequence[tuple[int, Examples]],
+    fit: int,
+    role: str | None = None,
+    batch: Batch = EVERY_ROW,
+) -> Examples:
+    """Without a role, the rows that models train on: the fitted and the synthetic ones."""
+    if role not in (None, SYNTHETIC):
+        return block.examples(fit, role, recipes[fit], batch)
+    real = block.examples(fit, FITTED, recipes[fit], batch)
+    made = (own.take(in_batch(own.draws, batch)) for fit_no, own in synthetic if fit_no == fit)
+    return Examples.stack([real.take(slice(0)) if role else real, *made])
+
+
 def _deal_evenly(n_shards: int, block: Iterable[Synthetic]) -> Iterator[tuple[int, tuple[int, Examples]]]:
     for new in block:
         for shard_no, rows in group_positions((new.places * n_shards).astype(np.int64)):

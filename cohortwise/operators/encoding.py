@@ -100,7 +100,8 @@ class CategoryEncoder(Stage):
         fills = dict(collect_bounded(self.levels.where(is_mode).select("feature", "level"), "categorical columns"))
         kept = [(name, int(old), new) for name, own in by_column.items() for new, old in enumerate(np.flatnonzero(own))]
         renumbering = small_table(self.levels.sparkSession, kept, "feature string, position int, renumbered int")
-        levels = project(self.levels.join(renumbering, ["feature", "position"]), "feature", "level", position="renumbered")
+        renumbered = self.levels.join(renumbering, ["feature", "position"])
+        levels = project(renumbered, "feature", "level", position="renumbered")
         sizes = {name: int(np.count_nonzero(own)) for name, own in by_column.items()}
         return type(self)(sizes, dict.fromkeys(sizes) | fills, levels)
 

@@ -57,7 +57,7 @@ class FeatureEngineer(Stage):
 
     @classmethod
     def from_ranks(
-        cls, spark: SparkSession, medians: dict[str, float | None], scales: ZScales, scores: np.ndarray, ranks: np.ndarray
+        cls, spark: SparkSession, medians: dict, scales: ZScales, scores: np.ndarray, ranks: np.ndarray
     ) -> Self:
         """From statistics that are already known, with the percentile of each distinct score in ascending order."""
         highs = pa.array(np.append(scores, np.nan)[1:], from_pandas=True)

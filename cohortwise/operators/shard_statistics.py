@@ -103,7 +103,7 @@ def order_statistics(
         lows[key], highs[key] = (np.full(ranks[key].shape, ends[:, None, None]) for ends in (beyond[:, 0], up_to[:, 1]))
     while unsettled := [key for key in keys if (lows[key] < highs[key]).any()]:
         shares = np.linspace(0, 1, np.clip(PROBES_PER_PASS // sum(ranks[key].size for key in unsettled), 16, 512))
-        probes = {key: (lows[key] * (1 - shares) + highs[key] * shares).clip(lows[key], highs[key]) for key in unsettled}
+        probes = {key: _between(lows[key], highs[key], shares) for key in unsettled}
         for key, found in survey({key: own.reshape(len(own), -1) for key, own in probes.items()}).items():
             n_up_to, up_to, beyond = found.reshape(3, *probes[key].shape)
             first_over = (n_up_to > ranks[key]).argmax(axis=-1, keepdims=True)
@@ -112,6 +112,10 @@ def order_statistics(
     return {key: (counts[key], lows[key][..., 0]) for key in keys}
 
 
+def _between(lows: np.ndarray, highs: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    return (lows * (1 - shares) + highs * shares).clip(lows, highs)
+
+
 def _around_probes(matrix_of: MatrixOf, probes: dict[Hashable, np.ndarray], block: Any, key: Hashable) -> np.ndarray:
     """For each column and probe: how many values are at most the probe, the largest of those, and the next."""
     ordered = np.sort(np.ascontiguousarray(matrix_of(block, key).T))

@@ -8,7 +8,9 @@ every block gives a small summary and Spark merges those.
 import gc
 import math
 import pickle
+import socket
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -144,7 +146,7 @@ class Shards:
         """One pass. With many shards, executors merge the summaries in a tree before any reaches the driver."""
 
         def summary(block: Any) -> T:
-            _shorten_garbage_collection()
+            _ready_worker()
             return summarize(block)
 
         return self.blocks.map(summary).treeReduce(merge, max(math.ceil(math.log(self.count, FAN_IN)), 1))
@@ -220,7 +222,13 @@ def _merge_totals(limit: int, totals: dict | None, more: dict | None) -> dict |
     return None if totals is None or more is None else _add_up(totals, more.items(), limit)
 
 
-def _shorten_garbage_collection() -> None:
-    """A Python worker collects garbage after every task. Leaving out its loaded modules halves a short pass."""
-    if len(gc.get_objects()) > _LONG_LIVED_OBJECTS:
+def _ready_worker() -> None:
+    """Remove two waits of a new Python worker, each about as long as a short pass.
+
+    After every task it searches all its loaded modules for garbage, and TCP holds back the last bytes of its result.
+    """
+    if len(loaded := gc.get_objects()) > _LONG_LIVED_OBJECTS:
+        for connection in (own for own in loaded if type(own) is socket.socket):
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
         gc.freeze()

@@ -27,7 +27,8 @@ COST_INPUTS = (*MEASURES, *CATEGORICALS)
 # Models learn the cost in deviations from its mean, so that their penalties do not depend on the currency.
 _SCALED_COST = Target("scaled_cost", "scaled_cost IS NOT NULL", SQUARED_ERROR, "basic")
 _RESULT = (
-    f"model_name string, {KEY} bigint, total_cost double, predicted_cost double, rmse double, r2 double, is_best boolean"
+    f"model_name string, {KEY} bigint, total_cost double, predicted_cost double, "
+    "rmse double, r2 double, is_best boolean"
 )
 
 
@@ -54,8 +55,8 @@ def predict_care_costs(
     names = array(literal(task.settings.family) for task in tasks)
     scored = derive(sets.score(tasks, TEST), model_name=f"{names}[task_no]")
     with_costs = scored.join(project(read_members(spark, data_dir, "test"), KEY, "total_cost"), KEY)
-    estimate = f"{number(costs.mean)} + {number(unit)} * p"
-    predicted = output.parquet("predictions", project(with_costs, "model_name", KEY, "total_cost", predicted_cost=estimate))
+    in_money = derive(with_costs, predicted_cost=f"{number(costs.mean)} + {number(unit)} * p")
+    predicted = output.parquet("predictions", project(in_money, "model_name", KEY, "total_cost", "predicted_cost"))
 
     errors = [replace(trial, merit=-trial.merit * unit**2) for trial in trials]
     tables = {

@@ -139,7 +139,8 @@ def trial_table(trials: Sequence[Trial], spark: SparkSession, merit: str = "mean
     for trial in trials:
         settings = json.dumps(asdict(trial.settings))
         rows.append((trial.settings.family, trial.trial_no, settings, trial.merit, trial.is_best))
-    return small_table(spark, rows, f"model_name string, trial_no int, settings string, {merit} double, is_best boolean")
+    schema = f"model_name string, trial_no int, settings string, {merit} double, is_best boolean"
+    return small_table(spark, rows, schema)
 
 
 def tune_logistic(

@@ -97,7 +97,8 @@ def folder_state(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]
 def tables_state(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the path, size and time of change of every file of some tables, however they are partitioned."""
     files = spark.read.load([recovered(spark, path) for path in paths], "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws('-', count(*), {digest})").first()[0]
 
 
 def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

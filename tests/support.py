@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from cohortwise.models.budgets import WIDE_RANGES
-from cohortwise.models.examples import Examples, ExampleSets, Vectors
+from cohortwise.models.examples import Examples, ExampleSets, Vectors, ready_made
 from cohortwise.operators.shards import Shards
 from cohortwise.sources.tables import SCHEMAS
 
@@ -122,7 +122,7 @@ def densified(examples, n_levels=5):
 
 def example_sets(spark, fits, n_shards=3):
     """Deal each fit's examples out to shards."""
-    blocks = [[fit.take(slice(start, None, n_shards)) for fit in fits].__getitem__ for start in range(n_shards)]
+    blocks = [ready_made([fit.take(slice(start, None, n_shards)) for fit in fits]) for start in range(n_shards)]
     n_dense = fits[0].features.dense.shape[1]
     widths = [n_dense + int(fit.features.positions.max(initial=-1)) + 1 for fit in fits]
     shards = Shards(spark, spark.sparkContext.parallelize(blocks, n_shards), n_shards).stored()

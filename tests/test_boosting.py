@@ -106,9 +106,9 @@ def test_a_tree_uses_only_its_share_of_rows_and_columns(sets):
     assert max(map(len, used)) == 2 and len(set(used)) > 1
 
 
-def test_more_fits_take_no_more_jobs(sets):
+def test_more_fits_take_no_more_jobs(spark, sets):
     many = [(0, BoostedTrees(trees=3, learning_rate=rate)) for rate in np.linspace(0.05, 0.3, 100)]
-    assert count_jobs(sets.shards.spark, lambda: grown(sets, many)) == count_jobs(sets.shards.spark, lambda: grown(sets, many[:1]))
+    assert count_jobs(spark, lambda: grown(sets, many)) == count_jobs(spark, lambda: grown(sets, many[:1])) > 9
 
 
 def test_trees_depend_neither_on_other_models_nor_on_the_shards(spark, sets, monkeypatch):
@@ -157,7 +157,8 @@ def test_the_published_nodes_are_the_saved_best_first_trees(study, spark, tmp_pa
             if tree.is_leaf[at]:
                 return {"value": tree.leaf_value[at], "cover": tree.cover[at]}
             rule = {"feature": terms.names.index(tree.term[at]), "threshold": tree.threshold[at], "gain": tree.gain[at]}
-            return rule | {"cover": tree.cover[at], "left": node(tree, 2 * node_no), "right": node(tree, 2 * node_no + 1)}
+            children = {"left": node(tree, 2 * node_no), "right": node(tree, 2 * node_no + 1)}
+            return {"cover": tree.cover[at], **rule, **children}
 
         trees = [node(found.loc[settings.family, tree_no]) for tree_no in range(1, 5)]
         outcomes, percentiles = patients.outcome_binary.to_numpy(float), nearest_rank_cuts(values, 100)
