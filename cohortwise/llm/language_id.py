@@ -4,6 +4,7 @@ A text is read whole, in consecutive windows. The network gives every byte a pro
 their mean over the text is the document's.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -14,14 +15,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import flat_bytes, with_computed
+from cohortwise.llm.batches import flat_bytes, map_chunks, with_computed
 from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.gru import PADDING, BiGru, train
-from cohortwise.operators.frames import collect_bounded, derive, project, small_table, summarize
+from cohortwise.operators.frames import collect_bounded, derive, small_table, summarize
 from cohortwise.sources.storage import read_document, write_document
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
+# The network and the training that suit up to this many languages.
+_FEW_LANGUAGES, _FEW_UNITS, _FEW_STEPS = 4, 8, 200
 _TRAINING_WINDOWS = 128
 _LABELLED_WINDOWS = 512
 
@@ -39,35 +42,40 @@ class LanguageIdentifier:
         text_col: str = "text",
         label_col: str = "lang",
         sample_docs: int = 8000,
-        excerpt_bytes: int = 1024,
-        units: int = 8,
+        units: int | None = None,
         window: int = 64,
-        steps: int = 200,
+        steps: int | None = None,
         seed: int = 42,
     ) -> Self:
         """Train on a hashed sample of at most ``sample_docs`` distinct texts, shared equally among the languages.
 
-        Each gives ``excerpt_bytes`` from anywhere in it, so the product of the two bounds what is collected. Rows
-        without a label or a letter are left out, and if none remain the model knows no language. ``units`` per
-        direction and ``steps`` suit a few languages; raise both for many. More than ``MOST_LANGUAGES`` labels
-        raise ``TooManyRows``.
+        Windows are drawn from anywhere in those texts, and every language has the same share of each batch, however
+        rare it is. Unless given, the ``units`` per direction and the ``steps`` grow with the number of languages.
+        Rows without a label or a letter are left out, and if none remain the model knows no language. More than
+        ``MOST_LANGUAGES`` labels raise ``TooManyRows``.
         """
         labelled = labelled.select(_readable(text_col).alias("text"), column(label_col).cast("string").alias("label"))
-        sample = _excerpts(labelled.where("label IS NOT NULL AND text != ''"), sample_docs, excerpt_bytes, seed)
-        languages = tuple(sorted({row.label for row in sample}))
+        labelled = labelled.where("label IS NOT NULL AND text != ''")
+        counted = summarize(labelled, ["label"], n_texts="approx_count_distinct(text)")
+        n_texts = dict(collect_bounded(counted, "languages", MOST_LANGUAGES))
+        growth = math.sqrt(max(len(n_texts) / _FEW_LANGUAGES, 1))
+        units, steps = units or round(_FEW_UNITS * growth), steps or round(_FEW_STEPS * growth)
+
+        sample = _sampled_windows(labelled, n_texts, sample_docs, steps * _TRAINING_WINDOWS, window, seed)
+        languages, sizes = np.unique([row.label for row in sample], return_counts=True)
         rng = np.random.default_rng(seed)
         network = BiGru.random(units, len(languages), rng)
         if len(languages) > 1:
-            labels = np.array([languages.index(row.label) for row in sample])
-            excerpts = pa.array([bytes(row.excerpt) for row in sample])
-            network = train(network, _random_windows(excerpts, labels, window, rng), steps)
-        return cls(languages, network, window)
+            windows = pa.array([bytes(row.window) for row in sample])
+            network = train(network, _balanced_batches(windows, sizes, window, rng), steps)
+        return cls(tuple(languages.tolist()), network, window)
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Append ``lang_pred``, its pooled probability ``score``, and ``lang_share``, the bytes labelled with it.
 
         A text that is null or has no letter is ``und`` with zeros, as is any text if the model knows no language.
-        Tied languages go to the first by name. Only the text is read, and nothing is shuffled.
+        Tied languages go to the first by name. Columns of these names are replaced, repeated rows get equal results
+        and an empty table gives no rows. Nothing is shuffled, and a long text needs little more memory than its bytes.
         """
         schema = "lang_pred string, score double, lang_share double"
         return with_computed(docs, _readable(text_col), schema, self._predict)
@@ -98,20 +106,36 @@ class LanguageIdentifier:
         return names, np.minimum(pooled[best] / n_bytes, 1), labelled[best] / n_bytes
 
 
+def has_letter(text_col: str = "text") -> Column:
+    return text_of(text_col).rlike(r"\p{L}")
+
+
 def _readable(text_col: str) -> Column:
-    return F.when(text_of(text_col).rlike(r"\p{L}"), text_of(text_col)).otherwise("")
+    return F.when(has_letter(text_col), text_of(text_col)).otherwise("")
+
+
+def _sampled_windows(
+    labelled: DataFrame, n_texts: dict[str, int], sample_docs: int, n_windows: int, width: int, seed: int
+) -> list[Row]:
+    """About ``n_windows`` rows of ``label`` and ``window``, in that order and in equal numbers for all labels."""
+    quotas = []
+    for label, n in n_texts.items():
+        n_sampled = min(sample_docs / len(n_texts), n)
+        quotas.append((label, n_sampled / n, math.ceil(n_windows / len(n_texts) / n_sampled)))
+    by_label = small_table(labelled.sparkSession, quotas, "label string, share double, n_windows int").hint("broadcast")
+    drawn = derive(labelled.join(by_label, "label"), lot=f"pmod(xxhash64(text, {seed}), 1000000000000)")
+    texts = drawn.where("lot / 1e12 < share").select("label", "lot", "n_windows", F.col("text").cast("binary"))
 
+    def cut_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        windows = [
+            (label, text[start : start + width])
+            for label, lot, count, text in zip(*batch.to_pydict().values())
+            for start in np.random.default_rng(lot).integers(max(len(text) - width, 0) + 1, size=count).tolist()
+        ]
+        yield pa.record_batch(list(zip(*windows)), ["label", "window"])
 
-def _excerpts(labelled: DataFrame, size: int, n_bytes: int, seed: int) -> list[Row]:
-    counted = summarize(labelled, ["label"], n_texts="approx_count_distinct(text)")
-    counts = collect_bounded(counted, "languages", MOST_LANGUAGES)
-    shares = [(label, size / len(counts) / n_texts) for label, n_texts in counts]
-    shares = small_table(labelled.sparkSession, shares, "label string, share double").hint("broadcast")
-    drawn = derive(labelled.join(shares, "label"), lot=f"xxhash64(text, {seed})")
-    drawn = drawn.where("pmod(lot, 1000000000000) / 1e12 < share")
-    start = f"1 + int(pmod(hash(lot), greatest(octet_length(text) - {n_bytes - 1}, 1)))"
-    excerpts = project(drawn, "label", excerpt=f"substring(binary(text), {start}, {n_bytes})").distinct()
-    return excerpts.orderBy(F.xxhash64("excerpt"), "label").limit(size).collect()
+    windows = map_chunks(texts.distinct(), "label string, window binary", cut_windows)
+    return sorted(collect_bounded(windows, "training windows", 4 * (n_windows + sample_docs)))
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
@@ -120,13 +144,13 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int)
     return np.where(at < ends, data.take(at, mode="clip"), np.intp(PADDING))
 
 
-def _random_windows(
-    texts: pa.Array, labels: np.ndarray, width: int, rng: np.random.Generator
+def _balanced_batches(
+    windows: pa.Array, sizes: np.ndarray, width: int, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches of labelled windows. One in four is cut short, like the last window of a text."""
-    data, bounds = flat_bytes(texts)
+    """Endless batches from windows in runs of one label. One in four is cut short, like the last window of a text."""
+    (data, bounds), runs = flat_bytes(windows), ragged.bounds_of(sizes)
     while True:
-        drawn = rng.integers(len(labels), size=_TRAINING_WINDOWS)
-        starts = rng.integers(bounds[drawn], np.maximum(bounds[drawn + 1] - width, bounds[drawn]), endpoint=True)
-        ends = np.minimum(bounds[drawn + 1], starts + rng.integers(1, 4 * width, _TRAINING_WINDOWS))
-        yield _windows(data, starts, ends, width), labels[drawn]
+        labels = rng.integers(len(sizes), size=_TRAINING_WINDOWS)
+        drawn = rng.integers(runs[labels], runs[labels + 1])
+        ends = np.minimum(bounds[drawn + 1], bounds[drawn] + rng.integers(1, 4 * width, _TRAINING_WINDOWS))
+        yield _windows(data, bounds[drawn], ends, width), labels

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 
@@ -41,6 +44,37 @@ def test_held_out_documents_are_identified(identifier, documents):
     assert all(0 <= row.score <= 1 and 0 <= row.lang_share <= 1 for row in rows)
 
 
+def test_a_language_with_three_labelled_documents_is_learned(documents):
+    spanish = documents.where("lang = 'es' AND n_chars > 500").orderBy("doc_id")
+    identifier = LanguageIdentifier.fit(documents.where("lang != 'es'").union(spanish.limit(3)))
+    assert np.mean([row.lang_pred == "es" for row in identifier.transform(spanish).collect()]) >= 0.9
+
+
+def test_forty_languages_are_told_apart(spark):
+    # Made up for the test: each language strings together its own syllables.
+    rng, rows = random.Random(0), []
+    for language in range(40):
+        syllables = ["".join(rng.choices(string.ascii_lowercase, k=2)) for _ in range(25)] + [" "] * 8
+        rows += [(no, "".join(rng.choices(syllables, k=300)), f"l{language}") for no in range(40)]
+    docs = table(spark, rows, LABELLED)
+    found = LanguageIdentifier.fit(docs.where("doc_id < 30")).transform(docs.where("doc_id >= 30")).collect()
+    assert np.mean([row.lang_pred == row.lang and row.score >= 0.5 for row in found]) >= 0.99
+
+
+def test_training_reads_all_parts_of_a_long_text(spark):
+    # Made up for the test: each language's one text changes its letter every 20,000 bytes.
+    rows = [(1, "".join(letter * 20_000 for letter in letters), letters) for letters in ("abcde", "vwxyz")]
+    identifier = LanguageIdentifier.fit(table(spark, rows, LABELLED), steps=30)
+    found = identifier.transform(table(spark, [(1, letter * 64) for letter in "abcdevwxyz"])).collect()
+    assert all(row.text[0] in row.lang_pred and row.score > 0.9 for row in found)
+
+
+def test_tied_languages_go_to_the_first_by_name(spark):
+    blank = BiGru(*map(np.zeros_like, BiGru.random(2, 2, np.random.default_rng(0))))
+    row = LanguageIdentifier(("aa", "bb"), blank, 64).transform(table(spark, [(1, "words")])).first()
+    assert (row.lang_pred, row.score) == ("aa", 0.5)
+
+
 def test_the_whole_of_a_long_text_is_pooled(spark, identifier, documents):
     german, french = (
         " ".join(row.text for row in documents.where(f"lang = '{lang}'").orderBy("doc_id").take(40))
@@ -62,7 +96,7 @@ def test_texts_without_letters_are_undetermined(spark, identifier, tmp_path):
 
 
 def test_the_sample_is_bounded_and_independent_of_partitions(documents):
-    few = {"sample_docs": 40, "excerpt_bytes": 100, "steps": 3}
+    few = {"sample_docs": 40, "steps": 3}
     one, other = (LanguageIdentifier.fit(documents.repartition(n), **few) for n in (2, 5))
     assert one.languages == ("de", "en", "es", "fr")
     assert all(np.array_equal(*weights) for weights in zip(one.network, other.network))
