@@ -2,7 +2,7 @@
 
 Tokens are words with A to Z in lower case, and one end token per document. States emit *symbols*: a frequent
 word is a symbol of its own, and any other falls in a class given by its ending. Within a class a word has its
-share of the class's training tokens, with a Good-Turing share for unseen words. So the model covers the whole
+share of the class's training tokens, and unseen words together count half a token. So the model covers the whole
 vocabulary, however large, while only the symbols' matrices are ever in one place. The word counts stay a table.
 """
 
@@ -21,13 +21,12 @@ from pyspark.sql.types import StructType
 
 from cohortwise.functions.expressions import quote
 from cohortwise.llm import ragged
-from cohortwise.llm.batches import map_chunks
+from cohortwise.llm.batches import flat_bytes, map_chunks
 from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.hmm import Hmm
 from cohortwise.llm.parcels import PARCEL_SCHEMA, Buckets, arrays, pack, unpack
 from cohortwise.llm.words import Words, hash_each
 from cohortwise.operators.blocks import Partials, sum_blocks
-from cohortwise.operators.frames import summarize
 from cohortwise.sources.storage import checkpoint
 
 # No word is empty, so the empty word can stand for the end of a document.
@@ -35,7 +34,9 @@ END = b""
 ENDING_BYTES = 3
 ENDING_CLASSES = 1024
 LEAST_OWN_COUNT = 20
-_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+# Less than 1, so that a word never seen is less likely than one seen once.
+UNSEEN_COUNT = 0.5
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, spelled_score double"
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,14 @@ class TokenizedCorpus:
 
 
 class Symbols(NamedTuple):
-    """The ``frequent`` words that are their own symbols, and each ending class's tokens and words seen once."""
+    """The ``frequent`` words that are their own symbols, each ending class's tokens, and a model of ``spelling``.
+
+    That is the log10 probability that a rarer training word goes on with each byte and, last, that it ends.
+    """
 
     frequent: pa.Array
     class_tokens: np.ndarray
-    class_singles: np.ndarray
+    spelling: np.ndarray
 
     def of(self, words: pa.Table) -> np.ndarray:
         own = pc.index_in(words["word"], self.frequent).fill_null(-1).to_numpy()
@@ -86,10 +90,14 @@ class Symbols(NamedTuple):
     def log10_shares(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The probability of words with these training counts, given their symbols."""
         ending = np.minimum(symbols, ENDING_CLASSES - 1)
-        unseen = self.class_singles[ending] + 1
-        share = np.where(counts > 0, counts, unseen) / (self.class_tokens[ending] + unseen)
+        share = np.maximum(counts, UNSEEN_COUNT) / (self.class_tokens[ending] + UNSEEN_COUNT)
         return np.where(symbols < ENDING_CLASSES, np.log10(share), 0)
 
+    def log10_spellings(self, words: pa.Array) -> np.ndarray:
+        """The probability of each word's bytes among all strings. The end token needs no spelling."""
+        data, bounds = flat_bytes(words)
+        return ragged.sums(self.spelling[data], bounds) + self.spelling[-1] * (np.diff(bounds) > 0)
+
 
 @dataclass(frozen=True)
 class HiddenMarkovLanguageModel:
@@ -127,11 +135,14 @@ class HiddenMarkovLanguageModel:
         return cls(hmm, symbols, counts, corpus.buckets, n_tokens, n_words, tuple(history))
 
     def score(self, corpus: TokenizedCorpus) -> DataFrame:
-        """Each document's kept columns with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+        """Each document's kept columns with ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``spelled_score``.
 
         ``score`` is the exact log10 probability of the whole text, and ``base_score`` that under an add-one unigram
-        model of the same training tokens. ``n_known`` counts tokens seen in training. A null or empty text is just
-        the end token. Repeated rows are each learned from and scored. With no training tokens nothing is known,
+        model of the same training tokens. Both take an unseen word as one token, whatever it is. ``spelled_score``
+        also pays for spelling each such word, so use it to find gibberish. ``n_known`` counts tokens seen in training.
+
+        A null or empty text is just the end token. Repeated rows are each learned from and scored, kept columns with
+        the scores' names are replaced, and an empty table gives no rows. With no training tokens nothing is known,
         the base is 0 and all symbols are equally likely.
 
         Each chunk asks for the counts of its distinct words, so the commonest word costs one record per chunk.
@@ -196,11 +207,15 @@ def _choose_symbols(counts: DataFrame, least: int) -> tuple[Symbols, np.ndarray]
     """The symbols, and each one's number of training tokens."""
     is_frequent = f"(n >= {least} OR length(word) = 0)"
     frequent = {END: 0} | dict(sorted((bytes(row.word), row.n) for row in counts.where(is_frequent).collect()))
-    classes = summarize(counts.where(f"NOT {is_frequent}"), ["ending"], tokens="sum(n)", singles="count_if(n = 1)")
-    tokens, singles = np.zeros((2, ENDING_CLASSES))
-    for row in classes.collect():
-        tokens[row.ending], singles[row.ending] = row.tokens, row.singles
-    return Symbols(pa.array(list(frequent)), tokens, singles), np.append(tokens, list(frequent.values()))
+    totals = sum_blocks(counts.where(f"NOT {is_frequent}").drop("bucket"), _class_and_byte_counts)
+    tokens, smoothed = totals.get((0,), np.zeros(ENDING_CLASSES)), totals.get((1,), np.zeros(257)) + 1
+    symbols = Symbols(pa.array(list(frequent)), tokens, np.log10(smoothed / smoothed.sum()))
+    return symbols, np.append(tokens, list(frequent.values()))
+
+
+def _class_and_byte_counts(words: pa.RecordBatch) -> Partials:
+    yield (0,), np.bincount(words["ending"], words["n"], ENDING_CLASSES)
+    yield (1,), np.append(np.bincount(flat_bytes(words["word"])[0], minlength=256), len(words))
 
 
 def _expected_counts(chunks: pa.RecordBatch, hmm: Hmm, symbols: Symbols) -> Partials:
@@ -228,21 +243,25 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: Buckets) -> Iterator[pa.Rec
 
 def _answer(questions: pa.Table, counts: pa.Table, symbols: Symbols, returns: Buckets) -> pa.Table:
     found = pc.index_in(questions["word"], counts["word"].combine_chunks())
+    n_seen, spellings = counts["n"].take(found).fill_null(0).to_numpy(), np.zeros(len(questions), np.float32)
+    spellings[n_seen == 0] = symbols.log10_spellings(questions["word"].filter(n_seen == 0).combine_chunks())
     answers = {
         "chunk": questions["chunk"].to_numpy(),
         "code": questions["code"].to_numpy(),
         "symbol": symbols.of(questions),
-        "n": counts["n"].take(found).fill_null(0).to_numpy(),
+        "n": n_seen,
+        "spelling": spellings,
     }
     return pa.table(returns.send(answers["chunk"].view(np.uint64), answers))
 
 
 def _score_chunk(chunk: pa.RecordBatch, answers: pa.Table, hmm: Hmm, symbols: Symbols, base_total: int) -> pa.Table:
     own = answers.filter(pc.equal(answers["chunk"], chunk["chunk"][0])).sort_by("code")
-    word_symbols, counts = arrays(own, "symbol", "n")
+    word_symbols, counts, spellings = arrays(own, "symbol", "n", "spelling")
     codes, lengths = unpack(chunk["tokens"])["code"].to_numpy(), chunk["lengths"].flatten().to_numpy()
     bounds = ragged.bounds_of(lengths)
     within_symbols = ragged.sums(symbols.log10_shares(word_symbols, counts)[codes], bounds)
+    scores = hmm.log10_likelihoods(word_symbols[codes], bounds) + within_symbols
     documents = chunk["documents"].flatten()
     return pa.table(
         {
@@ -250,6 +269,7 @@ def _score_chunk(chunk: pa.RecordBatch, answers: pa.Table, hmm: Hmm, symbols: Sy
             "n_tokens": lengths,
             "n_known": ragged.sums((counts > 0)[codes], bounds),
             "base_score": ragged.sums(np.log10((counts + 1) / base_total)[codes], bounds),
-            "score": hmm.log10_likelihoods(word_symbols[codes], bounds) + within_symbols,
+            "score": scores,
+            "spelled_score": scores + ragged.sums(spellings[codes], bounds),
         }
     )

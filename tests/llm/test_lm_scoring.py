@@ -4,6 +4,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged
@@ -78,6 +79,28 @@ def test_training_raises_the_likelihood_and_beats_unigrams_on_held_out_text(docu
     assert calm.base_score == pytest.approx(jumbled.base_score) and calm.score > jumbled.score + 5
 
 
+def test_scores_equal_a_plain_calculation_and_gibberish_comes_last(spark):
+    # Made up for the test: a frequent word, rare words with one ending, and words never seen.
+    training = ["the " * 30 + "walking talking talking", "the singing ringing ringing"]
+    texts = [*training, "talking", "walking", "xqzking", "xqz" * 1000 + "king"]
+    corpus = TokenizedCorpus.of(table(spark, enumerate(texts)), F.expr("doc_id < 2"))
+    model = HiddenMarkovLanguageModel.fit(corpus, states=2, passes=2)
+    rare, (start, transition, emission) = {"walking": 1, "talking": 2, "singing": 1, "ringing": 2}, model.hmm
+    symbols = {"": ENDING_CLASSES, "the": ENDING_CLASSES + 1}
+    letters = Counter("".join(f"{word}$" for word in rare))
+    rows = sorted(model.score(corpus).collect())
+    for row, text in zip(rows, texts, strict=True):
+        belief, spelling = start, 0
+        for word in [*text.split(), ""]:
+            share = 1 if word in symbols else rare.get(word, 0.5) / 6.5
+            belief = belief * share * emission[:, symbols.get(word, xxhash.xxh3_64_intdigest(b"gni") % ENDING_CLASSES)]
+            belief = belief @ transition
+            if word not in symbols | rare:
+                spelling += sum(math.log10((letters[letter] + 1) / (letters.total() + 257)) for letter in f"{word}$")
+        assert (row.score, row.spelled_score - spelling) == pytest.approx([math.log10(belief.sum())] * 2, rel=1e-4)
+    assert rows[2].score > rows[3].score > rows[4].score > rows[4].spelled_score > rows[5].spelled_score + 1000
+
+
 @pytest.mark.parametrize("learn", ["n % 3 != 0", "false"])
 def test_odd_rows_are_all_scored(spark, learn):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a very long text " * 20_000]
