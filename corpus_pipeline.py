@@ -1,14 +1,17 @@
 """From raw documents to a mixed, tokenized training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever their names. An empty table stays empty, and
+texts of any length are processed whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm.language_id import UNDETERMINED, LanguageIdentifier
-from cohortwise.llm.mixing import mix_documents
+from cohortwise.llm.language_id import LanguageIdentifier, has_letter
+from cohortwise.llm.mixing import mix_documents, mixing_schedule
 from cohortwise.llm.near_dedup import drop_near_duplicates
 from cohortwise.llm.piece_codec import encode_texts
 from cohortwise.llm.piece_model import PieceModel
@@ -18,40 +21,57 @@ from cohortwise.operators.frames import project, spread
 from cohortwise.sources.outputs import OutputFolder
 from cohortwise.sources.storage import new_folder
 
+log = logging.getLogger(__name__)
+
 LEAST_LANGUAGE_SCORE = 0.5
+ORDER_TABLE = "training_order"
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, least_score: float = LEAST_LANGUAGE_SCORE
+) -> DataFrame:
     """Drop documents without letters or a clear language, and give those without a label the predicted one.
 
-    The languages are learned from the labelled documents. If there are none, nothing can be judged and all stay.
+    A language is clear if it has ``least_score`` or is the document's own label. The languages are learned from the
+    labelled documents; if there are none, only texts that are null or have no letter go. Repeated rows fare alike.
     """
-    identifier = LanguageIdentifier.fit(docs)
+    identifier, readable = LanguageIdentifier.fit(docs), docs.where(has_letter())
     if not identifier.languages:
-        return docs
-    judged = identifier.transform(_wrapped(docs))
-    accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+        return readable
+    accepted = identifier.transform(_wrapped(readable)).where(f"score >= {least_score} OR lang_pred = document.lang")
     return _unwrapped(accepted, lang="coalesce(document.lang, lang_pred)")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    One of repeated rows stays. Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of 35 words or more, and drop the documents that consisted of nothing else."""
+    """Cut out repeated passages of 35 words or more, and drop the documents that consisted of nothing else.
+
+    Null and empty texts stay as they are. Repeated rows repeat each other's passages.
+    """
     cleaned = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
     return _unwrapped(cleaned, text="kept_text", n_chars="if(n_removed = 0, document.n_chars, length(kept_text))")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: large ones are sampled and documents of small ones repeated, to the same total size."""
+    """Even out the sources: large ones are sampled and documents of small ones repeated, to the same total size.
+
+    A null source is a source of its own, texts without words are never drawn, and repeated rows are drawn together.
+    """
     return _unwrapped(mix_documents(_wrapped(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ids, and whether decoding them gives back its exact text."""
+    """Give each document's SentencePiece ids, and whether decoding them gives back its exact text.
+
+    A null text is encoded as an empty one, and repeated rows are each encoded.
+    """
     decoded = encode_texts(docs, PieceModel.load(), decoded=True)
     kept = ("doc_id", "lang", "source", "n_tokens", "token_ids")
     return project(decoded, *kept, round_trips="decoded_text = coalesce(text, '')")
@@ -67,11 +87,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each one's result is a Parquet table under ``out_dir``, named after it."""
+    """Apply the stages to the documents. Each one's result is a Parquet table under ``out_dir``, named after it.
+
+    The table ``training_order`` has the ``block`` and ``slot`` of each draw of a ``doc_id`` into the mixed corpus.
+    """
     output = OutputFolder(spark, out_dir or new_folder(spark, "corpus"), "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.parquet(name, stage(spark, spread(docs), sf_dir))
+        if stage is mix_sources:
+            output.parquet(ORDER_TABLE, mixing_schedule(docs).drop("doc_key"))
+        docs = output.parquet(name, stage(spark, spread(docs, "doc_id"), sf_dir))
+        log.info("Stage %s leaves %d documents.", name, docs.count())
     return docs
 
 
