@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table, with digests in place of bulky outputs."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cohortwise.llm.tables import read_corpus_table
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.warc import read_archives, write_archives
 from cohortwise.operators.frames import project
-from cohortwise.sources.storage import new_folder
+from cohortwise.sources.storage import latest_version, new_folder, publish_version
 from cohortwise.sources.tables import table_path
 
 
@@ -46,7 +48,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = TokenizedCorpus.of(docs, learn=~F.col("held_out"), keep=("doc_id", "held_out"))
     model = HiddenMarkovLanguageModel.fit(corpus)
     scores = model.score(corpus).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "spelled_score")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
@@ -76,10 +79,13 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the web pages in a new folder, and list the records that reading the archives gives back."""
+    """Archive the web pages, and list the records that reading the archives gives back.
+
+    Each run adds a version under ``out_dir``, which counts only once all its archives are in place.
+    """
     folder = out_dir or new_folder(spark, "archives")
-    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder, payloads=False).where("record_type != 'warcinfo'")
+    publish_version(spark, folder, partial(write_archives, read_corpus_table(spark, data_dir, "pages")))
+    records = read_archives(spark, latest_version(spark, folder), payloads=False).where("record_type != 'warcinfo'")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -1,8 +1,11 @@
 """The pipeline's stages one after another, and the queries on whole tables."""
 
+import base64
 import hashlib
 import inspect
+import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -11,6 +14,7 @@ from cohortwise.llm import queries
 from cohortwise.llm.tables import SCHEMAS
 from cohortwise.sources.tables import table_path
 from tests.llm.support import ODD_TEXTS, table, words_of
+from tests.llm.test_lm_scoring import assert_base_scores
 from tests.llm.test_near_dedup import expected_groups
 from tests.llm.test_substring_dedup import removed_positions
 
@@ -23,12 +27,12 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def odd_folder(spark, documents, tmp_path_factory):
-    """The documents with odd and repeated rows, and with columns named like the operators' results."""
+    """The documents with odd and repeated rows, a constant dotted column, and columns named like results."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     odd = table(spark, [(5000 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)], SCHEMAS["documents"])
     docs = documents.union(odd).union(documents.where("doc_id < 20"))
     clashing = (f"'mine' AS {name}" for name in ("score", "n_words", "epoch", "document", "kept"))
-    docs.selectExpr("*", *clashing).coalesce(2).write.parquet(table_path(folder, "documents"))
+    docs.selectExpr("'same' AS `meta.url`", "*", *clashing).coalesce(2).write.parquet(table_path(folder, "documents"))
     return folder
 
 
@@ -62,6 +66,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_folder, library,
     before, after = (stage.text.map(words_of).map(len).sum() for stage in (cut, mixed))
     assert after == pytest.approx(before, rel=0.03) and set(mixed.doc_id) <= set(cut.doc_id)
 
+    order = pd.read_parquet(tmp_path / corpus_pipeline.ORDER_TABLE)
+    assert sorted(order.doc_id) == sorted(mixed.doc_id) and not order.duplicated(["block", "slot"]).any()
+
     texts = dict(zip(mixed.doc_id, mixed.text))
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id)
     for row in encoded.itertuples():
@@ -78,6 +85,47 @@ def test_the_digest_of_kept_words_ignores_their_spacing(spark, odd_folder):
     assert sorted(queries.repeated_passages(spark, odd_folder).collect()) == sorted(expected)
 
 
+def test_without_labels_only_texts_without_letters_go(spark):
+    rows = [(no, text, None, None, None) for no, text in enumerate([None, "", "12 !", "word", "word " * 300_000])]
+    docs = table(spark, rows, SCHEMAS["documents"])
+    assert sorted(corpus_pipeline.identify_languages(spark, docs, "").select("doc_id").collect()) == [(3,), (4,)]
+
+
+@pytest.fixture(scope="module")
+def odd_documents(odd_folder):
+    raw = pd.read_parquet(table_path(odd_folder, "documents"))
+    return sorted(zip(raw.doc_id, (text or "" for text in raw.text)))
+
+
+def test_models_hold_out_the_documents_that_the_checksum_picks(spark, odd_folder, odd_documents):
+    checksums, texts = zip(*((zlib.crc32(str(doc_id).encode()), text) for doc_id, text in odd_documents))
+    languages = sorted(queries.document_languages(spark, odd_folder).collect())
+    assert [row.held_out for row in languages] == [checksum % 4 == 2 for checksum in checksums]
+    scores = sorted(queries.document_likelihoods(spark, odd_folder).collect())
+    assert [row.held_out for row in scores] == [checksum % 7 == 2 for checksum in checksums]
+    assert_base_scores(scores, texts, [not row.held_out for row in scores])
+    assert {row.train_tokens for row in scores} == {sum(row.n_tokens for row in scores if not row.held_out)}
+
+
+def test_token_digests_and_counts_are_those_of_the_library(spark, odd_folder, odd_documents, library):
+    digests, counts = [], []
+    for doc_id, text in odd_documents:
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        contents = np.array(ids, "<u4").tobytes(), library.decode(ids).encode()
+        digests.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
+        counts.append((doc_id, len(text.encode()), len(ids) - 2, len(ids) - 2 > 4096))
+    assert sorted(queries.piece_round_trip(spark, odd_folder).collect()) == digests
+    assert sorted(queries.document_token_counts(spark, odd_folder).collect()) == counts
+
+
+def test_pages_can_be_archived_into_the_same_folder_again(spark, tmp_path):
+    table(spark, [(1, "u", "é"), (2, None, "é")], SCHEMAS["pages"]).write.parquet(table_path(str(tmp_path), "pages"))
+    digest = base64.b32encode(hashlib.sha1("é".encode()).digest()).decode()
+    for _ in range(2):
+        found = sorted(queries.archived_pages(spark, str(tmp_path), f"{tmp_path}/archives").collect())
+        assert found == [(1, 2, digest, "response", None), (2, 2, digest, "revisit", 1)]
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
