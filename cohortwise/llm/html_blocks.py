@@ -47,10 +47,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """``names`` holds its id, classes and roles. ``box`` is the nearest element around it that is not inline."""
 
-    __slots__ = ("number", "tag", "names", "parent", "box", "is_unseen", "is_linked")
+    __slots__ = ("number", "tag", "names", "first_class", "parent", "box", "is_unseen", "is_linked")
 
     def __init__(self, number: int, tag: str, attributes: str, parent: "Element | None"):
-        self.number, self.tag, self.names, self.parent = number, tag, "", parent
+        self.number, self.tag, self.names, self.first_class, self.parent = number, tag, "", "", parent
         self.box = parent.box if tag in INLINE_TAGS else number
         self.is_unseen = tag in UNSEEN_TAGS or (parent is not None and parent.is_unseen)
         self.is_linked = parent is not None and parent.is_linked
@@ -58,6 +58,8 @@ class Element:
             name = name.lower()
             if name in _NAMING_ATTRIBUTES:
                 self.names += f" {value}"
+                if name == "class":
+                    self.first_class = value.strip("\"' ").partition(" ")[0]
             elif name == "href" and tag == "a":
                 self.is_linked = True
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):

@@ -25,7 +25,8 @@ from cohortwise.llm.html_blocks import Page, parse_page
 from cohortwise.llm.html_features import N_FEATURES, N_LINKS, page_chains
 from cohortwise.llm.html_layouts import compose_page
 from cohortwise.models.lbfgs import Descent
-from cohortwise.operators.shards import Shards, Sums
+from cohortwise.operators.frames import small_table, spread, summarize
+from cohortwise.operators.shards import Kernel, Shards, Sums
 from cohortwise.protocol import SEED
 from cohortwise.sources.storage import checkpoint, read_document, write_document
 
@@ -51,10 +52,10 @@ class MainTextExtractor:
         known = checkpoint(known.toDF("html", "main_text").withColumn("page_no", F.monotonically_increasing_id()))
         shards = Shards.of(known, "page_no", max(math.ceil(known.count() / PAGES_PER_SHARD), 1), _labelled_chains)
         blank = ChainModel.zeros(N_FEATURES, N_LINKS, n_labels=2)
-        descent = Descent(blank.weights, _TOLERANCE)
+        descent, evaluate = Descent(blank.weights, _TOLERANCE), Kernel(_loss_and_gradient, blank)
         for _ in range(MOST_PASSES):
             weights = descent.point
-            total = shards.sum(partial(_loss_and_gradient, blank.with_weights(weights)))[()]
+            total = shards.sum(evaluate.given(weights))[()]
             descent.advance(total[0] + l2 * weights @ weights / 2, total[1:] + l2 * weights)
             if descent.settled:
                 break
@@ -85,12 +86,14 @@ def restyled_pages(
 ) -> DataFrame:
     """About ``n_pages`` labelled pages, ``html`` and ``main_text``, for a crawl that has no labels of its own.
 
-    Each sets the words of a sampled page in a random layout. A small crawl's pages are used several times.
+    Each sets the words of a sampled page in a random layout. Pages are sampled by id, at most one for each, and a
+    small sample's are used several times. It always includes a blank page, so even an empty crawl gives a model.
     """
-    n_crawled = max(pages.count(), 1)
-    draw = F.xxhash64(F.lit(seed), column(id_col))
-    sample = pages.where(F.pmod(draw, n_crawled) < n_pages).select(draw.alias("draw"), text_of(html_col).alias("text"))
-    n_layouts = max(round(n_pages / n_crawled), 1)
+    drawn = pages.select(F.xxhash64(F.lit(seed), column(id_col)).alias("draw"), text_of(html_col).alias("text"))
+    drawn = drawn.where(F.pmod("draw", max(pages.count(), 1)) < n_pages)
+    drawn = drawn.union(small_table(pages.sparkSession, [(seed, "")], drawn.schema))
+    sample = checkpoint(summarize(drawn, ["draw"], text="max(text)"))
+    n_layouts = max(round(n_pages / sample.count()), 1)
 
     def restyle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for page_draw, source in zip(*batch.to_pydict().values()):
@@ -99,7 +102,7 @@ def restyled_pages(
             composed = (compose_page(words, f"{page_draw} {layout_no}") for layout_no in range(n_layouts))
             yield pa.record_batch(list(zip(*composed)), ["html", "main_text"])
 
-    return map_chunks(sample, "html string, main_text string", restyle)
+    return map_chunks(spread(sample, "draw"), "html string, main_text string", restyle)
 
 
 def _labelled_chains(batch: pa.RecordBatch) -> tuple[Chains, np.ndarray]:
@@ -117,8 +120,8 @@ def _labels(page: Page, main_text: str) -> list[int]:
     return labels
 
 
-def _loss_and_gradient(model: ChainModel, labelled: tuple[Chains, np.ndarray]) -> Sums:
-    yield (), model.loss_and_gradient(*labelled)
+def _loss_and_gradient(blank: ChainModel, weights: np.ndarray, labelled: tuple[Chains, np.ndarray]) -> Sums:
+    yield (), blank.with_weights(weights).loss_and_gradient(*labelled)
 
 
 def _extract(model: ChainModel, sources: pa.Array) -> tuple[list[str], np.ndarray, list[int]]:

@@ -1,9 +1,12 @@
 """What the extractor knows of each block: its text, the elements around it, and its place on the page."""
 
+import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import IntEnum
+from typing import NamedTuple
 
 import numpy as np
 
@@ -56,10 +59,11 @@ REGION_PHRASES = {
 _ANCESTOR_TAGS = "article main section header nav footer aside form ul ol dl table blockquote pre figure label".split()
 # Elements that arrange the paragraphs of one text, rather than separating texts.
 _FLOW_TAGS = HEADING_TAGS | set("p ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tr".split())
-_ALIKE_TAGS = ["p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "td th caption", "blockquote pre figcaption"]
+_ALIKE_TAGS = ["p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "td th caption", "blockquote pre figcaption", "article main"]
 _BLOCK_KINDS = {tag: kind for kind, tags in enumerate(_ALIKE_TAGS, 1) for tag in tags.split()}
 _ENDINGS = dict.fromkeys(".!?\"”»。", 1) | dict.fromkeys(",;:", 2) | {"…": 3}
 _SHORT_CHARS = 240
+_LINK_SHARES = (0, 0.25, 0.5, 0.8)
 
 _FURNITURE = sum(1 << region for region in Region if region > Region.ARTICLE)
 _TAG_BITS = {tag: 1 << (len(Region) + place) for place, tag in enumerate(_ANCESTOR_TAGS)}
@@ -71,22 +75,72 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Generated names, in which a word would be an accident, and names that state a condition or a topic.
 _IDLE_NAME = re.compile(r"\b(?:(?=[a-zA-Z]*+\d++[a-zA-Z])\w++|(?:has|with|no|tag|category)[-_][\w-]*+)")
 
-# How many values each feature of a block has, in the order of ``_Layout.describe``. One flag per region and per tag
-# around the block follows them.
-_N_KINDS, _N_PLACES, _N_FLAGS = 7, 7, len(Region) + len(_ANCESTOR_TAGS)
-_SIZES = [4 * _N_KINDS, 2 * 12, 2 * 5, 4, 2 * len(Region), len(Region), _N_PLACES * _N_KINDS, 8, 8, 4, 2 * 4, 2]
-_OFFSETS = ragged.bounds_of(np.array(_SIZES + [2] * _N_FLAGS))
+
+class Traits(NamedTuple):
+    """What is known of a block, as small whole numbers. Each default is the number of values that the trait has."""
+
+    kind: int = len(_ALIKE_TAGS) + 1
+    is_title: int = 2
+    log_length: int = 12
+    link_level: int = 5
+    ending: int = 4
+    wording: int = len(Region)
+    region: int = len(Region)
+    is_furniture: int = 2
+    is_listed: int = 2
+    in_core: int = 2
+    # In the core and not in furniture; also in a known kind of element; also the core's only block.
+    is_plain: int = 2
+    is_prose: int = 2
+    is_alone: int = 2
+    # In the core, or one to three levels above it, before or after.
+    place: int = 7
+    # Well before the running text, just before it, amid it, part of it, or after it.
+    stage: int = 5
+    # Before the first headline, after it, after a second, or on a page without any.
+    headlines: int = 4
+    after_comments: int = 2
+    log_alike: int = 4
+    core_has_headline: int = 2
+    container_is_core: int = 2
+    container_has_headline: int = 2
+    container_smallness: int = 8
+
+
+# A feature is a combination of these traits' values. One flag per region and per tag around the block follows them.
+_COMBINED = [
+    ("kind", "in_core", "is_furniture"),
+    ("kind", "place"),
+    ("log_length", "is_plain"),
+    ("link_level", "is_plain"),
+    ("ending",),
+    ("wording", "is_prose"),
+    ("region",),
+    ("is_alone",),
+    ("is_listed", "in_core", "core_has_headline"),
+    ("stage", "is_title", "in_core", "is_furniture"),
+    ("stage", "is_listed", "link_level"),
+    ("headlines", "container_is_core"),
+    ("after_comments", "container_has_headline"),
+    ("log_alike", "in_core", "is_furniture"),
+    ("container_smallness",),
+]
+_SHAPES = [[getattr(Traits(), name) for name in names] for names in _COMBINED]
+_N_FLAGS = len(Region) + len(_ANCESTOR_TAGS)
+_OFFSETS = ragged.bounds_of(np.array([*map(math.prod, _SHAPES), *[2] * _N_FLAGS]))
 N_FEATURES = int(_OFFSETS[-1])
 N_LINKS = 5
 
 
 def page_chains(pages: Sequence[Page]) -> Chains:
     """One sequence for each page, with a position for each block."""
-    described = [block for page in pages for block in _Layout(page).describe()]
-    columns = np.array(described, np.int64).reshape(-1, len(_SIZES) + 2)
-    features = np.hstack([columns[:, 2:], columns[:, 1:2] >> np.arange(_N_FLAGS) & 1]) + _OFFSETS[:-1]
+    described = [(link, flags, *traits) for page in pages for link, flags, traits in _Layout(page).describe()]
+    links, flags, *columns = np.array(described, np.int64).reshape(-1, 2 + len(Traits())).T
+    traits = dict(zip(Traits._fields, columns))
+    combined = [np.ravel_multi_index([traits[name] for name in own], shape) for own, shape in zip(_COMBINED, _SHAPES)]
+    features = np.column_stack([*combined, flags[:, None] >> np.arange(_N_FLAGS) & 1]) + _OFFSETS[:-1]
     bounds = ragged.bounds_of(np.array([len(page.blocks) for page in pages], np.int64))
-    return Chains(features.astype(np.int16), columns[:, 0], bounds)
+    return Chains(features.astype(np.int16), links.copy(), bounds)
 
 
 class _Layout:
@@ -104,54 +158,72 @@ class _Layout:
             self.n_blocks[parent] += self.n_blocks[own]
             self.has_headline[parent] |= self.has_headline[own] or element.tag in ("h1", "main")
         self._inherit()
-        self._surround(self._core())
+        self.densest = self._densest_container()
+        self._surround(self.elements[self.densest])
 
-    def describe(self) -> Iterator[tuple[int, ...]]:
-        """For each block its link to the one before, its flags, and the value of each feature."""
-        before, n_headlines, after_comments = None, 0, False
-        for text, holder, link_share in self.blocks:
-            own, box = holder.number, self.elements[holder.box]
+    def describe(self) -> Iterator[tuple[int, int, Traits]]:
+        """For each block its link to the one before, its flags and its traits."""
+        containers = [self._container_of(holder) for _, holder, _ in self.blocks]
+        furniture = [self.flags[holder.number] & _FURNITURE > 0 for _, holder, _ in self.blocks]
+        running = {no for no, container in enumerate(containers) if container == self.densest and not furniture[no]}
+        first, last = min(running, default=0), max(running, default=0)
+        before, n_headlines, after_comments, core = None, 0, False, self.core.number
+        for no, (text, holder, link_share) in enumerate(self.blocks):
+            own, box, container = holder.number, self.elements[holder.box], containers[no]
             kind, distance = _BLOCK_KINDS.get(box.tag, 0), min(self.core_distances[own], 3)
-            in_core, is_furniture = distance == 0, self.flags[own] & _FURNITURE > 0
-            is_plain = in_core and not is_furniture
+            is_plain = not distance and not furniture[no]
             phrase = len(text) < _SHORT_CHARS and _PHRASE.search(text.lower())
             wording = _PHRASE_REGIONS[phrase[0]] if phrase else 0
             n_headlines += box.tag == "h1"
             if box.tag in HEADING_TAGS and (wording == Region.COMMENTS or box.tag in ("h1", "h2")):
                 after_comments = wording == Region.COMMENTS and box.tag != "h1"
-            container = self.containers[box.parent.number if box.parent else 0]
-            yield (
-                0 if before is None else _link(before, box),
-                self.flags[own],
-                4 * kind + 2 * in_core + is_furniture,
-                2 * min(len(text).bit_length(), 11) + is_plain,
-                2 * ((link_share > 0) + (link_share > 0.25) + (link_share > 0.5) + (link_share > 0.8)) + is_plain,
-                _ENDINGS.get(text[-1], 0),
-                2 * wording + (is_plain and kind > 0),
-                self.regions[own],
-                _N_KINDS * (distance + 3 * (not in_core and own > self.core.number)) + kind,
-                min((self.chars[0] // self.chars[container]).bit_length() - 1, 7),
-                4 * self.has_headline[self.core.number] + 2 * self.is_listed[own] + in_core,
-                2 * after_comments + self.has_headline[container],
-                2 * (min(n_headlines, 2) if self.has_headline[0] else 3) + (container == self.core.number),
-                is_plain and not link_share and self.n_blocks[self.core.number] == 1,
+            traits = Traits(
+                kind=kind,
+                is_title=box.tag in ("h1", "h2"),
+                log_length=min(len(text).bit_length(), 11),
+                link_level=bisect_left(_LINK_SHARES, link_share),
+                ending=_ENDINGS.get(text[-1], 0),
+                wording=wording,
+                region=self.regions[own],
+                is_furniture=furniture[no],
+                is_listed=self.is_listed[own],
+                in_core=not distance,
+                is_plain=is_plain,
+                is_prose=is_plain and kind > 0,
+                is_alone=is_plain and not link_share and self.n_blocks[core] == 1,
+                place=distance + 3 * (distance and own > core),
+                stage=(no >= first - 2) + (no >= first) + (no in running) + 2 * (no > last),
+                headlines=min(n_headlines, 2) if self.has_headline[0] else 3,
+                after_comments=after_comments,
+                log_alike=min(self.n_alike[box.number].bit_length(), 3),
+                core_has_headline=self.has_headline[core],
+                container_is_core=container == core,
+                container_has_headline=self.has_headline[container],
+                container_smallness=min((self.chars[0] // self.chars[container]).bit_length() - 1, 7),
             )
+            yield 0 if before is None else _link(before, box), self.flags[own], traits
             before = box
 
     def _inherit(self) -> None:
         """Pass down regions, flags, containers, and whether an element is in one of a list of like records."""
-        records = [element for element in self.elements[1:] if self.n_blocks[element.number] > 1]
-        likeness = {own.number: (own.parent.number, own.tag, *_NAME_WORD.findall(own.names)[:1]) for own in records}
-        n_alike = Counter(likeness.values())
+        kinds = [(own.parent, own.tag, own.first_class, min(n, 2)) for own, n in zip(self.elements, self.n_blocks)]
+        self.n_alike = list(map(Counter(kinds).get, kinds))
         self.regions, self.flags, self.containers, self.is_listed = [0], [0], [0], [False]
         for element in self.elements[1:]:
             own, parent = element.number, element.parent.number
-            region = self._own_region(element)
-            is_flow = element.tag in _FLOW_TAGS or element.box != own
+            region, is_repeated, is_record = self._own_region(element), self.n_alike[own] > 1, self.n_blocks[own] > 1
+            is_flow = element.tag in _FLOW_TAGS or element.box != own or (is_repeated and not is_record)
             self.regions.append(region or self.regions[parent])
             self.flags.append(self.flags[parent] | 1 << region | _TAG_BITS.get(element.tag, 0))
             self.containers.append(self.containers[parent] if is_flow else own)
-            self.is_listed.append(self.is_listed[parent] or (own in likeness and n_alike[likeness[own]] > 1))
+            self.is_listed.append(self.is_listed[parent] or (is_repeated and is_record))
+
+    def _is_running_text(self, holder: Element) -> bool:
+        return self._container_of(holder) == self.densest and not self.flags[holder.number] & _FURNITURE
+
+    def _container_of(self, holder: Element) -> int:
+        box = self.elements[holder.box]
+        return self.containers[box.parent.number if box.parent and self.n_blocks[box.number] == 1 else box.number]
 
     def _own_region(self, element: Element) -> int:
         own, region = element.number, _TAG_REGIONS.get(element.tag, 0)
@@ -165,22 +237,18 @@ class _Layout:
         heads_article = region == Region.HEADER and self.regions[element.parent.number] == Region.ARTICLE
         return 0 if wraps_page or heads_article else region
 
-    def _core(self) -> Element:
-        """Unlinked text counts for its container and half for the next; less in furniture, more in an article."""
+    def _densest_container(self) -> int:
+        """Unlinked text counts for its container and half for the next; less in furniture and in lists of records."""
         scores: Counter[int] = Counter({0: 0})
+        headlined = {self._container_of(element) for element in self.elements if element.tag == "h1"}
         for text, holder, link_share in self.blocks:
-            own, box = holder.number, self.elements[holder.box]
-            if self.flags[own] & _FURNITURE:
-                weight = 0.001
-            else:
-                weight = 8 if self.flags[own] & 1 << Region.ARTICLE else 1
-            is_paragraph = box.parent is not None and self.n_blocks[box.number] == 1
-            container = self.elements[self.containers[box.parent.number if is_paragraph else box.number]]
-            score = weight * len(text) * (1 - link_share)
-            scores[container.number] += score * (4 if self.has_headline[container.number] and box.tag != "div" else 1)
+            flags, container = self.flags[holder.number], self.elements[self._container_of(holder)]
+            weight = 0.001 if flags & _FURNITURE else 8 if flags & 1 << Region.ARTICLE else 1
+            score = weight * len(text) * (1 - link_share) / (4 if self.is_listed[container.number] else 1)
+            scores[container.number] += score * (4 if container.number in headlined else 1)
             if container.parent:
                 scores[self.containers[container.parent.number]] += score / 2
-        return self.elements[max(scores, key=scores.get)]
+        return max(scores, key=scores.get)
 
     def _surround(self, core: Element) -> None:
         """Widen the core to the article element around it, and count how far above it each element branches off."""

@@ -25,7 +25,8 @@ class _Composer:
     def __init__(self, words: Sequence[str], random: Random):
         self.words, self.random, self.main_lines = words, random, []
         self.semantic, self.named = random.choice([0, 0.5, 1]), random.choice([0, 0.7, 1, 1])
-        self.paragraph_tag, self.clutter = random.choice(["p"] * 7 + ["div"]), random.choice([0, 0.4] + [1] * 6)
+        self.paragraph_tag, self.clutter = random.choice(["p"] * 4 + ["div"]), random.choice([0, 0.4] + [1] * 6)
+        self.paragraph_frame = random.choice(["{}"] * 11 + ["<div class=k>{}</div>"])
 
     def page(self) -> str:
         top = self._some((0.35, self._notice), (0.7, self._header), (0.7, self._menu), (0.4, self._advert))
@@ -38,16 +39,17 @@ class _Composer:
         return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
-        title = self._kept(self.random.choice(["h1"] * 7 + ["h2"]), self._text(1, 12, 0.3)) if self._chance(0.9) else ""
-        head = title + self._some((0.3, self._byline))
+        title_tag = self.random.choice(["h1"] * 7 + ["h2", self.paragraph_tag, ""])
+        head = (title_tag and self._kept(title_tag, self._text(1, 12, 0.3))) + self._some((0.3, self._byline))
         head = f"<header>{head}</header>" if self.semantic == 1 and self._chance(0.3) else head
         if self._chance(0.2):
             tag = "section" if self._chance(self.semantic) else "div"
             body = self._several(2, 4, lambda: f"<{tag}>{self._passage()}</{tag}>" + self._some((0.3, self._advert)))
         else:
             body = self._passage()
-        tail = self._some((0.25, self._sharing), (0.08, self._teasers), (0.12, self._comments), (0.05, self._footer))
-        if self._chance(0.1) and "<header>" not in head:
+        tail = self._some((0.25, self._sharing), (0.08, self._teasers), (0.2, self._comments), (0.05, self._footer))
+        if self._chance(0.15):
+            head = self._box(Region.HEADER, head) if self._chance(0.4) else head
             return f"<div>{head}{self._box(Region.ARTICLE, body)}{tail}</div>"
         if self._chance(0.12) and "<header>" not in head:
             return head + body + tail
@@ -82,7 +84,7 @@ class _Composer:
     def _paragraph(self) -> str:
         text = self._text(*self.random.choice([(1, 20), (15, 150), (15, 150)]), ends=0.85)
         text = f"{self.random.choice(_ANY_PHRASE)} {text}" if self._chance(0.1) else text
-        return self._kept(self.paragraph_tag, text, linked_words=self._size(1, 5) * self._chance(0.25))
+        return self.paragraph_frame.format(self._kept(self.paragraph_tag, text, self._size(1, 5) * self._chance(0.25)))
 
     def _kept(self, tag: str, text: str, linked_words: int = 0) -> str:
         self.main_lines.append(text)

@@ -139,10 +139,15 @@ def test_odd_pages_and_a_reloaded_extractor(spark, extractor, tmp_path):
     extractor.save(spark, f"{tmp_path}/extractor.json")
     rows = MainTextExtractor.load(spark, f"{tmp_path}/extractor.json").transform(pages).collect()
     assert sorted(row.text for row in rows) == [""] * 4 + ["\n".join(texts_of(long_page))] * 2
-    untrained = MainTextExtractor.fit(restyled_pages(pages.limit(0)))
+    untrained = MainTextExtractor.fit(pages.limit(0), text_col="text")
     assert untrained.transform(pages.limit(0)).count() == untrained.transform(pages).where("text != ''").count() == 0
 
 
+def test_pages_without_distinct_ids_still_give_a_full_training_set(spark):
+    pages = table(spark, [(None, LAYOUTS[0].format(**PARTS))] * 500, "page_id bigint, html string")
+    assert restyled_pages(pages, 60).distinct().count() == 60
+
+
 def test_the_query_returns_the_article_of_every_page(spark, data_root, pages):
     def article(source):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", source, re.DOTALL)[1])
