@@ -1,8 +1,8 @@
 """A durable table of finished fits, from which a stopped search or cross-validation resumes.
 
-A fit is found by the content of the rows it learned from and by all its settings, so a changed cohort or seed can
-never be answered with an old model. Each write is a Parquet folder of its own, which counts once Spark has committed
-it. Nothing is ever overwritten, and several jobs may share one ledger.
+A fit is found by the content of the rows it learned from, by all its settings and by the library's version, so a
+changed cohort, seed or solver is never answered with an old model. Each write is a Parquet folder of its own, which
+counts once Spark has committed it. Nothing is ever overwritten, and several jobs may share one ledger.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise import __version__
 from cohortwise.functions.expressions import literal_list
 from cohortwise.models.boosting import GrownTrees
 from cohortwise.models.linear import LinearClassifier
@@ -44,7 +45,7 @@ class Entry(NamedTuple):
 
     @property
     def key(self) -> str:
-        return hashlib.sha256(json.dumps(self).encode()).hexdigest()
+        return hashlib.sha256(json.dumps([__version__, *self]).encode()).hexdigest()
 
 
 class FitLedger:

@@ -25,7 +25,7 @@ from cohortwise.session import parallelism
 MOST_CENTRES = 65_536
 BLOCKS_PER_SHARD = 16
 _CENTRING_PASSES = 3
-_DISTANCES_AT_ONCE = 1 << 18
+_DISTANCES_AT_ONCE = 1 << 16
 
 # The number of a group of rows that are searched together, and of a block within it.
 BlockKey = tuple[int, int]
@@ -36,7 +36,7 @@ class Search:
     """How many neighbours to find, how far to look for them, and how many rows a block should have."""
 
     k: int = 5
-    reach: float = 0.35
+    reach: float = 0.45
     block_rows: int = 2048
 
 

@@ -80,12 +80,16 @@ def search(
 ) -> list[Trial]:
     """Search for each family's best settings over ``fold_fits()``, by default by F1. Ties go to the earlier trial.
 
-    Every trial is fitted with exactly its own settings on every fold. The families are searched side by side.
+    Every trial is fitted with exactly its own settings on every fold. The families are searched side by side, and
+    only the models of each batch's best trial stay in memory.
     """
 
     def evaluate(batch: Sequence[Settings]) -> list[float]:
         tasks = [Task(fit, settings) for settings in batch for fit in fold_fits()]
-        return [fmean(folds) for folds in _per_fold_group((merits or sets.f1)(tasks, VALIDATION))]
+        means = [fmean(folds) for folds in _per_fold_group((merits or sets.f1)(tasks, VALIDATION))]
+        leader = batch[means.index(max(means))]
+        sets.forget(task for task in tasks if task.settings != leader)
+        return means
 
     searches = [partial(budget.spend, family, sets.seed, evaluate) for family in budget.trials]
     return [

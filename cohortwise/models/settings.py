@@ -38,6 +38,12 @@ class BoostedTrees:
     precision: int = 16
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.trees, self.depth, self.bins - 1, 1 if self.leaves is None else self.leaves) < 1:
+            raise ValueError("Boosting needs a tree, a level, a leaf and two bins.")
+        if not (0 < self.row_share <= 1 and 0 < self.column_share <= 1 and min(self.l1, self.l2) >= 0):
+            raise ValueError("Shares must be above 0 and at most 1, and penalties must not be negative.")
+
 
 @dataclass(frozen=True)
 class LeafLimitedTrees(BoostedTrees):
@@ -72,6 +78,10 @@ class NeuralNetwork:
     batches: int = 5
     patience: int = 10
 
+    def __post_init__(self):
+        if min(self.first_units, self.second_units, self.epochs, self.batches) < 1:
+            raise ValueError("A network needs a unit in each layer, an epoch and a batch.")
+
 
 @dataclass(frozen=True)
 class Ridge(Logistic):

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -39,6 +40,8 @@ from cohortwise.session import run_together
 SYNTHETIC = "synthetic"
 # Finished models wait this long for others to be recorded with.
 RECORD_SECONDS = 30
+# A search sends the executors at most this much of its models in one pass.
+SCORED_MODEL_BYTES = 64 << 20
 
 _SOLVERS = {
     "logistic": fit_linear_models,
@@ -117,6 +120,11 @@ class TrainingSets:
         run_together(self.spark, [partial(self._train_family, own) for own in by_family.values()])
         return [self._trained[task] for task in tasks]
 
+    def forget(self, tasks: Iterable[Task]) -> None:
+        """Free these tasks' models. If they are needed again, they come from the ledger or are trained anew."""
+        for task in tasks:
+            self._trained.pop(task, None)
+
     def score(self, tasks: Sequence[Task], *roles: str) -> DataFrame:
         """Each task's prediction ``p`` for its fit's rows in these roles, in one pass. ``task_no`` counts from 0."""
         by_fit, predict = self._by_fit(tasks), self._target.loss.prediction
@@ -136,14 +144,16 @@ class TrainingSets:
         self, tasks: Sequence[Task], role: str, sums: Callable[..., tuple], inputs: Inputs = _AS_GIVEN
     ) -> list[list[float]]:
         """For each task, what ``sums`` makes of margins and targets, added up over its fit's rows of one role."""
-        by_fit = self._by_fit(tasks)
 
-        def partials(examples_of: Callable[..., Examples]) -> Iterator[tuple[int, np.ndarray]]:
+        def partials(by_fit: Mapping, examples_of: Callable[..., Examples]) -> Iterator[tuple[int, np.ndarray]]:
             for task_no, rows, margins in _margins(by_fit, role, examples_of, inputs):
                 yield task_no, np.array(sums(margins, rows.targets))
 
-        found = self.examples.shards.sum(partials)
-        return [found[task_no].tolist() for task_no in range(len(tasks))]
+        found, largest = [], max(map(_n_bytes, self.train(tasks)), default=1)
+        for some in batched(tasks, max(SCORED_MODEL_BYTES // largest, 1)):
+            by_task = self.examples.shards.sum(partial(partials, self._by_fit(some)))
+            found += [by_task[task_no].tolist() for task_no in range(len(some))]
+        return found
 
     def f1(self, tasks: Sequence[Task], role: str) -> list[float]:
         """Each task's F1 on its labelled rows of one role."""
@@ -224,6 +234,10 @@ def _prepare(
     return Examples.stack([real.take(slice(0)) if role else real, *made])
 
 
+def _n_bytes(model: Trained) -> int:
+    return sum(np.asarray(values).nbytes for values in vars(model).values())
+
+
 def _deal_evenly(n_shards: int, block: Iterable[Synthetic]) -> Iterator[tuple[int, tuple[int, Examples]]]:
     for new in block:
         for shard_no, rows in group_positions((new.places * n_shards).astype(np.int64)):

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from cohortwise.operators.frames import collect_bounded
 
 MAX_NODES = 2_500_000
+# For a path with more features than this, only the patterns of conditions that occur are tabulated.
+_FULLY_TABULATED = 6
 
 # A split is {"feature", "threshold", "cover", "left", "right"}; values at or below the threshold go left.
 # A leaf is {"value", "cover"}. The cover is the number of training rows that reached the node.
@@ -92,8 +94,11 @@ class TreeEnsemble:
             for bit, feature in enumerate(used):
                 low, high, _ = path[feature]
                 met += ((columns[feature] > low) & (columns[feature] <= high)) << bit
+            patterns = np.arange(1 << len(used))
+            if len(used) > _FULLY_TABULATED:
+                patterns, met = np.unique(met, return_inverse=True)
             shares = np.array([path[feature][2] for feature in used])
-            gains = (np.arange(1 << len(used))[:, None] >> np.arange(len(used)) & 1) - shares
+            gains = (patterns[:, None] >> np.arange(len(used)) & 1) - shares
             factors = shares[:, None] + gains[:, :, None] * (roots + 1) / 2
             for bits in combinations(range(len(used)), order):
                 rest = [bit for bit in range(len(used)) if bit not in bits]

@@ -9,10 +9,13 @@ from typing import Any
 
 import numpy as np
 
+from cohortwise.operators.frames import TooManyRows
 from cohortwise.operators.shards import Shards
 from cohortwise.operators.stage import Moments
 
 PROBES_PER_PASS = 200_000
+# Enough for every score of four decimals between -100 and 100.
+MOST_DISTINCT_VALUES = 2_000_001
 
 MatrixOf = Callable[[Any, Hashable], np.ndarray]
 
@@ -45,8 +48,10 @@ def _as_moments(n: float, mean: float, squares: float, low: float, high: float)
     return Moments(int(n), mean, (squares / (n - 1)) ** 0.5 if n > 1 else None, (squares / n) ** 0.5, max(-low, high))
 
 
-def value_counts(shards: Shards, matrix_of: MatrixOf, keys: Sequence[Hashable]) -> dict[Hashable, np.ndarray]:
-    """A single column's distinct values, ascending, above their counts. Round the values so that they are few."""
+def value_counts(
+    shards: Shards, matrix_of: MatrixOf, keys: Sequence[Hashable], limit: int = MOST_DISTINCT_VALUES
+) -> dict[Hashable, np.ndarray]:
+    """A single, rounded column's distinct values, ascending, above their counts. Over ``limit`` is ``TooManyRows``."""
 
     def counted(block: Any, key: Hashable) -> np.ndarray:
         values = matrix_of(block, key)
@@ -55,9 +60,12 @@ def value_counts(shards: Shards, matrix_of: MatrixOf, keys: Sequence[Hashable])
     def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         values, counts = np.hstack([one, other])
         distinct, places = np.unique(values, return_inverse=True)
-        return np.stack([distinct, np.bincount(places, counts, len(distinct))])
+        return np.stack([distinct, np.bincount(places, counts, len(distinct))])[:, : limit + 1]
 
-    return shards.reduce_each(keys, counted, merged)
+    found = shards.reduce_each(keys, counted, merged)
+    if any(own.shape[1] > limit for own in found.values()):
+        raise TooManyRows(f"Expected at most {limit} distinct values.")
+    return found
 
 
 def interpolated_quantiles(

@@ -136,6 +136,19 @@ def test_losing_every_cached_block_changes_nothing(spark, sets, monkeypatch):
     assert_equal_trees(grown(sets, models), expected)
 
 
+@pytest.mark.parametrize("wrong", [{"trees": 0}, {"leaves": 0}, {"bins": 1}, {"column_share": 0}, {"l2": -1}])
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError):
+        BoostedTrees(**wrong)
+
+
+def test_deep_trees_have_attributions_that_add_up(sets):
+    (trees,) = grown(sets, [(0, LeafLimitedTrees(2, 30, 127, min_leaf_rows=2, **UNSAMPLED))])
+    ensemble, values = with_covers(sets, 0, trees), densified(FITS[0])[:50]
+    explained = ensemble.base_value() + sum(ensemble.shapley(values).values())
+    np.testing.assert_allclose(explained, ensemble.log_odds(values), atol=1e-12)
+
+
 def test_a_forest_averages_different_trees(sets):
     forests = dict(grow_forests(sets, [(0, RandomForest(trees, 8, min_leaf_rows=3)) for trees in (1, 20)]))
     unseen = made_up_examples(2000, seed=2)

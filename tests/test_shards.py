@@ -46,6 +46,8 @@ def test_quantiles_and_cuts_are_exact(shards, matrix):
 def test_value_counts(shards, matrix):
     found = value_counts(shards, lambda block, key: block[key][:, 1], ["all"])["all"]
     np.testing.assert_array_equal(found, np.unique(matrix[:, 1], return_counts=True))
+    with pytest.raises(TooManyRows):
+        value_counts(shards, lambda block, key: block[key][:, 1], ["all"], limit=2)
 
 
 def test_too_many_sums_are_refused(shards):
