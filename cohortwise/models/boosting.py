@@ -78,7 +78,7 @@ class GrownTrees:
 
     def _leaves(self, vectors: Vectors) -> Iterator[tuple[slice, np.ndarray]]:
         """For each tree, where its leaves are among all, and which of them each row reaches."""
-        column = cache(lambda feature: np.ascontiguousarray(vectors.column(feature)))
+        column = cache(vectors.column)
         sides = (column(feature) > cut for feature, cut in zip(self.features.tolist(), self.thresholds.tolist()))
         split_leaves, start = iter(self.split_leaves.tolist()), 0
         for size in self.n_splits.tolist():

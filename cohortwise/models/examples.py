@@ -34,8 +34,10 @@ class Vectors(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, dense: np.ndarray) -> Self:
-        return cls(dense, np.empty((len(dense), 0), np.int32), np.empty((len(dense), 0), np.float32))
+    def of(cls, dense: np.ndarray, active: np.ndarray | None = None) -> Self:
+        """``active`` has the positions of each row's indicators that are 1, with -1 in an unused slot."""
+        active = np.empty((len(dense), 0), np.int32) if active is None else active
+        return cls(dense, np.maximum(active, 0), (active >= 0).astype(np.float32))
 
     @classmethod
     def stack(cls, parts: Sequence[Self]) -> Self:
@@ -50,8 +52,9 @@ class Vectors(NamedTuple):
         return type(self)(self.dense[rows], self.positions[rows], self.values[rows])
 
     def column(self, place: int) -> np.ndarray:
-        n_dense = self.dense.shape[1]
-        return self.dense[:, place] if place < n_dense else (self.values * (self.positions == place - n_dense)).sum(1)
+        if (position := place - self.dense.shape[1]) < 0:
+            return np.ascontiguousarray(self.dense[:, place])
+        return (self.values * (self.positions == position)).sum(axis=1)
 
     def used_positions(self) -> np.ndarray:
         return np.flatnonzero(np.bincount(self.positions[self.values != 0]))

@@ -23,8 +23,8 @@ class LinearClassifier:
         return features @ self.weights + self.intercept
 
     def margins(self, vectors: Vectors) -> np.ndarray:
-        products = [matrix @ np.take(self.weights, columns) for _, columns, matrix in vectors.pieces()]
-        return np.concatenate(products) + self.intercept
+        of_numbers, of_indicators = np.split(np.append(self.weights, 0), [vectors.dense.shape[1]])
+        return vectors.dense @ of_numbers + (vectors.values * of_indicators[vectors.positions]).sum(1) + self.intercept
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.expressions import column_list
+from cohortwise.models.examples import Vectors
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.losses import probability
 from cohortwise.models.network import Network
@@ -52,6 +53,11 @@ def _with_prediction(rows: DataFrame, predict: Callable[[np.ndarray], np.ndarray
     return rows.withColumn(name, score("features"))
 
 
+def _with_source(rows: DataFrame) -> DataFrame:
+    """Set each whole row aside as ``_source``, where a preparation cannot change it."""
+    return derive(rows, _source=f"struct({column_list(rows.columns)})")
+
+
 @dataclass(frozen=True)
 class OutcomeModel:
     """A classifier with the preparation and the settings it was trained with."""
@@ -71,12 +77,19 @@ class OutcomeModel:
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the prepared vector ``features``, leaving every other column as it was."""
-        prepared = self.preparation.transform(derive(rows, _source=f"struct({column_list(rows.columns)})"))
-        return prepared.selectExpr("_source.*", f"{FEATURES} AS features")
+        return self.preparation.transform(_with_source(rows)).selectExpr("_source.*", f"{FEATURES} AS features")
 
     def score(self, rows: DataFrame, name: str = "p") -> DataFrame:
-        """Add the probability of a good outcome. Gaps and unseen levels are allowed."""
-        return score_vectors(self.with_features(rows), self.classifier, name).drop("features")
+        """Add the probability of a good outcome. Gaps and unseen levels are allowed, and indicators stay sparse."""
+        classifier = self.classifier
+
+        @F.arrow_udf("double")
+        def score(numbers: pa.Array, indicators: pa.Array) -> pa.Array:
+            return pa.array(probability(classifier.margins(Vectors.of(to_matrix(numbers), to_matrix(indicators)))))
+
+        prepared = self.preparation.transform_sparsely(_with_source(rows))
+        scored = prepared.select("_source.*", score("numbers", "indicators").alias("_score"))
+        return scored.withColumn(name, F.col("_score")).drop("_score")
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Fill a new folder. To replace a saved model, use a ``ModelStore``."""

@@ -63,19 +63,23 @@ class Preparation(Stage):
         return cls(*steps, encoder)
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        prepared = self._with_numbers(rows)
+        indicators = "drop_first" if self.preset == "model" else "all_levels"
+        return project(self.encoder.transform(prepared), *prepared.columns, indicators=indicators)
+
+    def transform_sparsely(self, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, but ``indicators`` has just each category's position among them, or -1."""
+        return self.encoder.with_indicator_positions(self._with_numbers(rows), "indicators", self.preset == "model")
+
+    def _with_numbers(self, rows: DataFrame) -> DataFrame:
         if self.engineer:
             rows = self.engineer.transform(rows)
         if self.without:
             rows = derive(rows, **{self.without: "double(NULL)"})
-        others = [name for name in rows.columns if name not in self.number_names]
-        for step in filter(None, (self.imputer, self.winsorizer, self.scaler, self.encoder)):
+        for step in filter(None, (self.imputer, self.winsorizer, self.scaler)):
             rows = step.transform(rows)
-        return project(
-            rows,
-            *others,
-            numbers=array(f"coalesce({name}, 0D)" for name in self.number_names),
-            indicators="drop_first" if self.preset == "model" else "all_levels",
-        )
+        others = (name for name in rows.columns if name not in self.number_names)
+        return project(rows, *others, numbers=array(f"coalesce({name}, 0D)" for name in self.number_names))
 
     @property
     def preset(self) -> str:

@@ -93,5 +93,4 @@ class Recipe(NamedTuple):
         return numbers
 
     def vectors(self, stored: np.ndarray, levels: np.ndarray) -> Vectors:
-        positions = self.indicators[levels]
-        return Vectors(self.numbers(stored), np.maximum(positions, 0), (positions >= 0).astype(np.float32))
+        return Vectors.of(self.numbers(stored), self.indicators[levels])

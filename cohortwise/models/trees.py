@@ -3,12 +3,14 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortwise.models.examples import Vectors
 from cohortwise.operators.frames import collect_bounded
 
 MAX_NODES = 2_500_000
@@ -53,23 +55,19 @@ class TreeEnsemble:
                 pending += [(tree_no, 2 * node_no, node["left"]), (tree_no, 2 * node_no + 1, node["right"])]
             yield f"{tree_no}-{node_no}", tree_no, node_no, *content, node["cover"], node.get("gain", 0.0)
 
-    def visit(self, features: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
-        """Every node, always in the same order, with the positions of the rows that reach it."""
-        columns = np.ascontiguousarray(features.T)
-        every_row = np.arange(len(features))
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        return self.margins(Vectors.of(features))
+
+    def margins(self, vectors: Vectors) -> np.ndarray:
+        column, total, every_row = cache(vectors.column), np.zeros(len(vectors.dense)), np.arange(len(vectors.dense))
         pending = [(tree, every_row) for tree in self.trees]
         while pending:
             node, rows = pending.pop()
-            yield node, rows
-            if "feature" in node:
-                goes_left = columns[node["feature"]][rows] <= node["threshold"]
-                pending += [(node["left"], rows.compress(goes_left)), (node["right"], rows.compress(~goes_left))]
-
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(features))
-        for node, rows in self.visit(features):
             if "value" in node:
                 total[rows] += node["value"]
+            else:
+                goes_left = column(node["feature"])[rows] <= node["threshold"]
+                pending += [(node["left"], rows.compress(goes_left)), (node["right"], rows.compress(~goes_left))]
         return total
 
     def base_value(self) -> float:

@@ -65,8 +65,15 @@ class CategoryEncoder(Stage):
         )
         return encoded.drop(*positions)
 
+    def with_indicator_positions(self, rows: DataFrame, name: str, drop_first: bool = False) -> DataFrame:
+        """Add the indicators in sparse form: for each column the position of the one that is 1, or -1 if none is."""
+        placed, positions = self._with_positions(rows)
+        parts = zip(positions, self._offsets(drop_first).values())
+        active = array(f"IF({position} >= {int(drop_first)}, {position} + {offset}, -1)" for position, offset in parts)
+        return derive(placed, **{name: active}).drop(*positions)
+
     def with_level_numbers(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the sparse form: one number for each column. A column's levels are followed by a number for none."""
+        """Add one number for each column, counting through all levels. A column's are followed by one for none."""
         placed, positions = self._with_positions(rows)
         parts = zip(self._first_numbers, positions, self.sizes.values())
         numbers = array(f"{first} + coalesce({position}, {size})" for first, position, size in parts)
@@ -110,10 +117,7 @@ class CategoryEncoder(Stage):
 
     def positions(self, drop_first: bool = False) -> DataFrame:
         """Each indicator's ``position``, from 0, and its ``name``."""
-        offsets, before = {}, 0
-        for name, size in self.sizes.items():
-            offsets[name], before = before - drop_first, before + max(size - drop_first, 0)
-        kept = self.levels.where(f"position >= {int(drop_first)}")
+        kept, offsets = self.levels.where(f"position >= {int(drop_first)}"), self._offsets(drop_first)
         return project(kept, position=f"position + {lookup('feature', offsets)}", name="feature || '_' || level")
 
     def names(self, drop_first: bool = False) -> list[str]:
@@ -140,6 +144,13 @@ class CategoryEncoder(Stage):
             rows = join(derive(rows, _level=self._filled(name)), own, ["_level"], "left")
         return rows.drop("_level"), positions
 
+    def _offsets(self, drop_first: bool) -> dict[str, int]:
+        """What to add to a level's position in its column to get that of its indicator."""
+        offsets, before = {}, 0
+        for name, size in self.sizes.items():
+            offsets[name], before = before - drop_first, before + max(size - drop_first, 0)
+        return offsets
+
     def _filled(self, name: str) -> str:
         return f"coalesce(string({quote(name)}), {literal(self.fills[name])})"
 
