@@ -108,13 +108,11 @@ class TrainingSets:
 
     def train(self, tasks: Sequence[Task]) -> list[Trained]:
         """Train whichever of the tasks are new, the families side by side."""
-        new = {self._entry(task): task for task in tasks if task not in self._trained}
-        if self._ledger:
-            self._trained.update({new.pop(entry): model for entry, model in self._ledger.find(new).items()})
-        by_family = defaultdict(list)
-        for task in new.values():
-            if rate_only := self._rate_only(task.fit):
-                self._trained[task] = rate_only
+        new = {task: self._entry(task) for task in tasks if task not in self._trained}
+        finished, by_family = self._ledger.find(new.values()) if self._ledger else {}, defaultdict(list)
+        for task, entry in new.items():
+            if known := finished.get(entry) or self._rate_only(task.fit):
+                self._trained[task] = known
             else:
                 by_family[task.settings.family].append(task)
         run_together(self.spark, [partial(self._train_family, own) for own in by_family.values()])
