@@ -6,7 +6,7 @@ how many folds and trials there are. Rows and margins stay on the executors; onl
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import cache, partial
 from itertools import batched, islice
@@ -34,6 +34,8 @@ from cohortwise.operators.shards import EvolvingShards, Kernel, Sums
 
 # Models are trained in groups whose histograms and margins take at most this much of a task's memory.
 GROUP_BYTES = 64 << 20
+# Unfinished models are reported each time they have grown this many more trees.
+REPORT_TREES = 20
 # Finished trees are replayed in each pass until that has cost about as much as rewriting the margins.
 _REPLAYED_SPLITS = 4000
 _MODELS_PER_LANE = 20
@@ -87,14 +89,29 @@ class GrownTrees:
             start += size + 1
 
 
+# Takes the trees that unfinished models have so far, by the models' numbers.
+Report = Callable[[dict[int, GrownTrees]], None]
+
+
 def boost(
-    sets: ExampleSets, models: Sequence[tuple[int, BoostedTrees]], loss: Loss = LOG_LOSS, slack: float = 1e-9
+    sets: ExampleSets,
+    models: Sequence[tuple[int, BoostedTrees]],
+    loss: Loss = LOG_LOSS,
+    slack: float = 1e-9,
+    begun: Mapping[int, GrownTrees] | None = None,
+    report: Report | None = None,
 ) -> Iterator[tuple[int, GrownTrees]]:
     """Yield the number and the trees of each ``(fit, settings)`` as it finishes. Margins start at 0.
 
     A model's trees do not depend on which others are trained with it. Thresholds are a fit's nearest-rank quantiles
     plus ``slack``, which keeps a value on its side if it is later computed with a different rounding error.
+
+    A model continues from the trees it has ``begun``, which come from a ``report`` or from a shorter model of the same
+    rows and settings. It ends exactly as if it had never stopped.
     """
+    begun = begun or {}
+    if any(len(trees.n_splits) >= models[model_no][1].trees for model_no, trees in begun.items()):
+        raise ValueError("A model can only continue from fewer trees than it is to have.")
     by_resolution: dict[tuple[int, int], dict[int, tuple[int, BoostedTrees]]] = {}
     for model_no, (fit, settings) in enumerate(models):
         by_resolution.setdefault((settings.bins, settings.precision), {})[model_no] = fit, settings
@@ -104,7 +121,7 @@ def boost(
         quantiles = equal_count_cuts(sets.shards, lambda examples_of, fit: examples_of(fit).features.dense, fits, bins)
         cuts = {fit: own + slack for fit, own in quantiles.items()}
         for group in _groups(alike, cells, sets.n_rows / sets.shards.count):
-            yield from _boost_group(sets, cells, cuts, group, loss)
+            yield from _boost_group(sets, cells, cuts, group, loss, begun, report)
 
 
 def grow_forests(
@@ -151,6 +168,8 @@ def _boost_group(
     cuts: Mapping[int, np.ndarray],
     models: Mapping[int, tuple[int, BoostedTrees]],
     loss: Loss,
+    begun: Mapping[int, GrownTrees],
+    report: Report | None,
 ) -> Iterator[tuple[int, GrownTrees]]:
     fits = dict(sorted(((model_no, fit) for model_no, (fit, _) in models.items()), key=itemgetter(1)))
     active = {model_no: models[model_no][1] for model_no in fits}
@@ -161,15 +180,19 @@ def _boost_group(
     sum_nodes = Kernel(node_histograms, cells, loss, with_counts, sets.shards.count)
     apply_trees = Kernel(add_trees, cells)
     grown: dict[int, list[tuple[np.ndarray, ...]]] = {model_no: [] for model_no in active}
-    unapplied: dict[int, list[BinnedTree]] = {model_no: [] for model_no in active}
-    n_unapplied, n_replayed, deepest = 0, 0, max(settings.depth for settings in active.values())
+    grown |= {no: _with_cells(begun[no], cells, cuts[fits[no]]) for no in active if no in begun}
+    unapplied: dict[int, list[BinnedTree]] = {
+        model_no: [(splits.tolist(), values.tolist()) for splits, _, values in own] for model_no, own in grown.items()
+    }
+    n_unapplied = sum(len(values) for own in unapplied.values() for _, values in own)
+    n_replayed, deepest = 0, max(settings.depth for settings in active.values())
 
     with EvolvingShards(sets.shards.map_each(lanes)) as rows:
-        for tree_no in range(max(settings.trees for settings in active.values())):
+        for step in range(1, max(settings.trees - len(grown[no]) for no, settings in active.items()) + 1):
             if n_replayed + n_unapplied * deepest > _REPLAYED_SPLITS:
                 rows.update(apply_trees.given(unapplied))
                 unapplied, n_unapplied, n_replayed = {model_no: [] for model_no in active}, 0, 0
-            samples, usable = _draw_samples(cells, active, (sets.seed, tree_no))
+            samples, usable = _draw_samples(cells, active, {no: len(own) for no, own in grown.items()}, sets.seed)
             growing = GrowingTrees(cells, active, usable)
             while growing.wanted:
                 requests = {no: (samples[no], growing.splits[no], wanted) for no, wanted in growing.wanted.items()}
@@ -182,13 +205,15 @@ def _boost_group(
                 grown[model_no].append((np.array(splits, np.int32).reshape(-1, 2), np.array(gains), np.array(values)))
                 unapplied[model_no].append((splits, values))
                 n_unapplied += len(values)
-                if tree_no + 1 == settings.trees:
+                if len(grown[model_no]) == settings.trees:
                     del active[model_no], unapplied[model_no]
                     yield model_no, _with_thresholds(grown.pop(model_no), cells, cuts[fits[model_no]])
+            if report and grown and step % REPORT_TREES == 0:
+                report({no: _with_thresholds(own, cells, cuts[fits[no]]) for no, own in grown.items()})
 
 
 def _draw_samples(
-    cells: Cells, models: Mapping[int, BoostedTrees], seed: tuple[int, int]
+    cells: Cells, models: Mapping[int, BoostedTrees], tree_nos: Mapping[int, int], seed: int
 ) -> tuple[dict[int, Sample], dict[int, np.ndarray]]:
     """Each model's sample for one tree, and its usable cells.
 
@@ -196,14 +221,14 @@ def _draw_samples(
     """
 
     @cache
-    def draws(own_seed: int) -> tuple[int, np.ndarray, np.ndarray]:
-        random = np.random.default_rng((*seed, own_seed))
+    def draws(tree_no: int, own_seed: int) -> tuple[int, np.ndarray, np.ndarray]:
+        random = np.random.default_rng((seed, tree_no, own_seed))
         multiplier, of_numbers = int(random.integers(2**32)) | 1, random.permutation(cells.n_dense) / cells.n_dense
         return multiplier, of_numbers, np.r_[of_numbers.repeat(cells.bins), random.random(cells.n_indicators), 1]
 
     samples, usable = {}, {}
     for model_no, settings in models.items():
-        multiplier, of_numbers, of_cells = draws(settings.seed)
+        multiplier, of_numbers, of_cells = draws(tree_nos[model_no], settings.seed)
         numbers = np.flatnonzero(of_numbers < settings.column_share).tolist()
         samples[model_no] = numbers, multiplier, math.ceil(settings.row_share * 2**32) - 1
         usable[model_no] = of_cells < settings.column_share
@@ -217,3 +242,17 @@ def _with_thresholds(trees: Sequence[tuple[np.ndarray, ...]], cells: Cells, cuts
     thresholds = np.append(np.pad(cuts, ((0, 0), (0, 1))), np.full(cells.n_indicators, INDICATOR_THRESHOLD))
     n_splits = np.array([len(own) for own, _, _ in trees])
     return GrownTrees(n_splits, split_leaves, features[split_cells], thresholds[split_cells], gains, values)
+
+
+def _with_cells(trees: GrownTrees, cells: Cells, cuts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The inverse of ``_with_thresholds``. No row lies between equal cuts, so the first stands for them all."""
+
+    def cell(feature: int, threshold: float) -> int:
+        if feature >= cells.n_dense:
+            return cells.first_indicator + feature - cells.n_dense
+        return feature * cells.bins + np.searchsorted(cuts[feature], threshold)
+
+    split_cells = np.fromiter(map(cell, trees.features, trees.thresholds), np.int32)
+    splits, ends = np.column_stack([trees.split_leaves, split_cells]), trees.n_splits.cumsum()[:-1]
+    values = np.split(trees.values, (trees.n_splits + 1).cumsum()[:-1])
+    return list(zip(np.split(splits, ends), np.split(trees.gains, ends), values))

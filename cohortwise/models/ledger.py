@@ -3,11 +3,15 @@
 A fit is found by the content of the rows it learned from, by all its settings and by the library's version, so a
 changed cohort, seed or solver is never answered with an old model. Each write is a Parquet folder of its own, which
 counts once Spark has committed it. Nothing is ever overwritten, and several jobs may share one ledger.
+
+The boosted models of a search grow side by side and finish at about the same time, so a stop would lose nearly all
+of them. Their first trees are therefore recorded too, as partial fits.
 """
 
 import hashlib
 import io
 import json
+import time
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, fields
@@ -22,13 +26,16 @@ from cohortwise.models.boosting import GrownTrees
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.network import Network
 from cohortwise.models.settings import Settings
-from cohortwise.operators.frames import collect_bounded, small_table
+from cohortwise.operators.frames import collect_bounded, small_table, summarize
 from cohortwise.sources.storage import exists
 
 Trained = LinearClassifier | GrownTrees | Network
 
 _KINDS = {kind.__name__: kind for kind in (LinearClassifier, GrownTrees, Network)}
-_SCHEMA = "fit_key string, input string, fold string, family string, settings string, kind string, parameters binary"
+_SCHEMA = (
+    "fit_key string, input string, fold string, family string, settings string, kind string, parameters binary, "
+    "is_partial boolean"
+)
 
 
 class Entry(NamedTuple):
@@ -52,26 +59,60 @@ class FitLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self) -> DataFrame:
-        """One row per recorded fit, with its ``parameters`` as a NumPy archive."""
-        if not exists(self.spark, self.folder):
-            return small_table(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
+    def table(self, partial: bool = False) -> DataFrame:
+        """One row per finished fit, or per record of a ``partial`` one, with its ``parameters`` as a NumPy archive."""
+        if exists(self.spark, self.folder):
+            rows = self.spark.read.schema(_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
+        else:
+            rows = small_table(self.spark, [], _SCHEMA)
+        return rows.where("is_partial" if partial else "is_partial IS NOT TRUE").drop("is_partial")
 
-    def find(self, entries: Collection[Entry]) -> dict[Entry, Trained]:
-        """The models of those entries that are finished."""
+    def find(self, entries: Collection[Entry], partial: bool = False) -> dict[Entry, Trained]:
+        """The models of those entries that are finished, or else the longest ``partial`` ones."""
         if not entries or not exists(self.spark, self.folder):
             return {}
         by_key = {entry.key: entry for entry in entries}
-        rows = self.table().where(f"fit_key IN ({literal_list(by_key)})").dropDuplicates(["fit_key"])
-        found = collect_bounded(rows, "finished fits", len(by_key))
+        rows = self.table(partial).where(f"fit_key IN ({literal_list(by_key)})")
+        longest = summarize(rows, ["fit_key", "kind"], parameters="max_by(parameters, length(parameters))")
+        found = collect_bounded(longest, "recorded fits", len(by_key))
         return {by_key[row.fit_key]: _unpack(_KINDS[row.kind], row.parameters) for row in found}
 
-    def record(self, models: Mapping[Entry, Trained]) -> None:
-        if rows := [(entry.key, *entry, type(model).__name__, _pack(model)) for entry, model in models.items()]:
+    def record(self, models: Mapping[Entry, Trained], partial: bool = False) -> None:
+        rows = [(entry.key, *entry, type(model).__name__, _pack(model), partial) for entry, model in models.items()]
+        if rows:
             small_table(self.spark, rows, _SCHEMA).write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
 
 
+class Recorder:
+    """A context that gathers the models of a run and records them every so many ``seconds``, and when it is left."""
+
+    def __init__(self, ledger: FitLedger | None, seconds: float):
+        self._ledger, self._seconds, self._recorded_at = ledger, seconds, time.monotonic()
+        self._finished: dict[Entry, Trained] = {}
+        self._partial: dict[Entry, Trained] = {}
+
+    def finished(self, entry: Entry, model: Trained) -> None:
+        self._finished[entry] = model
+        self._partial.pop(entry, None)
+        self._record_after(self._seconds)
+
+    def advanced(self, models: Mapping[Entry, Trained]) -> None:
+        self._partial |= models
+        self._record_after(self._seconds)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._record_after(0)
+
+    def _record_after(self, seconds: float) -> None:
+        if self._ledger and time.monotonic() - self._recorded_at >= seconds:
+            self._ledger.record(self._finished)
+            self._ledger.record(self._partial, partial=True)
+            self._finished, self._partial, self._recorded_at = {}, {}, time.monotonic()
+
+
 def _pack(model: Trained) -> bytes:
     archive = io.BytesIO()
     np.savez(archive, **{field.name: getattr(model, field.name) for field in fields(model)})

@@ -5,7 +5,6 @@ held-out rows. Only the synthetic rows are stored for each fit. All models of a
 """
 
 import math
-import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from cohortwise.functions.expressions import quote
 from cohortwise.models.boosting import GrownTrees, boost, grow_forests, with_covers
 from cohortwise.models.examples import EVERY_ROW, Batch, Examples, ExampleSets, Vectors, in_batch
-from cohortwise.models.ledger import Entry, FitLedger, Trained
+from cohortwise.models.ledger import Entry, FitLedger, Recorder, Trained
 from cohortwise.models.linear import LinearClassifier
 from cohortwise.models.logistic import fit_linear_models
 from cohortwise.models.losses import LOG_LOSS
@@ -38,7 +37,7 @@ from cohortwise.protocol import KEY, SEED
 from cohortwise.session import run_together
 
 SYNTHETIC = "synthetic"
-# Finished models wait this long for others to be recorded with.
+# Finished and partial models wait this long for others to be recorded with.
 RECORD_SECONDS = 30
 # A search sends the executors at most this much of its models in one pass.
 SCORED_MODEL_BYTES = 64 << 20
@@ -68,6 +67,7 @@ class TrainingSets:
     """Patients with a unique key, stored for some fits, and the models trained on them so far.
 
     With a ``ledger``, models are recorded as they finish, and those that an earlier run finished are not trained again.
+    Boosted models that it left unfinished continue from their last recorded tree.
     """
 
     def __init__(
@@ -198,16 +198,18 @@ class TrainingSets:
 
     def _train_family(self, tasks: Sequence[Task]) -> None:
         solve, models = _SOLVERS[tasks[0].settings.family], [(self._fit_nos[fit], settings) for fit, settings in tasks]
-        unrecorded, recorded_at = {}, time.monotonic()
-        try:
+        entries = list(map(self._entry, tasks))
+        with Recorder(self._ledger, RECORD_SECONDS) as recorder:
+            if self._ledger and solve is boost:
+                begun = self._ledger.find(entries, partial=True)
+                solve = partial(
+                    boost,
+                    begun={task_no: begun[entry] for task_no, entry in enumerate(entries) if entry in begun},
+                    report=lambda grown: recorder.advanced({entries[task_no]: own for task_no, own in grown.items()}),
+                )
             for task_no, model in solve(self.examples, models, self._target.loss):
-                self._trained[tasks[task_no]] = unrecorded[self._entry(tasks[task_no])] = model
-                if self._ledger and time.monotonic() - recorded_at >= RECORD_SECONDS:
-                    self._ledger.record(unrecorded)
-                    unrecorded, recorded_at = {}, time.monotonic()
-        finally:
-            if self._ledger:
-                self._ledger.record(unrecorded)
+                self._trained[tasks[task_no]] = model
+                recorder.finished(entries[task_no], model)
 
     def _by_fit(self, tasks: Sequence[Task]) -> dict[int, dict[int, Trained]]:
         by_fit = defaultdict(dict)

@@ -136,6 +136,20 @@ def test_losing_every_cached_block_changes_nothing(spark, sets, monkeypatch):
     assert_equal_trees(grown(sets, models), expected)
 
 
+def test_models_continue_from_any_report_as_if_they_had_never_stopped(spark, sets, monkeypatch):
+    monkeypatch.setattr(boosting, "REPORT_TREES", 2)
+    models = [(0, BoostedTrees(6, 5, column_share=0.9)), (1, LeafLimitedTrees(5)), (1, BoostedTrees(3, l1=10_000))]
+    reports = []
+    expected = dict(boost(sets, models, report=reports.append))
+    assert [sorted(report) for report in reports] == [[0, 1, 2], [0, 1]]
+    assert reports[1][0].features.max() >= sets.n_dense
+    for begun in (reports[0] | {0: reports[1][0]}, {1: reports[1][1]}):
+        resumed = dict(boost(sets, models, begun=begun))
+        assert_equal_trees([resumed[no] for no in expected], expected.values())
+    with pytest.raises(ValueError, match="fewer trees"):
+        dict(boost(sets, models, begun=expected))
+
+
 @pytest.mark.parametrize("wrong", [{"trees": 0}, {"leaves": 0}, {"bins": 1}, {"column_share": 0}, {"l2": -1}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

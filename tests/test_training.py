@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import TrainValidationSplit
 
-from cohortwise.models import selection, training_sets
+from cohortwise.models import boosting, selection, training_sets
 from cohortwise.models.budgets import Budget
 from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.ledger import FitLedger
@@ -133,6 +133,28 @@ def test_a_stopped_run_refits_only_what_is_unfinished(study, spark, tmp_path, mo
     assert started == [Logistic()]
 
 
+def test_a_stopped_run_keeps_the_trees_of_unfinished_models(study, spark, tmp_path, monkeypatch):
+    members, ledger = read_members(spark, study.folder), FitLedger(spark, str(tmp_path))
+    tasks, draw, grown = [Task(WHOLE, BoostedTrees(trees=7))], boosting._draw_samples, []
+    (expected,) = TrainingSets(members, [WHOLE]).train(tasks)
+
+    def draw_or_stop(cells, models, tree_nos, seed):
+        grown.append(tree_nos[0])
+        if len(grown) == 6:
+            raise OSError("stopped")
+        return draw(cells, models, tree_nos, seed)
+
+    monkeypatch.setattr(boosting, "_draw_samples", draw_or_stop)
+    monkeypatch.setattr(boosting, "REPORT_TREES", 2)
+    monkeypatch.setattr(training_sets, "RECORD_SECONDS", 0)
+    with pytest.raises(OSError, match="stopped"):
+        TrainingSets(members, [WHOLE], ledger=ledger).train(tasks)
+    assert (ledger.table().count(), ledger.table(partial=True).count()) == (0, 2)
+    (resumed,) = TrainingSets(members.repartition(3), [WHOLE], ledger=ledger).train(tasks)
+    assert grown == [0, 1, 2, 3, 4, 5, 4, 5, 6] and ledger.table().count() == 1
+    np.testing.assert_equal(vars(resumed), vars(expected))
+
+
 def test_a_save_stopped_at_any_write_leaves_the_earlier_model(study, spark, sets, tmp_path, monkeypatch):
     store, patients = ModelStore(spark, str(tmp_path)), read_members(spark, study.folder, "test")
     old, new = (sets.model(Task(fit, Logistic())) for fit in (WHOLE, selection.fold_fits()[0]))
