@@ -4,6 +4,7 @@ A step takes the rows whose draw falls in its batch, from every shard, so the re
 on the same batches. Any number of networks share each pass.
 """
 
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -19,6 +20,8 @@ from cohortwise.operators.shards import Kernel, Sums
 LEAST_PROGRESS = 1e-4
 # The penalty is l2 times half the squared weights for every this many rows.
 PENALTY_ROWS = 200
+# The networks that share a pass have at most this many weights, unless one alone has more.
+PASS_WEIGHTS = 1 << 23
 _DECAYS, _EPSILON = (0.9, 0.999), 1e-8
 
 # Each activation, and its slope in terms of its output.
@@ -87,10 +90,17 @@ class Network:
 def train_networks(
     sets: ExampleSets, models: Sequence[tuple[int, NeuralNetwork]], loss: Loss = LOG_LOSS
 ) -> Iterator[tuple[int, Network]]:
-    """Yield the number and the network of each ``(fit, settings)`` as it stops. Spare rows only validate."""
-    trainings = {no: _Training(own, sets.widths[fit], sets.seed) for no, (fit, own) in enumerate(models)}
-    gradients = Kernel(_gradients, loss)
-    while trainings:
+    """Yield the number and the network of each ``(fit, settings)`` as it stops. Spare rows only validate.
+
+    Weights and gradients travel in every pass, so networks beyond ``PASS_WEIGHTS`` wait for others to stop.
+    """
+    sizes = [(sets.widths[fit] + own.second_units) * own.first_units for fit, own in models]
+    gradients, waiting = Kernel(_gradients, loss), deque(range(len(models)))
+    trainings: dict[int, _Training] = {}
+    while trainings or waiting:
+        while waiting and (not trainings or sum(sizes[no] for no in (*trainings, waiting[0])) <= PASS_WEIGHTS):
+            fit, settings = models[waiting[0]]
+            trainings[waiting.popleft()] = _Training(settings, sets.widths[fit], sets.seed)
         steps: dict[tuple[int, int, int], dict[int, dict]] = {}
         for no, own in trainings.items():
             steps.setdefault((models[no][0], own.batch_no, own.settings.batches), {})[no] = vars(own.network)

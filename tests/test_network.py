@@ -59,6 +59,17 @@ def test_training_stops_when_patience_runs_out_and_keeps_the_best_epoch(spark):
     assert np.mean((learning.log_odds(densified(spare)) >= 0) == spare.targets) == max(history)
 
 
+def test_networks_that_wait_for_room_end_with_the_same_weights(spark, monkeypatch):
+    sets = example_sets(spark, [EXAMPLES], 2)
+    sizes = [(6, 3), (6, 1), (6, 1), (30, 1)]
+    models = [(0, NeuralNetwork(units, 4, epochs=epochs, batches=2)) for units, epochs in sizes]
+    together = dict(train_networks(sets, models))
+    monkeypatch.setattr("cohortwise.models.network.PASS_WEIGHTS", 160)
+    in_turn = dict(train_networks(sets, models))
+    assert (list(together), list(in_turn)) == ([1, 2, 3, 0], [1, 2, 0, 3])
+    np.testing.assert_equal([in_turn[no].parameters for no in together], [own.parameters for own in together.values()])
+
+
 def test_an_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="Unknown activation"):
         Network([1, 1], "sigmoid", np.zeros(2))
