@@ -4,8 +4,7 @@ An archive starts with a skippable Zstandard frame that holds a dictionary, trai
 Every record is then a frame of its own, so it can be read alone from its offset and still gains from what pages
 have in common. The layout is that of the IIPC's "Zstandard Compression for WARC Files".
 
-Spark writes and reads the files, so they can be on any Hadoop file system and a lost executor leaves no
-half-written archive.
+Tasks write and read the files, on any Hadoop file system, and a lost executor leaves no half-written archive.
 """
 
 from collections.abc import Iterator
@@ -20,10 +19,11 @@ from pyspark.sql.types import StructType
 
 from cohortwise.llm import warc_format
 from cohortwise.llm.batches import CHUNK_BYTES, limit_batches
+from cohortwise.llm.binary_files import require_finished, write_files
 from cohortwise.llm.columns import column, text_of
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up
-from cohortwise.sources.storage import change_suffixes
+from cohortwise.sources.storage import checkpoint
 
 SUFFIX = ".warc.zst"
 SAMPLED_PAYLOAD_BYTES = 32 << 10
@@ -54,7 +54,8 @@ def write_archives(
 
     Null HTML is an empty payload and a null address is written as ``about:blank``. Rows tied for the smallest id
     are all responses. A page without an id may revisit one that has an id, but is never referred to.
-    An empty table makes a folder without archives.
+    Every record has an id of its own, even if its row is repeated. A page of any length is one record, held in memory
+    while it is written. An empty table makes a folder without archives, and an existing folder is an error.
     """
     spark = pages.sparkSession
     limit_batches(spark)
@@ -68,11 +69,8 @@ def write_archives(
     build = partial(
         _build_archives, dictionary=warc_format.train_dictionary(samples), date=date, size=archive_bytes, level=level
     )
-    archives = _with_originals(pages, revisit_min_bytes).mapInArrow(build, "archive binary")
-    # The text writer stores a row's bytes as they are, and must end them with something: a frame that readers skip.
-    writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
-    change_suffixes(spark, folder, ".txt", SUFFIX)
+    ordered = _with_originals(pages, revisit_min_bytes).sortWithinPartitions("page_id", "url", "payload", "repeat_no")
+    write_files(ordered, build, folder, SUFFIX, padding=warc_format.EMPTY_FRAME.decode("ascii"))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -80,7 +78,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     A response's size and digest are computed from its stored payload, and a digest other than the declared one
     is an error. A revisit stores no payload and reports the size and digest of the one it stands for.
+    A folder that ``write_archives`` did not finish is an error too.
     """
+    require_finished(spark, folder)
     layout = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,22 +109,33 @@ def _sample(pages: DataFrame, size: int) -> list[tuple]:
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Append the id and address of the page that each page revisits, or nulls."""
+    """Append the id and address of the page that each page revisits, and a ``repeat_no`` that parts equal rows."""
     pages = derive(pages, content="unhex(sha2(payload, 256))")
     copies = summarize(
-        pages.where(f"length(payload) >= {min_bytes}"),
+        summarize(pages, ["content", "page_id", "url"], n_rows="count(*)", size="max(length(payload))"),
         ["content"],
-        original="min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL)",
-        n_copies="count(*)",
+        original=f"min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL AND size >= {min_bytes})",
+        has_repeats="max(n_rows) > 1",
+        n_copies="sum(n_rows)",
     )
-    pages = look_up(pages, copies.where("n_copies > 1").drop("n_copies"), ["content"], "left")
+    copies = checkpoint(copies.where("n_copies > 1").drop("n_copies"))
+    pages = derive(look_up(pages, copies, ["content"], "left"), repeat_no="bigint(NULL)")
+    if not copies.where("has_repeats").isEmpty():
+        pages = pages.where("has_repeats IS NOT TRUE").union(_numbered(pages.where("has_repeats")))
     pages = derive(pages, original="if(page_id <=> original.page_id, NULL, original)")
-    return project(pages, "page_id", "url", "payload", original_id="original.page_id", original_url="original.url")
+    original = {"original_id": "original.page_id", "original_url": "original.url"}
+    return project(pages, "page_id", "url", "payload", "repeat_no", **original)
+
+
+def _numbered(pages: DataFrame) -> DataFrame:
+    """Number all rows but one of each original, whose record keeps the id that revisits derive."""
+    pages = checkpoint(derive(pages, repeat_no="monotonically_increasing_id()"))
+    firsts = summarize(pages.where("struct(page_id, url) = original"), ["content"], first_no="min(repeat_no)")
+    return derive(look_up(pages, firsts, ["content"], "left"), repeat_no="nullif(repeat_no, first_no)").drop("first_no")
 
 
 def _build_archives(
     batches: Iterator[pa.RecordBatch], dictionary: bytes, date: str, size: int, level: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[bytes]:
     records = (warc_format.page_record(date, **page) for batch in batches for page in batch.to_pylist())
-    for archive in warc_format.archives(records, dictionary, date, size, level):
-        yield pa.record_batch({"archive": pa.array([archive], pa.binary())})
+    return warc_format.archives(records, dictionary, date, size, level)

@@ -36,13 +36,17 @@ def page_record(
     payload: bytes,
     original_id: int | None = None,
     original_url: bytes | None = None,
+    repeat_no: int | None = None,
 ) -> bytes:
-    """A page as a response record or, given an original, as a revisit with the HTTP headers alone."""
+    """A page as a response record or, given an original, as a revisit with the HTTP headers alone.
+
+    Equal pages get different record ids by their ``repeat_no``. The one that revisits refer to has none.
+    """
     digest, target, is_revisit = payload_digest(payload), _target(url), original_id is not None
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(date, page_id, target, digest),
+        "WARC-Record-ID": _record_id(date, page_id, target, digest, repeat_no),
         "WARC-Date": date,
         "WARC-Target-URI": target,
         "WARC-Page-ID": page_id,
@@ -53,7 +57,7 @@ def page_record(
         return _record(fields, http + payload)
     references = {
         "WARC-Profile": REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(date, original_id, _target(original_url), digest),
+        "WARC-Refers-To": _record_id(date, original_id, _target(original_url), digest, None),
         "WARC-Refers-To-Target-URI": _target(original_url),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original_id,

@@ -5,7 +5,7 @@ import struct
 import pytest
 import zstandard
 
-from cohortwise.llm import warc_format
+from cohortwise.llm import binary_files, warc_format
 from cohortwise.llm.tables import SCHEMAS, read_corpus_table
 from cohortwise.llm.warc import read_archives, write_archives
 from tests.llm.support import ODD_TEXTS, table
@@ -68,6 +68,35 @@ def test_ties_missing_ids_and_small_payloads(spark, tmp_path):
     assert found == [(0, 0), (0, 1), (1, 0), (1, 0), (2, 0), (3, 0)]
 
 
+def test_repeated_rows_get_record_ids_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(binary_files, "change_suffixes", None)
+    rows = [(1, "u", "same"), (1, "v", "same"), (2, "u", "same"), (None, "u", "own"), (3, "u", "x")] * 20
+    records = round_trip(table(spark, rows, SCHEMAS["pages"]), tmp_path / "with space", revisit_min_bytes=2)
+    by_id = {record.record_id: record for record in records}
+    assert len(by_id) == len(records) == len(rows)
+    (referred,) = {record.refers_to_record for record in records if record.record_type == "revisit"}
+    assert (by_id[referred].page_id, by_id[referred].payload) == (1, b"same")
+
+
+def test_a_folder_that_only_hadoop_reaches_gets_the_same_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(binary_files, "full_uri", lambda *_: "unknown://host/archives")
+    records = round_trip(table(spark, [(1, "u", "é"), (2, "v", "é")], SCHEMAS["pages"]), tmp_path)
+    assert sorted((r.page_id, r.refers_to, r.payload) for r in records) == [(1, None, "é".encode()), (2, 1, None)]
+
+
+def test_a_stopped_write_is_neither_read_nor_written_over(spark, tmp_path):
+    def build_then_stop(_):
+        yield b""
+        raise OSError("stopped")
+
+    folder = str(tmp_path / "archives")
+    for message in ("stopped", "already exists"):
+        with pytest.raises(Exception, match=message):
+            binary_files.write_files(spark.range(0, 1, numPartitions=1), build_then_stop, folder, ".warc.zst", " ")
+    with pytest.raises(OSError, match="incomplete"):
+        read_archives(spark, folder)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_too_small_to_learn_from(spark, tmp_path, rows):
     assert len(round_trip(table(spark, rows, SCHEMAS["pages"]), tmp_path)) == len(rows)
