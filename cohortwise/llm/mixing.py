@@ -32,23 +32,31 @@ class Mixture:
     """What the mixed corpus should be like.
 
     ``target_entropy`` is the least entropy of the weights, as a fraction of that of equal weights. The shares are
-    flattened no more than that needs. ``max_epochs`` limits how often a source's tokens are used and wins over
-    the target, so a target of 1 flattens as far as the limit allows. ``budget_tokens`` is by default the size of
-    the corpus.
+    flattened no more than that needs. Without it, the target is the corpus's own entropy plus ``gap_closed`` of what
+    that lacks, which suits nearly even sources as well as lopsided ones. ``max_epochs`` limits how often a source's
+    tokens are used and wins over the target, so a target of 1 flattens as far as the limit allows. ``budget_tokens``
+    is by default the size of the corpus.
     """
 
-    target_entropy: float = 0.95
+    target_entropy: float | None = None
     max_epochs: float = 4.0
     budget_tokens: int | None = None
     block_tokens: int = 65_536
     seed: int = 42
+    gap_closed: float = 0.7
 
     def __post_init__(self):
-        if not 0 <= self.target_entropy <= 1:
-            raise ValueError("target_entropy must lie between 0 and 1.")
+        if not (0 <= (self.target_entropy or 0) <= 1 and 0 <= self.gap_closed <= 1):
+            raise ValueError("target_entropy and gap_closed must lie between 0 and 1.")
         if self.max_epochs <= 0 or self.block_tokens < 1 or (self.budget_tokens is not None and self.budget_tokens < 1):
             raise ValueError("max_epochs, block_tokens and budget_tokens must be positive.")
 
+    def least_entropy(self, natural: float, even: float) -> float:
+        """The entropy to reach, given those of the corpus's own shares and of equal weights."""
+        if self.target_entropy is None:
+            return natural + self.gap_closed * (even - natural)
+        return self.target_entropy * even
+
 
 def mixing_schedule(
     docs: DataFrame,
@@ -66,7 +74,7 @@ def mixing_schedule(
 
     A null source is a source of its own and a null id an id like any other. A document without tokens is never
     drawn. Rows equal in id, source and text are drawn together, and ``n_tokens`` is their total. A budget that
-    exceeds ``max_epochs`` times the corpus raises ``ValueError``.
+    exceeds ``max_epochs`` times the corpus raises ``ValueError``. An empty table gives no draws.
     """
     tokens = column(tokens_col) if tokens_col else F.regexp_count(text_of(text_col), F.lit(WORD_PATTERN))
     sized = docs.select(
@@ -112,12 +120,13 @@ def source_weights(sources: DataFrame, mixture: Mixture) -> DataFrame:
     if 0 < mixture.max_epochs * total < budget:
         raise ValueError(f"{total} tokens cannot fill a budget of {budget} in {mixture.max_epochs} epochs.")
     if n_sources > 1:
+        target = mixture.least_entropy(_mixtures_at(sources, [1.0])[0].entropy, math.log(n_sources))
 
         def repeats_too_much(probe: Row) -> bool:
             return budget * probe.epochs_per_token > mixture.max_epochs * (1 + 1e-12)
 
         def may_rise(probe: Row) -> bool:
-            return repeats_too_much(probe) or probe.entropy >= mixture.target_entropy * math.log(n_sources) - 1e-12
+            return repeats_too_much(probe) or probe.entropy >= target - 1e-12
 
         below, above = _bisect(sources, may_rise)
         chosen = above if repeats_too_much(below) or may_rise(above) else below

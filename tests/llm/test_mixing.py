@@ -1,8 +1,10 @@
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from cohortwise.llm.mixing import Mixture, mix_documents, mixing_schedule
 from tests.llm.support import table
@@ -20,6 +22,42 @@ def weights_of(schedule):
     return {row.source: row.weight for row in schedule}
 
 
+def chained_hash(*values):
+    """What Spark's ``xxhash64`` gives for NumPy integers and strings."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return np.uint64(state).astype(np.int64)
+
+
+def test_the_default_reweights_nearly_even_sources_as_a_plain_loop_does(spark):
+    rows = [(n, ("web", "books", None)[n % 10 % 3], "word " * (5 + n % 11)) for n in range(600)]
+    sizes, seed = {n: len(text.split()) for n, _, text in rows}, np.int32(42)
+    keys = {n: chained_hash(np.int64(n), np.int32(source is None), source, text) for n, source, text in rows}
+    members = [[n for n, own, _ in rows if own == source] for source in ("web", "books", None)]
+    tokens = np.array([sum(map(sizes.get, own)) for own in members])
+
+    def entropy(exponent):
+        return -sum(weight * np.log(weight) for weight in tokens**exponent / sum(tokens**exponent))
+
+    exponent, blocks = 0.0, defaultdict(list)
+    for step in 0.5 ** np.arange(1, 25):
+        exponent += step * (entropy(exponent + step) >= 0.3 * entropy(1) + 0.7 * np.log(3))
+    for own, quota in zip(members, sum(tokens) * tokens**exponent / sum(tokens**exponent)):
+        supplied = 0
+        for epoch in np.arange(2, dtype=np.int32):
+            lots = {n: chained_hash(keys[n], epoch, seed) for n in own}
+            for n in sorted(own, key=lambda n: (lots[n] % math.ceil(len(own) / 64), lots[n])):
+                if (progress := (supplied + sizes[n] / 2) / quota) < 1:
+                    block = np.int64(progress * math.ceil(sum(tokens) / 1000))
+                    blocks[block].append((chained_hash(keys[n], epoch, block, seed), n, epoch, block))
+                supplied += sizes[n]
+    expected = [(*draw[1:], slot) for draws in blocks.values() for slot, draw in enumerate(sorted(draws))]
+    schedule = mixing_schedule(table(spark, rows, SCHEMA), Mixture(block_tokens=1000))
+    assert sorted(schedule.select("doc_id", "epoch", "block", "slot").collect()) == sorted(expected)
+    assert 0.5 < exponent < 0.6 and any(epoch for _, epoch, *_ in expected)
+
+
 def test_the_entropy_target_is_met_and_realised(spark, either_size):
     mixture = Mixture(target_entropy=0.8, max_epochs=20, block_tokens=4000)
     schedule = mixing_schedule(table(spark, ROWS, SCHEMA), mixture).collect()
