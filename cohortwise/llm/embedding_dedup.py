@@ -5,17 +5,20 @@ Cauchy-Schwarz
 
     |x . y - s t (q . r)| <= |e| + |f| + |e| |f|
 
-for another vector ``y = t r + f``. Distinct vectors are hashed into blocks, and each pair of blocks is a *tile* for
-one task, which gets only their codes. It names the vectors for which some product plus this bound reaches the
-threshold. Only those are then sent to the tile in full, and only those pairs are recomputed. So no link is lost and
-none is false. A tile reports counts and a spanning forest, never its pairs.
-
-The search is exhaustive, so its work grows with the square of the number of distinct vectors.
+for another vector ``y = t r + f``. Distinct vectors are placed in ``cells``, and each also visits those other cells
+that are near enough to hold a link of its own. A cell's vectors and its visitors are hashed into blocks. Each of its
+own blocks with any other is a *tile* for one task, which gets only their codes. It names the vectors for which some
+product plus the bound reaches the threshold. Only those are then sent to the tile in full, and only those pairs are
+recomputed. So no link is lost and none is false. A tile reports counts and a spanning forest, never its pairs.
+
+Cells rule out most pairs of clustered vectors. Vectors spread evenly over many dimensions visit a large share of the
+cells, and their work grows almost with the square of their number.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -24,23 +27,30 @@ from pyspark.sql import DataFrame
 
 from cohortwise.llm import ragged
 from cohortwise.llm.batches import binary_values, flat_bytes, with_computed
+from cohortwise.llm.cells import Cells
 from cohortwise.llm.columns import column
 from cohortwise.llm.components import Forest, connected_components
 from cohortwise.llm.parcels import arrays
-from cohortwise.llm.tiles import in_tiles, panel_pairs
+from cohortwise.llm.tiles import in_tiles, map_tiles, panel_pairs
 from cohortwise.operators.blocks import group_positions, to_matrix
 from cohortwise.operators.frames import derive, project, summarize
 from cohortwise.operators.joins import look_up
 from cohortwise.sources.storage import checkpoint
 
 PANEL = 512
+MOST_CELLS = 4096
+# Centres are fitted on a sample of at most this many numbers, which has 8 to 128 vectors for each of them.
+SAMPLED_VALUES = 2**23
+_LEAST_SAMPLED, _MOST_SAMPLED = 8, 128
+_ROW_BYTES = 96
 # Sums of this many int8 products are exact in single precision, in which the fast matrix product exists.
 _EXACT_DIMENSIONS = 2**24 // 127**2
 # Covers the rounding of scaling and comparing in single precision, which is below 1e-6 relative to the values.
 _ROUNDING = 1e-5
 # Two hashes stand for a vector.
 _KEY = ["key", "check"]
-_TILE = ["length", "low", "high"]
+_CELL = ["length", "cell"]
+_TILE = [*_CELL, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -49,15 +59,17 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_values: int = 2**21,
+    cell_vectors: int = 4096,
 ) -> DataFrame:
     """For each row: its integer ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     ``n_links`` counts the other rows with a cosine of at least ``threshold``. The component is the smallest id
     reachable by links, and the row with that id is kept. A block has at most about ``block_values`` numbers.
+    Vectors of the commonest length get a cell for every ``cell_vectors`` of them, and any other length is one cell.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. So does a row
     without an id, which is kept and has a null component. Vectors of different lengths never link. Equal vectors
-    always do, repeated rows included, and rows that share an id share a component.
+    always do, repeated rows included, and rows that share an id share a component. An empty table gives no rows.
     """
     if not -1 < threshold <= 1:
         raise ValueError("The threshold must be above -1 and at most 1.")
@@ -69,12 +81,14 @@ def near_duplicate_vectors(
         rows.where("key IS NOT NULL"), _KEY, vec_id="min(vec_id)", copies="count(*)", vector="any_value(vector)"
     )
     distinct = checkpoint(distinct)
+    placed = checkpoint(_placed(distinct, _fit_cells(distinct, threshold, cell_vectors)))
+    suspects = _screened(placed, threshold, block_values).join(distinct, _KEY)
+    suspects = suspects.join(placed.select(*_KEY, "home", "visits"), _KEY)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile.combine_chunks(), threshold)
 
     schema = "key bigint, check bigint, vec_id bigint, n_links bigint, root bigint"
-    suspects = _screened(distinct, threshold, block_values).join(distinct, _KEY)
     found = checkpoint(suspects.groupBy(*_TILE).applyInArrow(compare, schema))
     totals = summarize(found, _KEY, original="min(vec_id)", n_links="sum(n_links)")
     counted = checkpoint(look_up(rows.drop("vector"), totals, _KEY, "left").drop(*_KEY))
@@ -85,19 +99,46 @@ def near_duplicate_vectors(
     )
 
 
-def _screened(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
-    """The keys of the vectors that may have links, with the tiles in which they may. There is a tile for every core."""
-    n_values = distinct.selectExpr("coalesce(sum(size(vector)), 0)").first()[0]
-    cores = distinct.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_values / block_values), math.isqrt(4 * cores))
-    coded = with_computed(distinct, column("vector"), "codes binary, scale double, error double", _quantise)
-    blocks = derive(coded, length="size(vector)", block=f"int(pmod(key, {n_blocks}))").drop("vector", "vec_id")
+def _fit_cells(distinct: DataFrame, threshold: float, cell_vectors: int) -> Cells | None:
+    """Cells for the commonest length, at least one for every core, from the vectors with the smallest hashes."""
+    lengths = summarize(project(distinct, length="size(vector)"), ["length"], n_vectors="count(*)")
+    n_vectors, length = lengths.selectExpr("max(struct(n_vectors, length))").first()[0] or (0, 1)
+    cores, affordable = distinct.sparkSession.sparkContext.defaultParallelism, min(SAMPLED_VALUES // length, n_vectors)
+    n_cells = min(max(math.ceil(n_vectors / cell_vectors), cores), affordable // _LEAST_SAMPLED, MOST_CELLS)
+    if n_cells < 2:
+        return None
+    size = min(n_cells * _MOST_SAMPLED, affordable)
+    drawn = derive(distinct.where(f"size(vector) = {length}"), lot="pmod(key, 1000000000000) / 1e12")
+    sample = drawn.where(f"lot < {2 * size} / {n_vectors}").orderBy("lot").limit(size).select("vector").toArrow()
+    return Cells.fit(Quantised.of(to_matrix(sample["vector"].combine_chunks())).units, n_cells, threshold)
+
+
+def _placed(distinct: DataFrame, cells: Cells | None) -> DataFrame:
+    """Each vector's codes, its ``home`` cell and those that it ``visits``."""
+    schema = "codes binary, scale double, error double, home smallint, visits array<smallint>"
+    coded = with_computed(distinct, column("vector"), schema, partial(_quantise, cells=cells))
+    return derive(coded, length="length(codes)").drop("vector", "vec_id")
+
+
+def _screened(placed: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """The keys of the vectors that may have links, with the tiles in which they may. Visitors never meet each other."""
+    members = derive(placed, cell="explode(array_append(visits, home))").drop("visits")
+    sizes = summarize(members, _CELL, own="count_if(cell = home)", visiting="count_if(cell != home)").where("own > 0")
+    n_blocks = {f"n_{side}": f"int(ceil({side} * length / {block_values}))" for side in ("own", "visiting")}
+    sizes = checkpoint(derive(sizes, **n_blocks))
+    sent = f"sum(double(own * (n_own + n_visiting) + visiting * n_own) * (length + {_ROW_BYTES}))"
+    blocks = derive(
+        look_up(members, sizes.select(*_CELL, *n_blocks), _CELL),
+        block="int(if(cell = home, pmod(key, n_own), n_own + pmod(key, n_visiting)))",
+        n_partners="if(cell = home, n_own + n_visiting, n_own)",
+    )
+    tiles = in_tiles(blocks, "n_partners").drop("home", "n_partners", *n_blocks)
 
     def screen(tile: pa.Table) -> pa.Table:
-        return tile.select([*_KEY, *_TILE, "block"]).filter(_may_link(tile.combine_chunks(), threshold))
+        return tile.select([*_KEY, *_TILE, "block"]).filter(_may_link(tile, threshold))
 
-    schema = "key bigint, check bigint, length int, low int, high int, block int"
-    return in_tiles(blocks, n_blocks).groupBy(*_TILE).applyInArrow(screen, schema)
+    schema = "key bigint, check bigint, length int, cell smallint, low int, high int, block int"
+    return map_tiles(tiles, _TILE, sizes.selectExpr(sent).first()[0] or 0, screen, schema)
 
 
 @dataclass(frozen=True)
@@ -133,14 +174,19 @@ class Quantised(Codes):
         return cls(codes, scale.ravel(), np.linalg.norm(units - scale * codes, axis=1), units)
 
 
-def _quantise(vectors: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _quantise(vectors: pa.Array, cells: Cells | None) -> tuple[pa.Array | np.ndarray, ...]:
     lengths = vectors.value_lengths().to_numpy()
     bounds = ragged.bounds_of(lengths)
     codes, (scale, error) = np.empty(bounds[-1], np.int8), np.empty((2, len(vectors)))
+    visits, (homes, n_visits) = np.empty(0, np.int16), np.zeros((2, len(vectors)), np.int64)
     for length, rows in group_positions(lengths):
         part = Quantised.of(to_matrix(vectors.take(rows)))
         codes[bounds[rows, None] + np.arange(length)], scale[rows], error[rows] = part.codes, part.scale, part.error
-    return binary_values(codes, bounds), scale, error
+        if cells and length == cells.centres.shape[1]:
+            homes[rows], visits, visit_bounds = cells.place(part.units)
+            n_visits[rows] = np.diff(visit_bounds)
+    visited = pa.ListArray.from_arrays(ragged.bounds_of(n_visits), visits)
+    return binary_values(codes, bounds), scale, error, homes, visited
 
 
 def _may_link(tile: pa.Table, threshold: float) -> np.ndarray:
@@ -172,15 +218,28 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of positions in a tile, a pair of panels at a time."""
-    vectors = to_matrix(tile["vector"].chunk(0))
+    """The linked pairs of positions in a tile, a pair of panels at a time.
+
+    Two vectors that visit each other's homes meet twice, and count only in the cell with the lower number.
+    """
+    vectors, visits = to_matrix(tile["vector"].chunk(0)), tile["visits"].chunk(0)
+    homes, cell = tile["home"].to_numpy(), tile["cell"][0].as_py()
     for rows, own, columns, others in panel_pairs(tile, PANEL, lambda at: Quantised.of(vectors[at])):
         one, other = _possible_pairs(own, others, threshold)
         if len(one):
             linked = _cosines(own.units, others.units, one, other) >= threshold
+            if (origins := homes[columns[other]]).min() < cell:
+                linked &= (origins > cell) | ~_visited(visits.take(rows))[one, origins]
             yield rows[one[linked]], columns[other[linked]]
 
 
+def _visited(visits: pa.ListArray) -> np.ndarray:
+    """By (vector, cell): whether the vector visits the cell."""
+    visited = np.zeros((len(visits), MOST_CELLS), bool)
+    visited[visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()] = True
+    return visited
+
+
 def _cosines(left: np.ndarray, right: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     parts = (slice(first, first + PANEL) for first in range(0, len(one), PANEL))
     return np.concatenate([np.vecdot(left[one[part]], right[other[part]]) for part in parts])

@@ -1,12 +1,17 @@
 """Compare rows a pair of blocks at a time. Such a pair is a *tile*, the work of one task."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.operators.frames import derive
+from cohortwise.session import parallelism
+
+TASK_BYTES = 16 << 20
+MOST_TASKS = 100_000
 
 
 def in_tiles(rows: DataFrame, n_partners: int | str) -> DataFrame:
@@ -15,6 +20,18 @@ def in_tiles(rows: DataFrame, n_partners: int | str) -> DataFrame:
     return derive(paired, low="least(block, partner)", high="greatest(block, partner)").drop("partner")
 
 
+def map_tiles(
+    tiles: DataFrame, keys: Sequence[str], n_bytes: int, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``compare`` makes of each tile, given the bytes of them all.
+
+    The tasks are set here because a tile's work is far greater than its size suggests, so Spark would merge too many.
+    """
+    n_tasks = min(max(parallelism(tiles.sparkSession), math.ceil(n_bytes / TASK_BYTES)), MOST_TASKS)
+    grouped = tiles.repartition(n_tasks, *keys).groupBy(*keys)
+    return grouped.applyInArrow(lambda tile: compare(tile.combine_chunks()), schema)
+
+
 def panel_pairs[T](
     tile: pa.Table, size: int, prepare: Callable[[np.ndarray], T]
 ) -> Iterator[tuple[np.ndarray, T, np.ndarray, T]]:

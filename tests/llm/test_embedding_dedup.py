@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cohortwise.llm.cells import Cells
 from cohortwise.llm.embedding_dedup import Quantised, near_duplicate_vectors
 from tests.llm.support import smallest_reachable, table
 
@@ -25,6 +26,35 @@ def test_links_and_groups_equal_brute_force(spark, block_values):
     assert sorted(found.collect()) == [(n, linked[n].sum(), root, root == n) for n, root in roots.items()]
 
 
+@pytest.mark.parametrize("reaches", [(1, -np.inf), (0.5, 0.5)])
+def test_links_across_cells_count_once_under_either_rule(spark, monkeypatch, reaches):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(1500, 5))[rng.integers(1500, size=2000)]
+    cells = Cells(Quantised.of(rng.normal(size=(40, 5))).units, *(np.sqrt(0.1) * np.array(reaches)))
+    monkeypatch.setattr("cohortwise.llm.embedding_dedup._fit_cells", lambda *_: cells)
+    linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA), block_values=150)
+    assert sorted(found.collect()) == [(n, linked[n].sum(), root, root == n) for n, root in roots.items()]
+
+
+@pytest.mark.parametrize("dimensions, threshold", [(1, 1.0), (2, 0.999), (4, 0.95), (64, 0.3), (8, -0.5)])
+def test_every_link_meets_in_a_cell(dimensions, threshold):
+    units = Quantised.of(np.random.default_rng(2).normal(size=(1200, dimensions))).units
+    homes, visits, bounds = Cells.fit(units[:300], 30, threshold).place(units)
+    present = np.eye(30, dtype=bool)[homes]
+    present[np.repeat(np.arange(len(units)), np.diff(bounds)), visits] = True
+    meets = present[:, homes]
+    assert (meets | meets.T)[units @ units.T >= threshold].all()
+
+
+def test_clustered_vectors_visit_few_cells():
+    rng = np.random.default_rng(3)
+    units = Quantised.of(rng.normal(size=(100, 64))[rng.integers(100, size=8000)] + rng.normal(size=(8000, 64))).units
+    _, visits, _ = Cells.fit(units[:4000], 100, 0.95).place(units)
+    assert len(visits) / len(units) < 10
+
+
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])
 def test_the_screen_passes_every_link_and_little_else(dimensions):
     rng = np.random.default_rng(dimensions)
@@ -56,5 +86,11 @@ def test_odd_vectors_have_defined_results(spark, either_size):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_a_rare_length_is_linked_beside_the_cells_of_the_common_one(spark):
+    rows = [*enumerate(np.eye(100).tolist()), (200, [1.0, 0.0]), (201, [1.0, 0.01])]
+    found = near_duplicate_vectors(table(spark, rows, SCHEMA)).where("n_links > 0").collect()
+    assert sorted(found) == [(200, 1, 200, True), (201, 1, 200, False)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(table(spark, [], SCHEMA)).collect() == []
