@@ -41,3 +41,24 @@ def test_the_default_search_finds_nine_in_ten_of_the_true_neighbours(spark, trai
     sets = ExampleSets.of(load_linear_model(spark, trainable_study.folder).with_features(patients))
     distances, true, blocks = found_and_true_distances(minority_neighbours(sets, Search(block_rows=50))[0], n_levels=0)
     assert len(blocks) > 40 and np.mean(distances <= true[:, -1:] + 1e-12) >= 0.9
+
+
+@pytest.mark.parametrize("cell_rows", [3, 16])
+def test_the_exact_search_through_cells_equals_brute_force(spark, cell_rows):
+    examples = made_up_examples(1500)
+    for part in examples.features:
+        part[:300] = part[0]
+    search = replace(EXACT, block_rows=500, cell_rows=cell_rows)
+    found = nearest_neighbours(example_sets(spark, [examples]).shards, {0: 1500}, search)
+    distances, true, _ = found_and_true_distances(found, n_levels=5)
+    np.testing.assert_allclose(distances, true, atol=1e-12)
+
+
+def test_a_large_group_gets_few_blocks_and_still_finds_nine_in_ten(spark):
+    examples = made_up_examples(n := 150_000, n_dense=10)
+    found = nearest_neighbours(example_sets(spark, [examples]).shards, {0: n})
+    blocks, values = [block for blocks in found.blocks.collect() for block in blocks], densified(examples)
+    keys = np.vstack([np.column_stack([block.rows.keys, block.pool.keys[block.nearest]]) for block in blocks])
+    assert len(blocks) < 32 and sorted(keys[:, 0]) == list(range(n))
+    true = [np.argpartition(np.linalg.norm(values - values[key], axis=1), 5)[:6] for key in keys[::750, 0]]
+    assert np.mean([np.isin(own[1:], nearest) for own, nearest in zip(keys[::750], true)]) >= 0.9
