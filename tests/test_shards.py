@@ -66,3 +66,21 @@ def test_rows_make_a_round_trip_in_one_block_for_each_shard(spark, n_rows, as_if
 def test_rows_are_always_shared_out_and_no_shard_outgrows_a_task():
     assert shard_count(0) == shard_count(8000) == 2
     assert all(10**digits / shard_count(10**digits) <= MOST_SHARD_ROWS for digits in range(13))
+
+
+def test_senders_are_computed_once_and_leave_no_shuffle_behind(spark):
+    context, kept = spark.sparkContext, []
+    numbers, n_sent = Shards(spark, context.parallelize([1, 2], 2), 2), context.accumulator(0)
+    tracker, first = context._jsc.sc().env().mapOutputTracker(), context._jsc.sc().newShuffleId()
+
+    def n_shuffles():
+        return sum(tracker.getNumAvailableOutputs(shuffle) > 0 for shuffle in range(first, first + 20))
+
+    def senders():
+        for factor in (1, 10, 100):
+            yield numbers.exchange(lambda block, factor=factor: n_sent.add(1) or [(block - 1, block * factor)], 2)
+            kept.append(n_shuffles())
+
+    received = numbers.receive(senders(), lambda pieces: [(0, sum(pieces))]).blocks.collect()
+    assert received == [(1, [1, 10, 100, 2, 20, 200]), (2, [])]
+    assert n_sent.value == 6 and kept == [1, 2, 3] and n_shuffles() == 0

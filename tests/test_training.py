@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import TrainValidationSplit
 
-from cohortwise.models import boosting, selection, training_sets
+from cohortwise.models import boosting, oversampling, selection, training_sets
 from cohortwise.models.budgets import Budget
 from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.ledger import FitLedger
@@ -73,6 +73,21 @@ def test_synthetic_rows_balance_each_fit_and_stem_from_its_own_rows(sets):
         assert (rows.role == SYNTHETIC).any()
 
 
+def test_fits_that_are_oversampled_in_turns_get_the_same_rows(study, spark, sets, monkeypatch):
+    search, searched = oversampling.nearest_neighbours, []
+
+    def watched(shards, sizes, settings):
+        searched.append(list(sizes))
+        return search(shards, sizes, settings)
+
+    monkeypatch.setattr(oversampling, "nearest_neighbours", watched)
+    monkeypatch.setattr(oversampling, "TURN_ROWS", 1)
+    in_turns = TrainingSets(read_members(spark, study.folder), [WHOLE, WITHOUT_BMI])
+    assert searched == [[0], [1]]
+    for fit_no in (0, 1):
+        np.testing.assert_array_equal(*(vectors_in_training(own, fit_no, SYNTHETIC) for own in (in_turns, sets)))
+
+
 def test_test_outcomes_never_influence_the_scores(study, spark, sets):
     flipped = derive(read_members(spark, study.folder), outcome_binary="IF(split_name = 'test', 1, outcome_binary)")
     tasks = [Task(WHOLE, Logistic()), Task(WHOLE, BoostedTrees(trees=3))]
