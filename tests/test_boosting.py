@@ -8,6 +8,7 @@ import pytest
 
 from cohortwise.models import boosting
 from cohortwise.models.boosting import boost, grow_forests, with_covers
+from cohortwise.models.histograms import Cells
 from cohortwise.models.settings import BoostedTrees, LeafLimitedTrees, RandomForest
 from cohortwise.operators import shards
 from cohortwise.plans import refitting
@@ -106,6 +107,11 @@ def test_a_tree_uses_only_its_share_of_rows_and_columns(sets):
     assert max(map(len, used)) == 2 and len(set(used)) > 1
 
 
+def test_a_binned_value_takes_one_byte_however_many_numbers_there_are():
+    vectors, cuts = made_up_examples(100, n_dense=19).features, np.tile(np.linspace(-2, 2, 31), (19, 1))
+    assert Cells(19, 32, 5, 16).of(vectors, cuts).nbytes == 100 * 20
+
+
 def test_more_fits_take_no_more_jobs(spark, sets):
     many = [(0, BoostedTrees(trees=3, learning_rate=rate)) for rate in np.linspace(0.05, 0.3, 100)]
     assert count_jobs(spark, lambda: grown(sets, many)) == count_jobs(spark, lambda: grown(sets, many[:1])) > 9
