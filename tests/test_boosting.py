@@ -1,14 +1,16 @@
 """Boosted trees against a search of every split on the rows themselves. Rows without a study are made up."""
 
 import json
+import tracemalloc
 from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 
-from cohortwise.models import boosting
+from cohortwise.models import boosting, histograms
 from cohortwise.models.boosting import boost, grow_forests, with_covers
 from cohortwise.models.histograms import Cells
+from cohortwise.models.losses import LOG_LOSS
 from cohortwise.models.settings import BoostedTrees, LeafLimitedTrees, RandomForest
 from cohortwise.operators import shards
 from cohortwise.plans import refitting
@@ -112,6 +114,24 @@ def test_a_binned_value_takes_one_byte_however_many_numbers_there_are():
     assert Cells(19, 32, 5, 16).of(vectors, cuts).nbytes == 100 * 20
 
 
+@pytest.mark.parametrize(("bins", "n_levels"), [(16, 5), (100, 5), (8, 300)])
+def test_a_large_shard_has_the_same_histograms_without_a_copy_of_its_weights_per_number(bins, n_levels, monkeypatch):
+    examples, cells = made_up_examples(40_000, 17, n_levels), Cells(17, bins, n_levels, 34)
+    cuts = {0: np.tile(np.linspace(-2, 2, bins - 1), (17, 1))}
+    block = histograms.binned_rows(cells, cuts, {0: 0, 1: 0}, lambda _: examples)
+    splits, sample = [(0, bins // 2), (1, cells.first_indicator + 1), (0, 3 * bins + 2)], (range(17), 1, 2**32 - 1)
+    requests = {0: (sample, [], [0]), 1: (sample, splits, [3, 1])}
+    unapplied = dict.fromkeys(requests, [(splits, [0.1, -0.2, 0.3, 0.4])])
+    tracemalloc.start()
+    found = dict(histograms.node_histograms(cells, LOG_LOSS, True, 1, unapplied, requests, block))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * examples.features.dense.nbytes
+    monkeypatch.setattr(histograms, "_MANY_ROWS", 10**9)
+    at_once = dict(histograms.node_histograms(cells, LOG_LOSS, True, 1, unapplied, requests, block))
+    np.testing.assert_equal(found, at_once)
+
+
 def test_more_fits_take_no_more_jobs(spark, sets):
     many = [(0, BoostedTrees(trees=3, learning_rate=rate)) for rate in np.linspace(0.05, 0.3, 100)]
     assert count_jobs(spark, lambda: grown(sets, many)) == count_jobs(spark, lambda: grown(sets, many[:1])) > 9
