@@ -1,6 +1,7 @@
 """Shards and the statistics over them, against NumPy. All rows are made up."""
 
 import operator
+import os
 
 import numpy as np
 import pytest
@@ -84,3 +85,13 @@ def test_senders_are_computed_once_and_leave_no_shuffle_behind(spark):
     received = numbers.receive(senders(), lambda pieces: [(0, sum(pieces))]).blocks.collect()
     assert received == [(1, [1, 10, 100, 2, 20, 200]), (2, [])]
     assert n_sent.value == 6 and kept == [1, 2, 3] and n_shuffles() == 0
+
+
+@pytest.mark.parametrize("count", [17, 70])
+def test_the_summaries_of_many_shards_are_all_merged_by_executors(spark, count):
+    def merge(one, other):
+        return one[0] + other[0], one[1] | other[1] | {os.getpid()}
+
+    many = Shards(spark, spark.sparkContext.parallelize(range(count), count), count)
+    total, processes = many.reduce(lambda block: (block, set()), merge)
+    assert total == sum(range(count)) and os.getpid() not in processes
