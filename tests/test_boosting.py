@@ -147,6 +147,22 @@ def test_trees_depend_neither_on_other_models_nor_on_the_shards(spark, sets, mon
     assert_equal_trees(grown(example_sets(spark, FITS, n_shards=5), [*others[:1], models[0]])[1:], alone[:1])
 
 
+def test_many_shards_share_their_tasks_and_grow_the_same_trees(spark, sets, monkeypatch):
+    models, add_up, n_tasks = [(0, BoostedTrees(trees=4))], shards.Shards.sum, set()
+    expected = grown(sets, models)
+
+    def watched(rows, *arguments, **options):
+        n_tasks.add(rows.blocks.getNumPartitions())
+        return add_up(rows, *arguments, **options)
+
+    monkeypatch.setattr(shards.Shards, "n_cores", 3)
+    monkeypatch.setattr(shards.Shards, "sum", watched)
+    monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_REPLAYED_SPLITS", 0)
+    assert_equal_trees(grown(example_sets(spark, FITS, n_shards=20), models), expected)
+    assert n_tasks == {3}
+
+
 def test_losing_every_cached_block_changes_nothing(spark, sets, monkeypatch):
     models = [(0, BoostedTrees(trees=8, depth=2))]
     expected, draw = grown(sets, models), boosting._draw_samples
