@@ -70,6 +70,17 @@ def test_networks_that_wait_for_room_end_with_the_same_weights(spark, monkeypatc
     np.testing.assert_equal([in_turn[no].parameters for no in together], [own.parameters for own in together.values()])
 
 
+def test_rows_are_prepared_once_however_many_epochs_there_are(spark):
+    sets, n_prepared = example_sets(spark, [EXAMPLES], 2), spark.sparkContext.accumulator(0)
+
+    def counting(examples_of):
+        return lambda fit, **options: n_prepared.add(1) or examples_of(fit, **options)
+
+    settings = NeuralNetwork(6, 4, epochs=5, batches=2)
+    ((_, network),) = train_networks(replace(sets, shards=sets.shards.map(counting)), [(0, settings)])
+    assert len(network.valid_accuracy) == 5 and n_prepared.value == 2 * (settings.batches + 1)
+
+
 def test_an_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="Unknown activation"):
         Network([1, 1], "sigmoid", np.zeros(2))
