@@ -22,9 +22,11 @@ from cohortwise.models.stored_cohort import FITTED, OUTCOME, TEST, VALIDATION, S
 from cohortwise.models.training_sets import SYNTHETIC, Task, TrainingSets
 from cohortwise.operators.encoding import CategoryEncoder
 from cohortwise.operators.frames import derive, project
+from cohortwise.operators.shards import Shards
 from cohortwise.plans import refitting, training
 from cohortwise.protocol import CATEGORICALS, ENGINEERED
 from cohortwise.sources.saved_models import load_linear_model
+from cohortwise.sources.storage import exists, shared_folder
 from cohortwise.sources.tables import read_members
 from tests import brute_force
 from tests.support import TINY_RANGES, assert_same, to_pandas
@@ -88,6 +90,30 @@ def test_fits_that_are_oversampled_in_turns_get_the_same_rows(study, spark, sets
         np.testing.assert_array_equal(*(vectors_in_training(own, fit_no, SYNTHETIC) for own in (in_turns, sets)))
 
 
+def test_many_fits_hold_few_synthetic_rows_at_a_time_and_give_the_same_models(study, spark, sets, monkeypatch):
+    receive, stored, n_held = Shards.receive, [], []
+
+    def n_on_disk():
+        return sum(exists(spark, shards.blocks.getCheckpointFile()) for shards in stored)
+
+    def watched(*arguments):
+        stored.append(receive(*arguments))
+        n_held.append(n_on_disk())
+        return stored[-1]
+
+    monkeypatch.setattr(Shards, "receive", watched)
+    monkeypatch.setattr(training_sets, "KEPT_FITS", 1)
+    monkeypatch.setattr(training_sets, "GROUP_SYNTHETIC_ROWS", 1)
+    fits = [WHOLE, *selection.fold_fits()[:2]]
+    in_groups = TrainingSets(selection.with_folds(read_members(spark, study.folder)), fits)
+    tasks = [Task(fit, BoostedTrees(trees=2)) for fit in fits]
+    np.testing.assert_equal(*([vars(model) for model in own.train(tasks)] for own in (in_groups, sets)))
+    assert in_groups.f1(tasks, FITTED) == sets.f1(tasks, FITTED)
+    assert n_held == [1, 2, 2] and n_on_disk() == 1
+    assert in_groups.model(tasks[2]).classifier.trees == sets.model(tasks[2]).classifier.trees
+    assert in_groups.f1(tasks[2:], SYNTHETIC) == sets.f1(tasks[2:], SYNTHETIC)
+
+
 def test_test_outcomes_never_influence_the_scores(study, spark, sets):
     flipped = derive(read_members(spark, study.folder), outcome_binary="IF(split_name = 'test', 1, outcome_binary)")
     tasks = [Task(WHOLE, Logistic()), Task(WHOLE, BoostedTrees(trees=3))]
