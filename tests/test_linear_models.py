@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 
+from cohortwise.models import logistic
 from cohortwise.models.logistic import fit_linear_models
 from cohortwise.models.losses import SQUARED_ERROR
 from cohortwise.models.settings import Logistic, Ridge
@@ -28,6 +29,24 @@ def test_logistic_models_fitted_together_match_mllib(spark):
         np.testing.assert_allclose([*found[model_no].weights, found[model_no].intercept], expected, atol=1e-4)
 
 
+def test_penalties_share_a_start_on_many_rows_and_reach_the_same_minima_in_fewer_steps(spark, monkeypatch):
+    examples, advance, steps = made_up_examples(20_000), logistic._advance, []
+    models = [(0, Logistic(c)) for c in (1e-4, 0.1, 1.0, Logistic.c, 10.0, 100.0)]
+
+    def coefficients(some):
+        steps.clear()
+        found = dict(fit_linear_models(example_sets(spark, [examples]), some))
+        return [[found[no].intercept, *found[no].weights] for no in range(len(some))], len(steps)
+
+    monkeypatch.setattr(logistic, "_advance", lambda *arguments: steps.append(advance(*arguments)))
+    from_zero, n_from_zero = coefficients(models)
+    monkeypatch.setattr(logistic, "SHARED_START_ROWS", 20_000)
+    shared, n_shared = coefficients(models)
+    np.testing.assert_allclose(shared, from_zero, atol=1e-5)
+    assert n_shared < 0.7 * n_from_zero
+    np.testing.assert_allclose(coefficients(models[1:2])[0], shared[1:2], atol=1e-11)
+
+
 def test_ten_thousand_levels_train_and_match_mllib(spark):
     examples = made_up_examples(30_000, n_levels=10_000)
     sets = example_sets(spark, [examples], n_shards=4)

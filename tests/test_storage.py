@@ -32,3 +32,16 @@ def test_a_stopped_replacement_reads_as_the_old_or_the_new_table(spark, tmp_path
         patch.setattr(storage, "_rename", rename_or_stop)
         output.csv("table", spark.range(5))
     assert read_csv(spark, output.path("table"), "id bigint").count() == expected_rows
+
+
+def test_a_temporary_checkpoint_frees_its_shuffle_and_only_its_own_files(spark):
+    context, folder = spark.sparkContext._jsc.sc(), storage.shared_folder(spark)
+    source = storage.checkpoint(spark.range(100))
+    before, first = set(storage.list_names(spark, folder)), context.newShuffleId()
+    with storage.temporary_checkpoint(source.repartition(3)) as rows:
+        tracker = context.env().mapOutputTracker()
+        assert not any(map(tracker.getNumAvailableOutputs, range(first, context.newShuffleId())))
+        assert rows.count() == 100 and set(storage.list_names(spark, folder)) - before
+    with storage.temporary_checkpoint(source) as rows:
+        assert rows.count() == 100
+    assert set(storage.list_names(spark, folder)) <= before and source.count() == 100

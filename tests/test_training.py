@@ -3,6 +3,8 @@
 import json
 import pickle
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -143,6 +145,15 @@ def test_storage_grows_neither_with_the_levels_nor_with_the_fits(study, spark):
     assert cohort.preparation(0).indicator_names == expected and len(expected) > 150
 
 
+def test_a_stored_cohort_leaves_one_packed_copy_on_disk(trainable_study, spark):
+    def files():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("rdd-*/part-*"))
+
+    before = files()
+    cohort = StoredCohort(read_members(spark, trainable_study.folder), [WHOLE], OUTCOME, seed=1)
+    assert sum(path.stat().st_size for path in files() - before) < 100 * cohort.n_rows
+
+
 def test_a_stopped_run_refits_only_what_is_unfinished(study, spark, tmp_path, monkeypatch):
     members, ledger, started = read_members(spark, study.folder), FitLedger(spark, str(tmp_path / "fits")), []
     candidates = [BoostedTrees(trees=2), BoostedTrees(trees=4), Logistic(), NeuralNetwork(epochs=2)]
