@@ -132,6 +132,23 @@ def test_a_large_shard_has_the_same_histograms_without_a_copy_of_its_weights_per
     np.testing.assert_equal(found, at_once)
 
 
+@pytest.mark.parametrize("with_counts", [False, True])
+@pytest.mark.parametrize(("bins", "n_levels"), [(16, 5), (32, 300)])
+def test_a_large_shard_adds_up_all_its_weights_together_and_exactly(bins, n_levels, with_counts, monkeypatch):
+    examples, cells = made_up_examples(40_000, 6, n_levels), Cells(6, bins, n_levels, 16)
+    cuts = {0: np.tile(np.linspace(-2, 2, bins - 1), (6, 1))}
+    block = histograms.binned_rows(cells, cuts, {0: 0, 1: 0}, lambda _: examples)
+    splits, sample = [(0, bins // 2), (1, cells.first_indicator + 1), (0, 3 * bins + 9)], ([0, 2, 3, 5], 7, 3 << 30)
+    requests = {0: (sample, [], [0]), 1: (sample, splits, [3, 0, 1])}
+    unapplied = {0: [], 1: [(splits, [0.1, -0.2, 3.0, -40.0])]}
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "bincount", lambda *_, **__: pytest.fail("A weight was counted on its own."))
+        found = dict(histograms.node_histograms(cells, LOG_LOSS, with_counts, 1, unapplied, requests, block))
+    monkeypatch.setattr(histograms, "_MANY_ROWS", 10**9)
+    at_once = dict(histograms.node_histograms(cells, LOG_LOSS, with_counts, 1, unapplied, requests, block))
+    np.testing.assert_equal(found, at_once)
+
+
 def test_more_fits_take_no_more_jobs(spark, sets):
     many = [(0, BoostedTrees(trees=3, learning_rate=rate)) for rate in np.linspace(0.05, 0.3, 100)]
     assert count_jobs(spark, lambda: grown(sets, many)) == count_jobs(spark, lambda: grown(sets, many[:1])) > 9
