@@ -16,7 +16,7 @@ from cohortwise.models import boosting, oversampling, selection, training_sets
 from cohortwise.models.budgets import Budget
 from cohortwise.models.estimator import OutcomeClassifier
 from cohortwise.models.ledger import FitLedger
-from cohortwise.models.outcome_model import ModelStore
+from cohortwise.models.outcome_model import ModelStore, score_vectors
 from cohortwise.models.preparation import FEATURES, Preparation
 from cohortwise.models.selection import WHOLE
 from cohortwise.models.settings import BoostedTrees, LeafLimitedTrees, Logistic, NeuralNetwork
@@ -231,6 +231,21 @@ def test_a_save_stopped_at_any_write_leaves_the_earlier_model(study, spark, sets
     assert store.load().classifier == new.classifier and store.split().count() == 1
 
 
+@pytest.mark.parametrize("fit", [WHOLE, WITHOUT_BMI])
+def test_scoring_crosses_to_python_once_and_prepares_rows_like_the_saved_steps(study, spark, sets, fit):
+    # Made up for the test: values that are not numbers, far out of range or missing, in the same rows.
+    patients = derive(
+        read_members(spark, study.folder),
+        creatinine="IF(patient_id % 3 = 0, double('NaN'), creatinine)",
+        heart_rate="IF(patient_id % 4 = 0, NULL, heart_rate)",
+        treatment_cost="IF(patient_id % 5 = 0, -1e12, treatment_cost)",
+    )
+    model = sets.model(Task(fit, Logistic()))
+    scored, expected = model.score(patients), score_vectors(model.with_features(patients), model.classifier)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_same(to_pandas(scored), to_pandas(expected.select("patient_id", "p")))
+
+
 def test_a_calibrated_model_scores_the_same_when_reloaded(study, spark, sets, tmp_path):
     result, store = selection.recalibrate(sets, Logistic(c=1e-3)), ModelStore(spark, str(tmp_path))
     assert result.kept
