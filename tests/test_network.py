@@ -1,5 +1,6 @@
 """Networks: gradients, the steps of one machine, and early stopping. Rows without a study are made up."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -37,6 +38,20 @@ def test_gradients_match_finite_differences(activation, monkeypatch):
     np.testing.assert_allclose(Network([9, 5, 3, 1], activation, parameters).gradient(rows), slopes, atol=1e-6)
 
 
+@pytest.mark.parametrize("activation", ["relu", "tanh"])
+def test_a_large_batch_has_the_same_gradient_without_holding_a_layer_of_all_its_rows(activation):
+    rows, parameters = made_up_examples(60_000), np.random.default_rng(0).normal(0, 0.1, 11_201)
+    network = Network([9, 100, 100, 1], activation, parameters)
+    tracemalloc.start()
+    gradient, margins = network.gradient(rows), network.margins(rows.features)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 60_000 * 100 * 8 / 2
+    parts = (rows.take(slice(start, None, 60)) for start in range(60))
+    np.testing.assert_allclose(gradient, sum(map(network.gradient, parts)), atol=1e-8)
+    np.testing.assert_allclose(margins, network.log_odds(densified(rows)), atol=1e-12)
+
+
 def test_summed_gradients_take_the_steps_of_one_machine(spark):
     settings = NeuralNetwork(6, 4, "tanh", l2=2.0, epochs=1, batches=4)
     network, found = trained(spark, replace(settings, learning_rate=0), settings)
