@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from cohortwise.models.examples import Examples, ExampleSets
 from cohortwise.models.neighbours import EXACT, Search, nearest_neighbours
 from cohortwise.models.oversampling import minority_neighbours
+from cohortwise.operators.shards import Shards
 from cohortwise.sources.saved_models import load_linear_model
 from cohortwise.sources.tables import read_members
 from tests.support import densified, example_sets, made_up_examples
@@ -62,3 +64,30 @@ def test_a_large_group_gets_few_blocks_and_still_finds_nine_in_ten(spark):
     assert len(blocks) < 32 and sorted(keys[:, 0]) == list(range(n))
     true = [np.argpartition(np.linalg.norm(values - values[key], axis=1), 5)[:6] for key in keys[::750, 0]]
     assert np.mean([np.isin(own[1:], nearest) for own, nearest in zip(keys[::750], true)]) >= 0.9
+
+
+@pytest.mark.parametrize(("scale", "shift", "n_levels"), [(1, 0, 40), (1, 1000, 5), (1e25, 0, 5), (1e-25, 0, 0)])
+def test_the_exact_search_holds_beyond_single_precision_and_with_rare_levels(spark, scale, shift, n_levels):
+    examples = made_up_examples(1500, n_levels=n_levels)
+    examples.features.dense[:] = examples.features.dense * scale + shift
+    found = nearest_neighbours(example_sets(spark, [examples]).shards, {0: 1500}, replace(EXACT, cell_rows=40))
+    distances, true, _ = found_and_true_distances(found, n_levels)
+    np.testing.assert_allclose(distances, true, rtol=1e-9)
+
+
+def test_measures_of_fixed_precision_travel_packed(spark, monkeypatch):
+    examples, exchange = made_up_examples(n := 20_000, n_dense=16), Shards.exchange
+    examples.features.dense[:], n_bytes = examples.features.dense.round(1), spark.sparkContext.accumulator(0)
+
+    def weighed(shards, send, count):
+        def weigh_and_send(block):
+            for shard_no, piece in send(block):
+                n_bytes.add(len(cloudpickle.dumps(tuple(piece))))
+                yield shard_no, piece
+
+        return exchange(shards, weigh_and_send, count)
+
+    monkeypatch.setattr(Shards, "exchange", weighed)
+    found = nearest_neighbours(example_sets(spark, [examples]).shards, {0: n}, Search(block_rows=5000))
+    assert found.blocks.map(lambda blocks: sum(len(block.nearest) for block in blocks)).sum() == n
+    assert 0 < n_bytes.value < 4 * examples.features.dense.nbytes
