@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
-from cohortwise.models.recipes import Recipe
+from cohortwise.models.recipes import Engineering, Recipe
 
 
 def test_rows_are_cleaned_in_one_copy_and_the_stored_ones_stay_as_they_are():
@@ -16,3 +17,13 @@ def test_rows_are_cleaned_in_one_copy_and_the_stored_ones_stay_as_they_are():
     tracemalloc.stop()
     assert peak < 1.5 * stored.nbytes
     np.testing.assert_equal([found, stored], [(original.clip(-1, 2) - 0.5) / 3, original])
+
+
+@pytest.mark.parametrize("n_rows", [0, 300, 50_000])
+def test_a_risk_takes_the_rank_of_the_highest_score_up_to_it(n_rows):
+    random = np.random.default_rng(0)
+    scores, counts = np.unique(np.append(random.normal(size=20_000).round(4), [-3, 3, 500]), return_counts=True)
+    learned = Engineering({}).with_score_counts(scores, counts)
+    risks = np.append(random.normal(size=n_rows).round(4), [-1e9, -3.0001, -3, 0, 3, 3.0001, 500, 1e300])
+    expected = np.append(0, learned.ranks)[np.searchsorted(scores, risks, "right")]
+    np.testing.assert_array_equal(learned.percentiles(np.append(risks, np.nan)), np.append(expected, np.nan))

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from cohortwise.operators import shard_statistics
 from cohortwise.operators.frames import TooManyRows
 from cohortwise.operators.shard_statistics import equal_count_cuts, interpolated_quantiles, moments, value_counts
 from cohortwise.operators.shards import MOST_SHARD_ROWS, Shards, shard_count
@@ -44,6 +45,25 @@ def test_quantiles_and_cuts_are_exact(shards, matrix):
     assert (equal_count_cuts(shards, operator.getitem, ["all"], 8)["all"][:4] == expected).all()
 
 
+def test_cuts_of_randomly_dealt_rows_take_three_passes_however_skewed_the_values_are(spark, matrix, monkeypatch):
+    dealt, n_read = Shards(spark, spark.sparkContext.parallelize(np.split(matrix[:, :4], 2), 2), 2), []
+    reduce = Shards.reduce
+    monkeypatch.setattr(Shards, "reduce", lambda *arguments: n_read.append(1) or reduce(*arguments))
+    expected = np.nanquantile(matrix[:, :4], np.arange(1, 16) / 16, axis=0, method="inverted_cdf").T
+    np.testing.assert_array_equal(equal_count_cuts(dealt, lambda block, _: block, [0], 16)[0], expected)
+    assert len(n_read) <= 3
+
+
+@pytest.mark.parametrize("most_fetched", [0, 10**6])
+@pytest.mark.parametrize("parts", [4, 32])
+def test_cuts_are_exact_when_the_shards_hold_different_ranges(spark, matrix, parts, most_fetched, monkeypatch):
+    ordered = np.sort(matrix[:, :4], axis=0)
+    unlike = Shards(spark, spark.sparkContext.parallelize(np.split(ordered, [3, 4500]), 3), 3)
+    monkeypatch.setattr(shard_statistics, "MOST_FETCHED_VALUES", most_fetched)
+    expected = np.nanquantile(ordered, np.arange(1, parts) / parts, axis=0, method="inverted_cdf").T
+    np.testing.assert_array_equal(equal_count_cuts(unlike, lambda block, _: block, [0], parts)[0], expected)
+
+
 def test_value_counts(shards, matrix):
     found = value_counts(shards, lambda block, key: block[key][:, 1], ["all"])["all"]
     np.testing.assert_array_equal(found, np.unique(matrix[:, 1], return_counts=True))

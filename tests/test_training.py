@@ -154,6 +154,15 @@ def test_a_stored_cohort_leaves_one_packed_copy_on_disk(trainable_study, spark):
     assert sum(path.stat().st_size for path in files() - before) < 100 * cohort.n_rows
 
 
+def test_both_kinds_of_boosted_trees_share_their_bins_and_grow_as_they_would_alone(sets, monkeypatch):
+    tasks = [Task(WHOLE, kind(trees=2, depth=3, seed=7)) for kind in (BoostedTrees, LeafLimitedTrees)]
+    alone, cut, cuts = [sets.train([task])[0] for task in tasks], boosting.equal_count_cuts, []
+    sets.forget(tasks)
+    monkeypatch.setattr(boosting, "equal_count_cuts", lambda *arguments: cuts.append(cut(*arguments)) or cuts[-1])
+    np.testing.assert_equal(list(map(vars, sets.train(tasks))), list(map(vars, alone)))
+    assert len(cuts) == 1
+
+
 def test_a_stopped_run_refits_only_what_is_unfinished(study, spark, tmp_path, monkeypatch):
     members, ledger, started = read_members(spark, study.folder), FitLedger(spark, str(tmp_path / "fits")), []
     candidates = [BoostedTrees(trees=2), BoostedTrees(trees=4), Logistic(), NeuralNetwork(epochs=2)]
