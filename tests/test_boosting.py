@@ -180,6 +180,36 @@ def test_many_shards_share_their_tasks_and_grow_the_same_trees(spark, sets, monk
     assert n_tasks == {3}
 
 
+def test_a_task_counts_its_small_shards_as_one_for_each_fit_and_grows_the_same_trees(spark, monkeypatch):
+    fits, add_up, held = [made_up_examples(40_000, 7, seed=seed) for seed in (0, 1)], shards.Shards.sum, []
+    kinds = BoostedTrees(2, 4, bins=8), BoostedTrees(1, column_share=0.9, bins=8), LeafLimitedTrees(2, 4, bins=8)
+    models = [(fit, settings) for settings in kinds for fit in (0, 1)]
+    expected = grown(example_sets(spark, fits, n_shards=10), models)
+
+    def watched(rows, *arguments, **options):
+        if not held:
+            held.extend([rows.blocks.map(sorted).collect(), rows.blocks.getStorageLevel().deserialized])
+        return add_up(rows, *arguments, **options)
+
+    monkeypatch.setattr(shards.Shards, "n_cores", 3)
+    monkeypatch.setattr(shards.Shards, "sum", watched)
+    monkeypatch.setattr(boosting, "_REPLAYED_SPLITS", 0)
+    assert_equal_trees(grown(example_sets(spark, fits, n_shards=18), models), expected)
+    assert held == [[[0, 2, 4], [1, 3, 5]] * 3, True]
+
+
+def test_the_models_of_a_fit_combine_its_lines_only_once(monkeypatch):
+    examples, cells, combine, combined = made_up_examples(40_000, 9), Cells(9, 16, 5, 16), histograms._joint_cells, []
+    models = {no: BoostedTrees(column_share=share) for no, share in enumerate(np.linspace(0.5, 1, 20))}
+    cuts = {0: np.tile(np.linspace(-2, 2, 15), (9, 1))}
+    block = histograms.binned_rows(cells, cuts, dict.fromkeys(models, 0), lambda _: examples)
+    samples, _ = boosting._draw_samples(cells, models, dict.fromkeys(models, 0), seed=1)
+    requests = {no: (sample, [], [0]) for no, sample in samples.items()}
+    monkeypatch.setattr(histograms, "_joint_cells", lambda *given: combined.append(given[-1]) or combine(*given))
+    assert dict(histograms.node_histograms(cells, LOG_LOSS, False, 1, dict.fromkeys(models, []), requests, block))
+    assert 0 < len(combined) == len(set(combined)) < 10
+
+
 def test_losing_every_cached_block_changes_nothing(spark, sets, monkeypatch):
     models = [(0, BoostedTrees(trees=8, depth=2))]
     expected, draw = grown(sets, models), boosting._draw_samples

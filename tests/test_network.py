@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from cohortwise.models import examples as examples_module
-from cohortwise.models.network import Network, train_networks
+from cohortwise.models.losses import LOG_LOSS
+from cohortwise.models.network import Network, _gradients, train_networks
 from cohortwise.models.settings import NeuralNetwork
 from cohortwise.plans import refitting
 from cohortwise.sources.saved_models import load_network
@@ -52,6 +53,16 @@ def test_a_large_batch_has_the_same_gradient_without_holding_a_layer_of_all_its_
     np.testing.assert_allclose(margins, network.log_odds(densified(rows)), atol=1e-12)
 
 
+def test_the_networks_of_a_fit_share_the_matrices_of_its_rows(monkeypatch):
+    networks = [Network([9, 5, 3, 1], "tanh", own) for own in np.random.default_rng(0).normal(size=(4, 72))]
+    expected, rows = [network.gradient(EXAMPLES) for network in networks], (*EXAMPLES.features, EXAMPLES.targets)
+    as_matrix, made = examples_module.Vectors.matrix, []
+    monkeypatch.setattr(examples_module.Vectors, "matrix", lambda *given: made.append(1) or as_matrix(*given))
+    found = dict(_gradients(LOG_LOSS, {no: (0, vars(own)) for no, own in enumerate(networks)}, {0: (rows, rows)}))
+    np.testing.assert_equal([found[no, "gradient"] for no in range(4)], expected)
+    assert len(made) == 2
+
+
 def test_summed_gradients_take_the_steps_of_one_machine(spark):
     settings = NeuralNetwork(6, 4, "tanh", l2=2.0, epochs=1, batches=4)
     network, found = trained(spark, replace(settings, learning_rate=0), settings)
