@@ -1,10 +1,13 @@
 """Linear models against MLlib and closed forms. All rows are made up."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 
 from cohortwise.models import logistic
+from cohortwise.models.examples import in_batch
 from cohortwise.models.logistic import fit_linear_models
 from cohortwise.models.losses import SQUARED_ERROR
 from cohortwise.models.settings import Logistic, Ridge
@@ -47,6 +50,34 @@ def test_penalties_share_a_start_on_many_rows_and_reach_the_same_minima_in_fewer
     np.testing.assert_allclose(coefficients(models[1:2])[0], shared[1:2], atol=1e-11)
 
 
+def fitted_with_rough_start_from(n_rows, spark, examples, monkeypatch):
+    """The coefficients, and the number of passes that prepared all the rows."""
+    sets, n_whole = example_sets(spark, [examples], n_shards=2), spark.sparkContext.accumulator(0)
+
+    def counting(examples_of):
+        return lambda fit, **batch: n_whole.add(not batch) or examples_of(fit, **batch)
+
+    monkeypatch.setattr(logistic, "SHARED_START_ROWS", 0)
+    monkeypatch.setattr(logistic, "ROUGH_START_ROWS", n_rows)
+    ((_, found),) = fit_linear_models(replace(sets, shards=sets.shards.map(counting)), [(0, Logistic())])
+    return [found.intercept, *found.weights], n_whole.value / 2
+
+
+def test_a_rough_start_reaches_the_minimum_of_all_rows_in_fewer_passes_over_them(spark, monkeypatch):
+    examples = made_up_examples(200_000)
+    from_zero, n_from_zero = fitted_with_rough_start_from(10**9, spark, examples, monkeypatch)
+    from_rough, n_from_rough = fitted_with_rough_start_from(200_000, spark, examples, monkeypatch)
+    np.testing.assert_allclose(from_rough, from_zero, atol=1e-5)
+    assert 0 < n_from_rough <= 0.6 * n_from_zero
+
+
+def test_an_outcome_that_the_rough_start_never_sees_is_still_learned(spark, monkeypatch):
+    examples = made_up_examples(4000)
+    examples.targets[in_batch(examples.draws, (0, logistic._LEAST_PARTS))] = 0
+    from_zero, from_rough = (fitted_with_rough_start_from(n, spark, examples, monkeypatch) for n in (10**9, 4000))
+    assert from_rough == from_zero
+
+
 def test_ten_thousand_levels_train_and_match_mllib(spark):
     examples = made_up_examples(30_000, n_levels=10_000)
     sets = example_sets(spark, [examples], n_shards=4)
